@@ -1,0 +1,14 @@
+"""Moving matrices in and out of Arrow list columns."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().reshape(-1, width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())

@@ -1,0 +1,215 @@
+"""Spreading a host graph over tasks, and running work on it between shuffles.
+
+Joining 128-wide vectors to edges would shuffle one vector per edge and layer. Instead, joins are used once to cut
+the graph into blocks of bounded size, and a layer then shuffles one vector per host and block that needs it. An
+edge lives with its destination, except that a hub's incoming edges stay with their senders; those blocks send the
+hub partial results, so no task ever sees all edges of a hub.
+"""
+
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from enum import Enum, auto
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from hostweave.models.block import MESSAGE_SCHEMA, Block, Layout, Mailbox, as_cells
+from hostweave.operators.graph import HostGraph
+from hostweave.operators.reshaping import stacked
+from hostweave.scratch import checkpointed, lookup_table, ship_package
+from hostweave.session import session_settings
+
+_MESSAGES = from_arrow_schema(MESSAGE_SCHEMA)
+_STATE_TOPIC = "state"
+_STATE_CELL_BYTES = 1 << 20
+_EVERY_BLOCK = -1
+
+
+class Shuffle(Enum):
+    """A point between two steps at which messages must have been delivered."""
+
+    ALWAYS = auto()
+    IF_HUBS = auto()
+
+
+Step = Callable[[Block, Mailbox], None] | Shuffle
+
+
+@dataclass(frozen=True)
+class BlockLimits:
+    """Block sizes, in hosts plus edges times the width of a layer.
+
+    ``most_cells`` bounds a task's memory; below ``least_cells`` another task would cost more than it saves. A
+    host is a hub if its senders alone would fill a quarter of a block. At most ``fan_in`` partial sums are added
+    in one place.
+    """
+
+    most_cells: int = 16_000_000
+    least_cells: int = 2_500_000
+    fan_in: int = 64
+
+
+@dataclass(frozen=True)
+class PartitionedGraph:
+    """Rows partitioned by ``block``, and the function that turns one block's rows into a ``Block``."""
+
+    rows: DataFrame
+    opened: Callable[[pa.Table], tuple[Block, pa.Table]]
+    layout: Layout
+    has_hubs: bool
+    fan_in: int
+
+    def run(self, steps: Sequence[Step], finish: Callable[[Block, Mailbox], pa.Table], schema) -> DataFrame:
+        """Apply the steps to every block and return the rows that ``finish`` makes of it.
+
+        Each stage is a pure function of its shuffled input, so Spark can rerun any lost task.
+        """
+        few_blocks = self.layout.blocks <= self.fan_in
+        receivers = range(self.layout.blocks) if few_blocks else [_EVERY_BLOCK]
+        rows, opened, pending = self.rows, self.opened, []
+        for step in steps:
+            if self.layout.blocks > 1 and (step is Shuffle.ALWAYS or (step is Shuffle.IF_HUBS and self.has_hubs)):
+                sent = rows.groupBy("block").applyInArrow(_stage(opened, pending, receivers, _carry), _MESSAGES)
+                sent = sent if few_blocks else self._with_totals_delivered(sent)
+                rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
+            else:
+                pending.append(step)
+        return rows.groupBy("block").applyInArrow(_stage(opened, pending, receivers, finish), schema)
+
+    def report(self, steps: Sequence[Step]) -> dict[str, np.ndarray]:
+        """Apply the steps and add up what they put into each block's ``report``, as flat arrays."""
+        sums = _add_up(self._few_per_topic(self.run(steps, _reported, _MESSAGES)).toArrow())
+        return {row["topic"]: np.frombuffer(row["vectors"]) for row in sums.to_pylist()}
+
+    @contextmanager
+    def reused(self) -> Iterator["PartitionedGraph"]:
+        """The same graph with its blocks built once, for many runs."""
+        packed = checkpointed(self.run([], _carry, _MESSAGES))
+        # Partitions are fixed by the layout, so adaptive execution would only add a planning step per shuffle.
+        with session_settings(packed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            yield replace(self, rows=checkpointed(packed.repartitionById(self.layout.blocks, "block")), opened=_unpack)
+
+    def _few_per_topic(self, parts: DataFrame, at_most: int | None = None) -> DataFrame:
+        senders = self.layout.blocks
+        while senders > (at_most or self.fan_in):
+            senders = math.ceil(senders / self.fan_in)
+            merged = parts.withColumn("sender", F.col("sender") % senders)
+            parts = merged.groupBy("topic", "sender").applyInArrow(_add_up, _MESSAGES)
+        return parts
+
+    def _with_totals_delivered(self, messages: DataFrame) -> DataFrame:
+        """With many blocks, contributions are summed in a tree and only each sum goes out to every block."""
+        messages = checkpointed(messages)
+        totals = self._few_per_topic(messages.where(F.col("block") == _EVERY_BLOCK), at_most=1)
+        copies = totals.withColumn("block", F.expr(f"explode(sequence(0, {self.layout.blocks - 1}))"))
+        return messages.where(F.col("block") != _EVERY_BLOCK).unionByName(copies)
+
+
+def partition_graph(
+    graph: HostGraph,
+    inputs: Column,
+    width: int,
+    tags: Mapping[str, Column] | None = None,
+    dtype: str = "float64",
+    limits: BlockLimits = BlockLimits(),
+) -> PartitionedGraph:
+    """Cut a graph into blocks for layers of ``width`` values. Hosts bring their ``inputs`` and any ``tags``."""
+    spark, tags, arcs = graph.nodes.sparkSession, tags or {}, graph.arcs()
+    ship_package(spark)
+    fan_in = arcs.groupBy(F.col("dst").alias("node_id")).agg(
+        F.expr("count(*) AS senders"), F.expr("count_if(src != dst) AS other_senders")
+    )
+    hosts = graph.nodes.select("node_id", inputs.alias("inputs"), *(tag.alias(name) for name, tag in tags.items()))
+    hosts = checkpointed(hosts.join(fan_in, "node_id", "left").fillna(0, ["senders", "other_senders"]))
+    host_count, edge_count, busiest = hosts.selectExpr(
+        "count(*)", "coalesce(sum(senders), 0)", "coalesce(max(senders), 0)"
+    ).collect()[0]
+
+    cells = (host_count + edge_count) * width
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / limits.least_cells))
+    blocks = max(math.ceil(cells / limits.most_cells), busy_cores, 1)
+    # The hosts of one snapshot have consecutive ids, so long runs keep most of a series' edges inside a block.
+    layout = Layout(blocks, run=max(host_count // (8 * blocks), 1) if graph.keys else 1)
+    hub_senders = limits.most_cells // (4 * width)
+
+    edges = arcs.selectExpr("src", "dst", f"{layout.owner_sql('dst')} AS block")
+    if busiest > hub_senders:
+        hubs = hosts.where(F.col("senders") > hub_senders).selectExpr("node_id AS dst", "true AS to_hub")
+        home = f"if(to_hub, {layout.owner_sql('src')}, block) AS block"
+        edges = edges.join(lookup_table(hubs), "dst", "left").selectExpr("src", "dst", home)
+    copies = (
+        edges.selectExpr("block", "stack(2, dst, 1, src, 2) AS (node_id, standing)")
+        .where(f"block != {layout.owner_sql('node_id')}")
+        .groupBy("block", "node_id")
+        .agg(F.min("standing").alias("standing"))
+    )
+    owner = f"{layout.owner_sql('node_id')} AS block"
+    rows = [
+        hosts.selectExpr("*", owner, "0 AS standing", "'host' AS kind"),
+        edges.selectExpr("block", "dst AS node_id", "src AS peer", "'edge' AS kind"),
+        copies.join(hosts, "node_id").withColumn("kind", F.lit("host")),
+        copies.selectExpr(owner, "node_id", "bigint(block) AS peer", "standing", "'copy' AS kind"),
+    ]
+    opened = partial(_assemble, layout, tuple(tags), dtype)
+    placed = stacked(rows).repartitionById(blocks, "block")
+    return PartitionedGraph(placed, opened, layout, busiest > hub_senders, limits.fan_in)
+
+
+def _assemble(layout: Layout, tags: Sequence[str], dtype: str, rows: pa.Table) -> tuple[Block, pa.Table]:
+    return Block(rows, layout, tags, dtype), MESSAGE_SCHEMA.empty_table()
+
+
+def _stage(opened: Callable, steps: Sequence[Step], total_receivers: Sequence[int], finish: Callable) -> Callable:
+    def work(rows: pa.Table) -> pa.Table:
+        block, received = opened(rows)
+        mailbox = Mailbox(block, received, total_receivers)
+        for step in steps:
+            if isinstance(step, Shuffle):
+                mailbox = Mailbox(block, mailbox.outgoing(), total_receivers)
+            else:
+                step(block, mailbox)
+        return finish(block, mailbox)
+
+    return work
+
+
+def _carry(block: Block, mailbox: Mailbox) -> pa.Table:
+    """The block's messages, and the block as a message to itself."""
+    state = np.frombuffer(pickle.dumps(block, pickle.HIGHEST_PROTOCOL), np.uint8)
+    cells = as_cells(state, np.append(np.arange(0, len(state), _STATE_CELL_BYTES), len(state)))
+    headers = [[block.index] * len(cells), [_STATE_TOPIC] * len(cells), range(len(cells)), [b""] * len(cells)]
+    return pa.concat_tables([pa.table([*headers, cells], schema=MESSAGE_SCHEMA), mailbox.outgoing()])
+
+
+def _unpack(messages: pa.Table) -> tuple[Block, pa.Table]:
+    headers = enumerate(zip(messages["topic"].to_pylist(), messages["sender"].to_pylist()))
+    cells = sorted((turn, row) for row, (topic, turn) in headers if topic == _STATE_TOPIC)
+    return pickle.loads(b"".join(messages["vectors"][row].as_buffer() for _, row in cells)), messages
+
+
+def _reported(block: Block, _: Mailbox) -> pa.Table:
+    return _sums_table(block.report, block.index)
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    sums = defaultdict(float)
+    rows = parts.sort_by("sender").to_pylist()
+    for row in rows:
+        sums[row["topic"]] += np.frombuffer(row["vectors"])
+    return _sums_table(sums, rows[0]["sender"] if rows else 0)
+
+
+def _sums_table(sums: Mapping[str, np.ndarray], sender: int) -> pa.Table:
+    rows = [
+        {"block": _EVERY_BLOCK, "topic": topic, "sender": sender, "ids": b"", "vectors": np.float64(part).tobytes()}
+        for topic, part in sums.items()
+    ]
+    return pa.Table.from_pylist(rows, MESSAGE_SCHEMA)

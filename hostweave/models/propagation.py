@@ -1,0 +1,159 @@
+"""Forward and backward passes over a partitioned graph, as steps with shuffles between them.
+
+A layer's result travels to the copies of a host *before* batch normalisation, together with each block's share of
+the statistics. Receivers normalise for themselves, so exact whole-graph statistics cost no extra shuffle. The same
+holds backwards for the two sums that the normalisation's gradient needs.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import Broadcast
+
+from hostweave.models.block import Block, Mailbox, add_rows
+from hostweave.models.dropout import Dropout
+from hostweave.models.layers import NORM_EPSILON, Layer
+from hostweave.models.lstm import Tensors
+from hostweave.models.partitioning import Shuffle, Step
+
+
+def batch_statistics(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The number of hosts, mean and population variance, from the three sums that a pass reports per norm."""
+    count, total, squares = moments.reshape(3, -1)
+    mean = total / count
+    return count[0], mean, np.maximum(squares / count - mean**2, 0)
+
+
+@dataclass(frozen=True)
+class Pass:
+    """One run of a model over the graph. Passes with different names can share the same shuffles.
+
+    A ``training`` pass normalises with the statistics of the graph at hand and keeps what its gradient needs.
+    """
+
+    name: str
+    weights: Broadcast
+    training: bool = False
+    dropout: Dropout = Dropout()
+
+    @property
+    def tensors(self) -> Tensors:
+        return self.weights.value
+
+    def key(self, layer: Layer, what: str) -> str:
+        return f"{self.name}/{layer.name}/{what}"
+
+    def gather(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
+        inputs = _side_by_side([self.output(source, block, mailbox) for source in layer.sources] or [block.inputs])
+        summary = layer.gather(self.tensors, block, inputs, self.dropout)
+        block.memory[self.key(layer, "summary")] = mailbox.send_to_owners(self.key(layer, "summary"), summary)
+
+    def update(self, layer: Layer, has_readers: bool, block: Block, mailbox: Mailbox) -> None:
+        summary = block.memory.pop(self.key(layer, "summary"))
+        rows, others = mailbox.from_copies(self.key(layer, "summary"), summary)
+        if len(rows):
+            summary = layer.merge(summary, rows, others)
+        block.memory[self.key(layer, "result")] = result = layer.update(self.tensors, summary)
+        if has_readers:
+            mailbox.send_to_copies(self.key(layer, "result"), result)
+        if self.training:
+            block.memory[self.key(layer, "summary")] = summary
+        if self.training and layer.norm:
+            exact = result.astype(np.float64, copy=False)
+            moments = np.stack([np.full(layer.width, len(exact)), exact.sum(axis=0), _column_dots(exact, exact)])
+            mailbox.contribute(self.key(layer, "moments"), moments)
+            block.report[layer.norm] = moments
+
+    def output(self, layer: Layer, block: Block, mailbox: Mailbox) -> np.ndarray:
+        """What the layer hands on, for own hosts and any copies that were sent. It can be taken once."""
+        values = mailbox.with_copies(self.key(layer, "result"), block.memory.pop(self.key(layer, "result")))
+        hosts, scale = None, None
+        if layer.norm:
+            mean, variance = self.tensors[f"{layer.norm}.mean"], self.tensors[f"{layer.norm}.var"]
+            if self.training:
+                hosts, mean, variance = batch_statistics(mailbox.total(self.key(layer, "moments"), (3, layer.width)))
+            scale = ((variance + NORM_EPSILON) ** -0.5).astype(values.dtype)
+            values = (values - mean.astype(values.dtype)) * scale
+        if self.training:
+            block.memory[self.key(layer, "standardised")] = values
+            block.memory[self.key(layer, "statistics")] = hosts, scale
+        return layer.activate(self.tensors, values) * self._kept(layer, block, values)
+
+    def accept(self, layer: Layer, gradient: np.ndarray, block: Block, mailbox: Mailbox) -> None:
+        """Take the gradient of the layer's normalised result, for as many rows as ``output`` gave."""
+        standardised = block.memory[self.key(layer, "standardised")]
+        block.memory[self.key(layer, "standardised")] = standardised[: block.own]
+        block.memory[self.key(layer, "gradient")] = mailbox.send_to_owners(self.key(layer, "gradient"), gradient)
+        if layer.norm:
+            sums = np.stack([gradient.sum(axis=0), _column_dots(gradient, standardised)])
+            mailbox.contribute(self.key(layer, "sums"), sums)
+            block.report[f"{layer.norm}.beta"], block.report[f"{layer.norm}.gamma"] = sums
+
+    def update_backward(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
+        gradient, standardised, (hosts, scale), summary = (
+            block.memory.pop(self.key(layer, what)) for what in ("gradient", "standardised", "statistics", "summary")
+        )
+        gradient = add_rows(gradient, *mailbox.from_copies(self.key(layer, "gradient"), gradient))
+        if layer.norm:
+            # Subtracting the mean cancels the layer's bias, whose gradient is therefore exactly zero.
+            level, tilt = (mailbox.total(self.key(layer, "sums"), (2, layer.width)) / hosts).astype(gradient.dtype)
+            gradient = (gradient - level - standardised * tilt) * (self.tensors[f"{layer.norm}.gamma"] * scale)
+        else:
+            block.report[f"{layer.name}.bias"] = gradient.sum(axis=0)
+        signal, gradients = layer.update_backward(self.tensors, summary, gradient)
+        block.report.update(gradients)
+        block.memory[self.key(layer, "signal")] = signal
+        if layer.reads_neighbours:
+            mailbox.send_to_copies(self.key(layer, "signal"), signal, targets_only=True)
+
+    def gather_backward(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
+        signal = mailbox.with_copies(self.key(layer, "signal"), block.memory.pop(self.key(layer, "signal")))
+        # Activations are recomputed, which is cheaper than carrying them through the shuffles.
+        outputs, slopes = [], []
+        for source in layer.sources:
+            activated = source.activate(self.tensors, block.memory[self.key(source, "standardised")])
+            kept = self._kept(source, block, activated)
+            outputs.append(activated * kept)
+            slopes.append(source.slope(activated) * kept)
+        inputs = _side_by_side(outputs or [block.inputs])
+        d_inputs, gradients = layer.gather_backward(self.tensors, block, inputs, self.dropout, signal)
+        block.report.update(gradients)
+        shares = np.hsplit(d_inputs, np.cumsum([source.width for source in layer.sources]))
+        for source, share, slope in zip(layer.sources, shares, slopes):
+            self.accept(source, share * slope, block, mailbox)
+
+    def _kept(self, layer: Layer, block: Block, like: np.ndarray) -> np.ndarray | float:
+        return self.dropout.factors(layer.name, like, block.ids[: len(like)]) if layer.dropped else 1.0
+
+
+def forward_steps(levels: Sequence[Sequence[Layer]], passes: Sequence[Pass]) -> list[Step]:
+    """The steps after which ``Pass.output`` of the last level can be taken."""
+    steps = []
+    for level, following in zip(levels, [*levels[1:], []]):
+        has_readers = any(layer.reads_neighbours for layer in following)
+        steps += [partial(run.gather, layer) for run in passes for layer in level]
+        steps += [Shuffle.IF_HUBS] if level[0].reads_neighbours else []
+        steps += [partial(run.update, layer, has_readers) for run in passes for layer in level]
+        if has_readers or (level[0].norm and any(run.training for run in passes)):
+            steps.append(Shuffle.ALWAYS)
+    return steps
+
+
+def backward_steps(levels: Sequence[Sequence[Layer]], run: Pass) -> list[Step]:
+    """The steps that follow ``Pass.accept`` for the last level and leave every gradient in the reports."""
+    steps = []
+    for level in reversed(levels):
+        steps += [Shuffle.ALWAYS, *(partial(run.update_backward, layer) for layer in level)]
+        steps += [Shuffle.IF_HUBS] if level[0].reads_neighbours else []
+        steps += [partial(run.gather_backward, layer) for layer in level]
+    return steps
+
+
+def _side_by_side(matrices: list[np.ndarray]) -> np.ndarray:
+    return matrices[0] if len(matrices) == 1 else np.hstack(matrices)
+
+
+def _column_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", left, right)
