@@ -47,6 +47,12 @@ def nullify_non_finite(flows: DataFrame) -> DataFrame:
     return with_expressions(flows, {name: present(name) for name in floating})
 
 
+def nullify_empty_text(flows: DataFrame) -> DataFrame:
+    """Turn empty text into null, for readers of CSV that cannot tell the two apart."""
+    texts = [name for name, kind in flows.dtypes if kind == "string"]
+    return with_expressions(flows, {name: f"nullif({quoted(name)}, '')" for name in texts})
+
+
 def missing_cells(flows: DataFrame) -> dict[str, int]:
     """The number of missing cells in each column."""
     counts = (f"count(*) - count({quoted(name)}) AS {quoted(name)}" for name in flows.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostweave.functions.labels import clean_label, is_attack
 from hostweave.operators.features import GRAPH_COLUMNS, select_graph_columns
+from hostweave.operators.imputation import nullify_empty_text
 from hostweave.operators.reshaping import one_row_per_measure
 from hostweave.plans.exploration import explore
 from hostweave.plans.ingestion import ingest, write_manifest
@@ -45,7 +46,7 @@ def processed_flows_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """The graph-relevant columns of the flows after being written as CSV and read back."""
     labelled = read_table(spark, tables, "flows").withColumns({"label": clean_label(), "is_attack": is_attack()})
     folder = scratch_path(spark, "handover")
-    write_flows(select_graph_columns(labelled), folder, "csv")
+    write_flows(nullify_empty_text(select_graph_columns(labelled)), folder, "csv")
     return read_flows(spark, folder)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hostweave import files
-from hostweave.functions.sql import quoted, with_expressions
 from hostweave.operators.imputation import nullify_non_finite
 
 # Standard CSV: quotes are doubled, padding is kept and a quoted field may span lines.
@@ -18,18 +17,19 @@ _CSV_DIALECT = {
 }
 
 # A file whose fields may span lines is read by one task, so none is allowed to grow large.
-_FORMATS = {"csv": {**_CSV_DIALECT, "maxRecordsPerFile": "500000"}, "parquet": {}}
+_WRITING = {"csv": {**_CSV_DIALECT, "maxRecordsPerFile": "500000"}, "parquet": {}}
+
+# Null is written as nothing and empty text as two quotes. The reader tells them apart only if its own name for
+# null is not the empty text; a Unicode noncharacter is used for it.
+_READING = {"csv": {**_CSV_DIALECT, "nullValue": "\uffff"}, "parquet": {}}
 
 
 def write_flows(flows: DataFrame, folder: str, file_format: str = "csv") -> None:
-    """Write a flow table into a new folder. Non-finite values become null, and in CSV so does empty text."""
-    if file_format not in _FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; choose one of {tuple(_FORMATS)}")
+    """Write a flow table into a new folder. Non-finite values become null; everything else is kept exactly."""
+    if file_format not in _WRITING:
+        raise ValueError(f"Unknown format {file_format!r}; choose one of {tuple(_WRITING)}")
     flows = nullify_non_finite(flows)
-    if file_format == "csv":
-        texts = [name for name, kind in flows.dtypes if kind == "string"]
-        flows = with_expressions(flows, {name: f"nullif({quoted(name)}, '')" for name in texts})
-    flows.write.format(file_format).options(**_FORMATS[file_format]).save(folder)
+    flows.write.format(file_format).options(**_WRITING[file_format]).save(folder)
     layout = {"format": file_format, "schema": flows.schema.jsonValue()}
     files.write_json(flows.sparkSession, f"{folder}/_layout.json", layout)
 
@@ -37,5 +37,5 @@ def write_flows(flows: DataFrame, folder: str, file_format: str = "csv") -> None
 def read_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_flows`` wrote, with the types it had."""
     layout = files.read_json(spark, f"{folder}/_layout.json")
-    reader = spark.read.format(layout["format"]).options(**_FORMATS[layout["format"]])
+    reader = spark.read.format(layout["format"]).options(**_READING[layout["format"]])
     return reader.schema(StructType.fromJson(layout["schema"])).load(folder)
