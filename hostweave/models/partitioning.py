@@ -6,6 +6,7 @@ edge lives with its destination, except that a hub's incoming edges stay with th
 hub partial results, so no task ever sees all edges of a hub.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,21 +46,26 @@ Step = Callable[[Block, Mailbox], None] | Shuffle
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """Block sizes, in hosts plus edges times the width of a layer.
+    """Block sizes in cells: hosts plus edges, times the width of a layer.
 
-    ``most_cells`` bounds a task's memory; below ``least_cells`` another task would cost more than it saves. A
-    host is a hub if its senders alone would fill a quarter of a block. At most ``fan_in`` partial sums are added
-    in one place.
+    ``most_cells`` keeps a block about as large as a file split. ``shuffle_cells`` is the work that pays for the
+    shuffles between blocks; a larger graph is spread over idle cores even if it would fit into fewer blocks. A host
+    is a hub if its senders alone would fill a quarter of a block. At most ``fan_in`` partial sums are added in one
+    place.
     """
 
-    most_cells: int = 16_000_000
-    least_cells: int = 2_500_000
+    most_cells: int = 24_000_000
+    shuffle_cells: int = 2_000_000
     fan_in: int = 64
 
+    def blocks_for(self, cells: int, cores: int) -> int:
+        busy_cores = min(cores, 4 * cells // self.shuffle_cells) if cells > self.shuffle_cells else 1
+        return max(math.ceil(cells / self.most_cells), busy_cores)
+
 
 @dataclass(frozen=True)
 class PartitionedGraph:
-    """Rows partitioned by ``block``, and the function that turns one block's rows into a ``Block``."""
+    """Rows with one block per partition, and the function that turns one block's rows into a ``Block``."""
 
     rows: DataFrame
     opened: Callable[[pa.Table], tuple[Block, pa.Table]]
@@ -77,12 +83,12 @@ class PartitionedGraph:
         rows, opened, pending = self.rows, self.opened, []
         for step in steps:
             if self.layout.blocks > 1 and (step is Shuffle.ALWAYS or (step is Shuffle.IF_HUBS and self.has_hubs)):
-                sent = rows.groupBy("block").applyInArrow(_stage(opened, pending, receivers, _carry), _MESSAGES)
+                sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, _carry), _MESSAGES)
                 sent = sent if few_blocks else self._with_totals_delivered(sent)
                 rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
             else:
                 pending.append(step)
-        return rows.groupBy("block").applyInArrow(_stage(opened, pending, receivers, finish), schema)
+        return rows.mapInArrow(partial(_run_stage, opened, pending, receivers, finish), schema)
 
     def report(self, steps: Sequence[Step]) -> dict[str, np.ndarray]:
         """Apply the steps and add up what they put into each block's ``report``, as flat arrays."""
@@ -95,7 +101,7 @@ class PartitionedGraph:
         packed = checkpointed(self.run([], _carry, _MESSAGES))
         # Partitions are fixed by the layout, so adaptive execution would only add a planning step per shuffle.
         with session_settings(packed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            yield replace(self, rows=checkpointed(packed.repartitionById(self.layout.blocks, "block")), opened=_unpack)
+            yield replace(self, rows=packed, opened=_unpack)
 
     def _few_per_topic(self, parts: DataFrame, at_most: int | None = None) -> DataFrame:
         senders = self.layout.blocks
@@ -133,9 +139,7 @@ def partition_graph(
         "count(*)", "coalesce(sum(senders), 0)", "coalesce(max(senders), 0)"
     ).collect()[0]
 
-    cells = (host_count + edge_count) * width
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / limits.least_cells))
-    blocks = max(math.ceil(cells / limits.most_cells), busy_cores, 1)
+    blocks = limits.blocks_for((host_count + edge_count) * width, spark.sparkContext.defaultParallelism)
     # The hosts of one snapshot have consecutive ids, so long runs keep most of a series' edges inside a block.
     layout = Layout(blocks, run=max(host_count // (8 * blocks), 1) if graph.keys else 1)
     hub_senders = limits.most_cells // (4 * width)
@@ -167,18 +171,31 @@ def _assemble(layout: Layout, tags: Sequence[str], dtype: str, rows: pa.Table) -
     return Block(rows, layout, tags, dtype), MESSAGE_SCHEMA.empty_table()
 
 
-def _stage(opened: Callable, steps: Sequence[Step], total_receivers: Sequence[int], finish: Callable) -> Callable:
-    def work(rows: pa.Table) -> pa.Table:
-        block, received = opened(rows)
-        mailbox = Mailbox(block, received, total_receivers)
-        for step in steps:
-            if isinstance(step, Shuffle):
-                mailbox = Mailbox(block, mailbox.outgoing(), total_receivers)
-            else:
-                step(block, mailbox)
-        return finish(block, mailbox)
-
-    return work
+def _run_stage(
+    opened: Callable,
+    steps: Sequence[Step],
+    total_receivers: Sequence[int],
+    finish: Callable,
+    partition: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    batches = list(partition)
+    if not batches:
+        return
+    _exempt_imports_from_collection()
+    block, received = opened(pa.Table.from_batches(batches))
+    mailbox = Mailbox(block, received, total_receivers)
+    for step in steps:
+        if isinstance(step, Shuffle):
+            mailbox = Mailbox(block, mailbox.outgoing(), total_receivers)
+        else:
+            step(block, mailbox)
+    yield from finish(block, mailbox).to_batches()
+
+
+@cache
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and walking its imported modules outlasts a short task."""
+    gc.freeze()
 
 
 def _carry(block: Block, mailbox: Mailbox) -> pa.Table:

@@ -3,6 +3,7 @@
 import io
 import math
 from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -62,11 +63,23 @@ def load_checkpoint(spark: SparkSession, root: str) -> Checkpoint:
 
 
 class CheckpointWriter:
-    """Publishes self-contained checkpoints of one run, and removes its own earlier ones as they are superseded."""
+    """Publishes self-contained checkpoints of one run, and removes its own earlier ones as they are superseded.
+
+    Files are written while the next epoch runs; leaving the ``with`` block waits for the last of them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, **notes: Any):
         self._spark, self._root, self._notes = spark, root, notes
         self._written: list[str] = []
+        self._background = ThreadPoolExecutor(max_workers=1)
+        self._pending: Future | None = None
+
+    def __enter__(self) -> "CheckpointWriter":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._background.shutdown()
+        self._await_pending()
 
     def save(self, state: TrainingState) -> None:
         roles = {
@@ -88,8 +101,16 @@ class CheckpointWriter:
             "notes": self._notes,
             "progress": asdict(state.progress),
         }
+        self._await_pending()
+        self._pending = self._background.submit(self._publish, table.getvalue(), described)
+
+    def _await_pending(self) -> None:
+        if self._pending is not None:
+            self._pending.result()
+
+    def _publish(self, tensors: bytes, described: dict[str, Any]) -> None:
         with new_version(self._spark, self._root) as folder:
-            files.write_bytes(self._spark, f"{folder}/tensors.parquet", table.getvalue())
+            files.write_bytes(self._spark, f"{folder}/tensors.parquet", tensors)
             files.write_json(self._spark, f"{folder}/checkpoint.json", described)
         self._written.append(folder)
         # The one before the newest stays, in case a reader has just chosen it.
