@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hostweave import files
+from hostweave.operators.graph import HostGraph
 from hostweave.plans.evaluation import evaluate_checkpoint, published_metrics, published_scores
 from hostweave.plans.graph_building import build_graph, published_graph
 from hostweave.plans.ingestion import published_flows
@@ -30,8 +31,18 @@ class Detection:
     workspace: str
     settings: Settings = Settings()
 
-    def run(self, mode: str = "full", exports: FlowFiles | None = None, taxonomy: DataFrame | None = None) -> dict:
-        """Run one phase, or ``full`` for the first three, then publish and return a summary of the run."""
+    def run(
+        self,
+        mode: str = "full",
+        exports: FlowFiles | None = None,
+        taxonomy: DataFrame | None = None,
+        flows: DataFrame | None = None,
+        checkpoints: str | None = None,
+    ) -> dict:
+        """Run one phase, or ``full`` for the first three, then publish and return a summary of the run.
+
+        ``flows`` and ``checkpoints`` stand in for those of the workspace when the graph is built or evaluated.
+        """
         if mode not in MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose one of {MODES}")
         spark, settings, started = self.spark, self.settings, time.monotonic()
@@ -40,23 +51,27 @@ class Detection:
         if mode in ("full", "preprocess"):
             if exports is None:
                 raise ValueError(f"The mode {mode} needs sensor files to read")
-            preprocess(exports, standard_taxonomy(spark) if taxonomy is None else taxonomy, processed, settings.preprocess)
+            taxonomy = standard_taxonomy(spark) if taxonomy is None else taxonomy
+            preprocess(exports, taxonomy, processed, settings.preprocess)
         if mode in ("full", "graph"):
-            build_graph(published_flows(spark, processed), graph, settings.graph)
+            build_graph(published_flows(spark, processed) if flows is None else flows, graph, settings.graph)
         if mode in ("full", "train"):
-            train_classifier(published_graph(spark, graph), model, settings.model, settings.training, settings.split)
+            train_classifier(self.graph(), model, settings.model, settings.training, settings.split)
         if mode == "resume":
-            resume_classifier(published_graph(spark, graph), model, max_epochs=settings.training.max_epochs)
+            resume_classifier(self.graph(), model, max_epochs=settings.training.max_epochs)
         if mode in ("full", "train", "resume"):
             summary["test_metrics"] = published_metrics(spark, results_of(model))
         if mode == "evaluate":
-            evaluation = f"{self.workspace}/evaluation"
-            summary["test_metrics"] = evaluate_checkpoint(published_graph(spark, graph), checkpoints_of(model), evaluation)
+            checkpoints = checkpoints or checkpoints_of(model)
+            summary["test_metrics"] = evaluate_checkpoint(self.graph(), checkpoints, f"{self.workspace}/evaluation")
         summary["elapsed_seconds"] = time.monotonic() - started
         with new_version(spark, f"{self.workspace}/runs") as folder:
             files.write_json(spark, f"{folder}/summary.json", summary)
         return summary
 
+    def graph(self) -> HostGraph:
+        return published_graph(self.spark, f"{self.workspace}/graph")
+
     def verdicts(self) -> DataFrame:
         """Every host's class, split, logits, probability and prediction from the last training."""
         return published_scores(self.spark, results_of(f"{self.workspace}/model"))

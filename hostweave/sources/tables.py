@@ -26,8 +26,12 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The same table as a stream of the files that are in it or are added to it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files that are at ``path`` or are added to it."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """One of the standard tables as a stream."""
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{tables}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{tables}/{{{name}.parquet}}", TABLE_SCHEMAS[name])

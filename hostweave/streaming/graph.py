@@ -57,7 +57,7 @@ def start_hosts(feed: DataFrame, output: str, settings: StreamSettings = StreamS
 def windowed_flows(feed: DataFrame, settings: StreamSettings) -> DataFrame:
     """The flows with both addresses and a start, with the ``window_start`` that it falls under."""
     complete = feed.dropna(subset=[*PAIR, "started_at"])
-    return complete.withColumn("window_start", clock_window("started_at", settings.window_seconds))
+    return complete.withColumn("window_start", clock_window("started_at", settings.windows.seconds))
 
 
 def full_windows(rows: DataFrame, flows_per_row: str, min_flows: int) -> DataFrame:
@@ -75,4 +75,4 @@ def start_window_edges(feed: DataFrame, output: str, settings: StreamSettings =
 
 def snapshot_edges(spark: SparkSession, output: str, settings: StreamSettings = StreamSettings()) -> DataFrame:
     """The edges of the windows that are snapshots by now."""
-    return full_windows(window_edge_table(spark, output).read(), "weight", settings.min_flows)
+    return full_windows(window_edge_table(spark, output).read(), "weight", settings.windows.min_flows)

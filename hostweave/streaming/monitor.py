@@ -35,7 +35,7 @@ def start_monitor(
     one deduplication together, which makes the distinct counts exact without a set in any state row.
     """
     delay = F.unix_micros("exported_at") - F.unix_micros("window_start")
-    timed = feed.withColumn("window_start", clock_window("started_at", settings.window_seconds))
+    timed = feed.withColumn("window_start", clock_window("started_at", settings.windows.seconds))
     timed = timed.withColumn("late", delay > deadline_seconds * 1_000_000)
 
     facts = with_attack_category(timed.where("started_at IS NOT NULL"), taxonomy).selectExpr(

@@ -36,7 +36,7 @@ def start_scoring(
 def _rescore(spark: SparkSession, model: Model, output: str, settings: StreamSettings, arrivals: DataFrame) -> None:
     kept = UpsertTable(spark, f"{output}/window_flows", ("window_start", "record_id"))
     kept.upsert(arrivals.dropDuplicates(["record_id"]))
-    flows = checkpointed(full_windows(_of_same_windows(kept.read(), arrivals), "1", settings.min_flows))
+    flows = checkpointed(full_windows(_of_same_windows(kept.read(), arrivals), "1", settings.windows.min_flows))
     needs = GraphSettings.for_features(model.architecture.input_features)
     scores = score_hosts(featured_graph(flows, needs, ("window_start",), "record_id"), model)
     score_table(spark, output).upsert(scores.select("window_start", "ip", "probability", "prediction"))
