@@ -22,7 +22,7 @@ from hostweave.plans.ingestion import ingest, published_flows
 from hostweave.plans.settings import Settings
 from hostweave.plans.training import checkpoints_of, results_of
 from hostweave.session import build_session
-from hostweave.sources.flow_files import FlowFiles, open_drop_folder
+from hostweave.sources.flow_files import FlowFiles, open_drop_folder, with_standard_names
 from hostweave.sources.reports import figures
 from hostweave.sources.tables import TABLE_SCHEMAS, stream_parquet
 from hostweave.sources.taxonomy import standard_taxonomy
@@ -33,7 +33,7 @@ from hostweave.streaming.runtime import StreamSettings, await_all
 _OPTIONS = {
     "files": {"required": True, "help": "folder of sensor CSV files, or a .parquet archive of one"},
     "feed": {"required": True, "help": "Parquet folder that the collector writes flows to"},
-    "flows": {"help": "Parquet flow table to use instead of the workspace's processed flows"},
+    "flows": {"help": "Parquet flow table, with a row_id, to use instead of the workspace's processed flows"},
     "taxonomy": {"help": "Parquet attack taxonomy to use instead of the standard one"},
     "checkpoints": {"help": "checkpoint folder to use instead of the workspace's"},
     "model": {"choices": (*ENCODERS, "hybrid"), "help": "model type"},
@@ -149,7 +149,7 @@ class Command:
 
     def _flows(self) -> DataFrame:
         if self.given.flows:
-            return self.spark.read.parquet(self.given.flows)
+            return with_standard_names(self.spark.read.parquet(self.given.flows))
         return published_flows(self.spark, f"{self.workspace}/processed")
 
 

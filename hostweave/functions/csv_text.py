@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hostweave.functions.labels import WHITE_SPACE
-from hostweave.functions.sql import finite
 
 # Field values that stand for "no value".
 NULL_TOKENS = ("", "NA", "NaN", "null", "Infinity", "-Infinity")
@@ -64,8 +63,10 @@ def number_repeats(names: Column) -> Column:
 
 
 def typed_field(field: str, kind: str) -> str:
-    """SQL for a field as a ``string``, ``int`` or ``double``; null if it holds no such value."""
+    """SQL for a field as a ``string``, ``int`` or ``double``; null if it holds no such value.
+
+    A number too large for a double comes out infinite.
+    """
     if kind == "string":
         return f"if({field} IN {NULL_TOKENS}, NULL, {field})"
-    value = f"try_cast({field} AS {kind})"
-    return f"if({field} RLIKE r'{_DECIMAL}', {finite(value) if kind == 'double' else value}, NULL)"
+    return f"CASE WHEN {field} = '0' THEN 0 WHEN {field} RLIKE r'{_DECIMAL}' THEN try_cast({field} AS {kind}) END"

@@ -8,6 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FLOATING_TYPES = ("double", "float")
+
+_WIDE_PROJECTION = 32
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -30,5 +34,13 @@ def present(name: str) -> str:
 
 
 def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace or add columns in one projection."""
-    return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    """Replace or add columns in one projection.
+
+    Whole-stage code generation would turn a wide one into a single method too long for the JIT compiler, which
+    runs three to four times slower. A lambda in it makes Spark compile it on its own, in short methods.
+    """
+    texts = dict(expressions)
+    if len(texts) > _WIDE_PROJECTION:
+        name = next(iter(texts))
+        texts[name] = f"transform(array({texts[name]}), same -> same)[0]"
+    return frame.withColumns({name: F.expr(text) for name, text in texts.items()}) if texts else frame

@@ -61,7 +61,9 @@ class Layer:
     def update(self, tensors: Tensors, summary: np.ndarray) -> np.ndarray:
         return summary @ tensors[f"{self.name}.weight"].T + tensors[f"{self.name}.bias"]
 
-    def update_backward(self, tensors: Tensors, summary: np.ndarray, d_result: np.ndarray) -> tuple[np.ndarray, Gradients]:
+    def update_backward(
+        self, tensors: Tensors, summary: np.ndarray, d_result: np.ndarray
+    ) -> tuple[np.ndarray, Gradients]:
         return d_result @ tensors[f"{self.name}.weight"], {f"{self.name}.weight": d_result.T @ summary}
 
     def activate(self, tensors: Tensors, standardised: np.ndarray) -> np.ndarray:
@@ -135,14 +137,14 @@ class Attention(Layer):
         d_scores[scores < 0] *= ATTENTION_SLOPE
 
         d_projected = edges.pull(d_result, attention * kept)
-        d_inputs, gradients = d_projected @ weight, {f"{self.name}.weight": d_projected.T @ inputs}
+        d_inputs, d_weight, gradients = d_projected @ weight, d_projected.T @ inputs, {}
         for end, rows in (("src", edges.src), ("dst", edges.dst)):
             d_host_scores = _column_sums(d_scores, rows, len(inputs))
             d_inputs += d_host_scores @ self.score_weights(tensors, end)
             d_score_weights, name = d_host_scores.T @ inputs, f"{self.name}.att_{end}"
             gradients[name] = (weight.reshape(self.heads, -1, self.in_width) @ d_score_weights[..., None])[..., 0]
-            gradients[f"{self.name}.weight"] += (tensors[name][..., None] * d_score_weights[:, None]).reshape(weight.shape)
-        return d_inputs, gradients
+            d_weight += (tensors[name][..., None] * d_score_weights[:, None]).reshape(weight.shape)
+        return d_inputs, {**gradients, f"{self.name}.weight": d_weight}
 
     def merge(self, summary, rows, others):
         hubs, parts, hub_of_part = _parts_of_hubs(summary, rows, others)

@@ -75,6 +75,7 @@ class Lstm:
                     d_output * squashed * emit * (1 - emit),
                 ]
             )
-            owed_output[running], owed_cell[running], earlier[rows] = step_gates @ from_output, d_cell * keep, last_output
+            owed_output[running], owed_cell[running] = step_gates @ from_output, d_cell * keep
+            earlier[rows] = last_output
         gradients = (d_gates.T @ inputs, d_gates.T @ earlier, d_gates.sum(axis=0))
         return d_gates @ from_input, dict(zip(self.shapes(), gradients))

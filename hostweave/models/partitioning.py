@@ -11,16 +11,18 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from hostweave.models.block import MESSAGE_SCHEMA, Block, Layout, Mailbox, as_cells
 from hostweave.operators.graph import HostGraph
@@ -35,10 +37,11 @@ _EVERY_BLOCK = -1
 
 
 class Shuffle(Enum):
-    """A point between two steps at which messages must have been delivered."""
+    """A point between two steps at which messages must have been delivered, by what they may hold."""
 
-    ALWAYS = auto()
-    IF_HUBS = auto()
+    HUB_PARTS = auto()
+    VECTORS = auto()
+    VECTORS_AND_TOTALS = auto()
 
 
 Step = Callable[[Block, Mailbox], None] | Shuffle
@@ -73,26 +76,40 @@ class PartitionedGraph:
     has_hubs: bool
     fan_in: int
 
-    def run(self, steps: Sequence[Step], finish: Callable[[Block, Mailbox], pa.Table], schema) -> DataFrame:
+    def run(
+        self,
+        steps: Sequence[Step],
+        finish: Callable[[Block, Mailbox], pa.Table],
+        schema: StructType | str,
+        hold: Callable[[DataFrame], DataFrame] = checkpointed,
+    ) -> DataFrame:
         """Apply the steps to every block and return the rows that ``finish`` makes of it.
 
-        Each stage is a pure function of its shuffled input, so Spark can rerun any lost task.
+        Each stage is a pure function of its shuffled input, so Spark can rerun any lost task. A shuffle in which
+        nothing could change blocks is left out. ``hold`` keeps messages that are read twice.
         """
         few_blocks = self.layout.blocks <= self.fan_in
         receivers = range(self.layout.blocks) if few_blocks else [_EVERY_BLOCK]
         rows, opened, pending = self.rows, self.opened, []
         for step in steps:
-            if self.layout.blocks > 1 and (step is Shuffle.ALWAYS or (step is Shuffle.IF_HUBS and self.has_hubs)):
-                sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, _carry), _MESSAGES)
-                sent = sent if few_blocks else self._with_totals_delivered(sent)
-                rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
-            else:
+            if not self._crosses_blocks(step):
                 pending.append(step)
+                continue
+            sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, _carry), _MESSAGES)
+            if step is Shuffle.VECTORS_AND_TOTALS and not few_blocks:
+                sent = self._with_totals_delivered(hold(sent))
+            rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
         return rows.mapInArrow(partial(_run_stage, opened, pending, receivers, finish), schema)
 
     def report(self, steps: Sequence[Step]) -> dict[str, np.ndarray]:
         """Apply the steps and add up what they put into each block's ``report``, as flat arrays."""
-        sums = _add_up(self._few_per_topic(self.run(steps, _reported, _MESSAGES)).toArrow())
+        with ExitStack() as afterwards:
+
+            def cached(messages: DataFrame) -> DataFrame:
+                afterwards.callback(messages.unpersist)
+                return messages.persist(StorageLevel.DISK_ONLY)
+
+            sums = _add_up(self._few_per_topic(self.run(steps, _reported, _MESSAGES, cached), self.fan_in).toArrow())
         return {row["topic"]: np.frombuffer(row["vectors"]) for row in sums.to_pylist()}
 
     @contextmanager
@@ -103,9 +120,12 @@ class PartitionedGraph:
         with session_settings(packed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
             yield replace(self, rows=packed, opened=_unpack)
 
-    def _few_per_topic(self, parts: DataFrame, at_most: int | None = None) -> DataFrame:
+    def _crosses_blocks(self, step: Step) -> bool:
+        return isinstance(step, Shuffle) and self.layout.blocks > 1 and (self.has_hubs or step is not Shuffle.HUB_PARTS)
+
+    def _few_per_topic(self, parts: DataFrame, at_most: int) -> DataFrame:
         senders = self.layout.blocks
-        while senders > (at_most or self.fan_in):
+        while senders > at_most:
             senders = math.ceil(senders / self.fan_in)
             merged = parts.withColumn("sender", F.col("sender") % senders)
             parts = merged.groupBy("topic", "sender").applyInArrow(_add_up, _MESSAGES)

@@ -134,10 +134,12 @@ def forward_steps(levels: Sequence[Sequence[Layer]], passes: Sequence[Pass]) ->
     for level, following in zip(levels, [*levels[1:], []]):
         has_readers = any(layer.reads_neighbours for layer in following)
         steps += [partial(run.gather, layer) for run in passes for layer in level]
-        steps += [Shuffle.IF_HUBS] if level[0].reads_neighbours else []
+        steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
         steps += [partial(run.update, layer, has_readers) for run in passes for layer in level]
-        if has_readers or (level[0].norm and any(run.training for run in passes)):
-            steps.append(Shuffle.ALWAYS)
+        if level[0].norm and any(run.training for run in passes):
+            steps.append(Shuffle.VECTORS_AND_TOTALS)
+        elif has_readers:
+            steps.append(Shuffle.VECTORS)
     return steps
 
 
@@ -145,8 +147,8 @@ def backward_steps(levels: Sequence[Sequence[Layer]], run: Pass) -> list[Step]:
     """The steps that follow ``Pass.accept`` for the last level and leave every gradient in the reports."""
     steps = []
     for level in reversed(levels):
-        steps += [Shuffle.ALWAYS, *(partial(run.update_backward, layer) for layer in level)]
-        steps += [Shuffle.IF_HUBS] if level[0].reads_neighbours else []
+        steps += [Shuffle.VECTORS_AND_TOTALS, *(partial(run.update_backward, layer) for layer in level)]
+        steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
         steps += [partial(run.gather_backward, layer) for layer in level]
     return steps
 

@@ -30,7 +30,9 @@ _RESULT_SCHEMA = (
 )
 
 
-def last_outputs(steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+def last_outputs(
+    steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS
+) -> DataFrame:
     """Per ``sequence``, the ``output`` after its last step.
 
     ``steps`` has a ``sequence``, its ``length``, a ``position`` that counts from 0 within it, and a ``vector``.
@@ -39,7 +41,9 @@ def last_outputs(steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, ch
     return chunks.where("is_last").selectExpr("sequence", "outputs AS output")
 
 
-def all_outputs(steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+def all_outputs(
+    steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS
+) -> DataFrame:
     """The ``output`` at every ``position`` of every ``sequence``, for the same input as ``last_outputs``."""
     width = lstms[-1].width
     chunks = _settled_chunks(steps, lstms, weights, chunk_steps, every_step=True)
@@ -90,5 +94,5 @@ def _run_chunks(
             outputs = to_lists(vectors[ends - 1])
         # A first chunk is never run again, so its inputs need not travel back.
         inputs = pc.if_else(pc.greater(batch["chunk"], 0), batch["inputs"], None)
-        results = {"inputs": inputs, "start": batch["start"], "finish": to_lists(np.hstack(finishes)), "outputs": outputs}
-        yield pa.record_batch({**{name: batch[name] for name in ("sequence", "chunk", "is_last")}, **results})
+        given = {name: inputs if name == "inputs" else batch[name] for name in batch.schema.names}
+        yield pa.record_batch({**given, "finish": to_lists(np.hstack(finishes)), "outputs": outputs})

@@ -25,7 +25,8 @@ from hostweave.scratch import checkpointed, lookup_table
 
 def broadcast_tensors(spark: SparkSession, model: Model, dtype: str = "float64") -> Broadcast:
     """The model's tensors for use in tasks. ``Architecture`` bounds their size."""
-    return spark.sparkContext.broadcast({name: model.tensors[name].astype(dtype) for name in model.architecture.shapes()})
+    tensors = {name: model.tensors[name].astype(dtype) for name in model.architecture.shapes()}
+    return spark.sparkContext.broadcast(tensors)
 
 
 def score_hosts(graph: HostGraph, model: Model, limits: BlockLimits = BlockLimits()) -> DataFrame:

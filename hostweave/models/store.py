@@ -58,7 +58,8 @@ def load_checkpoint(spark: SparkSession, root: str) -> Checkpoint:
     architecture, scaling = Architecture(**described["architecture"]), described["input_scaling"]
     best = Model(architecture, roles["best"], scaling)
     latest = Model(architecture, roles["latest"], scaling) if roles["latest"] else best
-    state = TrainingState(latest, best, roles["first_moment"], roles["second_moment"], Progress(**described["progress"]))
+    progress = Progress(**described["progress"])
+    state = TrainingState(latest, best, roles["first_moment"], roles["second_moment"], progress)
     return Checkpoint(state, described["notes"])
 
 

@@ -20,6 +20,7 @@ from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, local_numbering, pack_parts, spread_minima
 from hostweave.scratch import checkpointed, lookup_table, staged
+from hostweave.session import concurrently
 
 SEARCH_LINKS = 2_000_000
 
@@ -75,8 +76,11 @@ def with_path_centralities(graph: HostGraph, samples: int | None = None, task_li
 
 def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
     """The graph with ``betweenness``, ``closeness`` and ``clustering`` among its host features."""
-    nodes = with_clustering(graph.with_nodes(with_path_centralities(graph, samples)))
-    return graph.with_nodes(checkpointed(nodes.drop("reached_by", "total_distance", "neighbours", "triangles")))
+    paths, triangles = concurrently(
+        graph.nodes.sparkSession, lambda: with_path_centralities(graph, samples), lambda: with_clustering(graph)
+    )
+    nodes = paths.drop("reached_by", "total_distance").join(triangles.select("node_id", "clustering"), "node_id")
+    return graph.with_nodes(checkpointed(nodes))
 
 
 def _search_by_joins(arcs: DataFrame, samples: int | None) -> list[DataFrame]:

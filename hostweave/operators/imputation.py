@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostweave.functions.sql import number, present, quoted, with_expressions
+from hostweave.functions.sql import FLOATING_TYPES, number, present, quoted, with_expressions
+from hostweave.operators.reshaping import missing_values
 from hostweave.operators.statistics import MEDIAN, by_measure, exact_quantiles
 from hostweave.schema import measure_columns
 from hostweave.scratch import lookup_table
@@ -43,7 +44,7 @@ class Imputation:
 
 def nullify_non_finite(flows: DataFrame) -> DataFrame:
     """Turn NaN and infinite values into nulls in every floating-point column."""
-    floating = [name for name, kind in flows.dtypes if kind in ("double", "float")]
+    floating = [name for name, kind in flows.dtypes if kind in FLOATING_TYPES]
     return with_expressions(flows, {name: present(name) for name in floating})
 
 
@@ -55,8 +56,8 @@ def nullify_empty_text(flows: DataFrame) -> DataFrame:
 
 def missing_cells(flows: DataFrame) -> dict[str, int]:
     """The number of missing cells in each column."""
-    counts = (f"count(*) - count({quoted(name)}) AS {quoted(name)}" for name in flows.columns)
-    return nullify_non_finite(flows).selectExpr(*counts).collect()[0].asDict()
+    counts = dict(missing_values(flows, flows.columns).groupBy("slot").count().collect())
+    return {name: counts.get(slot, 0) for slot, name in enumerate(flows.columns)}
 
 
 def fit_imputer(flows: DataFrame, measures: Sequence[str], texts: Sequence[str] = ()) -> Imputer:

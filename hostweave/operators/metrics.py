@@ -45,8 +45,8 @@ def _accuracy() -> Column:
 
 
 def _outcomes(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    judged = with_predictions(_usable(scores)).withColumn("loss", logits.log_loss())
-    return judged.groupBy(*by).agg(
+    assessed = with_predictions(_usable(scores)).withColumn("loss", logits.log_loss())
+    return assessed.groupBy(*by).agg(
         *(F.expr(f"count_if(y = {y} AND prediction = {said}) AS {name}") for name, (y, said) in _OUTCOMES.items()),
         *(F.expr(f"sum(if(y = {y}, loss, 0)) AS loss_{y}") for y in (0, 1)),
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.functions.labels import clean_label, is_attack
-from hostweave.functions.sql import present, quoted, with_expressions
+from hostweave.functions.sql import quoted, with_expressions
 from hostweave.operators.imputation import nullify_non_finite
-from hostweave.operators.reshaping import name_at, side_by_side
+from hostweave.operators.reshaping import missing_values, name_at, side_by_side
 from hostweave.operators.statistics import for_every_measure
 from hostweave.schema import measure_columns
+from hostweave.scratch import checkpointed, lookup_table
+from hostweave.session import session_settings
 
 # Columns that say where a record came from and not what it holds.
 _PROVENANCE = ("row_id", "file_name")
@@ -31,9 +33,15 @@ def _distinct_records(flows: DataFrame) -> DataFrame:
     )
 
 
+def _computed(over_distinct_records: DataFrame) -> DataFrame:
+    """Grouping by every column generates a method too long for the JIT compiler, unless Spark is told its limit."""
+    with session_settings(over_distinct_records.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+        return checkpointed(over_distinct_records)
+
+
 def duplicate_sets(flows: DataFrame) -> DataFrame:
     """One row per set of flows that are equal in all they hold; missing values equal each other."""
-    return _distinct_records(flows).where("copies > 1").select("first_row_id", "last_row_id", "copies")
+    return _computed(_distinct_records(flows).where("copies > 1").select("first_row_id", "last_row_id", "copies"))
 
 
 def quality_summary(flows: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def quality_summary(flows: DataFrame) -> DataFrame:
             for name in ("src_ip", "dst_ip")
         )
     )
-    summary = side_by_side(totals, addresses).withColumn(
+    summary = side_by_side(_computed(totals), addresses).withColumn(
         "quality_score", F.expr("100 - try_divide(100 * missing_cells, total_records)")
     )
     return summary.select(*QUALITY_FIGURES, F.lit(len(content)).alias("total_columns"))
@@ -70,31 +78,23 @@ def flows_per_label(flows: DataFrame) -> DataFrame:
 
 def missing_value_profile(flows: DataFrame) -> DataFrame:
     """Per column, its missing cells and how many of them label-wise imputation fills at which step."""
-    content, measures = _content_columns(flows), set(measure_columns(flows))
-    tallies = ", ".join(
-        f"struct({name in measures} AS fillable, count({quoted(name)}) AS filled, "
-        f"count({present(name) if name in measures else quoted(name)}) AS present)"
-        for name in content
+    content, measures = _content_columns(flows), measure_columns(flows)
+    gaps = missing_values(flows, content, keep=["label"]).groupBy(clean_label().alias("label"), "slot").agg(
+        F.count("*").alias("missing"), F.count("value").alias("non_finite")
     )
-    per_label = flows.groupBy(clean_label().alias("clean_label")).agg(
-        F.count("*").alias("cells"), F.expr(f"array({tallies})").alias("tallies")
-    )
-    per_column = (
-        per_label.selectExpr("clean_label", "cells", "posexplode(tallies) AS (slot, tally)")
-        .select(name_at(content).alias("measure"), "clean_label", "cells", "tally.*")
-        .groupBy("measure", "fillable")
-        .agg(
-            F.expr("sum(cells - filled) AS null_cells"),
-            F.expr("sum(filled - present) AS non_finite_cells"),
-            F.expr("sum(if(fillable AND clean_label IS NOT NULL AND present > 0, cells - present, 0)) AS first"),
-            F.expr("if(fillable AND sum(present) > 0, 0, sum(cells - present)) AS missing_after"),
-        )
+    labels = lookup_table(flows_per_label(flows))
+    records = labels.selectExpr("coalesce(sum(num_flows), 0)").collect()[0][0]
+    per_column = gaps.join(labels, "label", "left").groupBy(name_at(content).alias("measure")).agg(
+        F.sum("missing").alias("missing"),
+        F.sum("non_finite").alias("non_finite"),
+        F.expr("sum(if(missing < num_flows, missing, 0)) AS within_label"),
     )
-    return for_every_measure(per_column, content).fillna(0).selectExpr(
+    fillable = F.col("measure").isin(measures) & (F.col("missing") < records)
+    return for_every_measure(per_column, content).fillna(0).withColumn("fillable", fillable).selectExpr(
         "measure AS column_name",
-        "null_cells",
-        "non_finite_cells",
-        "first AS filled_by_label",
-        "null_cells + non_finite_cells - first - missing_after AS filled_globally",
-        "missing_after",
+        "missing - non_finite AS null_cells",
+        "non_finite AS non_finite_cells",
+        "if(fillable, within_label, 0) AS filled_by_label",
+        "if(fillable, missing - within_label, 0) AS filled_globally",
+        "if(fillable, 0, missing) AS missing_after",
     )

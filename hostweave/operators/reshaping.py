@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostweave.functions.sql import present, quoted
+from hostweave.functions.sql import FLOATING_TYPES, finite, quoted
 
 
 def name_at(names: Sequence[str], slot: str = "slot") -> Column:
@@ -16,19 +16,23 @@ def name_at(names: Sequence[str], slot: str = "slot") -> Column:
 
 def present_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per present cell: the ``keep`` columns, the column's position as ``slot``, and ``value``."""
-    return _cells(frame, columns, keep).where(f"{present('value')} IS NOT NULL")
+    cells = f"posexplode(cast(array({', '.join(map(quoted, columns))}) AS array<double>)) AS (slot, value)"
+    return frame.selectExpr(*map(quoted, keep), cells).where("abs(value) < double('inf')")
 
 
-def one_row_per_measure(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The long form of a flow table: the ``keep`` columns, ``measure`` and ``value``, nulls included."""
-    return _cells(frame, columns, keep).select(*keep, name_at(columns).alias("measure"), "value")
+def missing_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per missing cell, like ``present_values``. The columns may have any type."""
+    floating = {name for name, kind in frame.dtypes if kind in FLOATING_TYPES}
+    cells = (quoted(name) if name in floating else f"if({quoted(name)} IS NULL, NULL, 0D)" for name in columns)
+    exploded = frame.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(cells)})) AS (slot, value)")
+    return exploded.where(f"{finite('value')} IS NULL")
 
 
-def _cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    cells = ", ".join(quoted(name) for name in columns)
-    return frame.selectExpr(
-        *map(quoted, keep), f"posexplode(cast(array({cells}) AS array<double>)) AS (slot, value)"
-    )
+def one_row_per_measure(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The long form of a flow table: the ``keep`` columns, ``measure`` and ``value``, nulls included."""
+    if not columns:
+        return frame.limit(0).selectExpr(*keep, "string(NULL) AS measure", "double(NULL) AS value")
+    return frame.unpivot(list(keep), list(columns), "measure", "value")
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hostweave.functions.sql import number, present
+from hostweave.functions.sql import number
 from hostweave.operators.reshaping import name_at, present_values, stacked
 from hostweave.scratch import checkpointed, lookup_table
 
@@ -94,18 +94,14 @@ def _interpolated(place: str) -> str:
 
 
 def approximate_quantiles(
-    frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float = 0.0005
+    frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float], sketch_size: int = 8192
 ) -> DataFrame:
-    """Quantiles from one scan with mergeable sketches, each within ``rank_error`` of its level."""
-    shares = ", ".join(number(level) for level in levels.values())
-    sketches = ", ".join(
-        f"struct(count({present(name)}) AS present, "
-        f"percentile_approx({present(name)}, array({shares}), {int(1 / rank_error)}) AS estimates)"
-        for name in columns
+    """Quantiles from a single scan with mergeable sketches. The default size misses by under 0.04% of ranks."""
+    sketches = present_values(frame, columns).groupBy("slot").agg(
+        F.count("*").alias("present"), F.kll_sketch_agg_double("value", sketch_size).alias("sketch")
     )
-    rows = frame.selectExpr(f"array({sketches}) AS sketches").selectExpr("posexplode(sketches) AS (slot, sketch)")
-    estimates = [F.col("sketch.estimates")[place].alias(name) for place, name in enumerate(levels)]
-    return rows.select(name_at(columns).alias("measure"), "sketch.present", *estimates)
+    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name) for name, level in levels.items()]
+    return sketches.select(name_at(columns).alias("measure"), "present", *estimates)
 
 
 def for_every_measure(summary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,15 +1,15 @@
 """A first look at a new capture: its traffic, its graph and how unbalanced its classes are."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hostweave.operators.graph import host_graph
+from hostweave.operators.graph import HostGraph, host_graph
 from hostweave.operators.graph_statistics import graph_summary, top_degree_subgraph, with_risk_tiers
 from hostweave.operators.histograms import class_histograms, host_histograms
 from hostweave.operators.labels import label_dictionary, label_distribution, top_labels
 from hostweave.operators.reshaping import side_by_side
 from hostweave.plans.ingestion import write_manifest
 from hostweave.scratch import checkpointed
+from hostweave.session import concurrently
 from hostweave.sources.flow_files import FlowFiles
 from hostweave.sources.flow_tables import read_flows, write_flows
 from hostweave.sources.graph_store import write_graph
@@ -23,28 +23,31 @@ def explore(exports: FlowFiles, taxonomy: DataFrame, output: str, drawn_hosts: i
         write_manifest(exports, folder)
         write_flows(exports.flows(), f"{folder}/flows", "parquet")
         flows = read_flows(spark, f"{folder}/flows")
-        labels, graph = label_dictionary(flows, taxonomy), host_graph(flows)
+        labels, graph = concurrently(spark, lambda: label_dictionary(flows, taxonomy), lambda: host_graph(flows))
         hosts = checkpointed(with_risk_tiers(graph).select("ip", "degree", "attack_ratio", "tier"))
-        write_graph(graph, folder)
-        write_graph(top_degree_subgraph(graph, drawn_hosts), f"{folder}/top_hosts")
-        traffic = labels.agg(F.expr("sum(num_flows) AS records"), F.expr("sum(num_flows * is_attack) AS attack_records"))
-        shape = graph_summary(graph).selectExpr(
-            "hosts",
-            "edges",
-            "coalesce(degree_mean, 0) AS avg_degree",
-            "density",
-            "hosts - malicious_hosts AS benign_hosts",
-            "malicious_hosts",
-            "try_divide(malicious_hosts, hosts - malicious_hosts) AS imbalance_ratio",
+        concurrently(
+            spark,
+            lambda: write_graph(graph, folder),
+            lambda: write_graph(top_degree_subgraph(graph, drawn_hosts), f"{folder}/top_hosts"),
+            lambda: label_distribution(labels).write.parquet(f"{folder}/label_counts"),
+            lambda: top_labels(labels).write.parquet(f"{folder}/top_labels"),
+            lambda: class_histograms(flows).write.parquet(f"{folder}/class_histograms"),
+            lambda: hosts.write.parquet(f"{folder}/host_degrees"),
+            lambda: host_histograms(hosts).write.parquet(f"{folder}/host_histograms"),
+            lambda: _summary(labels, graph).write.parquet(f"{folder}/summary"),
         )
-        tables = {
-            "label_counts": label_distribution(labels),
-            "top_labels": top_labels(labels),
-            "class_histograms": class_histograms(flows),
-            "host_degrees": hosts,
-            "host_histograms": host_histograms(hosts),
-            "summary": side_by_side(traffic, shape),
-        }
-        for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
     return spark.read.parquet(f"{folder}/summary")
+
+
+def _summary(labels: DataFrame, graph: HostGraph) -> DataFrame:
+    traffic = labels.selectExpr("sum(num_flows) AS records", "sum(num_flows * is_attack) AS attack_records")
+    shape = graph_summary(graph).selectExpr(
+        "hosts",
+        "edges",
+        "coalesce(degree_mean, 0) AS avg_degree",
+        "density",
+        "hosts - malicious_hosts AS benign_hosts",
+        "malicious_hosts",
+        "try_divide(malicious_hosts, hosts - malicious_hosts) AS imbalance_ratio",
+    )
+    return side_by_side(traffic, shape)

@@ -11,6 +11,7 @@ from hostweave.operators.graph import GraphSettings, HostGraph, host_graph, with
 from hostweave.operators.graph_statistics import graph_statistics, top_degree_subgraph
 from hostweave.operators.windows import WindowSettings, snapshot_flows
 from hostweave.schema import HOST_FEATURES
+from hostweave.session import concurrently
 from hostweave.sources.graph_store import read_graph, write_graph, write_snapshots
 from hostweave.sources.reports import figures
 from hostweave.sources.versions import current_version, new_version
@@ -44,9 +45,12 @@ def build_graph(flows: DataFrame, output: str, settings: GraphSettings = GraphSe
     """Publish the graph with its ``statistics.json`` and the ``top_hosts`` subgraph, and return it as stored."""
     spark, graph = flows.sparkSession, featured_graph(flows, settings)
     with new_version(spark, output) as folder:
-        write_graph(_as_stored(graph, settings), folder)
-        write_graph(top_degree_subgraph(graph), f"{folder}/top_hosts")
-        statistics = figures(graph_statistics(graph))
+        statistics, *_ = concurrently(
+            spark,
+            lambda: figures(graph_statistics(graph)),
+            lambda: write_graph(_as_stored(graph, settings), folder),
+            lambda: write_graph(top_degree_subgraph(graph), f"{folder}/top_hosts"),
+        )
         log.info("Graph statistics: %s", statistics)
         files.write_json(spark, f"{folder}/statistics.json", statistics)
     return published_graph(spark, output)

@@ -16,6 +16,7 @@ from hostweave.operators.scaling import SCALING_METHODS, fit_scaler
 from hostweave.plans.ingestion import published_flows, write_manifest
 from hostweave.schema import measure_columns
 from hostweave.scratch import staged
+from hostweave.session import concurrently
 from hostweave.sources.flow_files import FlowFiles
 from hostweave.sources.flow_tables import write_flows
 from hostweave.sources.reports import write_quality_report
@@ -68,19 +69,21 @@ def preprocess(
     """
     spark, journal = taxonomy.sparkSession, _Journal(["load_files"])
     with new_version(spark, output) as folder:
-        write_manifest(exports, folder)
-        flows = _sampled(staged(exports.flows()), settings, journal)
-        flows = _imputed(flows.withColumn("label", clean_label()), settings, journal)
+        loaded, _ = concurrently(spark, lambda: staged(exports.flows()), lambda: write_manifest(exports, folder))
+        flows = _imputed(_sampled(loaded, settings, journal).withColumn("label", clean_label()), settings, journal)
         dictionary = label_dictionary(flows, taxonomy)
-        unlisted_labels(dictionary).write.json(f"{folder}/unlisted_labels")
         flows = encode_labels(flows, dictionary)
         journal.steps.append("encode_labels")
         if settings.engineer_features:
             flows = with_protocol_indicators(staged(with_flow_features(flows)))
             journal.steps.append("engineer_features")
         flows = _scaled(_tamed(flows, settings, journal), settings, journal)
-        write_flows(select_graph_columns(flows), f"{folder}/flows", settings.file_format)
-        write_quality_report(flows, f"{folder}/quality_report", steps=journal.steps, **journal.figures)
+        concurrently(
+            spark,
+            lambda: write_flows(select_graph_columns(flows), f"{folder}/flows", settings.file_format),
+            lambda: write_quality_report(flows, f"{folder}/quality_report", steps=journal.steps, **journal.figures),
+            lambda: unlisted_labels(dictionary).write.json(f"{folder}/unlisted_labels"),
+        )
         files.write_json(spark, f"{folder}/statistics.json", journal.fitted)
     return published_flows(spark, output)
 

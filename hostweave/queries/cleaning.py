@@ -13,7 +13,7 @@ from hostweave.operators.outliers import count_outliers, replace_outliers
 from hostweave.operators.reshaping import one_row_per_measure
 from hostweave.operators.scaling import fit_scaler
 from hostweave.schema import ENDPOINT_TYPES, FLOW_TYPES, MEASURES
-from hostweave.scratch import scratch_path
+from hostweave.scratch import scratch_path, spread
 from hostweave.sources.tables import read_table
 
 WORKING_SAMPLE = 50_000
@@ -60,33 +60,37 @@ def sample_uniform(spark: SparkSession, tables: str) -> DataFrame:
     return sampling.sample_uniform(*_sampling_frame(spark, tables))
 
 
+def _measured_flows(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(read_table(spark, tables, "flows"))
+
+
 def impute_median_mode(spark: SparkSession, tables: str) -> DataFrame:
     """Flows with missing measures as the column's median and missing text as its most frequent value."""
-    filled = impute_by_column(read_table(spark, tables, "flows")).flows
+    filled = impute_by_column(_measured_flows(spark, tables)).flows
     return one_row_per_measure(filled, MEASURES, ["row_id", "src_ip", "dst_ip", "time_text", "label"])
 
 
 def impute_label_median(spark: SparkSession, tables: str) -> DataFrame:
     """Flows with missing measures as the median under their label, or else of the whole column."""
-    filled = impute_by_label(read_table(spark, tables, "flows").withColumn("label", clean_label())).flows
+    filled = impute_by_label(_measured_flows(spark, tables).withColumn("label", clean_label())).flows
     return one_row_per_measure(filled, MEASURES, ["row_id", "label"])
 
 
 def outlier_counts_iqr(spark: SparkSession, tables: str) -> DataFrame:
     """Per measure, the values more than three interquartile ranges beyond its quartiles."""
-    counts = count_outliers(read_table(spark, tables, "flows"), MEASURES, "iqr")
+    counts = count_outliers(_measured_flows(spark, tables), MEASURES, "iqr")
     return counts.select("measure", "present", "q1", "q3", "low_outliers", "high_outliers")
 
 
 def outlier_counts_zscore(spark: SparkSession, tables: str) -> DataFrame:
     """Per measure, the values more than three standard deviations from its mean."""
-    return count_outliers(read_table(spark, tables, "flows"), MEASURES, "zscore").selectExpr(
+    return count_outliers(_measured_flows(spark, tables), MEASURES, "zscore").selectExpr(
         "measure", "present", "mean", "sample_deviation AS std_dev", "low_outliers + high_outliers AS outliers"
     )
 
 
 def _without_outliers(spark: SparkSession, tables: str, method: str) -> DataFrame:
-    tamed = replace_outliers(read_table(spark, tables, "flows"), MEASURES, method).flows
+    tamed = replace_outliers(_measured_flows(spark, tables), MEASURES, method).flows
     return one_row_per_measure(tamed, MEASURES, ["row_id"])
 
 
@@ -101,7 +105,7 @@ def replace_outliers_zscore(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, tables: str, method: str) -> DataFrame:
-    flows = read_table(spark, tables, "flows")
+    flows = _measured_flows(spark, tables)
     scaler = fit_scaler(flows, MEASURES, method)
     scaler.save(spark, scratch_path(spark, f"{method}-scaler") + ".json")
     return one_row_per_measure(scaler.apply(flows), MEASURES, ["row_id"])

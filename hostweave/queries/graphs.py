@@ -12,7 +12,9 @@ from hostweave.sources.tables import read_table
 
 MIN_FLOWS = 2
 
-_SIZE_AND_DEGREES = ("hosts", "edges", "density", "degree_mean", "degree_std", "degree_min", "degree_max", "degree_median")
+_SIZE_AND_DEGREES = (
+    "hosts", "edges", "density", "degree_mean", "degree_std", "degree_min", "degree_max", "degree_median",
+)
 
 
 def host_vertices(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,7 +118,8 @@ def host_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _top_degree_graph(spark: SparkSession, tables: str) -> HostGraph:
-    return statistics.top_degree_subgraph(host_graph(read_table(spark, tables, "flows"), GraphSettings(edge_features=False)))
+    graph = host_graph(read_table(spark, tables, "flows"), GraphSettings(edge_features=False))
+    return statistics.top_degree_subgraph(graph)
 
 
 def top_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:

@@ -87,7 +87,8 @@ counts AS (
     FROM tiers
 )
 SELECT hosts, edges, if(hosts < 2, 0, edges / (hosts * (hosts - 1))) AS density, * EXCLUDE (hosts, edges),
-       malicious_hosts / greatest(hosts, 1) AS host_attack_ratio, malicious_edges / greatest(edges, 1) AS edge_attack_ratio
+       malicious_hosts / greatest(hosts, 1) AS host_attack_ratio,
+       malicious_edges / greatest(edges, 1) AS edge_attack_ratio
 FROM counts"""
 
 UNDIRECTED_GRAPH_STATISTICS = f"""

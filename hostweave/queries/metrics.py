@@ -1,4 +1,4 @@
-"""Judging earlier model runs by the logits that they logged."""
+"""Assessing earlier model runs by the logits that they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 

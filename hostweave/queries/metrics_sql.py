@@ -1,12 +1,12 @@
 """The metrics of logged runs in DuckDB SQL."""
 
-_JUDGED = """
-judged AS (
+_ASSESSED = """
+assessed AS (
     SELECT *, logit_1 - logit_0 AS score, (logit_1 > logit_0)::INT AS prediction,
            greatest(logit_0, logit_1) - if(y = 1, logit_1, logit_0) + ln(1 + exp(-abs(score))) AS loss
     FROM run_logits WHERE y IN (0, 1) AND isfinite(logit_0) AND isfinite(logit_1)
 ),
-tested AS (SELECT * FROM judged WHERE split_name = 'test')"""
+tested AS (SELECT * FROM assessed WHERE split_name = 'test')"""
 
 
 def _scores(positive: str) -> str:
@@ -20,20 +20,20 @@ def _scores(positive: str) -> str:
 
 PREDICT_CLASSES = """
 SELECT run_name, node_id, split_name, y, 1 / (1 + exp(-score)) AS probability, (score > 0)::INT AS prediction
-FROM (SELECT *, CASE WHEN isfinite(logit_0) AND isfinite(logit_1) THEN logit_1 - logit_0 END AS score FROM run_logits)"""
+FROM (SELECT *, if(isfinite(logit_0) AND isfinite(logit_1), logit_1 - logit_0, NULL) AS score FROM run_logits)"""
 
 SPLIT_METRICS = f"""
-WITH {_JUDGED}
+WITH {_ASSESSED}
 SELECT run_name, split_name, count(*) AS nodes, avg(loss) AS loss, sum(weight * loss) / sum(weight) AS weighted_loss,
        avg((y = prediction)::INT) AS accuracy, {_scores("1")}
-FROM (SELECT *, 1 / count(*) OVER (PARTITION BY run_name, y) AS weight FROM judged) GROUP BY run_name, split_name"""
+FROM (SELECT *, 1 / count(*) OVER (PARTITION BY run_name, y) AS weight FROM assessed) GROUP BY run_name, split_name"""
 
 ROC_AUC = f"""
-WITH {_JUDGED},
+WITH {_ASSESSED},
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY run_name, split_name ORDER BY score)
               + (count(*) OVER (PARTITION BY run_name, split_name, score) - 1) / 2 AS midrank
-    FROM judged
+    FROM assessed
 )
 SELECT run_name, split_name, count(*) FILTER (y = 1) AS positives, count(*) FILTER (y = 0) AS negatives,
        if(positives * negatives = 0, 0,
@@ -41,13 +41,13 @@ SELECT run_name, split_name, count(*) FILTER (y = 1) AS positives, count(*) FILT
 FROM ranked GROUP BY run_name, split_name"""
 
 CONFUSION_MATRIX = f"""
-WITH {_JUDGED},
+WITH {_ASSESSED},
 grid AS (SELECT DISTINCT run_name, unnest([0, 0, 1, 1]) AS y, unnest([0, 1, 0, 1]) AS prediction FROM tested)
 SELECT run_name, y, prediction, count(node_id) AS nodes
 FROM grid LEFT JOIN tested USING (run_name, y, prediction) GROUP BY run_name, y, prediction"""
 
 CLASSIFICATION_REPORT = f"""
-WITH {_JUDGED},
+WITH {_ASSESSED},
 classes AS (
     SELECT run_name, class::VARCHAR AS report_row, {_scores("class")}, count(*) FILTER (y = class) AS support,
            avg((y = prediction)::INT) AS accuracy

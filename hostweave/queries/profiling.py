@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hostweave.operators import histograms, labels, profiling
 from hostweave.operators.statistics import CLEANING_LEVELS, approximate_quantiles, exact_quantiles, for_every_measure
 from hostweave.schema import MEASURES
-from hostweave.scratch import scratch_path
+from hostweave.scratch import scratch_path, spread
 from hostweave.sources.reports import read_quality_report, write_quality_report
 from hostweave.sources.tables import read_table
 
@@ -49,10 +49,11 @@ def class_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 def measure_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The exact quartiles and 99th percentile of every measure."""
-    quantiles = exact_quantiles(read_table(spark, tables, "flows"), MEASURES, CLEANING_LEVELS)
+    quantiles = exact_quantiles(spread(read_table(spark, tables, "flows")), MEASURES, CLEANING_LEVELS)
     return for_every_measure(quantiles, MEASURES).fillna(0, ["present"])
 
 
 def approx_measure_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of every measure, from a single scan."""
-    return approximate_quantiles(read_table(spark, tables, "flows"), MEASURES, CLEANING_LEVELS)
+    quantiles = approximate_quantiles(spread(read_table(spark, tables, "flows")), MEASURES, CLEANING_LEVELS)
+    return for_every_measure(quantiles, MEASURES).fillna(0, ["present"])

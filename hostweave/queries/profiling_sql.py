@@ -45,7 +45,7 @@ WITH raw AS (
     SELECT {CLEAN_LABEL} AS clean_label, measure, value, coalesce(isfinite(value), false) AS present
     FROM flows UNPIVOT INCLUDE NULLS (value FOR measure IN ({MEASURE_LIST}))
 ),
-judged AS (
+assessed AS (
     SELECT *, clean_label IS NOT NULL AND bool_or(present) OVER (PARTITION BY measure, clean_label) AS by_label,
            bool_or(present) OVER (PARTITION BY measure) AS at_all
     FROM raw
@@ -55,7 +55,7 @@ gaps AS (
            count(*) FILTER (NOT isfinite(value)) AS non_finite_cells,
            count(*) FILTER (NOT present AND by_label) AS filled_by_label,
            count(*) FILTER (NOT present AND NOT by_label AND at_all) AS filled_globally
-    FROM judged GROUP BY measure
+    FROM assessed GROUP BY measure
     UNION ALL {_OTHER_COLUMN_GAPS}
 )
 SELECT *, null_cells + non_finite_cells - filled_by_label - filled_globally AS missing_after FROM gaps"""

@@ -21,11 +21,13 @@ def saved_model(spark: SparkSession, tables: str, name: str) -> Model:
 def _graph_and_model(spark: SparkSession, tables: str, name: str) -> tuple[HostGraph, Model]:
     model = saved_model(spark, tables, name)
     build = snapshot_graphs if model.architecture.model_type == "temporal" else featured_graph
-    return build(read_table(spark, tables, "flows"), GraphSettings.for_features(model.architecture.input_features)), model
+    settings = GraphSettings.for_features(model.architecture.input_features)
+    return build(read_table(spark, tables, "flows"), settings), model
 
 
 def _scores(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return score_hosts(*_graph_and_model(spark, tables, name)).select("ip", "logit_0", "logit_1", "probability", "prediction")
+    scores = score_hosts(*_graph_and_model(spark, tables, name))
+    return scores.select("ip", "logit_0", "logit_1", "probability", "prediction")
 
 
 def gcn_score(spark: SparkSession, tables: str) -> DataFrame:

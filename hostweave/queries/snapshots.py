@@ -34,7 +34,14 @@ def snapshot_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """How the size, density, connectivity and attacked hosts of the graph change from snapshot to snapshot."""
     graphs = address_graph(snapshot_flows(read_table(spark, tables, "flows")), keys=_BY_WINDOW)
     return graph_statistics(graphs, count_strong=False).selectExpr(
-        "time_window", "num_flows", "hosts", "edges", "degree_mean AS avg_degree", "density", "weak_components", "malicious_hosts"
+        "time_window",
+        "num_flows",
+        "hosts",
+        "edges",
+        "degree_mean AS avg_degree",
+        "density",
+        "weak_components",
+        "malicious_hosts",
     )
 
 

@@ -57,6 +57,13 @@ def staged(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of heavy work per row. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return checkpointed(scan.repartition(cores, scan.columns[0])) if is_small else scan
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Checkpoint the side of a join that has one row per key, and broadcast it if it measures small.
 

@@ -1,8 +1,10 @@
-"""Creating a Spark session for these jobs, and changing its settings for a while."""
+"""Creating a Spark session for these jobs, changing its settings for a while, and sharing it among actions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -35,3 +37,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that the small stages of one leave no cores idle for the others."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

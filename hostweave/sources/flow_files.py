@@ -23,9 +23,11 @@ from hostweave.functions.csv_text import (
     standard_name,
     typed_field,
 )
+from hostweave.functions.sql import with_expressions
+from hostweave.operators.imputation import nullify_non_finite
 from hostweave.operators.ranking import numbered, with_total_before
 from hostweave.schema import FLOW_TYPES
-from hostweave.scratch import checkpointed, lookup_table
+from hostweave.scratch import checkpointed, lookup_table, spread, staged
 from hostweave.sources.tables import TABLE_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -72,7 +74,7 @@ class FlowFiles:
 
     def flows(self) -> DataFrame:
         """The records with a ``row_id`` that counts from 0 by file name, then line. Fails if there are none."""
-        counts = checkpointed(self.files.select("file_name", "status", "records"))
+        counts = self.files.select("file_name", "status", "records")
         statuses = dict(counts.groupBy("status").count().collect())
         log.info("Flow files by status: %s", statuses)
         if statuses.keys() <= {"excluded"}:
@@ -103,7 +105,8 @@ class FlowFiles:
 def open_drop_folder(spark: SparkSession, path: str, rules: FileRules = FileRules()) -> FlowFiles:
     """A folder of exports, or, if the path ends in ``.parquet``, one that was archived with a row per file."""
     if path.rstrip("/").endswith(".parquet"):
-        return from_file_rows(spark.read.schema(TABLE_SCHEMAS["flow_files"]).parquet(path), rules)
+        archive = from_file_rows(spread(spark.read.schema(TABLE_SCHEMAS["flow_files"]).parquet(path)), rules)
+        return FlowFiles(checkpointed(archive.files), archive.lines)
     return from_folder(spark, path, rules)
 
 
@@ -125,11 +128,11 @@ def from_file_rows(rows: DataFrame, rules: FileRules = FileRules()) -> FlowFiles
         line_count=F.array_size("lines").cast("bigint"),
         most_fields=F.array_max(field_counts),
     )
-    judged = _judge_files(measured, rules)
-    lines = judged.where("status = 'loaded'").select(
+    classified = _classify_files(measured, rules)
+    lines = classified.where("status = 'loaded'").select(
         "file_name", *_LAYOUT_COLUMNS, F.expr("posexplode(slice(lines, 2, int(records))) AS (record_number, line)")
     )
-    return FlowFiles(judged.drop("lines"), lines.withColumn("record_number", F.col("record_number").cast("bigint")))
+    return FlowFiles(classified.drop("lines"), lines.withColumn("record_number", F.expr("bigint(record_number)")))
 
 
 def from_folder(spark: SparkSession, folder: str, rules: FileRules = FileRules()) -> FlowFiles:
@@ -143,9 +146,9 @@ def from_folder(spark: SparkSession, folder: str, rules: FileRules = FileRules()
         F.col("_metadata.file_block_start").alias("split"),
         F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\r\z", "").alias("line"),
     )
-    # Within a split these ids are consecutive, and the checkpoint keeps them from ever changing.
+    # Within a split these ids are consecutive, and staging keeps them from ever changing.
     lines = lines.where(rules.admits("file_name") & (F.col("line") != ""))
-    lines = checkpointed(lines.withColumn("turn", F.monotonically_increasing_id()))
+    lines = staged(lines.withColumn("turn", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("line_count"),
         F.min("turn").alias("first_turn"),
@@ -161,12 +164,18 @@ def from_folder(spark: SparkSession, folder: str, rules: FileRules = FileRules()
         F.bool_and("is_utf8").alias("is_utf8"),
     )
     listed = listing.join(measured, "file_name", "left")
-    judged = checkpointed(_judge_files(listed, rules, hidden=F.col("file_name").rlike(r"\A[_.]")))
+    classified = checkpointed(_classify_files(listed, rules, hidden=F.col("file_name").rlike(r"\A[_.]")))
     layouts = splits.select("file_name", "split", F.expr("lines_before - first_turn - 1 AS shift")).join(
-        judged.where("status = 'loaded'").select("file_name", *_LAYOUT_COLUMNS), "file_name"
+        classified.where("status = 'loaded'").select("file_name", *_LAYOUT_COLUMNS), "file_name"
     )
     placed = lines.join(lookup_table(layouts), ["file_name", "split"])
-    return FlowFiles(judged, placed.withColumn("record_number", F.expr("turn + shift")).where("record_number >= 0"))
+    return FlowFiles(classified, placed.withColumn("record_number", F.expr("turn + shift")).where("record_number >= 0"))
+
+
+def with_standard_names(table: DataFrame) -> DataFrame:
+    """Rename the columns of a table that still has a sensor's headers, by the same rules as for files."""
+    headers = F.transform(F.lit([header.strip() for header in table.columns]), standard_name)
+    return table.toDF(*table.sparkSession.range(1).select(number_repeats(headers)).first()[0])
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +204,7 @@ def _decoded(line: str) -> Column:
     return F.when(F.col("is_utf8"), _as_utf8(line)).otherwise(F.col(line))
 
 
-def _judge_files(measured: DataFrame, rules: FileRules, hidden: Column | None = None) -> DataFrame:
+def _classify_files(measured: DataFrame, rules: FileRules, hidden: Column | None = None) -> DataFrame:
     """From each file's first line and counts to its status, and to the slot of every column among its fields."""
     headed = _computed_once(measured, header=header_texts(_decoded("first_line")))
     headed = _computed_once(headed, bare_names=F.transform("header", standard_name))
@@ -228,10 +237,8 @@ def _typed_records(lines: DataFrame, *leading: str) -> DataFrame:
         return F.when(~F.get("fields", slot).isin(*NULL_TOKENS), F.get("fields", slot))
 
     split = _computed_once(lines, fields=split_fields(_decoded("line")))
-    aligned = _computed_once(
-        split,
-        cells=F.expr("transform(slots, slot -> get(fields, slot))"),
-        extra_fields=F.transform_values("extra_slots", extra_value),
-    )
-    typed = (f"{typed_field(f'cells[{slot}]', kind)} AS {name}" for slot, (name, kind) in enumerate(FLOW_TYPES.items()))
-    return aligned.selectExpr(*leading, *typed, "extra_fields")
+    typed = {
+        name: typed_field(f"get(fields, slots[{slot}])", kind) for slot, (name, kind) in enumerate(FLOW_TYPES.items())
+    }
+    records = with_expressions(split, typed).withColumn("extra_fields", F.transform_values("extra_slots", extra_value))
+    return nullify_non_finite(records.selectExpr(*leading, *typed, "extra_fields"))

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hostweave.functions.times import clock_window
 from hostweave.operators.edges import PAIR, edge_features, edge_totals
 from hostweave.operators.hosts import HOST_TOTALS, flow_ends, port_counts, profile_from_totals
+from hostweave.operators.reshaping import stacked
 from hostweave.scratch import lookup_table
-from hostweave.streaming.runtime import StreamSettings, first_deliveries, handle_changes
+from hostweave.streaming.runtime import StreamSettings, first_deliveries, first_occurrences, handle_changes
 from hostweave.streaming.upserts import UpsertTable
 
 
@@ -34,22 +35,14 @@ def start_edges(feed: DataFrame, output: str, settings: StreamSettings = StreamS
 def start_hosts(feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
     """Upsert every host's traffic profile into ``host_table``.
 
-    Streams cannot count distinct values, and a set of ports per host would make a scanner's state one huge row. So
-    each end of a flow states two facts, "this flow happened" and "this port was used", and one deduplication lets
-    every fact through once. What is left only needs adding up.
+    Streams cannot count distinct values, and a set of ports per host would make a scanner's state one huge row. So a
+    host's first use of a port becomes a row of its own next to its flows, and all rows only need adding up.
     """
-    if settings.horizon is not None:
-        raise ValueError("Host features share one deduplication between records and ports, which cannot expire")
-    facts = flow_ends(feed).selectExpr("*", "explode(array(true, false)) AS is_flow").selectExpr(
-        "ip",
-        "sent",
-        "if(is_flow, record_id, NULL) AS record_id",
-        "if(is_flow, NULL, port) AS port",
-        *(f"if(is_flow, {part}, NULL) AS {name}" for name, part in HOST_TOTALS.items()),
-    )
-    totals = facts.dropDuplicates(["ip", "sent", "record_id", "port"]).groupBy("ip").agg(
-        *(F.sum(name).alias(name) for name in HOST_TOTALS), *port_counts()
-    )
+    parts = (f"{part} AS {name}" for name, part in HOST_TOTALS.items())
+    traffic = flow_ends(first_deliveries(feed, settings)).selectExpr("ip", *parts)
+    new_ports = first_occurrences(flow_ends(feed).select("ip", "sent", "port").dropna())
+    sums = [F.sum(name).alias(name) for name in HOST_TOTALS]
+    totals = stacked([traffic, new_ports]).groupBy("ip").agg(*sums, *port_counts())
     profiles = profile_from_totals(totals, ["ip"]).fillna(0.0, ["avg_flow_duration"])
     return [handle_changes(profiles, host_table(feed.sparkSession, output).upsert, output, "hosts", settings)]
 
@@ -66,7 +59,9 @@ def full_windows(rows: DataFrame, flows_per_row: str, min_flows: int) -> DataFra
     return rows.join(lookup_table(sizes.where(F.col("flows") >= min_flows)), "window_start", "left_semi")
 
 
-def start_window_edges(feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
+def start_window_edges(
+    feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()
+) -> list[StreamingQuery]:
     """Upsert the edges of every window. Thin windows are stored too, as late flows may yet fill them."""
     totals = edge_totals(windowed_flows(first_deliveries(feed, settings), settings), ["window_start"])
     table = window_edge_table(feed.sparkSession, output)

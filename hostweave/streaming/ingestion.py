@@ -1,6 +1,9 @@
 """Appending sensor files to a labelled flow table as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.labels import is_attack
@@ -9,6 +12,7 @@ from hostweave.sources.tables import BATCH_BYTES
 from hostweave.streaming.runtime import StreamSettings, append_to_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES_PER_SHARE = 1000
 
 
 def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -23,8 +27,12 @@ def start_ingestion(
 ) -> list[StreamingQuery]:
     """From a stream of ``file_name`` and ``file_bytes``, append to ``ingested_flows`` and ``ingested_files``."""
     exports = from_file_rows(arrivals, rules)
+    # A file arrives as one row, so its lines are dealt out before the costly typing in case it dwarfs the others.
+    cores = arrivals.sparkSession.sparkContext.defaultParallelism
+    lines = exports.lines.repartition(cores, "file_name", F.expr(f"record_number div {_LINES_PER_SHARE}"))
+    records = replace(exports, lines=lines).records()
     return [
-        append_to_table(exports.records().withColumn("is_attack", is_attack()), output, "flows", settings),
+        append_to_table(records.withColumn("is_attack", is_attack()), output, "flows", settings),
         append_to_table(exports.manifest(), output, "manifest", settings),
     ]
 
@@ -33,7 +41,9 @@ def ingested_flows(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/flows")
 
 
-def ingested_files(spark: SparkSession, output: str, watched: str | None = None, rules: FileRules = FileRules()) -> DataFrame:
+def ingested_files(
+    spark: SparkSession, output: str, watched: str | None = None, rules: FileRules = FileRules()
+) -> DataFrame:
     """The manifest so far. No scan sees a file of zero bytes; name the ``watched`` folder to have those listed too."""
     manifest = spark.read.parquet(f"{output}/manifest")
     if watched is None:

@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.times import clock_window
 from hostweave.operators.labels import with_attack_category
-from hostweave.streaming.runtime import StreamSettings, append_to_table, first_deliveries, handle_changes
+from hostweave.operators.reshaping import stacked
+from hostweave.streaming.runtime import (
+    StreamSettings,
+    append_to_table,
+    first_deliveries,
+    first_occurrences,
+    handle_changes,
+)
 from hostweave.streaming.upserts import UpsertTable
 
 _KEYS = ("window_start", "attack_category")
@@ -31,25 +38,26 @@ def start_monitor(
     """Keep ``count_table`` and ``set_aside`` current.
 
     A flow is late if it was exported over ``deadline_seconds`` after its window began. That depends on the record
-    alone, unlike a watermark, so arrival order and batch sizes do not change the counts. Records and addresses pass
-    one deduplication together, which makes the distinct counts exact without a set in any state row.
+    alone, unlike a watermark, so arrival order and batch sizes do not change the counts.
     """
-    delay = F.unix_micros("exported_at") - F.unix_micros("window_start")
-    timed = feed.withColumn("window_start", clock_window("started_at", settings.windows.seconds))
-    timed = timed.withColumn("late", delay > deadline_seconds * 1_000_000)
-
-    facts = with_attack_category(timed.where("started_at IS NOT NULL"), taxonomy).selectExpr(
-        *_KEYS,
-        "late",
-        "stack(3, 'flow', string(record_id), 'src', if(late, NULL, src_ip), 'dst', if(late, NULL, dst_ip)) AS (fact, subject)",
+
+    def with_lateness(flows: DataFrame) -> DataFrame:
+        timed = flows.withColumn("window_start", clock_window("started_at", settings.windows.seconds))
+        delay = F.unix_micros("exported_at") - F.unix_micros("window_start")
+        return timed.withColumn("late", delay > deadline_seconds * 1_000_000)
+
+    started = first_deliveries(feed.where("started_at IS NOT NULL"), settings)
+    flows = with_attack_category(with_lateness(started), taxonomy)
+    addresses = with_attack_category(with_lateness(feed).where("NOT late"), taxonomy).selectExpr(
+        *_KEYS, "stack(2, true, src_ip, false, dst_ip) AS (sent, ip)"
     )
-    counts = facts.where("subject IS NOT NULL").dropDuplicates().groupBy(*_KEYS).agg(
-        F.expr("count_if(fact = 'flow' AND NOT late) AS num_flows"),
-        F.expr("count_if(fact = 'flow' AND late) AS late_flows"),
-        F.expr("count_if(fact = 'src') AS unique_src_ips"),
-        F.expr("count_if(fact = 'dst') AS unique_dst_ips"),
+    counts = stacked([flows.select(*_KEYS, "late"), first_occurrences(addresses.dropna())]).groupBy(*_KEYS).agg(
+        F.expr("count_if(NOT late) AS num_flows"),
+        F.expr("count_if(late) AS late_flows"),
+        F.expr("count_if(sent) AS unique_src_ips"),
+        F.expr("count_if(NOT sent) AS unique_dst_ips"),
     )
-    rejected = first_deliveries(timed.where("late OR started_at IS NULL"), settings)
+    rejected = first_deliveries(with_lateness(feed).where("late OR started_at IS NULL"), settings)
     rejected = rejected.select(*feed.columns, F.expr("if(late, 'late', 'no start') AS reason"))
     return [
         handle_changes(counts, count_table(feed.sparkSession, output).upsert, output, "window_counts", settings),

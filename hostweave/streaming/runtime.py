@@ -4,9 +4,11 @@ A job keeps its tables and its ``progress`` in one output folder. Starting it ag
 stopped, and neither loses nor repeats a record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,13 +39,35 @@ class StreamSettings:
     windows: WindowSettings = WindowSettings()
 
 
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, which turns a distinct count into a plain one."""
+    return _thinned(rows, rows.columns).dropDuplicates()
+
+
 def first_deliveries(feed: DataFrame, settings: StreamSettings) -> DataFrame:
     """Each record of an at-least-once feed once."""
+    feed = _thinned(feed, ["record_id"])
     if settings.horizon is None:
         return feed.dropDuplicates(["record_id"])
     return feed.withWatermark("exported_at", settings.horizon).dropDuplicates(["record_id", "exported_at"])
 
 
+def _thinned(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    Unlike an aggregate, a stream's deduplication combines nothing before its shuffle, so every copy of a hot key
+    would otherwise go to one task.
+    """
+
+    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(first_per_key, rows.schema)
+
+
 def append_to_table(rows: DataFrame, output: str, name: str, settings: StreamSettings) -> StreamingQuery:
     """Append to the Parquet table ``name``, exactly once."""
     return _start(rows, rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name, settings)
@@ -55,7 +79,9 @@ def handle_changes(rows: DataFrame, handle, output: str, name: str, settings: St
     return _start(rows, writer, output, name, settings)
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, output: str, name: str, settings: StreamSettings) -> StreamingQuery:
+def _start(
+    rows: DataFrame, writer: DataStreamWriter, output: str, name: str, settings: StreamSettings
+) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     with session_settings(rows.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{output}/progress/{name}").trigger(**trigger).start()

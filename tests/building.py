@@ -30,7 +30,8 @@ SIX_HOSTS = [
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Rows are tuples or dictionaries; whatever they leave out is null. A table's name stands for its schema."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: list, schema: str = SMALL_FLOWS) -> DataFrame:

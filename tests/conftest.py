@@ -4,6 +4,9 @@ import pytest
 
 from hostweave.session import build_session
 
+# Tests are short, so the quick compiler serves them better than the optimising one.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of tables inside TEST_DATA_DIR to test on")
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            # Tests are short, so the quick compiler serves them better than the optimising one.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

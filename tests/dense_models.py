@@ -19,7 +19,8 @@ def lstm(tensors, name: str, steps: np.ndarray) -> np.ndarray:
     output = cell = np.zeros(tensors[f"{name}.w_hh"].shape[1])
     outputs = []
     for step in steps:
-        i, f, g, o = np.split(tensors[f"{name}.w_ih"] @ step + tensors[f"{name}.w_hh"] @ output + tensors[f"{name}.bias"], 4)
+        gates = tensors[f"{name}.w_ih"] @ step + tensors[f"{name}.w_hh"] @ output + tensors[f"{name}.bias"]
+        i, f, g, o = np.split(gates, 4)
         cell = cell / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
         outputs.append(output := np.tanh(cell) / (1 + np.exp(-o)))
     return np.array(outputs)
@@ -50,7 +51,8 @@ def convolve(tensors, name: str, kind: str, aggregator: str, adjacency: np.ndarr
         sizes = members.sum(axis=1)
         return linear(tensors, name, members / np.sqrt(np.outer(sizes, sizes)) @ x)
     if kind == "gat":
-        return np.hstack([weights @ z for weights, z in attention(tensors, name, adjacency, x)]) + tensors[f"{name}.bias"]
+        heads = [weights @ z for weights, z in attention(tensors, name, adjacency, x)]
+        return np.hstack(heads) + tensors[f"{name}.bias"]
     pool = {
         "mean": lambda senders: senders.mean(axis=0),
         "max": lambda senders: senders.max(axis=0),
@@ -107,11 +109,13 @@ def convolution_gradients(tensors, adjacency: np.ndarray, x: np.ndarray, y: np.n
         x = x * passes
     logits, weights = linear(tensors, "head", x), 1 / np.bincount(y)[y]
     d_logits = (np.exp(logits - np.logaddexp(*logits.T)[:, None]) - np.eye(2)[y]) * (weights / weights.sum())[:, None]
-    gradients, d_x = {"head.weight": d_logits.T @ x, "head.bias": d_logits.sum(axis=0)}, d_logits @ tensors["head.weight"]
+    gradients = {"head.weight": d_logits.T @ x, "head.bias": d_logits.sum(axis=0)}
+    d_x = d_logits @ tensors["head.weight"]
     for level, mixed, result, passes in reversed(trace):
         d_x, deviation = d_x * passes, np.sqrt(result.var(axis=0) + 1e-5)
         unit = (result - result.mean(axis=0)) / deviation
-        d_result = tensors[f"norm{level}.gamma"] / deviation * (d_x - d_x.mean(axis=0) - unit * (d_x * unit).mean(axis=0))
+        centred = d_x - d_x.mean(axis=0) - unit * (d_x * unit).mean(axis=0)
+        d_result = tensors[f"norm{level}.gamma"] / deviation * centred
         gradients |= {f"norm{level}.gamma": (d_x * unit).sum(axis=0), f"norm{level}.beta": d_x.sum(axis=0)}
         gradients |= {f"conv{level}.weight": d_result.T @ mixed, f"conv{level}.bias": d_result.sum(axis=0)}
         d_x = mixing.T @ d_result @ tensors[f"conv{level}.weight"]

@@ -101,7 +101,8 @@ def test_labels_are_cleaned_and_unlisted_ones_numbered_by_first_appearance(spark
 
 
 def test_features_without_their_inputs_are_skipped(spark):
-    flows = table(spark, "flow_duration double, total_fwd_packets double, protocol int", [-1, 0, INF], [1] * 3, [17, None, 6])
+    schema = "flow_duration double, total_fwd_packets double, protocol int"
+    flows = table(spark, schema, [-1, 0, INF], [1] * 3, [17, None, 6])
     derived = with_protocol_indicators(with_flow_features(flows))
     assert derived.columns[4:] == ["log_flow_duration", "proto_6", "proto_17"]
     assert [row[4:] for row in rows_of(derived)] == [(None, 0, 1), (0, 0, 0), (None, 1, 0)]

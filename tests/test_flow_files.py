@@ -2,7 +2,7 @@ import pytest
 
 from hostweave.plans.ingestion import ingest
 from hostweave.session import session_settings
-from hostweave.sources.flow_files import FileRules, from_file_rows, from_folder
+from hostweave.sources.flow_files import FileRules, from_file_rows, from_folder, with_standard_names
 from hostweave.sources.flow_tables import read_flows, write_flows
 from tests import brute_force
 from tests.building import frame, hub_network, sensor_file
@@ -48,6 +48,13 @@ def test_each_file_is_read_by_its_own_header_and_encoding(exports, tmp_path):
     assert flows["extra_fields"][-8:-6].to_pylist() == [[("vlan", "7")], [("vlan", None)]]
 
 
+def test_a_table_with_sensor_headers_gets_standard_names(spark):
+    headers = [" Source IP", "Flow Bytes/s ", "Fwd Header Length", "FWD HEADER LENGTH", "Timestamp"]
+    table = spark.range(1).selectExpr(*["id"] * 5).toDF(*headers)
+    standard = ["src_ip", "flow_bytes_s", "fwd_header_length", "fwd_header_length_1", "time_text"]
+    assert with_standard_names(table).columns == standard
+
+
 def test_name_rules_are_settings(spark):
     exports = from_file_rows(frame(spark, DROP_ROWS, "flow_files"), FileRules("c*.cs?", excluded_words=()))
     loaded = exports.manifest().where("status = 'loaded'").select("file_name")
@@ -61,8 +68,9 @@ def test_a_drop_without_records_is_an_error(spark, name, error):
 
 
 def test_csv_keeps_every_text_and_digit(spark, tmp_path):
-    texts = [None, "", " ", " pad\t", 'say "hi", twice', '"', "a\\", "two\nlines", "dos\r\nend", "\r", "#", "null", "é中"]
+    texts = [None, "", " ", " pad\t", '"hi", you', '"', "a\\", "two\nlines", "dos\r\nend", "\r", "#", "null", "é中"]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 123456789012345680.0, None] * 3
     rows = [(number, text, value) for number, (text, value) in enumerate(zip(texts, numbers))]
-    write_flows(frame(spark, [*rows, (99, "x", float("nan"))], "row_id bigint, label string, x double"), f"{tmp_path}/f")
+    flows = frame(spark, [*rows, (99, "x", float("nan"))], "row_id bigint, label string, x double")
+    write_flows(flows, f"{tmp_path}/f")
     assert rows_of(read_flows(spark, f"{tmp_path}/f")) == [*rows, (99, "x", None)]

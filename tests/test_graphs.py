@@ -8,6 +8,7 @@ from hostweave.operators.clustering import with_clustering
 from hostweave.operators.components import named_components, strong_components, weak_components
 from hostweave.operators.graph import GraphSettings, HostGraph, address_graph, host_graph
 from hostweave.operators.graph_statistics import graph_statistics
+from hostweave.schema import CENTRALITY_FEATURES
 from hostweave.sources.reports import figures
 from tests.brute_force import Graph
 from tests.building import SIX_HOSTS, flows_along, frame, hub_network
@@ -19,7 +20,7 @@ PATH_COLUMNS = ("ip", "reached_by", "total_distance", "betweenness", "closeness"
 def test_six_host_graph(spark):
     graph = host_graph(frame(spark, SIX_HOSTS))
     nodes = with_clustering(graph.with_nodes(with_path_centralities(graph)))
-    columns = ("node_id", "ip", "out_degree", "attack_ratio", "avg_flow_duration", "betweenness", "closeness", "clustering")
+    columns = ("node_id", "ip", "out_degree", "attack_ratio", "avg_flow_duration", *CENTRALITY_FEATURES)
     expected = [
         (0, "A", 2, 1 / 4, 20, 1 / 20, 2 / 5, 1 / 2),
         (1, "B", 2, 1 / 4, 35, 1 / 10, 4 / 15, 1 / 2),

@@ -70,7 +70,8 @@ def test_phases_run_one_by_one_from_the_command_line(spark, tmp_path):
         run("graph")
     run("preprocess", "--files", f"{tmp_path}/drop")
     report = published_json(spark, tmp_path / "work/processed", "quality_report/summary.json")
-    assert report["steps"] == ["load_files", "sample_per_label", "impute_by_column", "encode_labels", "engineer_features"]
+    steps = ["load_files", "sample_per_label", "impute_by_column", "encode_labels", "engineer_features"]
+    assert report["steps"] == steps
     processed = published_flows(spark, f"{tmp_path}/work/processed").collect()
     assert Counter(flow.label for flow in processed)["BENIGN"] == 40 and len(processed) == report["total_records"]
     assert all(flow.proto_6 == 1 for flow in processed)
@@ -130,14 +131,15 @@ def test_one_snapshot_is_read_back_alone(spark, tmp_path):
 
 
 def test_flows_without_a_time_column_are_one_snapshot(spark, tmp_path):
-    folder = build_snapshots(frame(spark, SIX_HOSTS).drop("time_text"), str(tmp_path), GraphSettings(centralities=False))
+    timeless = frame(spark, SIX_HOSTS).drop("time_text")
+    folder = build_snapshots(timeless, str(tmp_path), GraphSettings(centralities=False))
     nodes, _ = read_snapshot_tables(spark, folder)
     assert rows_of(nodes.select("time_window", "node_id", "ip")) == [(0, *host) for host in enumerate("ABCEDF")]
 
 
 def test_merging_keeps_ids_and_takes_each_record_once(spark, tmp_path):
     def feed(*records):
-        rows = [{"record_id": number, "src_ip": src, "dst_ip": dst, "flow_duration": 50} for number, src, dst in records]
+        rows = [dict(zip(("record_id", "src_ip", "dst_ip"), record), flow_duration=50) for record in records]
         return frame(spark, rows, "flow_feed")
 
     store = str(tmp_path)

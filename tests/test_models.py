@@ -46,7 +46,8 @@ def graph(spark):
 def random_model(architecture: Architecture) -> Model:
     generator = np.random.default_rng(3)
     tensors = {name: generator.normal(0, 0.4, shape) for name, shape in architecture.shapes().items()}
-    return Model(architecture, {name: np.exp(value) if name.endswith(".var") else value for name, value in tensors.items()})
+    variances = {name: np.exp(value) for name, value in tensors.items() if name.endswith(".var")}
+    return Model(architecture, tensors | variances)
 
 
 def small_blocks(architecture: Architecture) -> BlockLimits:
@@ -55,9 +56,10 @@ def small_blocks(architecture: Architecture) -> BlockLimits:
     return BlockLimits(most_cells=24 * architecture.width())
 
 
-def dense_embeddings(architecture, tensors, dense=DENSE, training=False):
-    inputs = dense_models.model_input(dense.hosts(), architecture.input_features)
-    return dense_models.embed(tensors, architecture.model_type, architecture.aggregator, dense.adjacency, inputs, training)
+def dense_embeddings(architecture, tensors, training=False):
+    inputs = dense_models.model_input(DENSE.hosts(), architecture.input_features)
+    kind, aggregator = architecture.model_type, architecture.aggregator
+    return dense_models.embed(tensors, kind, aggregator, DENSE.adjacency, inputs, training)
 
 
 def assert_is_gradient(state: TrainingState, tensors: dict, loss) -> None:

@@ -50,7 +50,9 @@ def scored(saved, graph, hosts):
 def test_ingest_flow_files(spark, tables, files):
     loaded = brute_force.loaded_flows(files)
     described = [{name: flow[name] for name in flow if name not in MEASURES} for flow in loaded]
-    expected = [kept | {"measure": name, "value": flow[name]} for kept, flow in zip(described, loaded) for name in MEASURES]
+    expected = [
+        kept | {"measure": name, "value": flow[name]} for kept, flow in zip(described, loaded) for name in MEASURES
+    ]
     assert_same_rows(ingestion.ingest_flow_files(spark, tables), expected, tolerance=0)
 
 
@@ -172,7 +174,8 @@ def test_approx_undirected_centralities(spark, tables, flows):
 
 
 def test_approx_port_diversity(spark, tables, graph, hosts):
-    exact, estimate = pd.DataFrame(hosts).set_index("ip"), estimates_by_id(graphs.approx_port_diversity(spark, tables), graph)
+    exact = pd.DataFrame(hosts).set_index("ip")
+    estimate = estimates_by_id(graphs.approx_port_diversity(spark, tables), graph)
     assert estimate.out_degree.equals(exact.out_degree) and estimate.in_degree.equals(exact.in_degree)
     for name in ("unique_dst_ports", "unique_src_ports"):
         assert ((estimate[name] - exact[name]).abs() <= np.maximum(0.05 * exact[name], 2)).all()
@@ -237,7 +240,8 @@ def test_batch_normalize_hosts(spark, tables, graph, hosts):
     means = 0.9 * tensors["norm1.mean"] + 0.1 * values.mean(axis=0)
     variances = 0.9 * tensors["norm1.var"] + 0.1 * values.var(axis=0, ddof=1)
     expected = [
-        {"ip": graph.ips[host], "dim": dim, "normalized": value, "running_mean": means[dim], "running_var": variances[dim]}
+        {"ip": graph.ips[host], "dim": dim, "normalized": value}
+        | {"running_mean": means[dim], "running_var": variances[dim]}
         for (host, dim), value in np.ndenumerate(dense_models.normalise(tensors, "norm1", values, training=True))
     ]
     assert_same_rows(scoring.batch_normalize_hosts(spark, tables), expected)
@@ -245,7 +249,8 @@ def test_batch_normalize_hosts(spark, tables, graph, hosts):
 
 def test_recall_by_attack_category(spark, tables, graph, hosts):
     flagged = {host["ip"] for host in scored(dense_models.saved(tables, "gcn"), graph, hosts) if host["prediction"]}
-    categories = {row["label"]: row["attack_category"] for row in read_rows(tables, "attack_taxonomy")} | {None: "Unknown"}
+    categories = {row["label"]: row["attack_category"] for row in read_rows(tables, "attack_taxonomy")}
+    categories[None] = "Unknown"
     involved = defaultdict(set)
     for flow in graph.flows:
         involved[categories.get(brute_force.clean_label(flow["label"]), "Other")] |= {flow["src_ip"], flow["dst_ip"]}
@@ -305,7 +310,9 @@ def test_stream_window_scores(spark, tables):
             windows[pd.Timestamp(flow["started_at"]).floor("300s")].append(flow)
     series = {start: Graph(members) for start, members in windows.items() if len(members) >= 10}
     expected = [
-        host | {"window_start": start} for start, graph in series.items() for host in scored(saved, graph, graph.hosts())
+        host | {"window_start": start}
+        for start, graph in series.items()
+        for host in scored(saved, graph, graph.hosts())
     ]
     assert_same_rows(streams.stream_window_scores(spark, tables), expected)
 

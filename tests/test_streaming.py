@@ -118,7 +118,8 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
         for name, content in batch.items():
             (drop / name).write_bytes(content)
         await_all(ingestion.start_ingestion(ingestion.watch_folder(spark, str(drop)), output))
-    assert rows_of(ingestion.ingested_flows(spark, output).groupBy("file_name").count()) == [("a.csv", 2), ("b (1).csv", 10)]
+    per_file = ingestion.ingested_flows(spark, output).groupBy("file_name").count()
+    assert rows_of(per_file) == [("a.csv", 2), ("b (1).csv", 10)]
     assert dict(ingestion.ingested_files(spark, output, str(drop)).select("file_name", "status").collect()) == {
         "a.csv": "loaded",
         "b (1).csv": "loaded",

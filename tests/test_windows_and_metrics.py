@@ -35,7 +35,8 @@ def test_only_the_three_time_formats_are_readable(spark):
 
 def test_windows_start_at_the_first_flow_with_both_addresses(spark):
     times = ["1/1/2024 0:02", "1/1/2024 0:06:59", "1/1/2024 0:07", "junk"]
-    rows = [(number, "a", "b", "BENIGN", time) for number, time in enumerate(times)] + [(9, "a", None, "", "1/1/2024 0:00")]
+    rows = [(number, "a", "b", "BENIGN", time) for number, time in enumerate(times)]
+    rows.append((9, "a", None, "", "1/1/2024 0:00"))
     flows = frame(spark, rows, "row_id bigint, src_ip string, dst_ip string, label string, time_text string")
     assert rows_of(assign_windows(flows).select("row_id", "time_window")) == [(0, 0), (1, 0), (2, 1)]
 
