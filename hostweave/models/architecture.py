@@ -61,9 +61,9 @@ class Architecture:
     def head(self) -> Layer:
         return Layer("head", self.hidden_dim, CLASSES, tuple(self.levels()[-1]))
 
-    def lstms(self) -> list[Lstm]:
+    def lstms(self) -> tuple[Lstm, ...]:
         depth = self.lstm_layers if self.model_type == "temporal" else 0
-        return [Lstm(f"lstm{level}", self.hidden_dim, self.hidden_dim) for level in range(1, depth + 1)]
+        return tuple(Lstm(f"lstm{level}", self.hidden_dim, self.hidden_dim) for level in range(1, depth + 1))
 
     def width(self) -> int:
         """The most values that a host has at any level."""

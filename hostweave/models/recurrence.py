@@ -1,98 +1,100 @@
 """Running LSTMs over sequences of any length, such as all senders of a hub, without gathering them in one task.
 
 Sequences are cut into chunks that run in parallel, at first from a zero state. A chunk is then run again whenever
-the state it started from differs from the state in which its predecessor ended. When none does, the result is that
-of one unbroken run. An LSTM forgets quickly, so this usually takes two sweeps; each sweep settles at least one more
-chunk of every sequence, so it always ends.
+its predecessor ends in a different state than before. When none does, every chunk starts as it would in one
+unbroken run. An LSTM forgets, so the number of sweeps follows from how long it remembers and not from the length
+of the sequence; and since each sweep settles at least one more chunk, the result is exact in any case.
+
+The input is a table of steps: a ``sequence``, its ``length``, a ``position`` from 0 within it, and a ``vector``.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.models.arrays import to_lists, to_matrix
 from hostweave.models.lstm import Lstm
 from hostweave.scratch import checkpointed, ship_package, staged
 
-CHUNK_STEPS = 1024
-
-# States that agree this closely differ by no more than the order of a sum can make them.
-_SAME_STATE = 1e-13
-_RESULT_SCHEMA = (
-    "sequence bigint, chunk bigint, is_last boolean, inputs array<double>, start array<double>, "
-    "finish array<double>, outputs array<double>"
-)
-
-
-def last_outputs(
-    steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS
-) -> DataFrame:
-    """Per ``sequence``, the ``output`` after its last step.
-
-    ``steps`` has a ``sequence``, its ``length``, a ``position`` that counts from 0 within it, and a ``vector``.
-    """
-    chunks = _settled_chunks(steps, lstms, weights, chunk_steps, every_step=False)
-    return chunks.where("is_last").selectExpr("sequence", "outputs AS output")
-
-
-def all_outputs(
-    steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int = CHUNK_STEPS
-) -> DataFrame:
-    """The ``output`` at every ``position`` of every ``sequence``, for the same input as ``last_outputs``."""
-    width = lstms[-1].width
-    chunks = _settled_chunks(steps, lstms, weights, chunk_steps, every_step=True)
-    per_step = f"transform(sequence(1, size(outputs), {width}), first -> slice(outputs, first, {width}))"
-    outputs = chunks.selectExpr("sequence", "chunk", f"posexplode({per_step}) AS (step, output)")
-    return outputs.selectExpr("sequence", f"chunk * {chunk_steps} + step AS position", "output")
-
-
-def _settled_chunks(
-    steps: DataFrame, lstms: Sequence[Lstm], weights: Broadcast, chunk_steps: int, every_step: bool
-) -> DataFrame:
-    ship_package(steps.sparkSession)
-    run = partial(_run_chunks, tuple(lstms), weights, every_step)
-    chunks = steps.groupBy("sequence", F.expr(f"position div {chunk_steps} AS chunk")).agg(
-        F.expr("max(position + 1 = length) AS is_last"),
-        F.expr("flatten(sort_array(collect_list(struct(position, vector))).vector) AS inputs"),
-    )
-    rest = F.array_repeat(F.lit(0.0), sum(2 * lstm.width for lstm in lstms))
-    first_sweep = checkpointed(chunks.withColumn("start", rest).mapInArrow(run, _RESULT_SCHEMA))
-    whole, cut = first_sweep.where("chunk = 0 AND is_last"), first_sweep.where("chunk > 0 OR NOT is_last")
-    if cut.isEmpty():
-        return whole
-    moved = f"exists(zip_with(start, handed, (a, b) -> abs(a - b) > {_SAME_STATE} * (1 + abs(b))), differs -> differs)"
-    while True:
-        handovers = cut.selectExpr("sequence", "chunk + 1 AS chunk", "finish AS handed")
-        stale = cut.join(handovers, ["sequence", "chunk"]).where(moved)
-        stale = stale.selectExpr("sequence", "chunk", "is_last", "inputs", "handed AS start")
-        rerun = checkpointed(stale.mapInArrow(run, _RESULT_SCHEMA))
-        if rerun.isEmpty():
-            return whole.union(cut)
-        cut = staged(cut.join(rerun, ["sequence", "chunk"], "left_anti").unionByName(rerun))
-
-
-def _run_chunks(
-    lstms: Sequence[Lstm], weights: Broadcast, every_step: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    state_bounds = np.cumsum([2 * lstm.width for lstm in lstms])
-    for batch in batches:
-        lengths = pc.list_value_length(batch["inputs"]).to_numpy() // lstms[0].in_width
-        vectors, finishes = to_matrix(batch["inputs"], lstms[0].in_width), []
-        for lstm, start in zip(lstms, np.hsplit(to_matrix(batch["start"], state_bounds[-1]), state_bounds)):
-            vectors, finish = lstm.forward(weights.value, vectors, lengths, start)
-            finishes.append(finish)
-        ends = np.cumsum(lengths)
-        if every_step:
-            outputs = pa.ListArray.from_arrays(np.append(0, ends * lstms[-1].width), vectors.ravel())
-        else:
-            outputs = to_lists(vectors[ends - 1])
-        # A first chunk is never run again, so its inputs need not travel back.
-        inputs = pc.if_else(pc.greater(batch["chunk"], 0), batch["inputs"], None)
-        given = {name: inputs if name == "inputs" else batch[name] for name in batch.schema.names}
-        yield pa.record_batch({**given, "finish": to_lists(np.hstack(finishes)), "outputs": outputs})
+CHUNK_STEPS = 8192
+
+# States that agree more closely than this differ by no more than the order of a sum can make them.
+_MOVED = "exists(zip_with(start, handed, (a, b) -> abs(a - b) > 1e-13 * (1 + abs(b))), differs -> differs)"
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """Stacked LSTMs with their broadcast tensors."""
+
+    lstms: tuple[Lstm, ...]
+    weights: Broadcast
+    chunk_steps: int = CHUNK_STEPS
+
+    def last_outputs(self, steps: DataFrame) -> DataFrame:
+        """Per ``sequence``, the ``output`` after its last step."""
+        ends = self._end_states(self._with_starts(steps.where(self._in_last_chunk()), steps))
+        width = self.lstms[-1].width
+        return ends.select("sequence", F.slice("state", -2 * width, width).alias("output"))
+
+    def all_outputs(self, steps: DataFrame) -> DataFrame:
+        """The ``output`` at every ``position`` of every ``sequence``."""
+        schema = "sequence bigint, position bigint, output array<double>"
+        return self._with_starts(steps, steps).mapInArrow(self._output_batches, schema)
+
+    def _in_last_chunk(self) -> Column:
+        return F.expr(f"position div {self.chunk_steps} = (length - 1) div {self.chunk_steps}")
+
+    def _rest(self) -> Column:
+        return F.array_repeat(F.lit(0.0), sum(2 * lstm.width for lstm in self.lstms))
+
+    def _chunks(self, steps: DataFrame) -> DataFrame:
+        in_order = F.expr("flatten(sort_array(collect_list(struct(position, vector))).vector) AS inputs")
+        return steps.groupBy("sequence", F.expr(f"position div {self.chunk_steps} AS chunk")).agg(in_order)
+
+    def _with_starts(self, wanted: DataFrame, steps: DataFrame) -> DataFrame:
+        """The chunks of the ``wanted`` steps, each with the state in which all earlier ``steps`` leave the LSTMs."""
+        ship_package(steps.sparkSession)
+        keys, earlier = ["sequence", "chunk"], steps.where(~self._in_last_chunk())
+        if earlier.isEmpty():
+            return self._chunks(wanted).withColumn("start", self._rest())
+        followed = checkpointed(self._chunks(earlier))
+        stale = followed.withColumn("start", self._rest())
+        starts = stale.selectExpr("sequence", "chunk + 1 AS chunk", "start")
+        while not stale.isEmpty():
+            handed = self._end_states(stale).selectExpr("sequence", "chunk + 1 AS chunk", "state AS handed")
+            compared = starts.join(handed, keys, "left").withColumn("moved", F.expr(_MOVED))
+            starts = staged(compared.selectExpr(*keys, "if(moved, handed, start) AS start", "moved"))
+            stale = followed.join(starts.where("moved"), keys)
+        return self._chunks(wanted).join(starts, keys, "left").withColumn("start", F.coalesce("start", self._rest()))
+
+    def _end_states(self, chunks: DataFrame) -> DataFrame:
+        return chunks.mapInArrow(self._state_batches, "sequence bigint, chunk bigint, state array<double>")
+
+    def _state_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in batches:
+            _, _, states = self._run(chunks)
+            yield chunks.select(["sequence", "chunk"]).append_column("state", to_lists(states))
+
+    def _output_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in batches:
+            lengths, outputs, _ = self._run(chunks)
+            shift = chunks["chunk"].to_numpy() * self.chunk_steps - (np.cumsum(lengths) - lengths)
+            sequence = chunks["sequence"].to_numpy().repeat(lengths)
+            position = shift.repeat(lengths) + np.arange(len(outputs))
+            yield pa.record_batch({"sequence": sequence, "position": position, "output": to_lists(outputs)})
+
+    def _run(self, chunks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of steps in each chunk, the top output at every step, and the state each chunk ends in."""
+        bounds = np.cumsum([2 * lstm.width for lstm in self.lstms])
+        lengths = pc.list_value_length(chunks["inputs"]).to_numpy() // self.lstms[0].in_width
+        vectors, states = to_matrix(chunks["inputs"], self.lstms[0].in_width), []
+        for lstm, start in zip(self.lstms, np.hsplit(to_matrix(chunks["start"], bounds[-1]), bounds)):
+            vectors, state = lstm.forward(self.weights.value, vectors, lengths, start)
+            states.append(state)
+        return lengths, vectors, np.hstack(states)

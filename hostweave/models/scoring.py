@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number
@@ -16,7 +16,7 @@ from hostweave.models.block import Block, Mailbox
 from hostweave.models.layers import ATTENTION_SLOPE, NORM_EPSILON, NORM_MOMENTUM, Attention, Layer, NeighbourSequence
 from hostweave.models.partitioning import BlockLimits, partition_graph
 from hostweave.models.propagation import Pass, batch_statistics, forward_steps
-from hostweave.models.recurrence import CHUNK_STEPS, last_outputs
+from hostweave.models.recurrence import CHUNK_STEPS, Recurrence
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.metrics import with_predictions
 from hostweave.operators.ranking import numbered
@@ -76,7 +76,7 @@ def embed_by_sequences(graph: HostGraph, model: Model, chunk_steps: int = CHUNK_
     senders = arcs.join(lookup_table(spans), "sequence").withColumn("position", F.expr("turn - first_turn"))
     vectors = graph.nodes.select("node_id", model.inputs().alias("vector"))
     for (layer,) in model.architecture.levels():
-        pooled = last_outputs(senders.join(vectors, "node_id"), [layer.lstm], weights, chunk_steps)
+        pooled = Recurrence((layer.lstm,), weights, chunk_steps).last_outputs(senders.join(vectors, "node_id"))
         summaries = vectors.join(pooled.withColumnRenamed("sequence", "node_id"), "node_id", "left").selectExpr(
             "node_id", f"concat(vector, coalesce(output, array_repeat(0D, {layer.in_width}))) AS summary"
         )
@@ -111,13 +111,16 @@ def first_layer_attention(graph: HostGraph, model: Model) -> DataFrame:
     edges = graph.arcs().where("src != dst").union(graph.nodes.select(*graph.keys, "node_id", "node_id"))
     for end in ("src", "dst"):
         edges = edges.join(hosts.selectExpr(f"node_id AS {end}", f"ip AS {end}_ip", f"as_{end}"), end)
-    scores = edges.selectExpr(*graph.keys, "dst", "src_ip", "dst_ip", "as_dst", "posexplode(as_src) AS (head, part)")
-    scores = scores.selectExpr("*", "part + as_dst[head] AS raw", f"greatest(raw, {ATTENTION_SLOPE}D * raw) AS score")
-
-    def with_total(frame: DataFrame, total: str) -> DataFrame:
-        return frame.join(lookup_table(frame.groupBy("dst", "head").agg(F.expr(total))), ["dst", "head"])
-
-    softened = with_total(with_total(scores, "max(score) AS peak"), "sum(exp(score - peak)) AS total")
+    raw = [f"as_src[{head}] + as_dst[{head}]" for head in range(layer.heads)]
+    per_head = ", ".join(f"greatest({score}, {ATTENTION_SLOPE}D * ({score}))" for score in raw)
+    edges = checkpointed(edges.selectExpr(*graph.keys, "dst", "src_ip", "dst_ip", f"array({per_head}) AS scores"))
+    scores = edges.selectExpr("*", "posexplode(scores) AS (head, score)")
+    # Summing within bands of similar scores keeps the exponentials finite without a pass to find the maximum.
+    bands = scores.withColumn("base", F.expr("64D * floor(score / 64)")).groupBy("dst", "head", "base")
+    bands = bands.agg(F.expr("sum(exp(score - base)) AS mass"))
+    bands = bands.withColumn("peak", F.max("base").over(Window.partitionBy("dst", "head")))
+    totals = bands.groupBy("dst", "head", "peak").agg(F.expr("sum(mass * exp(base - peak)) AS total"))
+    softened = scores.join(lookup_table(totals), ["dst", "head"])
     return softened.selectExpr(*graph.keys, "src_ip", "dst_ip", "head", "exp(score - peak) / total AS attention")
 
 

@@ -1,7 +1,7 @@
 """Betweenness and closeness, both from one breadth-first search per source (Brandes 2001).
 
-A graph whose measured size allows it is copied to several tasks, which share its sources. A larger one is
-searched by joins, one level at a time for all sources. Both ways give the same numbers.
+A graph is searched by joins, one level at a time for all sources. One whose measured size allows it is instead
+copied to several tasks, which share its sources. Both ways give the same numbers.
 
 Exact work grows with the number of connected pairs. With ``samples``, every source draws a number between 0 and
 1 and every host gets a rate, about ``samples`` over the number of hosts that reach it. A search enters a host
@@ -10,181 +10,108 @@ so the paths that are followed are exact, a host reached by few others gets exac
 ``samples`` visits per edge.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import HostGraph
+from hostweave.operators.path_search import PATH_SUMS, REACH_HASHES, draw, reach_hash, search_share
 from hostweave.operators.reshaping import stacked
-from hostweave.operators.traversal import id_type, local_numbering, pack_parts, spread_minima
+from hostweave.operators.traversal import id_type, pack_parts, spread_minima
 from hostweave.scratch import checkpointed, lookup_table, staged
 from hostweave.session import concurrently
 
 SEARCH_LINKS = 2_000_000
 
-_SUMS = ("reached_by", "total_distance", "through")
-_TASK_CELLS = 8_000_000
-_REACH_HASHES = 16
-_PRIME = 2**31 - 1
 
-
-def _draw(node_id):
-    """Golden-ratio steps, which fill 0..1 evenly for consecutive ids. Takes a column or an array."""
-    return node_id % _PRIME * 1327217885 % _PRIME / _PRIME
-
-
-def _reach_hash(node_id, number: int):
-    """One of a family of hashes into 0..1. Its minimum over r hosts is about 1 / r."""
-    mixed = (node_id % _PRIME * 1103515245 + 88675123 * (number + 1)) % _PRIME
-    return (mixed * mixed % _PRIME + 1) / _PRIME
+def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
+    """The graph with ``betweenness``, ``closeness`` and ``clustering`` among its host features."""
+    paths, triangles = concurrently(
+        graph.nodes.sparkSession, lambda: with_path_centralities(graph, samples), lambda: with_clustering(graph)
+    )
+    nodes = paths.drop("reached_by", "total_distance").join(triangles.select("node_id", "clustering"), "node_id")
+    return graph.with_nodes(checkpointed(nodes))
 
 
-def with_path_centralities(graph: HostGraph, samples: int | None = None, task_links: int = SEARCH_LINKS) -> DataFrame:
-    """The nodes with ``betweenness`` and ``closeness``, and the ``reached_by`` and ``total_distance`` behind it.
+def with_path_centralities(
+    graph: HostGraph, samples: int | None = None, task_links: int = SEARCH_LINKS, betweenness: bool = True
+) -> DataFrame:
+    """The nodes with ``closeness``, the ``reached_by`` and ``total_distance`` behind it, and ``betweenness``.
 
-    Distances are incoming and in hops. Sampling needs the dense ids of ``host_graph``.
+    Distances are incoming and in hops. Sampling needs the dense ids of ``host_graph``. Without betweenness, the
+    joins need not walk the paths back.
     """
     arcs = graph.arcs().where("src != dst")
     if samples is not None and id_type(arcs) != "bigint":
         raise ValueError("Sampled centralities need integer node ids")
     cores = arcs.sparkSession.sparkContext.defaultParallelism
     parts = pack_parts(arcs.withColumn("src_lot", F.hash("src")), graph.keys, task_links, max_copies=cores)
-    shares = [arcs.limit(0).selectExpr("src AS node_id", *(f"0D AS {name}" for name in _SUMS))]
+    shares = [arcs.limit(0).selectExpr("src AS node_id", *(f"0D AS {name}" for name in PATH_SUMS))]
     if parts.packed is not None:
-        schema = f"node_id {id_type(arcs)}, " + ", ".join(f"{name} double" for name in _SUMS)
-        shares.append(parts.packed.applyInArrow(lambda rows: _search_in_task(rows, samples), schema))
+        schema = f"node_id {id_type(arcs)}, " + ", ".join(f"{name} double" for name in PATH_SUMS)
+        shares.append(parts.packed.applyInArrow(lambda rows: search_share(rows, samples), schema))
     if parts.oversized is not None:
-        shares.extend(_search_by_joins(staged(parts.oversized.select("src", "dst")), samples))
-    sums = stacked(shares).groupBy("node_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
-
-    nodes = graph.nodes.join(sums, "node_id", "left").fillna(0.0, _SUMS)
-    if graph.keys:
-        sizes = graph.nodes.groupBy(*graph.keys).agg(F.expr("double(count(*)) AS hosts"))
-        nodes = nodes.join(lookup_table(sizes), list(graph.keys))
-    else:
-        nodes = nodes.withColumn("hosts", F.lit(float(graph.nodes.count())))
-    return nodes.selectExpr(
+        rated = _with_rates(parts.oversized.select("src", "dst"), samples)
+        levels = _search_levels(rated)
+        shares += [
+            level.selectExpr("node_id", "1 / rate AS reached_by", f"{distance} / rate AS total_distance")
+            for distance, level in enumerate(levels, start=1)
+        ]
+        shares += _dependencies(levels, rated) if betweenness else []
+    sums = stacked(shares).groupBy("node_id").agg(*(F.sum(name).alias(name) for name in PATH_SUMS))
+    measured = _with_host_count(graph).join(sums, "node_id", "left").fillna(0.0, PATH_SUMS).selectExpr(
         *graph.nodes.columns,
         "bigint(rint(reached_by)) AS reached_by",
         "bigint(rint(total_distance)) AS total_distance",
         "if(hosts < 3, 0, through / ((hosts - 1) * (hosts - 2))) AS betweenness",
         "if(reached_by = 0, 0, reached_by / total_distance * (reached_by / (hosts - 1))) AS closeness",
     )
+    return measured if betweenness else measured.drop("betweenness")
 
 
-def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
-    """The graph with ``betweenness``, ``closeness`` and ``clustering`` among its host features."""
-    paths, triangles = concurrently(
-        graph.nodes.sparkSession, lambda: with_path_centralities(graph, samples), lambda: with_clustering(graph)
-    )
-    nodes = paths.drop("reached_by", "total_distance").join(triangles.select("node_id", "clustering"), "node_id")
-    return graph.with_nodes(checkpointed(nodes))
+def _with_host_count(graph: HostGraph) -> DataFrame:
+    if not graph.keys:
+        return graph.nodes.withColumn("hosts", F.lit(float(graph.nodes.count())))
+    sizes = graph.nodes.groupBy(*graph.keys).agg(F.expr("double(count(*)) AS hosts"))
+    return graph.nodes.join(lookup_table(sizes), list(graph.keys))
 
 
-def _search_by_joins(arcs: DataFrame, samples: int | None) -> list[DataFrame]:
-    """Per distance, what the pairs at that distance add to each host's sums."""
-    sources = arcs.selectExpr("src AS source", "src AS node_id", "1D AS paths").distinct()
+def _with_rates(arcs: DataFrame, samples: int | None) -> DataFrame:
+    """The arcs with the ``rate`` of the host that each leads to."""
+    arcs = staged(arcs)
     if samples is None:
-        arcs, admitted = arcs.withColumn("rate", F.lit(1.0)), F.lit(True)
-    else:
-        arcs, admitted = staged(arcs.join(_rates(arcs, samples), "dst")), _draw(F.col("source")) < F.col("rate")
+        return arcs.withColumn("rate", F.lit(1.0))
+    hashes = {f"hash_{number}": reach_hash(F.col("node_id"), number) for number in range(REACH_HASHES)}
+    hosts = arcs.selectExpr("explode(array(src, dst)) AS node_id").distinct()
+    minima = spread_minima(arcs, hosts.withColumns(hashes))
+    rate = f"least(1D, {samples} * ({' + '.join(hashes)}) / {REACH_HASHES})"
+    return staged(arcs.join(minima.selectExpr("node_id AS dst", f"{rate} AS rate"), "dst"))
+
+
+def _steps_from(level: DataFrame, arcs: DataFrame) -> DataFrame:
+    steps = level.selectExpr("source", "node_id AS src", "paths").join(arcs, "src")
+    return steps.where(draw(F.col("source")) < F.col("rate")) if id_type(arcs) == "bigint" else steps
 
-    def steps_from(level: DataFrame) -> DataFrame:
-        return level.selectExpr("source", "node_id AS src", "paths").join(arcs, "src").where(admitted)
 
-    levels, level = [], checkpointed(sources)
+def _search_levels(arcs: DataFrame) -> list[DataFrame]:
+    """Per distance from 1 up, the pairs of ``source`` and ``node_id`` with their number of shortest ``paths``."""
+    levels, level = [], staged(arcs.selectExpr("src AS source", "src AS node_id", "1D AS paths").distinct())
     while not level.isEmpty():
         levels.append(level)
-        arrivals = steps_from(level).groupBy("source", F.col("dst").alias("node_id"))
+        arrivals = _steps_from(level, arcs).groupBy("source", F.col("dst").alias("node_id"))
         arrivals = arrivals.agg(F.sum("paths").alias("paths"), F.max("rate").alias("rate"))
         visited = stacked(earlier.select("source", "node_id") for earlier in levels)
-        level = checkpointed(arrivals.join(visited, ["source", "node_id"], "left_anti"))
-
-    shares, beyond = [], None
-    for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].withColumn("through", F.lit(0.0))
-        if beyond is not None:
-            onward = steps_from(level).join(beyond, ["source", "dst"])
-            onward = onward.groupBy("source", F.col("src").alias("node_id")).agg(F.expr("sum(paths * due) AS through"))
-            level = staged(level.drop("through").join(onward, ["source", "node_id"], "left").fillna(0.0, ["through"]))
-        beyond = level.selectExpr("source", "node_id AS dst", "(1 / rate + through) / paths AS due")
-        shares.append(
-            level.selectExpr("node_id", "1 / rate AS reached_by", f"{distance} / rate AS total_distance", "through")
-        )
-    return shares
-
-
-def _rates(arcs: DataFrame, samples: int) -> DataFrame:
-    hashes = {f"hash_{number}": _reach_hash(F.col("node_id"), number) for number in range(_REACH_HASHES)}
-    hosts = arcs.selectExpr("explode(array(src, dst)) AS node_id").distinct()
-    minima = spread_minima(arcs, hosts.withColumns(hashes))
-    rate = f"least(1D, {samples} * ({' + '.join(hashes)}) / {_REACH_HASHES})"
-    return minima.selectExpr("node_id AS dst", f"{rate} AS rate")
-
-
-def _search_in_task(arcs: pa.Table, samples: int | None) -> pa.Table:
-    """The sums from this task's share of the sources, searched in batches that fit a fixed amount of memory."""
-    hosts, src, dst = local_numbering(arcs)
-    mine = arcs["src_lot"].to_numpy() % arcs["copies"].to_numpy() == arcs["copy"].to_numpy()
-    sources = np.unique(src[mine])
-    draws, rates = np.zeros(len(hosts)), np.ones(len(hosts))
-    if samples is not None:
-        draws, rates = _draw(hosts.to_numpy()), _rates_in_task(hosts.to_numpy(), src, dst, samples)
-    fan_out = np.bincount(src, minlength=len(hosts))
-    first_arc = np.cumsum(fan_out) - fan_out
-    targets = dst[np.argsort(src)]
-
-    sums = {name: np.zeros(len(hosts)) for name in _SUMS}
-    batch_size = max(min(_TASK_CELLS // len(arcs), len(sources)), 1)
-    # One cell per pair of a source in the batch and a host: the pair's place in its level, or -1 if unvisited.
-    places = np.full(batch_size * len(hosts), -1, np.int32)
-    for start in range(0, len(sources), batch_size):
-        batch = sources[start : start + batch_size]
-        pairs, paths = np.arange(len(batch)) * len(hosts) + batch, np.ones(len(batch))
-        places[pairs] = 0
-        levels = []
-        while len(pairs):
-            search, host = np.divmod(pairs, len(hosts))
-            parent = np.repeat(np.arange(len(pairs)), fan_out[host])
-            offset = first_arc[host] - (np.cumsum(fan_out[host]) - fan_out[host])
-            target = targets[offset[parent] + np.arange(len(parent))]
-            arrival = (pairs - host)[parent] + target
-            new = places[arrival] < 0
-            if samples is not None:
-                new &= draws[batch[search]][parent] < rates[target]
-            parent, arrival = parent[new], arrival[new]
-            reached = _place_distinct(arrival, places)
-            levels.append((pairs, paths, parent, places[arrival]))
-            pairs, paths = reached, np.bincount(places[arrival], paths[parent], len(reached))
-
-        due = np.zeros(0)
-        for distance, (pairs, paths, parent, child) in reversed(list(enumerate(levels))):
-            places[pairs] = -1
-            if distance:
-                host = pairs % len(hosts)
-                weight, through = 1 / rates[host], paths * np.bincount(parent, due[child], len(pairs))
-                due = (weight + through) / paths
-                for name, share in zip(_SUMS, (weight, distance * weight, through)):
-                    np.add.at(sums[name], host, share)
-    return pa.table({"node_id": hosts, **sums}).filter(sums["reached_by"] > 0)
-
-
-def _place_distinct(cells: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The distinct ``cells``, found without sorting; ``places`` then holds the position of each among them."""
-    turn = np.arange(len(cells), dtype=np.int32)
-    places[cells] = turn
-    distinct = cells[places[cells] == turn]
-    places[distinct] = turn[: len(distinct)]
-    return distinct
-
-
-def _rates_in_task(node_ids: np.ndarray, src: np.ndarray, dst: np.ndarray, samples: int) -> np.ndarray:
-    total = np.zeros(len(node_ids))
-    for number in range(_REACH_HASHES):
-        minima = _reach_hash(node_ids, number)
-        while (lower := minima[src] < minima[dst]).any():
-            np.minimum.at(minima, dst[lower], minima[src[lower]])
-        total += minima
-    return np.minimum(1.0, samples * total / _REACH_HASHES)
+        level = staged(arrivals.join(visited, ["source", "node_id"], "left_anti"))
+    return levels[1:]
+
+
+def _dependencies(levels: list[DataFrame], arcs: DataFrame) -> list[DataFrame]:
+    """From the farthest level back, the weight of the paths that lead ``through`` each pair's host."""
+    pair = ["source", "node_id"]
+    walked = [level.withColumn("through", F.lit(0.0)) for level in levels[-1:]]
+    for level in reversed(levels[:-1]):
+        beyond = walked[-1].selectExpr("source", "node_id AS dst", "(1 / rate + through) / paths AS due")
+        onward = _steps_from(level, arcs).join(beyond, ["source", "dst"]).withColumnRenamed("src", "node_id")
+        through = onward.groupBy(*pair).agg(F.expr("sum(paths * due) AS through"))
+        walked.append(staged(level.join(through, pair, "left").fillna(0.0, ["through"])))
+    return [level.select("node_id", "through") for level in walked]

@@ -20,7 +20,15 @@ CYCLE_SEARCH_LINKS = 1_000_000
 
 def weak_components(graph: HostGraph, task_links: int = CONTRACTION_LINKS) -> DataFrame:
     """The nodes with a ``component`` id that two hosts share if a path joins them, direction ignored."""
-    return _with_component(graph.nodes, linked_leaders(graph.links(), task_links))
+    links = graph.links()
+    if not graph.keys:
+        return _with_component(graph.nodes, [linked_leaders(links, task_links)])
+    parts, found = pack_parts(links, graph.keys, task_links), []
+    if parts.packed is not None:
+        found.append(parts.packed.applyInArrow(_merge_linked, _leader_schema(links)))
+    if parts.oversized is not None:
+        found.append(linked_leaders(parts.oversized, task_links))
+    return _with_component(graph.nodes, found)
 
 
 def linked_leaders(links: DataFrame, task_links: int = CONTRACTION_LINKS) -> DataFrame:
@@ -32,13 +40,12 @@ def linked_leaders(links: DataFrame, task_links: int = CONTRACTION_LINKS) -> Dat
     together.
     """
     ship_package(links.sparkSession)
-    kind = id_type(links)
     contractions = []
     for sweep in itertools.count():
         tasks = max(math.ceil(links.count() / task_links), 1)
         lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
         stars = lots.coalesce(tasks).mapInArrow(
-            lambda batches: _contract_batches(batches, task_links), f"node_id {kind}, leader {kind}, lot bigint"
+            lambda batches: _contract_batches(batches, task_links), f"{_leader_schema(links)}, lot bigint"
         )
         if tasks == 1:
             leaders = checkpointed(stars.drop("lot"))
@@ -74,16 +81,25 @@ def _contract(links: pa.Table) -> pa.RecordBatch:
     lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
     by_lot = np.argsort(lots)
     rank = np.argsort(by_lot)
-    one, other = rank[src], rank[dst]
-    parent = np.arange(len(hosts))
+    leader = by_lot[_lowest_linked(rank[src], rank[dst], len(hosts))[rank]]
+    return pa.record_batch({"node_id": hosts, "leader": hosts.take(leader), "lot": lots[leader]})
+
+
+def _merge_linked(links: pa.Table) -> pa.Table:
+    hosts, src, dst = local_numbering(links)
+    return pa.table({"node_id": hosts, "leader": hosts.take(_lowest_linked(src, dst, len(hosts)))})
+
+
+def _lowest_linked(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, the lowest one that a chain of the given pairs links it to."""
+    parent = np.arange(size)
     while len(one):
         np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         apart = parent[one] != parent[other]
         one, other = parent[one[apart]], parent[other[apart]]
-    leader = by_lot[parent[rank]]
-    return pa.record_batch({"node_id": hosts, "leader": hosts.take(leader), "lot": lots[leader]})
+    return parent
 
 
 def strong_components(graph: HostGraph, task_links: int = CYCLE_SEARCH_LINKS) -> DataFrame:
@@ -96,15 +112,13 @@ def strong_components(graph: HostGraph, task_links: int = CYCLE_SEARCH_LINKS) ->
     """
     if not graph.directed:
         return weak_components(graph)
-    links, keys = graph.links(), graph.keys
-    schema = f"node_id {id_type(links)}, leader {id_type(links)}"
-    found = [links.limit(0).selectExpr("src AS node_id", "src AS leader")]
+    links, keys, found = graph.links(), graph.keys, []
     for sweep in itertools.count():
         parts = pack_parts(links, keys, task_links)
         if parts.packed is not None:
-            found.append(parts.packed.applyInArrow(_search_cycles, schema))
+            found.append(parts.packed.applyInArrow(_search_cycles, _leader_schema(links)))
         if parts.oversized is None:
-            return _with_component(graph.nodes, checkpointed(stacked(found)))
+            return _with_component(graph.nodes, found)
         complete, links = _cut_by_reach(parts.oversized.select("src", "dst"), sweep)
         found.append(complete)
         keys = ("above", "below")
@@ -155,8 +169,14 @@ def _depth_first(neighbours: list[list[int]], starts) -> Iterator[tuple[int, int
                 yield start, path.pop()
 
 
-def _with_component(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
-    joined = nodes.join(leaders, "node_id", "left")
+def _leader_schema(links: DataFrame) -> str:
+    return f"node_id {id_type(links)}, leader {id_type(links)}"
+
+
+def _with_component(nodes: DataFrame, leaders: list[DataFrame]) -> DataFrame:
+    if not leaders:
+        return nodes.withColumn("component", F.col("node_id"))
+    joined = nodes.join(stacked(leaders), "node_id", "left")
     return joined.withColumn("component", F.coalesce("leader", "node_id")).drop("leader")
 
 

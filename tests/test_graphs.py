@@ -8,9 +8,11 @@ from hostweave.operators.clustering import with_clustering
 from hostweave.operators.components import named_components, strong_components, weak_components
 from hostweave.operators.graph import GraphSettings, HostGraph, address_graph, host_graph
 from hostweave.operators.graph_statistics import graph_statistics
+from hostweave.operators.traversal import pack_parts
+from hostweave.plans.graph_building import snapshot_graphs
 from hostweave.schema import CENTRALITY_FEATURES
 from hostweave.sources.reports import figures
-from tests.brute_force import Graph
+from tests.brute_force import Graph, snapshots
 from tests.building import SIX_HOSTS, flows_along, frame, hub_network
 from tests.comparing import assert_same_rows, rows_of
 
@@ -86,6 +88,21 @@ def test_path_centralities_by_joins_and_in_tasks(spark, directed, task_links):
     assert_same_rows(found.select(*PATH_COLUMNS), Graph(flows, directed).hosts(centralities=True))
 
 
+def test_small_and_oversized_snapshots_in_one_series(spark):
+    flows = hub_network(hosts=7, flows=45)
+    series = {window: Graph(members) for window, members in snapshots(flows).items()}
+    fewest_links = min(int(dense.adjacency.sum() - dense.adjacency.trace()) for dense in series.values())
+    graphs = snapshot_graphs(frame(spark, flows), GraphSettings(centralities=False))
+    parts = pack_parts(graphs.links(), graphs.keys, fewest_links)
+    assert parts.packed is not None and parts.oversized is not None
+
+    hosts = [host | {"time_window": window} for window, dense in series.items() for host in dense.hosts(True)]
+    found = with_path_centralities(graphs, task_links=fewest_links)
+    assert_same_rows(found.select("time_window", *PATH_COLUMNS), hosts)
+    in_tasks, contracted = (named_components(weak_components(graphs, links)) for links in (1000, fewest_links))
+    assert_same_rows(in_tasks, contracted)
+
+
 def test_both_searches_draw_the_same_sample(spark):
     graph = host_graph(frame(spark, hub_network(hosts=20, flows=120)))
     in_tasks, by_joins = (with_path_centralities(graph, 6, links).select(*PATH_COLUMNS) for links in (1000, 10))
