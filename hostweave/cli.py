@@ -15,7 +15,7 @@ from hostweave.operators.graph import GraphSettings
 from hostweave.plans.detection import Detection
 from hostweave.plans.evaluation import published_metrics
 from hostweave.plans.exploration import explore
-from hostweave.plans.forecasting import FORECASTER, train_forecaster
+from hostweave.plans.forecasting import train_forecaster
 from hostweave.plans.graph_building import build_snapshots, snapshot_graphs
 from hostweave.plans.graph_merging import load_first_flows, merge_feed
 from hostweave.plans.ingestion import ingest, published_flows
@@ -104,8 +104,9 @@ class Command:
             case "snapshots":
                 return {"output": build_snapshots(self._flows(), output, settings.graph, settings.windows)}
             case "forecast":
-                needs = GraphSettings.for_features(FORECASTER.input_features)
-                train_forecaster(snapshot_graphs(self._flows(), needs, settings.windows), output, split=settings.split)
+                needs = GraphSettings.for_features(settings.forecaster.input_features)
+                snapshots = snapshot_graphs(self._flows(), needs, settings.windows)
+                train_forecaster(snapshots, output, settings.forecaster, settings.forecaster_training, settings.split)
                 return {"output": output, "test_metrics": published_metrics(spark, results_of(output))}
             case "merge":
                 if not is_published(spark, output):

@@ -10,6 +10,7 @@ from hostweave.models.optimization import TrainingSettings
 from hostweave.operators.graph import GraphSettings
 from hostweave.operators.splits import SplitSettings
 from hostweave.operators.windows import WindowSettings
+from hostweave.plans.forecasting import FORECASTER, FORECASTER_TRAINING
 from hostweave.plans.preprocessing import PreprocessSettings
 from hostweave.schema import LABEL_FREE_FEATURES
 from hostweave.sources.flow_files import FileRules
@@ -30,13 +31,18 @@ class Settings:
     model: Architecture = Architecture(input_features=LABEL_FREE_FEATURES)
     split: SplitSettings = SplitSettings()
     training: TrainingSettings = TrainingSettings()
+    forecaster: Architecture = FORECASTER
+    forecaster_training: TrainingSettings = FORECASTER_TRAINING
 
     def adjusted(self, sections: Mapping[str, Mapping[str, Any]]) -> "Settings":
         """These settings with some values changed. A misspelt section or key is an error, never ignored."""
         _reject_unknown(sections, self, "section")
+        adjusted = {}
         for name, changes in sections.items():
             _reject_unknown(changes, getattr(self, name), f"{name} setting")
-        return replace(self, **{name: replace(getattr(self, name), **changes) for name, changes in sections.items()})
+            values = {key: tuple(value) if isinstance(value, list) else value for key, value in changes.items()}
+            adjusted[name] = replace(getattr(self, name), **values)
+        return replace(self, **adjusted)
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":

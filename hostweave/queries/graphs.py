@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hostweave.operators import edges, graph_statistics as statistics, histograms, hosts
 from hostweave.operators.graph import GraphSettings, HostGraph, address_graph, host_graph, with_self_loops
-from hostweave.plans.graph_building import build_graph
+from hostweave.plans.graph_building import build_graph, publish_graph
 from hostweave.plans.graph_merging import load_first_flows, merge_feed, merged_edges
 from hostweave.scratch import checkpointed, scratch_path
 from hostweave.sources.tables import read_table
@@ -79,6 +79,11 @@ def build_host_graph(spark: SparkSession, tables: str) -> DataFrame:
     return build_graph(read_table(spark, tables, "flows"), scratch_path(spark, "graph")).nodes
 
 
+def graph_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """The edge list of ``edge_features`` after the graph was stored and read back."""
+    return publish_graph(host_graph(read_table(spark, tables, "flows")), scratch_path(spark, "graph")).edges
+
+
 def merge_feed_into_graph(spark: SparkSession, tables: str) -> DataFrame:
     """The stored edges after the feed was merged into the graph of the flows, and what happened to each."""
     store = scratch_path(spark, "growing-graph")

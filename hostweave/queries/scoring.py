@@ -5,14 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hostweave.models import temporal
 from hostweave.models.architecture import Model
 from hostweave.models.scoring import first_layer_attention, normalize_first_layer, score_hosts
-from hostweave.models.store import load_saved_model
+from hostweave.models.store import load_checkpoint, load_saved_model
 from hostweave.operators.graph import GraphSettings, HostGraph
 from hostweave.operators.incidents import flagged_share_by_category
 from hostweave.plans.evaluation import evaluate, published_summary
 from hostweave.plans.graph_building import featured_graph, publish_graph, snapshot_graphs
+from hostweave.plans.training import adopt_model, checkpoints_of
 from hostweave.scratch import scratch_path
 from hostweave.sources.tables import read_table
 
+_SCORE = ("ip", "logit_0", "logit_1", "probability", "prediction")
+
 
 def saved_model(spark: SparkSession, tables: str, name: str) -> Model:
     return load_saved_model(read_table(spark, tables, "saved_models"), read_table(spark, tables, "model_tensors"), name)
@@ -26,8 +29,7 @@ def _graph_and_model(spark: SparkSession, tables: str, name: str) -> tuple[HostG
 
 
 def _scores(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    scores = score_hosts(*_graph_and_model(spark, tables, name))
-    return scores.select("ip", "logit_0", "logit_1", "probability", "prediction")
+    return score_hosts(*_graph_and_model(spark, tables, name)).select(*_SCORE)
 
 
 def gcn_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +68,13 @@ def host_embeddings(spark: SparkSession, tables: str, model_name: str = "gcn") -
     return scores.selectExpr("ip", "posexplode(embedding) AS (dim, value)")
 
 
+def model_roundtrip(spark: SparkSession, tables: str, model_name: str = "gcn") -> DataFrame:
+    """Every host's score under a saved model after it was written as a checkpoint and loaded again."""
+    (graph, model), output = _graph_and_model(spark, tables, model_name), scratch_path(spark, "adopted-model")
+    adopt_model(spark, model, output)
+    return score_hosts(graph, load_checkpoint(spark, checkpoints_of(output)).state.best_model).select(*_SCORE)
+
+
 def gat_attention(spark: SparkSession, tables: str) -> DataFrame:
     """How much attention each host pays to each of its senders in the attention model's first layer."""
     return first_layer_attention(*_graph_and_model(spark, tables, "gat"))

@@ -95,6 +95,10 @@ def test_misspelt_settings_are_rejected(text):
         Settings.from_toml(text)
 
 
+def test_the_example_settings_are_the_defaults():
+    assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == Settings()
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     graph, architecture = host_graph(frame(spark, hub_network())), Architecture(hidden_dim=8)
     settings = TrainingSettings(max_epochs=8, learning_rate=0.05, schedule="cosine")

@@ -216,6 +216,10 @@ def test_saved_model_scores(spark, tables, graph, hosts, name):
     assert_same_rows(query(spark, tables), scored(dense_models.saved(tables, name), graph, hosts))
 
 
+def test_model_roundtrip(spark, tables, graph, hosts):
+    assert_same_rows(scoring.model_roundtrip(spark, tables), scored(dense_models.saved(tables, "gcn"), graph, hosts))
+
+
 def test_host_embeddings(spark, tables, graph, hosts):
     values = embeddings(dense_models.saved(tables, "gcn"), graph, hosts)
     expected = [{"ip": graph.ips[host], "dim": dim, "value": value} for (host, dim), value in np.ndenumerate(values)]
