@@ -1,8 +1,8 @@
-"""One task's share of a host graph, and the messages it trades with other shares."""
+"""One task's share of a host graph."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import cached_property
 
 import numpy as np
@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hostweave.models.arrays import to_matrix
+from hostweave.models.edge_sums import Edges
 
-MESSAGE_SCHEMA = pa.schema(
-    {"block": pa.int32(), "topic": pa.string(), "sender": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()}
-)
 
-_EDGES_PER_BATCH = 1024
+class Standing(IntEnum):
+    """Why a block has a row for a host: it owns it, holds some of the edges into it, or only reads its vector."""
+
+    OWN = 0
+    HUB = 1
+    SENDER = 2
 
 
 @dataclass(frozen=True)
@@ -32,59 +35,6 @@ class Layout:
         return f"int({node_id} div {self.run} % {self.blocks})"
 
 
-class Edges:
-    """Edges between the rows of a block, of which the first ``targets`` can receive."""
-
-    def __init__(self, src: np.ndarray, dst: np.ndarray, rows: int, targets: int):
-        self.src, self.dst, self.rows, self.targets = src, dst, rows, targets
-
-    @cached_property
-    def incoming(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return _batches_by_degree(self.dst)
-
-    @cached_property
-    def outgoing(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return _batches_by_degree(self.src)
-
-    def push(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per target, the weighted sum of its senders' vectors. Each column of weights has a slice of them."""
-        return _weighted_sums(self.incoming, self.src, vectors, weights, self.targets)
-
-    def pull(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``push`` against the direction of the edges, which is also its gradient."""
-        return _weighted_sums(self.outgoing, self.dst, vectors, weights, self.rows)
-
-    def dots(self, at_src: np.ndarray, at_dst: np.ndarray, heads: int) -> np.ndarray:
-        """Per edge and slice, the dot product of the vectors at its two ends."""
-        products = np.empty((len(self.src), heads), at_src.dtype)
-        for rows, edges in self.incoming:
-            senders = at_src[self.src[edges]].reshape(*edges.shape, heads, -1).swapaxes(1, 2)
-            products[edges] = (senders @ at_dst[rows].reshape(len(rows), heads, -1, 1))[..., 0].swapaxes(1, 2)
-        return products
-
-
-def _batches_by_degree(ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Rows with equally many edges, and those edges as a matrix, so that sparse sums become dense products."""
-    order, degrees = np.argsort(ends, kind="stable"), np.bincount(ends)
-    first_edge = np.cumsum(degrees) - degrees
-    batches = []
-    for degree in np.unique(degrees[degrees > 0]):
-        alike = np.flatnonzero(degrees == degree)
-        step = max(_EDGES_PER_BATCH // degree, 1)
-        for rows in np.split(alike, range(step, len(alike), step)):
-            batches.append((rows, order[first_edge[rows, None] + np.arange(degree)]))
-    return batches
-
-
-def _weighted_sums(batches, far_end: np.ndarray, vectors: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros((size, vectors.shape[1]), vectors.dtype)
-    for rows, edges in batches:
-        neighbours = vectors[far_end[edges]].reshape(*edges.shape, weights.shape[1], -1).swapaxes(1, 2)
-        shares = np.ascontiguousarray(weights[edges].swapaxes(1, 2), vectors.dtype)
-        sums[rows] = (shares[:, :, None] @ neighbours).reshape(len(rows), -1)
-    return sums
-
-
 class Block:
     """The hosts that a task owns, the edges it sums over, and copies of the other hosts on those edges.
 
@@ -102,14 +52,14 @@ class Block:
         self.index, self.layout = rows["block"][0].as_py(), layout
         self.ids = hosts["node_id"].to_numpy()
         self._by_id = np.argsort(self.ids)
-        self.own, self.targets = np.searchsorted(hosts["standing"].to_numpy(), [1, 2])
+        self.own, self.targets = np.searchsorted(hosts["standing"].to_numpy(), [Standing.HUB, Standing.SENDER])
         self.inputs = to_matrix(hosts["inputs"], len(hosts["inputs"][0])).astype(dtype)
         self.senders, self.other_senders = hosts["senders"].to_numpy(), hosts["other_senders"].to_numpy()
         self.tags = {name: hosts[name].to_numpy()[: self.own] for name in tags}
         src, dst = self.rows_of(edges["peer"].to_numpy()), self.rows_of(edges["node_id"].to_numpy())
         self.edges = Edges(src, dst, len(self.ids), self.targets)
         self.copied_rows, self.copy_blocks = self.rows_of(copies["node_id"].to_numpy()), copies["peer"].to_numpy()
-        self.copy_is_target = copies["standing"].to_numpy() == 1
+        self.copy_is_target = copies["standing"].to_numpy() == Standing.HUB
         self.memory, self.report = {}, {}
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
@@ -121,88 +71,3 @@ class Block:
         apart, own = self.edges.src != self.edges.dst, np.arange(self.own)
         src, dst = np.concatenate([self.edges.src[apart], own]), np.concatenate([self.edges.dst[apart], own])
         return Edges(src, dst, len(self.ids), self.targets)
-
-
-class Mailbox:
-    """What a block received in the last shuffle and sends into the next.
-
-    A message row holds all vectors of one topic that go from one block to another, next to their ids.
-    """
-
-    def __init__(self, block: Block, received: pa.Table, total_receivers: Sequence[int]):
-        self.block, self._received, self._total_receivers = block, received, np.array(total_receivers)
-        self._sent = []
-        self._by_topic = defaultdict(list)
-        for row, (topic, sender) in enumerate(zip(received["topic"].to_pylist(), received["sender"].to_pylist())):
-            self._by_topic[topic].append((sender, row))
-
-    def outgoing(self) -> pa.Table:
-        return pa.Table.from_batches(self._sent, MESSAGE_SCHEMA)
-
-    def send(self, topic: str, blocks: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        if not len(ids):
-            return
-        if (np.diff(blocks) < 0).any():
-            order = np.argsort(blocks, kind="stable")
-            blocks, ids, vectors = blocks[order], ids[order], vectors[order]
-        receivers, starts = np.unique(blocks, return_index=True)
-        bounds = np.append(starts, len(ids))
-        headers = [receivers.astype(np.int32), [topic] * len(starts), [self.block.index] * len(starts)]
-        self._sent.append(pa.record_batch([*headers, as_cells(ids, bounds), as_cells(vectors, bounds)], MESSAGE_SCHEMA))
-
-    def receive(self, topic: str, like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and vectors with the width and type of ``like``, ordered by sender so that sums are repeatable."""
-        ids, vectors = (self._joined(topic, column) for column in ("ids", "vectors"))
-        return np.frombuffer(ids, np.int64), np.frombuffer(vectors, like.dtype).reshape(-1, like.shape[1])
-
-    def _joined(self, topic: str, column: str) -> bytes:
-        return b"".join(self._received[column][row].as_buffer() for _, row in sorted(self._by_topic[topic]))
-
-    def send_to_copies(self, topic: str, own: np.ndarray, targets_only: bool = False) -> None:
-        """Send the vectors of own hosts to the blocks that have copies of those hosts."""
-        chosen = self.block.copy_is_target if targets_only else slice(None)
-        rows = self.block.copied_rows[chosen]
-        self.send(topic, self.block.copy_blocks[chosen], self.block.ids[rows], own[rows])
-
-    def with_copies(self, topic: str, own: np.ndarray) -> np.ndarray:
-        """The vectors of own hosts followed by whatever ``send_to_copies`` delivered, in row order."""
-        ids, vectors = self.receive(topic, own)
-        if not len(ids):
-            return own
-        rows = np.empty((len(own) + len(ids), own.shape[1]), own.dtype)
-        rows[: len(own)], rows[self.block.rows_of(ids)] = own, vectors
-        return rows
-
-    def send_to_owners(self, topic: str, vectors: np.ndarray) -> np.ndarray:
-        """Send the rows of copied hosts to their owners and return the rows of own hosts."""
-        ids = self.block.ids[self.block.own : len(vectors)]
-        self.send(topic, self.block.layout.owner(ids), ids, vectors[self.block.own :])
-        return vectors[: self.block.own]
-
-    def from_copies(self, topic: str, like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What ``send_to_owners`` delivered: own rows, possibly repeated, and a vector for each."""
-        ids, vectors = self.receive(topic, like)
-        return self.block.rows_of(ids), vectors
-
-    def contribute(self, topic: str, part: np.ndarray) -> None:
-        """Add to a sum over all blocks, which each of them can read after the next shuffle."""
-        copies = np.tile(part.astype(np.float64).ravel(), (len(self._total_receivers), 1))
-        self.send(topic, self._total_receivers, np.zeros(len(copies), np.int64), copies)
-
-    def total(self, topic: str, shape: tuple[int, ...]) -> np.ndarray:
-        return np.frombuffer(self._joined(topic, "vectors")).reshape(-1, *shape).sum(axis=0)
-
-
-def as_cells(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The rows between each two bounds as one binary cell, without copying them."""
-    rows = np.ascontiguousarray(rows)
-    offsets = pa.array(bounds * (rows.nbytes // len(rows)), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(rows)])
-
-
-def add_rows(base: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """``base`` plus each vector at its row; rows may repeat."""
-    if not len(rows):
-        return base
-    arrivals = Edges(np.arange(len(rows)), rows, len(rows), len(base))
-    return base + arrivals.push(vectors, np.ones((len(rows), 1)))

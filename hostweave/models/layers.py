@@ -10,8 +10,9 @@ from typing import ClassVar
 
 import numpy as np
 
-from hostweave.models.block import Block, add_rows
+from hostweave.models.block import Block
 from hostweave.models.dropout import Dropout
+from hostweave.models.edge_sums import add_rows
 from hostweave.models.lstm import Lstm, Tensors
 
 NORM_EPSILON = 1e-5

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from hostweave.models.block import MESSAGE_SCHEMA, Block, Layout, Mailbox, as_cells
+from hostweave.models.block import Block, Layout, Standing
+from hostweave.models.messages import MESSAGE_SCHEMA, Mailbox, as_cells
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
 from hostweave.scratch import checkpointed, lookup_table, ship_package
@@ -58,7 +59,7 @@ class BlockLimits:
     """
 
     most_cells: int = 24_000_000
-    shuffle_cells: int = 2_000_000
+    shuffle_cells: int = 3_000_000
     fan_in: int = 64
 
     def blocks_for(self, cells: int, cores: int) -> int:
@@ -133,7 +134,6 @@ class PartitionedGraph:
 
     def _with_totals_delivered(self, messages: DataFrame) -> DataFrame:
         """With many blocks, contributions are summed in a tree and only each sum goes out to every block."""
-        messages = checkpointed(messages)
         totals = self._few_per_topic(messages.where(F.col("block") == _EVERY_BLOCK), at_most=1)
         copies = totals.withColumn("block", F.expr(f"explode(sequence(0, {self.layout.blocks - 1}))"))
         return messages.where(F.col("block") != _EVERY_BLOCK).unionByName(copies)
@@ -150,11 +150,11 @@ def partition_graph(
     """Cut a graph into blocks for layers of ``width`` values. Hosts bring their ``inputs`` and any ``tags``."""
     spark, tags, arcs = graph.nodes.sparkSession, tags or {}, graph.arcs()
     ship_package(spark)
-    fan_in = arcs.groupBy(F.col("dst").alias("node_id")).agg(
+    senders = arcs.groupBy(F.col("dst").alias("node_id")).agg(
         F.expr("count(*) AS senders"), F.expr("count_if(src != dst) AS other_senders")
     )
     hosts = graph.nodes.select("node_id", inputs.alias("inputs"), *(tag.alias(name) for name, tag in tags.items()))
-    hosts = checkpointed(hosts.join(fan_in, "node_id", "left").fillna(0, ["senders", "other_senders"]))
+    hosts = checkpointed(hosts.join(senders, "node_id", "left").fillna(0, ["senders", "other_senders"]))
     host_count, edge_count, busiest = hosts.selectExpr(
         "count(*)", "coalesce(sum(senders), 0)", "coalesce(max(senders), 0)"
     ).collect()[0]
@@ -169,22 +169,25 @@ def partition_graph(
         hubs = hosts.where(F.col("senders") > hub_senders).selectExpr("node_id AS dst", "true AS to_hub")
         home = f"if(to_hub, {layout.owner_sql('src')}, block) AS block"
         edges = edges.join(lookup_table(hubs), "dst", "left").selectExpr("src", "dst", home)
-    copies = (
-        edges.selectExpr("block", "stack(2, dst, 1, src, 2) AS (node_id, standing)")
-        .where(f"block != {layout.owner_sql('node_id')}")
-        .groupBy("block", "node_id")
-        .agg(F.min("standing").alias("standing"))
-    )
-    owner = f"{layout.owner_sql('node_id')} AS block"
-    rows = [
-        hosts.selectExpr("*", owner, "0 AS standing", "'host' AS kind"),
-        edges.selectExpr("block", "dst AS node_id", "src AS peer", "'edge' AS kind"),
-        copies.join(hosts, "node_id").withColumn("kind", F.lit("host")),
-        copies.selectExpr(owner, "node_id", "bigint(block) AS peer", "standing", "'copy' AS kind"),
-    ]
+    rows = _block_rows(hosts, edges, layout).repartitionById(blocks, "block")
     opened = partial(_assemble, layout, tuple(tags), dtype)
-    placed = stacked(rows).repartitionById(blocks, "block")
-    return PartitionedGraph(placed, opened, layout, busiest > hub_senders, limits.fan_in)
+    return PartitionedGraph(rows, opened, layout, busiest > hub_senders, limits.fan_in)
+
+
+def _block_rows(hosts: DataFrame, edges: DataFrame, layout: Layout) -> DataFrame:
+    """What each block is made of: its edges, its own and copied hosts, and where its own hosts have copies."""
+    ends = f"stack(2, dst, {Standing.HUB}, src, {Standing.SENDER}) AS (node_id, standing)"
+    owner = layout.owner_sql("node_id")
+    foreign_ends = edges.selectExpr("block", ends).where(f"block != {owner}")
+    copies = foreign_ends.groupBy("block", "node_id").agg(F.min("standing").alias("standing"))
+    return stacked(
+        [
+            edges.selectExpr("'edge' AS kind", "block", "dst AS node_id", "src AS peer"),
+            hosts.selectExpr("'host' AS kind", f"{owner} AS block", f"{Standing.OWN} AS standing", "*"),
+            copies.join(hosts, "node_id").selectExpr("'host' AS kind", "*"),
+            copies.selectExpr("'copy' AS kind", f"{owner} AS block", "node_id", "bigint(block) AS peer", "standing"),
+        ]
+    )
 
 
 def _assemble(layout: Layout, tags: Sequence[str], dtype: str, rows: pa.Table) -> tuple[Block, pa.Table]:

@@ -12,10 +12,12 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 
-from hostweave.models.block import Block, Mailbox, add_rows
+from hostweave.models.block import Block
 from hostweave.models.dropout import Dropout
+from hostweave.models.edge_sums import add_rows
 from hostweave.models.layers import NORM_EPSILON, Layer
 from hostweave.models.lstm import Tensors
+from hostweave.models.messages import Mailbox
 from hostweave.models.partitioning import Shuffle, Step
 
 

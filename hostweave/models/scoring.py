@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from hostweave.functions.sql import number
 from hostweave.models.architecture import Model
 from hostweave.models.arrays import to_lists, to_matrix
-from hostweave.models.block import Block, Mailbox
+from hostweave.models.block import Block
 from hostweave.models.layers import ATTENTION_SLOPE, NORM_EPSILON, NORM_MOMENTUM, Attention, Layer, NeighbourSequence
+from hostweave.models.messages import Mailbox
 from hostweave.models.partitioning import BlockLimits, partition_graph
 from hostweave.models.propagation import Pass, batch_statistics, forward_steps
 from hostweave.models.recurrence import CHUNK_STEPS, Recurrence

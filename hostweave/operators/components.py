@@ -1,8 +1,12 @@
-"""Weakly and strongly connected components."""
+"""Weakly and strongly connected components.
+
+Both start by dealing the links out in ranges of their ids. Each task merges the hosts that its own links show to
+belong together, which leaves a much smaller graph to settle. A hub's links span several ranges like any others.
+"""
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,118 +18,80 @@ from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, local_numbering, pack_parts, spread_minima
 from hostweave.scratch import checkpointed, lookup_table, ship_package, staged
 
-CONTRACTION_LINKS = 250_000
-CYCLE_SEARCH_LINKS = 1_000_000
+TASK_LINKS = 500_000
+
+_LINKS_WORTH_A_RANGE = 10_000
 
 
-def weak_components(graph: HostGraph, task_links: int = CONTRACTION_LINKS) -> DataFrame:
+def weak_components(graph: HostGraph, task_links: int = TASK_LINKS) -> DataFrame:
     """The nodes with a ``component`` id that two hosts share if a path joins them, direction ignored."""
-    links = graph.links()
-    if not graph.keys:
-        return _with_component(graph.nodes, [linked_leaders(links, task_links)])
-    parts, found = pack_parts(links, graph.keys, task_links), []
-    if parts.packed is not None:
-        found.append(parts.packed.applyInArrow(_merge_linked, _leader_schema(links)))
-    if parts.oversized is not None:
-        found.append(linked_leaders(parts.oversized, task_links))
-    return _with_component(graph.nodes, found)
+    return _relabelled(graph.nodes, "node_id", linked_leaders(graph.links(), task_links), "component")
 
 
-def linked_leaders(links: DataFrame, task_links: int = CONTRACTION_LINKS) -> DataFrame:
+def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int = 0) -> DataFrame:
     """For every ``node_id`` on a link, the ``leader`` of its weak component.
 
-    Each task contracts the links it happens to hold, choosing leaders by lot. Where tasks disagree about a
-    host, their leaders are linked in a smaller graph, which is contracted in turn. The number of hosts falls
-    by a constant share in expectation whatever the graph's diameter, and a hub's links are never brought
-    together.
+    Tasks choose leaders by lot. Where they disagree about a host, their leaders are linked in a smaller graph,
+    which is contracted in turn. The number of hosts falls by a constant share in expectation, whatever the graph's
+    diameter.
     """
-    ship_package(links.sparkSession)
-    contractions = []
-    for sweep in itertools.count():
-        tasks = max(math.ceil(links.count() / task_links), 1)
-        lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
-        stars = lots.coalesce(tasks).mapInArrow(
-            lambda batches: _contract_batches(batches, task_links), f"{_leader_schema(links)}, lot bigint"
-        )
-        if tasks == 1:
-            leaders = checkpointed(stars.drop("lot"))
-            break
-        stars = staged(stars)
-        chosen = checkpointed(stars.groupBy("node_id").agg(F.min_by("leader", "lot").alias("via")))
-        contractions.append(chosen)
-        half_contracted = stars.join(chosen, "node_id").selectExpr("via AS src", "leader AS node_id").distinct()
-        contracted = checkpointed(half_contracted).join(chosen, "node_id").where("src != via")
-        links = checkpointed(contracted.selectExpr("least(src, via) AS src", "greatest(src, via) AS dst").distinct())
-    for chosen in reversed(contractions):
-        onward = lookup_table(leaders.withColumnRenamed("node_id", "via"))
-        leaders = chosen.join(onward, "via", "left").selectExpr("node_id", "coalesce(leader, via) AS leader")
-    return leaders
-
-
-def _contract_batches(batches: Iterator[pa.RecordBatch], task_links: int) -> Iterator[pa.RecordBatch]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= 2 * task_links:
-            yield _contract(pa.Table.from_batches(held))
-            held, rows = [], 0
-    if rows:
-        yield _contract(pa.Table.from_batches(held))
-
-
-def _contract(links: pa.Table) -> pa.RecordBatch:
-    """Point every host at the host with the lowest lot among those that these links join it to."""
-    hosts, src, dst = local_numbering(links)
-    lots = np.empty(len(hosts), np.int64)
-    lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
-    by_lot = np.argsort(lots)
-    rank = np.argsort(by_lot)
-    leader = by_lot[_lowest_linked(rank[src], rank[dst], len(hosts))[rank]]
-    return pa.record_batch({"node_id": hosts, "leader": hosts.take(leader), "lot": lots[leader]})
-
-
-def _merge_linked(links: pa.Table) -> pa.Table:
-    hosts, src, dst = local_numbering(links)
-    return pa.table({"node_id": hosts, "leader": hosts.take(_lowest_linked(src, dst, len(hosts)))})
+    tasks = _range_count(links, task_links)
+    lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
+    stars = _per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint")
+    if tasks == 1:
+        return stars.drop("lot")
+    stars = staged(stars)
+    chosen = checkpointed(stars.groupBy("node_id").agg(F.min_by("leader", "lot").alias("leader")))
+    rivals = stars.selectExpr("node_id", "leader AS rival").join(chosen, "node_id").selectExpr("leader AS src", "rival")
+    disputes = _relabelled(rivals.distinct(), "rival", chosen, "dst").where("src != dst")
+    contracted = checkpointed(disputes.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+    return _relabelled(chosen, "leader", lookup_table(linked_leaders(contracted, task_links, sweep + 1)), "leader")
+
+
+def strong_components(graph: HostGraph, task_links: int = TASK_LINKS) -> DataFrame:
+    """The nodes with a ``component`` id that two hosts share if each reaches the other."""
+    if not graph.directed:
+        return weak_components(graph, task_links)
+    links = graph.links()
+    tasks = _range_count(links, task_links)
+    local = _per_range(links.select("src", "dst"), tasks, _merge_cycles, _leader_schema(links))
+    merged = checkpointed(local.groupBy("node_id").agg(F.min("leader").alias("leader")))
+    nodes = _relabelled(graph.nodes, "node_id", merged, "component")
+    if tasks == 1:
+        return nodes
+    condensed = _relabelled(_relabelled(links, "src", merged, "src"), "dst", merged, "dst").where("src != dst")
+    leaders = _cycle_leaders(checkpointed(condensed.distinct()), graph.keys, task_links)
+    return _relabelled(nodes, "component", checkpointed(leaders), "component")
 
 
-def _lowest_linked(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` positions, the lowest one that a chain of the given pairs links it to."""
-    parent = np.arange(size)
-    while len(one):
-        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[one] != parent[other]
-        one, other = parent[one[apart]], parent[other[apart]]
-    return parent
-
+def named_components(membership: DataFrame) -> DataFrame:
+    """Per host, the smallest address in its component and the component's size."""
+    membership = checkpointed(membership.select("ip", "component"))
+    names = membership.groupBy("component").agg(F.min("ip").alias("name"), F.count("*").alias("component_size"))
+    return membership.join(lookup_table(names), "component").selectExpr("ip", "name AS component", "component_size")
 
-def strong_components(graph: HostGraph, task_links: int = CYCLE_SEARCH_LINKS) -> DataFrame:
-    """The nodes with a ``component`` id that two hosts share if each reaches the other.
 
-    Parts of the graph with up to ``task_links`` links are searched depth-first within tasks. A larger part is
-    cut up by joins: hosts of one component have the same lowest lot among their ancestors and among their
-    descendants, so links between hosts that differ in either lie on no cycle. Where both are the same host,
-    its component is complete, however large. The rest falls into smaller parts.
-    """
-    if not graph.directed:
-        return weak_components(graph)
-    links, keys, found = graph.links(), graph.keys, []
+def _cycle_leaders(links: DataFrame, keys: tuple[str, ...], task_links: int) -> DataFrame:
+    """The ``leader`` of every host on a cycle. Parts too large to search in a task are cut up until they are not."""
+    found = [links.limit(0).selectExpr("src AS node_id", "src AS leader")]
     for sweep in itertools.count():
         parts = pack_parts(links, keys, task_links)
         if parts.packed is not None:
-            found.append(parts.packed.applyInArrow(_search_cycles, _leader_schema(links)))
+            found.append(parts.packed.applyInArrow(_merge_cycles, _leader_schema(links)))
         if parts.oversized is None:
-            return _with_component(graph.nodes, found)
+            return stacked(found)
         complete, links = _cut_by_reach(parts.oversized.select("src", "dst"), sweep)
         found.append(complete)
         keys = ("above", "below")
 
 
 def _cut_by_reach(links: DataFrame, sweep: int) -> tuple[DataFrame, DataFrame]:
-    relays = checkpointed(links.selectExpr("src AS node_id").intersect(links.select("dst")))
+    """Some complete components, however large, and the links that may still lie on a cycle.
+
+    Hosts of one component have the same lowest lot ``above`` them, among their ancestors, and ``below`` them. So a
+    link between hosts that differ in either lies on no cycle, and where both are one host's, that host is the leader.
+    """
+    relays = checkpointed(links.selectExpr("src AS node_id").distinct().intersect(links.select("dst").distinct()))
     for end in ("src", "dst"):
         links = links.join(relays.withColumnRenamed("node_id", end), end, "left_semi")
     links = staged(links)
@@ -141,19 +107,62 @@ def _cut_by_reach(links: DataFrame, sweep: int) -> tuple[DataFrame, DataFrame]:
     return reach.where("above = below").selectExpr("node_id", "above AS leader"), staged(remaining)
 
 
-def _search_cycles(links: pa.Table) -> pa.Table:
-    """Kosaraju's algorithm: in reverse order of finishing, each host claims the unclaimed hosts that reach it."""
+def _relabelled(rows: DataFrame, host: str, leaders: DataFrame, name: str) -> DataFrame:
+    """Set the column ``name`` to the leader of each row's ``host``, or to that host if it has none."""
+    joined = rows.join(leaders.selectExpr(f"node_id AS {host}", "leader AS _leader"), host, "left")
+    return joined.withColumn(name, F.coalesce("_leader", host)).drop("_leader")
+
+
+def _leader_schema(links: DataFrame) -> str:
+    return f"node_id {id_type(links)}, leader {id_type(links)}"
+
+
+def _range_count(links: DataFrame, task_links: int) -> int:
+    size, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / task_links), min(cores, size // _LINKS_WORTH_A_RANGE), 1)
+
+
+def _per_range(links: DataFrame, tasks: int, merge: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def merge_partition(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(partition):
+            yield from merge(pa.Table.from_batches(batches)).to_batches()
+
+    ship_package(links.sparkSession)
+    return links.repartitionByRange(tasks, "src", "dst").mapInArrow(merge_partition, schema)
+
+
+def _merge_linked(links: pa.Table) -> pa.Table:
+    """Point every host at the host with the lowest lot among those that these links join it to."""
+    hosts, src, dst = local_numbering(links)
+    lots = np.empty(len(hosts), np.int64)
+    lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
+    by_lot = np.argsort(lots)
+    rank = np.argsort(by_lot)
+    one, other, parent = rank[src], rank[dst], np.arange(len(hosts))
+    while len(one):
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[one] != parent[other]
+        one, other = parent[one[apart]], parent[other[apart]]
+    leader = by_lot[parent[rank]]
+    return pa.table({"node_id": hosts, "leader": hosts.take(leader), "lot": lots[leader]})
+
+
+def _merge_cycles(links: pa.Table) -> pa.Table:
+    """Point every host on a cycle of these links at one host of its strong component (Kosaraju's algorithm)."""
     hosts, src, dst = local_numbering(links)
     successors, predecessors = [[] for _ in range(len(hosts))], [[] for _ in range(len(hosts))]
     for sender, receiver in zip(src.tolist(), dst.tolist()):
         successors[sender].append(receiver)
         predecessors[receiver].append(sender)
     finished = [host for _, host in _depth_first(successors, range(len(hosts)))]
-    leader, member = zip(*_depth_first(predecessors, reversed(finished)))
-    return pa.table({"node_id": hosts.take(np.array(member)), "leader": hosts.take(np.array(leader))})
+    leader, member = np.array(list(_depth_first(predecessors, reversed(finished)))).T
+    on_cycle = np.bincount(leader)[leader] > 1
+    return pa.table({"node_id": hosts.take(member[on_cycle]), "leader": hosts.take(leader[on_cycle])})
 
 
-def _depth_first(neighbours: list[list[int]], starts) -> Iterator[tuple[int, int]]:
+def _depth_first(neighbours: list[list[int]], starts: Iterable[int]) -> Iterator[tuple[int, int]]:
     """Each host as the search leaves it, with the start from which it was found. Empties ``neighbours``."""
     seen = bytearray(len(neighbours))
     for start in starts:
@@ -167,21 +176,3 @@ def _depth_first(neighbours: list[list[int]], starts) -> Iterator[tuple[int, int
                 path.append(onward.pop())
             else:
                 yield start, path.pop()
-
-
-def _leader_schema(links: DataFrame) -> str:
-    return f"node_id {id_type(links)}, leader {id_type(links)}"
-
-
-def _with_component(nodes: DataFrame, leaders: list[DataFrame]) -> DataFrame:
-    if not leaders:
-        return nodes.withColumn("component", F.col("node_id"))
-    joined = nodes.join(stacked(leaders), "node_id", "left")
-    return joined.withColumn("component", F.coalesce("leader", "node_id")).drop("leader")
-
-
-def named_components(membership: DataFrame) -> DataFrame:
-    """Per host, the smallest address in its component and the component's size."""
-    membership = checkpointed(membership.select("ip", "component"))
-    names = membership.groupBy("component").agg(F.min("ip").alias("name"), F.count("*").alias("component_size"))
-    return membership.join(lookup_table(names), "component").selectExpr("ip", "name AS component", "component_size")

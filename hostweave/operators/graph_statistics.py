@@ -1,13 +1,15 @@
 """Summaries of a host graph. A host's degree counts edges here, not flows, and a loop counts twice."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.components import strong_components, weak_components
 from hostweave.operators.graph import HostGraph
+from hostweave.operators.reshaping import side_by_side
 from hostweave.scratch import checkpointed, lookup_table
+from hostweave.session import concurrently
 
 
 def with_degrees(graph: HostGraph) -> DataFrame:
@@ -25,8 +27,8 @@ def with_risk_tiers(graph: HostGraph) -> DataFrame:
     return with_degrees(graph).drop("attack_degree", "strength").withColumn("tier", tier)
 
 
-def graph_summary(graph: HostGraph, extra: Sequence[Column] = ()) -> DataFrame:
-    """Per graph: size, density, degree spread, attack shares and any ``extra`` aggregates over its nodes."""
+def graph_summary(graph: HostGraph) -> DataFrame:
+    """Per graph: size, density, degree spread and attack shares."""
     summary = with_degrees(graph).groupBy(*graph.keys).agg(
         F.expr("count(*) AS hosts"),
         F.expr("coalesce(sum(degree) div 2, 0) AS edges"),
@@ -39,7 +41,6 @@ def graph_summary(graph: HostGraph, extra: Sequence[Column] = ()) -> DataFrame:
         F.expr("median(degree) AS degree_median"),
         F.expr("count_if(attack_ratio > 0) AS malicious_hosts"),
         F.expr("coalesce(sum(attack_degree) div 2, 0) AS malicious_edges"),
-        *extra,
     )
     directions = 1 if graph.directed else 2
     return summary.selectExpr(
@@ -56,9 +57,12 @@ def graph_statistics(graph: HostGraph, count_strong: bool = True) -> DataFrame:
     finders = {"weak_components": weak_components}
     if graph.directed and count_strong:
         finders["strong_components"] = strong_components
-    for name, find in finders.items():
-        graph = graph.with_nodes(find(graph).withColumnRenamed("component", name))
-    return graph_summary(graph, [F.count_distinct(name).alias(name) for name in finders])
+    found = concurrently(graph.nodes.sparkSession, *(partial(find, graph) for find in finders.values()))
+    counts = [
+        membership.groupBy(*graph.keys).agg(F.count_distinct("component").alias(name))
+        for name, membership in zip(finders, found)
+    ]
+    return side_by_side(graph_summary(graph), *counts, keys=graph.keys)
 
 
 def top_degree_subgraph(graph: HostGraph, size: int = 100) -> HostGraph:

@@ -40,7 +40,8 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """Merge one-row frames with different columns into a single row."""
+def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Merge frames that have different columns and one row each, or one per value of ``keys``."""
     rows = stacked(summaries)
-    return rows.selectExpr(*(f"max({quoted(name)}) AS {quoted(name)}" for name in rows.columns))
+    figures = [F.expr(f"max({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*figures)

@@ -5,8 +5,9 @@ number is low enough to have a chance are ranked, so a scan does nearly all the
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.ranking import numbered
@@ -15,7 +16,8 @@ from hostweave.scratch import lookup_table
 
 def sample_uniform(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
     """Exactly ``size`` flows, or all if there are fewer, each equally likely."""
-    return _draw_equal_quotas(flows, F.lit("all"), size, seed)
+    members = flows.count()
+    return _lowest_numbers(flows.withColumn("_members", F.lit(members)), (), size, min(size, members), seed)
 
 
 def sample_per_label(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
@@ -23,22 +25,19 @@ def sample_per_label(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
     A label with fewer flows gives all it has, so the total may fall short. Unlabelled flows are never drawn.
     """
-    return _draw_equal_quotas(flows.where("label IS NOT NULL"), F.col("label"), size, seed)
+    labels = lookup_table(flows.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("_members")))
+    quota = size // max(labels.count(), 1)
+    due = labels.selectExpr(f"coalesce(sum(least(_members, {quota})), 0)").collect()[0][0]
+    return _lowest_numbers(flows.join(labels, "label"), ["label"], quota, due, seed).select(*flows.columns)
 
 
-def _draw_equal_quotas(flows: DataFrame, stratum: Column, size: int, seed: int) -> DataFrame:
-    lottery = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 11) / 2.0**53
-    entrants = flows.withColumns({"_stratum": stratum, "_lottery": lottery})
-    strata = lookup_table(entrants.groupBy("_stratum").agg(F.count("*").alias("_members")))
-    quota = size // max(strata.count(), 1)
-    due = strata.agg(F.sum(F.least("_members", F.lit(quota)))).collect()[0][0]
-    if not due:
-        return flows.limit(0)
+def _lowest_numbers(flows: DataFrame, by: Sequence[str], quota: int, due: int, seed: int) -> DataFrame:
+    """Up to ``quota`` flows per group of ``_members`` flows. A shortlist that proves too short is doubled."""
+    entrants = flows.withColumn("_lottery", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 11) / 2.0**53)
     shortlist = quota + 6 * math.sqrt(quota) + 20
     while True:
-        likely = entrants.join(strata, "_stratum").where(F.col("_lottery") * F.col("_members") < shortlist)
-        ranked = numbered(likely, "_place", ["_lottery", "row_id"], by=["_stratum"])
-        drawn = ranked.where(F.col("_place") < quota).select(*flows.columns)
-        if drawn.count() == due:
-            return drawn
+        likely = entrants.where(F.col("_lottery") * F.col("_members") < shortlist)
+        drawn = numbered(likely, "_place", ["_lottery", "row_id"], by).where(F.col("_place") < quota)
+        if drawn.count() >= due:
+            return drawn.drop("_members", "_lottery", "_place")
         shortlist *= 2

@@ -58,26 +58,28 @@ def pack_parts(links: DataFrame, keys: Sequence[str], max_links: int, max_copies
     by the columns ``copy`` and ``copies``. Oversized parts are left for an algorithm made of joins.
     """
     spark = links.sparkSession
-    # Parts whose hashes collide are handled as one, which changes no result.
-    links = links.withColumn("part", F.xxhash64(F.lit(0), *keys))
-    copies = f"int(least({max_copies}, ceil(count(*) / {_LINKS_WORTH_A_TASK}))) AS copies"
-    sizes = lookup_table(links.groupBy("part").agg(F.count("*").alias("size"), F.expr(copies)))
-    fits = f"size <= {max_links}"
+    if keys:
+        sizes = lookup_table(links.groupBy(*keys).agg(F.count("*").alias("size")))
+        sized = links.join(sizes, list(keys))
+    else:
+        size = F.lit(links.count()).alias("size")
+        sizes, sized = spark.range(1, numPartitions=1).select(size), links.select("*", size)
+    fits, copies = f"size <= {max_links}", f"int(least({max_copies}, ceil(size / {_LINKS_WORTH_A_TASK})))"
     load, widest, any_oversized = sizes.selectExpr(
-        f"sum(if({fits}, size * copies, 0))", f"max(if({fits}, copies, 0))", f"any(NOT {fits})"
+        f"sum(if({fits}, bigint(size) * {copies}, 0))", f"max(if({fits}, {copies}, 0))", f"any(NOT {fits})"
     ).collect()[0]
-    sized = links.join(sizes, "part")
-    oversized = sized.where(f"NOT {fits}").drop("part", "size", "copies") if any_oversized else None
+    oversized = sized.where(f"NOT {fits}").drop("size") if any_oversized else None
     if not load:
         return SizedParts(None, oversized)
 
     ship_package(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(load / _LINKS_WORTH_A_TASK))
-    tasks = max(widest, busy_cores, math.ceil(load / _LINKS_PER_PACKED_TASK))
+    tasks = max(widest, busy_cores, math.ceil(load / _LINKS_PER_PACKED_TASK)) if keys else widest
+    first_task = F.pmod(F.hash(*keys), F.lit(tasks)) if keys else F.lit(0)
     dealt = (
         sized.where(fits)
-        .withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-        .withColumn("task", F.expr(f"int((pmod(part, {tasks}) + copy) % {tasks})"))
-        .drop("part", "size", *keys)
+        .selectExpr("*", f"{copies} AS copies", f"explode(sequence(0, {copies} - 1)) AS copy")
+        .withColumn("task", (first_task + F.col("copy")) % tasks)
+        .drop("size", *keys)
     )
     return SizedParts(dealt.repartitionById(tasks, "task").groupBy("task"), oversized)

@@ -6,7 +6,7 @@ import pytest
 from hostweave.operators.centrality import with_path_centralities
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.components import named_components, strong_components, weak_components
-from hostweave.operators.graph import GraphSettings, HostGraph, address_graph, host_graph
+from hostweave.operators.graph import GraphSettings, address_graph, host_graph
 from hostweave.operators.graph_statistics import graph_statistics
 from hostweave.operators.traversal import pack_parts
 from hostweave.plans.graph_building import snapshot_graphs
@@ -61,19 +61,17 @@ def expected_components(graph: Graph, together: np.ndarray) -> list[dict]:
 
 
 def test_weak_components_when_no_task_holds_a_whole_component(spark):
-    pairs = [(n, n + 1) for n in range(150) if n != 100] + [(f"spoke{n}", 7) for n in range(70)] + [("x", "x")]
-    random.Random(0).shuffle(pairs)
-    flows = flows_along(pairs)
+    names = random.Random(0).sample(range(151), 151)
+    chains = [(names[n], names[n + 1]) for n in range(150) if n != 100]
+    flows = flows_along(chains + [(7, f"spoke{n}") for n in range(70)] + [("x", "x")])
     dense = Graph(flows, directed=False)
-    graph = address_graph(frame(spark, flows))
-    scattered = HostGraph(graph.nodes, graph.edges.repartition(8))
-    found = named_components(weak_components(scattered, task_links=30))
+    found = named_components(weak_components(address_graph(frame(spark, flows)), task_links=30))
     assert_same_rows(found, expected_components(dense, dense.shortest_paths()[0] >= 0))
 
 
 def test_strong_components_of_a_graph_too_large_for_a_task(spark):
-    rings = [(f"{ring}.{n}", f"{ring}.{(n + 1) % 3}") for ring in range(6) for n in range(3)]
-    bridges = [(f"{ring}.0", 0) for ring in range(3)] + [(0, f"{ring}.0") for ring in range(3, 6)]
+    rings = [(f"{n}.{ring}", f"{(n + 1) % 3}.{ring}") for ring in range(6) for n in range(3)]
+    bridges = [(f"0.{ring}", 0) for ring in range(3)] + [(0, f"0.{ring}") for ring in range(3, 6)]
     flows = flows_along(rings + bridges + [pair for n in range(1, 12) for pair in ((0, n), (n, 0))] + [(3, "sink")])
     dense = Graph(flows)
     reaches = dense.shortest_paths()[0] >= 0
