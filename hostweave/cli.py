@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostweave.models.architecture import ENCODERS
 from hostweave.models.optimization import SCHEDULES
-from hostweave.models.store import load_checkpoint
+from hostweave.models.store import load_checkpoint, load_saved_model
 from hostweave.operators.graph import GraphSettings
 from hostweave.plans.detection import Detection
 from hostweave.plans.evaluation import published_metrics
@@ -20,11 +20,11 @@ from hostweave.plans.graph_building import build_snapshots, snapshot_graphs
 from hostweave.plans.graph_merging import load_first_flows, merge_feed
 from hostweave.plans.ingestion import ingest, published_flows
 from hostweave.plans.settings import Settings
-from hostweave.plans.training import checkpoints_of, results_of
+from hostweave.plans.training import adopt_model, checkpoints_of, results_of
 from hostweave.session import build_session
 from hostweave.sources.flow_files import FlowFiles, open_drop_folder, with_standard_names
 from hostweave.sources.reports import figures
-from hostweave.sources.tables import TABLE_SCHEMAS, stream_parquet
+from hostweave.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
 from hostweave.sources.taxonomy import standard_taxonomy
 from hostweave.sources.versions import is_published
 from hostweave.streaming import cleaning, graph, ingestion, monitor, scoring
@@ -36,6 +36,8 @@ _OPTIONS = {
     "flows": {"help": "Parquet flow table, with a row_id, to use instead of the workspace's processed flows"},
     "taxonomy": {"help": "Parquet attack taxonomy to use instead of the standard one"},
     "checkpoints": {"help": "checkpoint folder to use instead of the workspace's"},
+    "tables": {"required": True, "help": "folder with the Parquet tables saved_models and model_tensors"},
+    "name": {"required": True, "help": "name of the saved model"},
     "model": {"choices": (*ENCODERS, "hybrid"), "help": "model type"},
     "epochs": {"type": int, "help": "epoch limit"},
     "schedule": {"choices": SCHEDULES, "help": "learning rate schedule"},
@@ -52,6 +54,7 @@ _JOBS = {
     "train": ("train a host classifier on the graph", _TRAINING),
     "resume": ("continue a stopped training run", ("epochs",)),
     "evaluate": ("score the graph with a checkpoint and report test metrics", ("checkpoints",)),
+    "adopt": ("make a saved model the workspace's checkpoint", ("tables", "name")),
     "ingest": ("load sensor files into one table without cleaning", ("files",)),
     "explore": ("summarise a new capture", ("files", "taxonomy")),
     "snapshots": ("store one host graph per time window", ("flows",)),
@@ -90,13 +93,17 @@ class Command:
             ("training", "schedule", given.schedule),
         ):
             settings = settings if value is None else settings.adjusted({section: {key: value}})
-        self.settings = settings
+        self.settings, self.model_folder = settings, f"{self.workspace}/model"
 
     def run(self) -> dict:
         """Run the job and return what is worth printing."""
         spark, job, settings = self.spark, self.given.job, self.settings
         output = f"{self.workspace}/{job}"
         match job:
+            case "adopt":
+                catalog = (read_table(spark, self.given.tables, name) for name in ("saved_models", "model_tensors"))
+                adopt_model(spark, load_saved_model(*catalog, self.given.name), self.model_folder, settings.split)
+                return {"output": checkpoints_of(self.model_folder)}
             case "ingest":
                 return {"output": output, "records": ingest(self._exports(), output).count()}
             case "explore":
@@ -139,7 +146,7 @@ class Command:
             if not is_published(spark, f"{output}/statistics"):
                 cleaning.Cleaner.fit(self._flows()).save(spark, f"{output}/statistics")
             return cleaning.start_cleaning(feed, f"{output}/statistics", output, settings)
-        checkpoint = load_checkpoint(spark, self.given.checkpoints or checkpoints_of(f"{self.workspace}/model"))
+        checkpoint = load_checkpoint(spark, self.given.checkpoints or checkpoints_of(self.model_folder))
         return scoring.start_scoring(feed, checkpoint.state.best_model, output, settings)
 
     def _exports(self) -> FlowFiles:

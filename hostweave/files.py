@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named the way ``DataFrame.inputFiles`` names it."""
+    system, location = locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hostweave import files
 from hostweave.models.architecture import Architecture, Model
 from hostweave.models.optimization import Progress, TrainingState
-from hostweave.sources.versions import current_version, new_version
+from hostweave.sources.versions import RollingVersions, current_version
 
 
 def load_saved_model(models: DataFrame, tensors: DataFrame, name: str) -> Model:
@@ -70,8 +70,7 @@ class CheckpointWriter:
     """
 
     def __init__(self, spark: SparkSession, root: str, **notes: Any):
-        self._spark, self._root, self._notes = spark, root, notes
-        self._written: list[str] = []
+        self._spark, self._versions, self._notes = spark, RollingVersions(spark, root), notes
         self._background = ThreadPoolExecutor(max_workers=1)
         self._pending: Future | None = None
 
@@ -110,11 +109,6 @@ class CheckpointWriter:
             self._pending.result()
 
     def _publish(self, tensors: bytes, described: dict[str, Any]) -> None:
-        with new_version(self._spark, self._root) as folder:
+        with self._versions.new_version(supersedes_earlier=True) as folder:
             files.write_bytes(self._spark, f"{folder}/tensors.parquet", tensors)
             files.write_json(self._spark, f"{folder}/checkpoint.json", described)
-        self._written.append(folder)
-        # The one before the newest stays, in case a reader has just chosen it.
-        if len(self._written) > 2:
-            system, superseded = files.locate(self._spark, self._written.pop(0))
-            system.delete(superseded, True)

@@ -16,6 +16,7 @@ from hostweave.functions.sql import quoted
 
 BROADCAST_BYTES = 32 << 20
 
+_SPLIT_BYTES = 128 << 20
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -59,8 +60,9 @@ def staged(frame: DataFrame) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of heavy work per row. A large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    spark, inputs = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(inputs) < cores and sum(files.size(spark, uri) for uri in inputs) < cores * _SPLIT_BYTES
     return checkpointed(scan.repartition(cores, scan.columns[0])) if is_small else scan
 
 

@@ -45,3 +45,24 @@ def current_version(spark: SparkSession, root: str) -> str:
     if folder is None:
         raise FileNotFoundError(f"Nothing has been published under {root}")
     return folder
+
+
+class RollingVersions:
+    """Versions from a run that publishes many, and clears away those of its own that it has superseded."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._current: list[str] = []
+        self._superseded: list[str] = []
+
+    @contextmanager
+    def new_version(self, supersedes_earlier: bool) -> Iterator[str]:
+        """Superseded folders stay for one more turn, in case a reader has just chosen them."""
+        with new_version(self._spark, self._root) as folder:
+            yield folder
+        if supersedes_earlier:
+            for expired in self._superseded:
+                system, location = files.locate(self._spark, expired)
+                system.delete(location, True)
+            self._superseded, self._current = self._current, []
+        self._current.append(folder)

@@ -1,7 +1,5 @@
 """Scoring the hosts of every window of live traffic with a saved model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,17 +27,17 @@ def start_scoring(
     One flow can change the score of any host in its window. So flows are kept by window and record, which also
     absorbs repeats, and each batch rescores exactly the windows that it touches, all in one keyed job.
     """
-    rescore = partial(_rescore, feed.sparkSession, model, output, settings)
-    return [handle_changes(windowed_flows(feed, settings), rescore, output, "window_scores", settings)]
+    kept = UpsertTable(feed.sparkSession, f"{output}/window_flows", ("window_start", "record_id"))
+    verdicts = score_table(feed.sparkSession, output)
+    needs = GraphSettings.for_features(model.architecture.input_features)
 
+    def rescore(arrivals: DataFrame) -> None:
+        kept.upsert(arrivals.dropDuplicates(["record_id"]))
+        flows = checkpointed(full_windows(_of_same_windows(kept.read(), arrivals), "1", settings.windows.min_flows))
+        scores = score_hosts(featured_graph(flows, needs, ("window_start",), "record_id"), model)
+        verdicts.upsert(scores.select("window_start", "ip", "probability", "prediction"))
 
-def _rescore(spark: SparkSession, model: Model, output: str, settings: StreamSettings, arrivals: DataFrame) -> None:
-    kept = UpsertTable(spark, f"{output}/window_flows", ("window_start", "record_id"))
-    kept.upsert(arrivals.dropDuplicates(["record_id"]))
-    flows = checkpointed(full_windows(_of_same_windows(kept.read(), arrivals), "1", settings.windows.min_flows))
-    needs = GraphSettings.for_features(model.architecture.input_features)
-    scores = score_hosts(featured_graph(flows, needs, ("window_start",), "record_id"), model)
-    score_table(spark, output).upsert(scores.select("window_start", "ip", "probability", "prediction"))
+    return [handle_changes(windowed_flows(feed, settings), rescore, output, "window_scores", settings)]
 
 
 def _of_same_windows(flows: DataFrame, arrivals: DataFrame) -> DataFrame:

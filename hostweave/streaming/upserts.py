@@ -1,37 +1,34 @@
 """Keeping a keyed table current on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostweave import files
 from hostweave.operators.reshaping import stacked
-from hostweave.sources.versions import new_version, published_versions
+from hostweave.sources.versions import RollingVersions, published_versions
 
 _WHOLE_TABLE = "_WHOLE_TABLE"
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """Each upsert publishes only the changed rows, and readers take the newest row per key.
 
-    Repeating an upsert therefore changes nothing. Once ``max_versions`` would have to be read, they are folded into
-    one; those before it are no longer read and can be expired.
+    Repeating an upsert therefore changes nothing. Once ``max_versions`` would have to be read, they are folded
+    into one.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    max_versions: int = 32
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 32):
+        self.spark, self.path, self.keys, self.max_versions = spark, path, keys, max_versions
+        self._versions = RollingVersions(spark, path)
 
     def upsert(self, rows: DataFrame) -> None:
-        with new_version(self.spark, self.path) as folder:
+        with self._versions.new_version(supersedes_earlier=False) as folder:
             rows.sortWithinPartitions(*self.keys).write.parquet(folder)
         if len(self._live_versions()) >= self.max_versions:
             whole = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-            with new_version(self.spark, self.path) as folder:
+            with self._versions.new_version(supersedes_earlier=True) as folder:
                 whole.write.parquet(folder)
                 files.write_bytes(self.spark, f"{folder}/{_WHOLE_TABLE}", b"")
 

@@ -19,7 +19,7 @@ from hostweave.plans.ingestion import published_flows
 from hostweave.plans.settings import Settings
 from hostweave.plans.training import checkpoints_of, published_history, resume_classifier, train_classifier
 from hostweave.sources.graph_store import read_graph, read_snapshot, read_snapshot_tables
-from hostweave.sources.versions import current_version, new_version
+from hostweave.sources.versions import RollingVersions, current_version, new_version
 from tests import brute_force
 from tests.building import SIX_HOSTS, frame, hub_network, sensor_file
 from tests.comparing import assert_same_rows, rows_of
@@ -57,6 +57,16 @@ def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert published_json(spark, tmp_path, "value.json") == "rerun"
 
 
+def test_a_run_clears_away_only_its_own_superseded_versions(spark, tmp_path):
+    with new_version(spark, str(tmp_path)):
+        pass
+    versions = RollingVersions(spark, str(tmp_path))
+    for _ in range(4):
+        with versions.new_version(supersedes_earlier=True):
+            pass
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v00000001", "v00000004", "v00000005"]
+
+
 def test_phases_run_one_by_one_from_the_command_line(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "monday.csv").write_bytes(sensor_file(hub_network(flows=200)))
