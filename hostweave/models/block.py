@@ -23,16 +23,16 @@ class Standing(IntEnum):
 
 @dataclass(frozen=True)
 class Layout:
-    """Hosts are dealt out to ``blocks`` blocks in runs of ``run`` consecutive ids."""
+    """Hosts stand in a line and are dealt out to ``blocks`` blocks in runs of ``run`` consecutive places."""
 
     blocks: int
     run: int = 1
 
-    def owner(self, ids: np.ndarray) -> np.ndarray:
-        return ids // self.run % self.blocks
+    def owner(self, places: np.ndarray) -> np.ndarray:
+        return places // self.run % self.blocks
 
-    def owner_sql(self, node_id: str) -> str:
-        return f"int({node_id} div {self.run} % {self.blocks})"
+    def owner_sql(self, place: str) -> str:
+        return f"int({place} div {self.run} % {self.blocks})"
 
 
 class Block:
@@ -45,25 +45,27 @@ class Block:
 
     def __init__(self, rows: pa.Table, layout: Layout, tags: Sequence[str], dtype: str):
         hosts, edges, copies = (rows.filter(pc.field("kind") == kind) for kind in ("host", "edge", "copy"))
-        hosts = hosts.sort_by([("standing", "ascending"), ("node_id", "ascending")])
-        edges = edges.sort_by([("node_id", "ascending"), ("peer", "ascending")])
-        copies = copies.sort_by([("peer", "ascending"), ("node_id", "ascending")])
+        hosts = hosts.sort_by([("standing", "ascending"), ("place", "ascending")])
+        copies = copies.sort_by([("peer", "ascending"), ("place", "ascending")])
 
         self.index, self.layout = rows["block"][0].as_py(), layout
-        self.ids = hosts["node_id"].to_numpy()
-        self._by_id = np.argsort(self.ids)
+        self.ids, self.places = hosts["node_id"].to_numpy(), hosts["place"].to_numpy()
+        self._by_place = np.argsort(self.places)
         self.own, self.targets = np.searchsorted(hosts["standing"].to_numpy(), [Standing.HUB, Standing.SENDER])
         self.inputs = to_matrix(hosts["inputs"], len(hosts["inputs"][0])).astype(dtype)
         self.senders, self.other_senders = hosts["senders"].to_numpy(), hosts["other_senders"].to_numpy()
         self.tags = {name: hosts[name].to_numpy()[: self.own] for name in tags}
-        src, dst = self.rows_of(edges["peer"].to_numpy()), self.rows_of(edges["node_id"].to_numpy())
-        self.edges = Edges(src, dst, len(self.ids), self.targets)
-        self.copied_rows, self.copy_blocks = self.rows_of(copies["node_id"].to_numpy()), copies["peer"].to_numpy()
+
+        src, dst = self.rows_of(edges["peer"].to_numpy()), self.rows_of(edges["place"].to_numpy())
+        by_receiver_and_id = np.lexsort([self.ids[src], dst])
+        self.edges = Edges(src[by_receiver_and_id], dst[by_receiver_and_id], len(self.ids), self.targets)
+
+        self.copied_rows, self.copy_blocks = self.rows_of(copies["place"].to_numpy()), copies["peer"].to_numpy()
         self.copy_is_target = copies["standing"].to_numpy() == Standing.HUB
         self.memory, self.report = {}, {}
 
-    def rows_of(self, ids: np.ndarray) -> np.ndarray:
-        return self._by_id[np.searchsorted(self.ids, ids, sorter=self._by_id)]
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        return self._by_place[np.searchsorted(self.places, places, sorter=self._by_place)]
 
     @cached_property
     def looped_edges(self) -> Edges:

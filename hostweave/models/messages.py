@@ -16,7 +16,8 @@ MESSAGE_SCHEMA = pa.schema(
 class Mailbox:
     """What a block received in the last shuffle and sends into the next.
 
-    A message row holds all vectors of one topic that go from one block to another, next to their ids.
+    A message row holds all vectors of one topic that go from one block to another, next to their ids. For
+    hosts, those are their places in the layout.
     """
 
     def __init__(self, block: Block, received: pa.Table, total_receivers: Sequence[int]):
@@ -52,7 +53,7 @@ class Mailbox:
         """Send the vectors of own hosts to the blocks that have copies of those hosts."""
         chosen = self.block.copy_is_target if targets_only else slice(None)
         rows = self.block.copied_rows[chosen]
-        self.send(topic, self.block.copy_blocks[chosen], self.block.ids[rows], own[rows])
+        self.send(topic, self.block.copy_blocks[chosen], self.block.places[rows], own[rows])
 
     def with_copies(self, topic: str, own: np.ndarray) -> np.ndarray:
         """The vectors of own hosts followed by whatever ``send_to_copies`` delivered, in row order."""
@@ -65,8 +66,8 @@ class Mailbox:
 
     def send_to_owners(self, topic: str, vectors: np.ndarray) -> np.ndarray:
         """Send the rows of copied hosts to their owners and return the rows of own hosts."""
-        ids = self.block.ids[self.block.own : len(vectors)]
-        self.send(topic, self.block.layout.owner(ids), ids, vectors[self.block.own :])
+        places = self.block.places[self.block.own : len(vectors)]
+        self.send(topic, self.block.layout.owner(places), places, vectors[self.block.own :])
         return vectors[: self.block.own]
 
     def from_copies(self, topic: str, like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

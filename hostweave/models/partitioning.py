@@ -1,51 +1,29 @@
-"""Spreading a host graph over tasks, and running work on it between shuffles.
+"""Cutting a host graph into blocks of bounded size, one per task.
 
-Joining 128-wide vectors to edges would shuffle one vector per edge and layer. Instead, joins are used once to cut
-the graph into blocks of bounded size, and a layer then shuffles one vector per host and block that needs it. An
-edge lives with its destination, except that a hub's incoming edges stay with their senders; those blocks send the
-hub partial results, so no task ever sees all edges of a hub.
+Joining 128-wide vectors to edges would shuffle one vector per edge and layer. Instead, joins are used once to build
+the blocks, and a layer then shuffles one vector per host and other block that needs it. Hosts are dealt out in runs
+of neighbouring addresses, which tend to talk to each other. An edge lives with its destination, except that a hub's
+incoming edges stay with their senders; those blocks send the hub partial results, so no task sees all its edges.
 """
 
-import gc
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
-from enum import Enum, auto
-from functools import cache, partial
-
-import numpy as np
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from hostweave.models.block import Block, Layout, Standing
-from hostweave.models.messages import MESSAGE_SCHEMA, Mailbox, as_cells
+from hostweave.models.messages import MESSAGE_SCHEMA
+from hostweave.models.stages import PartitionedGraph
 from hostweave.operators.graph import HostGraph
+from hostweave.operators.ranking import numbered
 from hostweave.operators.reshaping import stacked
-from hostweave.scratch import checkpointed, lookup_table, ship_package
-from hostweave.session import session_settings
-
-_MESSAGES = from_arrow_schema(MESSAGE_SCHEMA)
-_STATE_TOPIC = "state"
-_STATE_CELL_BYTES = 1 << 20
-_EVERY_BLOCK = -1
-
-
-class Shuffle(Enum):
-    """A point between two steps at which messages must have been delivered, by what they may hold."""
+from hostweave.scratch import checkpointed, ship_package
 
-    HUB_PARTS = auto()
-    VECTORS = auto()
-    VECTORS_AND_TOTALS = auto()
-
-
-Step = Callable[[Block, Mailbox], None] | Shuffle
+_RUNS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -53,13 +31,13 @@ class BlockLimits:
     """Block sizes in cells: hosts plus edges, times the width of a layer.
 
     ``most_cells`` keeps a block about as large as a file split. ``shuffle_cells`` is the work that pays for the
-    shuffles between blocks; a larger graph is spread over idle cores even if it would fit into fewer blocks. A host
-    is a hub if its senders alone would fill a quarter of a block. At most ``fan_in`` partial sums are added in one
-    place.
+    shuffles between blocks; a larger graph is spread over idle cores even if it would fit into fewer blocks. A hub
+    has more than ``hub_senders`` senders. At most ``fan_in`` partial sums are added in one place.
     """
 
     most_cells: int = 24_000_000
     shuffle_cells: int = 3_000_000
+    hub_senders: int = 128
     fan_in: int = 64
 
     def blocks_for(self, cells: int, cores: int) -> int:
@@ -67,78 +45,6 @@ class BlockLimits:
         return max(math.ceil(cells / self.most_cells), busy_cores)
 
 
-@dataclass(frozen=True)
-class PartitionedGraph:
-    """Rows with one block per partition, and the function that turns one block's rows into a ``Block``."""
-
-    rows: DataFrame
-    opened: Callable[[pa.Table], tuple[Block, pa.Table]]
-    layout: Layout
-    has_hubs: bool
-    fan_in: int
-
-    def run(
-        self,
-        steps: Sequence[Step],
-        finish: Callable[[Block, Mailbox], pa.Table],
-        schema: StructType | str,
-        hold: Callable[[DataFrame], DataFrame] = checkpointed,
-    ) -> DataFrame:
-        """Apply the steps to every block and return the rows that ``finish`` makes of it.
-
-        Each stage is a pure function of its shuffled input, so Spark can rerun any lost task. A shuffle in which
-        nothing could change blocks is left out. ``hold`` keeps messages that are read twice.
-        """
-        few_blocks = self.layout.blocks <= self.fan_in
-        receivers = range(self.layout.blocks) if few_blocks else [_EVERY_BLOCK]
-        rows, opened, pending = self.rows, self.opened, []
-        for step in steps:
-            if not self._crosses_blocks(step):
-                pending.append(step)
-                continue
-            sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, _carry), _MESSAGES)
-            if step is Shuffle.VECTORS_AND_TOTALS and not few_blocks:
-                sent = self._with_totals_delivered(hold(sent))
-            rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
-        return rows.mapInArrow(partial(_run_stage, opened, pending, receivers, finish), schema)
-
-    def report(self, steps: Sequence[Step]) -> dict[str, np.ndarray]:
-        """Apply the steps and add up what they put into each block's ``report``, as flat arrays."""
-        with ExitStack() as afterwards:
-
-            def cached(messages: DataFrame) -> DataFrame:
-                afterwards.callback(messages.unpersist)
-                return messages.persist(StorageLevel.DISK_ONLY)
-
-            sums = _add_up(self._few_per_topic(self.run(steps, _reported, _MESSAGES, cached), self.fan_in).toArrow())
-        return {row["topic"]: np.frombuffer(row["vectors"]) for row in sums.to_pylist()}
-
-    @contextmanager
-    def reused(self) -> Iterator["PartitionedGraph"]:
-        """The same graph with its blocks built once, for many runs."""
-        packed = checkpointed(self.run([], _carry, _MESSAGES))
-        # Partitions are fixed by the layout, so adaptive execution would only add a planning step per shuffle.
-        with session_settings(packed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            yield replace(self, rows=packed, opened=_unpack)
-
-    def _crosses_blocks(self, step: Step) -> bool:
-        return isinstance(step, Shuffle) and self.layout.blocks > 1 and (self.has_hubs or step is not Shuffle.HUB_PARTS)
-
-    def _few_per_topic(self, parts: DataFrame, at_most: int) -> DataFrame:
-        senders = self.layout.blocks
-        while senders > at_most:
-            senders = math.ceil(senders / self.fan_in)
-            merged = parts.withColumn("sender", F.col("sender") % senders)
-            parts = merged.groupBy("topic", "sender").applyInArrow(_add_up, _MESSAGES)
-        return parts
-
-    def _with_totals_delivered(self, messages: DataFrame) -> DataFrame:
-        """With many blocks, contributions are summed in a tree and only each sum goes out to every block."""
-        totals = self._few_per_topic(messages.where(F.col("block") == _EVERY_BLOCK), at_most=1)
-        copies = totals.withColumn("block", F.expr(f"explode(sequence(0, {self.layout.blocks - 1}))"))
-        return messages.where(F.col("block") != _EVERY_BLOCK).unionByName(copies)
-
-
 def partition_graph(
     graph: HostGraph,
     inputs: Column,
@@ -148,108 +54,65 @@ def partition_graph(
     limits: BlockLimits = BlockLimits(),
 ) -> PartitionedGraph:
     """Cut a graph into blocks for layers of ``width`` values. Hosts bring their ``inputs`` and any ``tags``."""
-    spark, tags, arcs = graph.nodes.sparkSession, tags or {}, graph.arcs()
+    spark, tags = graph.nodes.sparkSession, tags or {}
     ship_package(spark)
-    senders = arcs.groupBy(F.col("dst").alias("node_id")).agg(
-        F.expr("count(*) AS senders"), F.expr("count_if(src != dst) AS other_senders")
-    )
-    hosts = graph.nodes.select("node_id", inputs.alias("inputs"), *(tag.alias(name) for name, tag in tags.items()))
-    hosts = checkpointed(hosts.join(senders, "node_id", "left").fillna(0, ["senders", "other_senders"]))
+    hosts = checkpointed(_with_edge_counts(graph, {"address": F.struct(*graph.keys, "ip"), "inputs": inputs, **tags}))
     host_count, edge_count, busiest = hosts.selectExpr(
         "count(*)", "coalesce(sum(senders), 0)", "coalesce(max(senders), 0)"
     ).collect()[0]
+    cells = (host_count + edge_count) * width
+    blocks = limits.blocks_for(cells, spark.sparkContext.defaultParallelism)
+    in_runs = Layout(blocks, max(host_count // (_RUNS_PER_BLOCK * blocks), 1))
+
+    if cells > limits.most_cells:
+        layout, has_hubs = in_runs, busiest > limits.hub_senders
+        hosts = numbered(hosts, "place", ["address"])
+        edges = checkpointed(_placed_edges(graph.arcs(), hosts, layout, limits.hub_senders))
+    else:
+        # No host of so small a graph can overfill a block, so the joins and shuffles for hubs are saved. Ids serve
+        # as places; they are consecutive within a snapshot, and otherwise say nothing about who talks to whom.
+        layout, has_hubs = in_runs if graph.keys else Layout(blocks), False
+        hosts = hosts.withColumn("place", F.col("node_id"))
+        edges = graph.arcs().selectExpr("src", "dst", f"{layout.owner_sql('dst')} AS block")
+    rows = _block_rows(hosts.drop("address", "receivers"), edges, layout).repartitionById(blocks, "block")
+    return PartitionedGraph(rows, partial(_assemble, layout, tuple(tags), dtype), layout, has_hubs, limits.fan_in)
+
+
+def _with_edge_counts(graph: HostGraph, columns: Mapping[str, Column]) -> DataFrame:
+    ends = graph.arcs().selectExpr("stack(2, dst, true, src, false) AS (node_id, incoming)", "src != dst AS apart")
+    counts = ends.groupBy("node_id").agg(
+        F.expr("count_if(incoming) AS senders"),
+        F.expr("count_if(incoming AND apart) AS other_senders"),
+        F.expr("count_if(NOT incoming) AS receivers"),
+    )
+    hosts = graph.nodes.select("node_id", *(value.alias(name) for name, value in columns.items()))
+    return hosts.join(counts, "node_id", "left").fillna(0, ["senders", "other_senders", "receivers"])
 
-    blocks = limits.blocks_for((host_count + edge_count) * width, spark.sparkContext.defaultParallelism)
-    # The hosts of one snapshot have consecutive ids, so long runs keep most of a series' edges inside a block.
-    layout = Layout(blocks, run=max(host_count // (8 * blocks), 1) if graph.keys else 1)
-    hub_senders = limits.most_cells // (4 * width)
 
-    edges = arcs.selectExpr("src", "dst", f"{layout.owner_sql('dst')} AS block")
-    if busiest > hub_senders:
-        hubs = hosts.where(F.col("senders") > hub_senders).selectExpr("node_id AS dst", "true AS to_hub")
-        home = f"if(to_hub, {layout.owner_sql('src')}, block) AS block"
-        edges = edges.join(lookup_table(hubs), "dst", "left").selectExpr("src", "dst", home)
-    rows = _block_rows(hosts, edges, layout).repartitionById(blocks, "block")
-    opened = partial(_assemble, layout, tuple(tags), dtype)
-    return PartitionedGraph(rows, opened, layout, busiest > hub_senders, limits.fan_in)
+def _placed_edges(arcs: DataFrame, hosts: DataFrame, layout: Layout, hub_senders: int) -> DataFrame:
+    """Edges between places, each with its block. One from a busy sender to a hub goes to the less busy of the two."""
+    ends = arcs.join(hosts.selectExpr("node_id AS src", "place AS src_place", "receivers"), "src").join(
+        hosts.selectExpr("node_id AS dst", "place AS dst_place", "senders"), "dst"
+    )
+    home = f"if(senders > greatest({hub_senders}, receivers), src_place, dst_place)"
+    return ends.selectExpr("src_place AS src", "dst_place AS dst", f"{layout.owner_sql(home)} AS block")
 
 
 def _block_rows(hosts: DataFrame, edges: DataFrame, layout: Layout) -> DataFrame:
     """What each block is made of: its edges, its own and copied hosts, and where its own hosts have copies."""
-    ends = f"stack(2, dst, {Standing.HUB}, src, {Standing.SENDER}) AS (node_id, standing)"
-    owner = layout.owner_sql("node_id")
+    ends = f"stack(2, dst, {Standing.HUB}, src, {Standing.SENDER}) AS (place, standing)"
+    owner = layout.owner_sql("place")
     foreign_ends = edges.selectExpr("block", ends).where(f"block != {owner}")
-    copies = foreign_ends.groupBy("block", "node_id").agg(F.min("standing").alias("standing"))
+    copies = foreign_ends.groupBy("block", "place").agg(F.min("standing").alias("standing"))
     return stacked(
         [
-            edges.selectExpr("'edge' AS kind", "block", "dst AS node_id", "src AS peer"),
+            edges.selectExpr("'edge' AS kind", "block", "dst AS place", "src AS peer"),
             hosts.selectExpr("'host' AS kind", f"{owner} AS block", f"{Standing.OWN} AS standing", "*"),
-            copies.join(hosts, "node_id").selectExpr("'host' AS kind", "*"),
-            copies.selectExpr("'copy' AS kind", f"{owner} AS block", "node_id", "bigint(block) AS peer", "standing"),
+            copies.join(hosts, "place").selectExpr("'host' AS kind", "*"),
+            copies.selectExpr("'copy' AS kind", f"{owner} AS block", "place", "bigint(block) AS peer", "standing"),
         ]
     )
 
 
 def _assemble(layout: Layout, tags: Sequence[str], dtype: str, rows: pa.Table) -> tuple[Block, pa.Table]:
     return Block(rows, layout, tags, dtype), MESSAGE_SCHEMA.empty_table()
-
-
-def _run_stage(
-    opened: Callable,
-    steps: Sequence[Step],
-    total_receivers: Sequence[int],
-    finish: Callable,
-    partition: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    batches = list(partition)
-    if not batches:
-        return
-    _exempt_imports_from_collection()
-    block, received = opened(pa.Table.from_batches(batches))
-    mailbox = Mailbox(block, received, total_receivers)
-    for step in steps:
-        if isinstance(step, Shuffle):
-            mailbox = Mailbox(block, mailbox.outgoing(), total_receivers)
-        else:
-            step(block, mailbox)
-    yield from finish(block, mailbox).to_batches()
-
-
-@cache
-def _exempt_imports_from_collection() -> None:
-    """A worker collects garbage after every task, and walking its imported modules outlasts a short task."""
-    gc.freeze()
-
-
-def _carry(block: Block, mailbox: Mailbox) -> pa.Table:
-    """The block's messages, and the block as a message to itself."""
-    state = np.frombuffer(pickle.dumps(block, pickle.HIGHEST_PROTOCOL), np.uint8)
-    cells = as_cells(state, np.append(np.arange(0, len(state), _STATE_CELL_BYTES), len(state)))
-    headers = [[block.index] * len(cells), [_STATE_TOPIC] * len(cells), range(len(cells)), [b""] * len(cells)]
-    return pa.concat_tables([pa.table([*headers, cells], schema=MESSAGE_SCHEMA), mailbox.outgoing()])
-
-
-def _unpack(messages: pa.Table) -> tuple[Block, pa.Table]:
-    headers = enumerate(zip(messages["topic"].to_pylist(), messages["sender"].to_pylist()))
-    cells = sorted((turn, row) for row, (topic, turn) in headers if topic == _STATE_TOPIC)
-    return pickle.loads(b"".join(messages["vectors"][row].as_buffer() for _, row in cells)), messages
-
-
-def _reported(block: Block, _: Mailbox) -> pa.Table:
-    return _sums_table(block.report, block.index)
-
-
-def _add_up(parts: pa.Table) -> pa.Table:
-    sums = defaultdict(float)
-    rows = parts.sort_by("sender").to_pylist()
-    for row in rows:
-        sums[row["topic"]] += np.frombuffer(row["vectors"])
-    return _sums_table(sums, rows[0]["sender"] if rows else 0)
-
-
-def _sums_table(sums: Mapping[str, np.ndarray], sender: int) -> pa.Table:
-    rows = [
-        {"block": _EVERY_BLOCK, "topic": topic, "sender": sender, "ids": b"", "vectors": np.float64(part).tobytes()}
-        for topic, part in sums.items()
-    ]
-    return pa.Table.from_pylist(rows, MESSAGE_SCHEMA)

@@ -18,7 +18,7 @@ from hostweave.models.edge_sums import add_rows
 from hostweave.models.layers import NORM_EPSILON, Layer
 from hostweave.models.lstm import Tensors
 from hostweave.models.messages import Mailbox
-from hostweave.models.partitioning import Shuffle, Step
+from hostweave.models.stages import Shuffle, Step
 
 
 def batch_statistics(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -79,7 +79,7 @@ class Pass:
             scale = ((variance + NORM_EPSILON) ** -0.5).astype(values.dtype)
             values = (values - mean.astype(values.dtype)) * scale
         if self.training:
-            block.memory[self.key(layer, "standardised")] = values
+            block.memory[self.key(layer, "standardised")] = values[: block.own]
             block.memory[self.key(layer, "statistics")] = hosts, scale
         return layer.activate(self.tensors, values) * self._kept(layer, block, values)
 
@@ -93,7 +93,13 @@ class Pass:
             mailbox.contribute(self.key(layer, "sums"), sums)
             block.report[f"{layer.norm}.beta"], block.report[f"{layer.norm}.gamma"] = sums
 
+    def resend(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
+        """Copies get the layer's result again for the way back, instead of carrying it through every shuffle."""
+        mailbox.send_to_copies(self.key(layer, "standardised"), block.memory[self.key(layer, "standardised")])
+
     def update_backward(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
+        for key in (self.key(source, "standardised") for source in layer.sources):
+            block.memory[key] = mailbox.with_copies(key, block.memory[key])
         gradient, standardised, (hosts, scale), summary = (
             block.memory.pop(self.key(layer, what)) for what in ("gradient", "standardised", "statistics", "summary")
         )
@@ -149,6 +155,7 @@ def backward_steps(levels: Sequence[Sequence[Layer]], run: Pass) -> list[Step]:
     """The steps that follow ``Pass.accept`` for the last level and leave every gradient in the reports."""
     steps = []
     for level in reversed(levels):
+        steps += [partial(run.resend, source) for layer in level if layer.reads_neighbours for source in layer.sources]
         steps += [Shuffle.VECTORS_AND_TOTALS, *(partial(run.update_backward, layer) for layer in level)]
         steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
         steps += [partial(run.gather_backward, layer) for layer in level]

@@ -53,7 +53,7 @@ def random_model(architecture: Architecture) -> Model:
 def small_blocks(architecture: Architecture) -> BlockLimits:
     if architecture.aggregator == "lstm":
         return BlockLimits(shuffle_cells=1)
-    return BlockLimits(most_cells=24 * architecture.width())
+    return BlockLimits(most_cells=24 * architecture.width(), hub_senders=3)
 
 
 def dense_embeddings(architecture, tensors, training=False):
@@ -73,8 +73,9 @@ def assert_is_gradient(state: TrainingState, tensors: dict, loss) -> None:
 
 
 def test_no_block_holds_all_edges_of_the_hub(graph):
-    blocks = partition_graph(graph, F.array(F.lit(1.0)), 1, limits=BlockLimits(most_cells=24))
-    into_hub = blocks.rows.where(f"kind = 'edge' AND node_id = {DENSE.ids['h0']}").groupBy("block").count().collect()
+    blocks = partition_graph(graph, F.array(F.lit(1.0)), 1, limits=BlockLimits(most_cells=24, hub_senders=6))
+    place = sorted(DENSE.ips).index("h0")
+    into_hub = blocks.rows.where(f"kind = 'edge' AND place = {place}").groupBy("block").count().collect()
     assert blocks.has_hubs and len(into_hub) == blocks.layout.blocks == 5
     assert sum(row["count"] for row in into_hub) == DENSE.adjacency[:, DENSE.ids["h0"]].sum()
 
