@@ -151,7 +151,8 @@ def _merge_linked(links: pa.Table) -> pa.Table:
 
 def _merge_cycles(links: pa.Table) -> pa.Table:
     """Point every host on a cycle of these links at one host of its strong component (Kosaraju's algorithm)."""
-    hosts, src, dst = local_numbering(links)
+    # Sorted, so that a retried task picks the same leaders.
+    hosts, src, dst = local_numbering(links.sort_by([("src", "ascending"), ("dst", "ascending")]))
     successors, predecessors = [[] for _ in range(len(hosts))], [[] for _ in range(len(hosts))]
     for sender, receiver in zip(src.tolist(), dst.tolist()):
         successors[sender].append(receiver)

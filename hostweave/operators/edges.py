@@ -40,6 +40,7 @@ _FEATURES_FROM_TOTALS = {
 _OPTIONAL_INPUTS = {
     "src_port": "int",
     "dst_port": "int",
+    "label": "string",
     **dict.fromkeys((*VOLUME_MEASURES, "max_packet_length"), "double"),
 }
 

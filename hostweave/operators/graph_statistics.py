@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hostweave.operators.components import strong_components, weak_components
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import side_by_side
-from hostweave.scratch import checkpointed, lookup_table
+from hostweave.scratch import broadcast_if_small, checkpointed
 from hostweave.session import concurrently
 
 
@@ -68,10 +68,10 @@ def graph_statistics(graph: HostGraph, count_strong: bool = True) -> DataFrame:
 def top_degree_subgraph(graph: HostGraph, size: int = 100) -> HostGraph:
     """The best-connected hosts with their tiers, and the edges among them with a line width from 1 to 4."""
     ranked = with_risk_tiers(graph).orderBy(F.desc("degree"), "node_id")
-    hosts = lookup_table(ranked.limit(size).select("node_id", "ip", "degree", "attack_ratio", "tier"))
-    edges = graph.edges.select("src_id", "dst_id", F.col("weight").cast("bigint"))
+    hosts = checkpointed(ranked.limit(size).select("node_id", "ip", "degree", "attack_ratio", "tier"))
+    edges, chosen = graph.edges.select("src_id", "dst_id", F.col("weight").cast("bigint")), broadcast_if_small(hosts)
     for end in ("src", "dst"):
-        ends = hosts.selectExpr(f"node_id AS {end}_id", f"ip AS {end}_ip", f"tier AS {end}_tier")
+        ends = chosen.selectExpr(f"node_id AS {end}_id", f"ip AS {end}_ip", f"tier AS {end}_tier")
         edges = edges.join(ends, f"{end}_id")
     edges = checkpointed(edges)
     heaviest = edges.select(F.max("weight")).scalar()

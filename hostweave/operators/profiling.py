@@ -9,7 +9,7 @@ from hostweave.operators.imputation import nullify_non_finite
 from hostweave.operators.reshaping import missing_values, name_at, side_by_side
 from hostweave.operators.statistics import for_every_measure
 from hostweave.schema import measure_columns
-from hostweave.scratch import checkpointed, lookup_table
+from hostweave.scratch import broadcast_if_small, checkpointed
 from hostweave.session import session_settings
 
 # Columns that say where a record came from and not what it holds.
@@ -82,9 +82,9 @@ def missing_value_profile(flows: DataFrame) -> DataFrame:
     gaps = missing_values(flows, content, keep=["label"]).groupBy(clean_label().alias("label"), "slot").agg(
         F.count("*").alias("missing"), F.count("value").alias("non_finite")
     )
-    labels = lookup_table(flows_per_label(flows))
+    labels = checkpointed(flows_per_label(flows))
     records = labels.selectExpr("coalesce(sum(num_flows), 0)").collect()[0][0]
-    per_column = gaps.join(labels, "label", "left").groupBy(name_at(content).alias("measure")).agg(
+    per_column = gaps.join(broadcast_if_small(labels), "label", "left").groupBy(name_at(content).alias("measure")).agg(
         F.sum("missing").alias("missing"),
         F.sum("non_finite").alias("non_finite"),
         F.expr("sum(if(missing < num_flows, missing, 0)) AS within_label"),

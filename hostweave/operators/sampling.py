@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.ranking import numbered
-from hostweave.scratch import lookup_table
+from hostweave.scratch import broadcast_if_small, checkpointed
 
 
 def sample_uniform(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
@@ -25,10 +25,11 @@ def sample_per_label(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
     A label with fewer flows gives all it has, so the total may fall short. Unlabelled flows are never drawn.
     """
-    labels = lookup_table(flows.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("_members")))
+    labels = checkpointed(flows.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("_members")))
     quota = size // max(labels.count(), 1)
     due = labels.selectExpr(f"coalesce(sum(least(_members, {quota})), 0)").collect()[0][0]
-    return _lowest_numbers(flows.join(labels, "label"), ["label"], quota, due, seed).select(*flows.columns)
+    labelled = flows.join(broadcast_if_small(labels), "label")
+    return _lowest_numbers(labelled, ["label"], quota, due, seed).select(*flows.columns)
 
 
 def _lowest_numbers(flows: DataFrame, by: Sequence[str], quota: int, due: int, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number
 from hostweave.operators.reshaping import name_at, present_values, stacked
-from hostweave.scratch import checkpointed, lookup_table
+from hostweave.scratch import broadcast_if_small, checkpointed
 
 MEDIAN = {"median": 0.5}
 CLEANING_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
@@ -56,11 +56,12 @@ def exact_quantiles(
     ranges = ranges.withColumn("present", F.sum("size").over(Window.partitionBy(*keys)))
     settled = []
     while True:
-        # Without groups there are at most two ranges per measure and level.
-        ranges = lookup_table(ranges.where(wanted)) if by else F.broadcast(checkpointed(ranges.where(wanted)))
+        ranges = checkpointed(ranges.where(wanted))
         settled.append(ranges.where("low = high"))
         unsettled = ranges.where("low < high")
-        ranges = _subdivide(values, unsettled, keys, sortable_values)
+        # Without groups there are at most two ranges per measure and level.
+        lookup = broadcast_if_small(unsettled) if by else F.broadcast(unsettled)
+        ranges = _subdivide(values, lookup, keys, sortable_values)
         if unsettled.where(F.col("size") > sortable_values).isEmpty():
             break
 

@@ -72,7 +72,11 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     A larger table is joined by shuffle. Being stored, it then enters the join as a plain shuffle, which is
     what adaptive execution needs in order to split the other side's hot keys.
     """
-    stored = checkpointed(frame)
+    return broadcast_if_small(checkpointed(frame))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table that is already stored, and mark it for broadcasting if it is within the limit."""
     row_bytes = " + ".join(_cell_bytes(field) for field in stored.schema)
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored

@@ -1,6 +1,7 @@
 """Small inputs for tests. All addresses, labels and files here are made up."""
 
 import random
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,19 @@ def hub_network(hosts: int = 30, flows: int = 90, seed: int = 0) -> list[dict]:
     return flows_along([*pairs, (0, 0), (5, 5), (1, "sink"), ("alone", "alone")], seed)
 
 
+def made_up_feed() -> list[dict]:
+    """Shuffled deliveries of 74 records, some repeated, some late, one without a start and one without a source."""
+    chance, records = random.Random(2), []
+    for number, flow in enumerate(hub_network(hosts=12, flows=70)):
+        started = datetime(2024, 3, 11, 12, tzinfo=UTC) + timedelta(seconds=13 * number)
+        exported = started + timedelta(seconds=chance.choice([1, 5, 300, 600, 90_000]))
+        records.append(flow | {"record_id": number, "exported_at": exported, "started_at": started})
+    records[3]["started_at"] = records[4]["src_ip"] = None
+    deliveries = records + chance.choices(records, k=25)
+    chance.shuffle(deliveries)
+    return deliveries
+
+
 def sensor_file(flows: list[dict]) -> bytes:
     headers = {
         "src_ip": "Source IP",

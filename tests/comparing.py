@@ -1,6 +1,8 @@
-"""Comparing tables regardless of row order."""
+"""Reading results, and comparing tables regardless of row order."""
 
+import json
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -8,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hostweave.sources.tables import TABLE_SCHEMAS
+from hostweave.sources.versions import current_version
+
+
+def published_json(spark, root, name):
+    return json.loads(Path(current_version(spark, str(root)), name).read_text())
 
 
 def run_sql(tables: str, statement: str) -> pa.Table:

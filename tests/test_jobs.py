@@ -1,46 +1,22 @@
 """Whole jobs: what they publish, and how they behave when they are stopped or run again."""
 
-import json
-from collections import Counter
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
 from hostweave import files
-from hostweave.cli import Command, parse_arguments
 from hostweave.models.architecture import Architecture
 from hostweave.models.optimization import TrainingSettings
 from hostweave.models.store import load_checkpoint
 from hostweave.operators.graph import GraphSettings, host_graph
 from hostweave.plans.graph_building import build_graph, build_snapshots
 from hostweave.plans.graph_merging import load_first_flows, merge_feed, merged_edges, merged_hosts
-from hostweave.plans.ingestion import published_flows
-from hostweave.plans.settings import Settings
 from hostweave.plans.training import checkpoints_of, published_history, resume_classifier, train_classifier
 from hostweave.sources.graph_store import read_graph, read_snapshot, read_snapshot_tables
 from hostweave.sources.versions import RollingVersions, current_version, new_version
 from tests import brute_force
-from tests.building import SIX_HOSTS, frame, hub_network, sensor_file
-from tests.comparing import assert_same_rows, rows_of
-
-SMALL_RUN = """
-[preprocess]
-sample_size = 80
-imputation = "column"
-handle_outliers = false
-[graph]
-centralities = false
-[model]
-hidden_dim = 4
-input_features = ["out_degree", "in_degree"]
-[split]
-seed = 5
-"""
-
-
-def published_json(spark, root, name):
-    return json.loads(Path(current_version(spark, str(root)), name).read_text())
+from tests.building import SIX_HOSTS, frame, hub_network
+from tests.comparing import assert_same_rows, published_json, rows_of
 
 
 def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
@@ -67,48 +43,6 @@ def test_a_run_clears_away_only_its_own_superseded_versions(spark, tmp_path):
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v00000001", "v00000004", "v00000005"]
 
 
-def test_phases_run_one_by_one_from_the_command_line(spark, tmp_path):
-    (tmp_path / "drop").mkdir()
-    (tmp_path / "drop" / "monday.csv").write_bytes(sensor_file(hub_network(flows=200)))
-    (tmp_path / "settings.toml").write_text(SMALL_RUN)
-
-    def run(job, *options):
-        shared = ["--workspace", f"{tmp_path}/work", "--settings", f"{tmp_path}/settings.toml"]
-        return Command(spark, parse_arguments([job, *shared, *options])).run()
-
-    with pytest.raises(FileNotFoundError):
-        run("graph")
-    run("preprocess", "--files", f"{tmp_path}/drop")
-    report = published_json(spark, tmp_path / "work/processed", "quality_report/summary.json")
-    steps = ["load_files", "sample_per_label", "impute_by_column", "encode_labels", "engineer_features"]
-    assert report["steps"] == steps
-    processed = published_flows(spark, f"{tmp_path}/work/processed").collect()
-    assert Counter(flow.label for flow in processed)["BENIGN"] == 40 and len(processed) == report["total_records"]
-    assert all(flow.proto_6 == 1 for flow in processed)
-
-    run("graph")
-    assert published_json(spark, tmp_path / "work/graph", "statistics.json")["num_flows"] == len(processed)
-    trained = run("train", "--model", "sage", "--epochs", "3")
-    assert trained["settings"]["model"]["model_type"] == "sage" and trained["elapsed_seconds"] > 0
-    assert len(published_json(spark, tmp_path / "work/model/results", "history.json")) == 3
-
-    (tmp_path / "settings.toml").write_text("")
-    evaluated = run("evaluate")
-    assert evaluated["test_metrics"]["confusion_matrix"] == trained["test_metrics"]["confusion_matrix"]
-    assert evaluated["test_metrics"]["loss"] == pytest.approx(trained["test_metrics"]["loss"])
-    assert published_json(spark, tmp_path / "work/runs", "summary.json")["mode"] == "evaluate"
-
-
-@pytest.mark.parametrize("text", ["[trainig]", "[training]\nepochs = 3", "[model]\nmodel_type = 'gin'"])
-def test_misspelt_settings_are_rejected(text):
-    with pytest.raises(ValueError):
-        Settings.from_toml(text)
-
-
-def test_the_example_settings_are_the_defaults():
-    assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == Settings()
-
-
 def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     graph, architecture = host_graph(frame(spark, hub_network())), Architecture(hidden_dim=8)
     settings = TrainingSettings(max_epochs=8, learning_rate=0.05, schedule="cosine")

@@ -1,8 +1,5 @@
 """Streams that get their input out of order, in several batches and with a crash, against the batch result."""
 
-import random
-from datetime import UTC, datetime, timedelta
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,24 +9,9 @@ from hostweave.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
 from hostweave.streaming import cleaning, graph, ingestion, monitor, scoring
 from hostweave.streaming.runtime import StreamSettings, await_all
 from hostweave.streaming.upserts import UpsertTable
-from tests.building import arrow_table, frame, hub_network, sensor_file
+from tests.building import arrow_table, frame, hub_network, made_up_feed, sensor_file
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
-NOON = datetime(2024, 3, 11, 12, tzinfo=UTC)
-
-
-def made_up_feed() -> list[dict]:
-    chance, records = random.Random(2), []
-    for number, flow in enumerate(hub_network(hosts=12, flows=70)):
-        started = NOON + timedelta(seconds=13 * number)
-        exported = started + timedelta(seconds=chance.choice([1, 5, 300, 600, 90_000]))
-        records.append(flow | {"record_id": number, "exported_at": exported, "started_at": started})
-    records[3]["started_at"] = records[4]["src_ip"] = None
-    deliveries = records + chance.choices(records, k=25)
-    chance.shuffle(deliveries)
-    return deliveries
-
-
 DELIVERIES = made_up_feed()
 
 
