@@ -134,7 +134,7 @@ class Command:
     def _start_streams(self, output: str, settings: StreamSettings) -> list:
         spark, job = self.spark, self.given.job
         if job == "watch-files":
-            arrivals = ingestion.watch_folder(spark, self.given.files)
+            arrivals = ingestion.watch_folder(spark, self.given.files, self.settings.files)
             return ingestion.start_ingestion(arrivals, output, self.settings.files, settings)
         feed = stream_parquet(spark, self.given.feed, TABLE_SCHEMAS["flow_feed"])
         if job == "watch-graph":

@@ -113,8 +113,9 @@ def open_drop_folder(spark: SparkSession, path: str, rules: FileRules = FileRule
 def from_file_rows(rows: DataFrame, rules: FileRules = FileRules()) -> FlowFiles:
     """Exports that are rows of ``file_name`` and ``file_bytes``, in a table or a stream. Nothing is shuffled."""
     content = F.when(rules.admits("file_name"), F.col("file_bytes"))
+    size = "size_bytes" if "size_bytes" in rows.columns else "bigint(length(file_bytes)) AS size_bytes"
     texts = _computed_once(
-        rows.select("file_name", F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"),
+        rows.selectExpr("file_name", size, "file_bytes"),
         is_utf8=F.is_valid_utf8(content.cast("string")),
         text=F.decode(content, "ISO-8859-1"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.labels import is_attack
+from hostweave.operators.reshaping import stacked
 from hostweave.sources.flow_files import FileRules, folder_listing, from_file_rows, scanned_file_name
 from hostweave.sources.tables import BATCH_BYTES
 from hostweave.streaming.runtime import StreamSettings, append_to_table
@@ -15,11 +16,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _LINES_PER_SHARE = 1000
 
 
-def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A stream of the files that appear in a folder. Each must appear complete, and be under 2 GB."""
+def watch_folder(
+    spark: SparkSession, folder: str, rules: FileRules = FileRules(), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the files that appear in a folder. An export must appear complete, and be under 2 GB.
+
+    Excluded files, such as packet captures, are never opened and may have any size.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    arrivals = reader.load(folder)
-    return arrivals.select(scanned_file_name().alias("file_name"), arrivals["content"].alias("file_bytes"))
+    arrivals = reader.load(folder).select(
+        scanned_file_name().alias("file_name"), F.expr("length AS size_bytes"), F.expr("content AS file_bytes")
+    )
+    admitted = rules.admits("file_name")
+    return stacked([arrivals.where(admitted), arrivals.where(~admitted).drop("file_bytes")])
 
 
 def start_ingestion(

@@ -18,6 +18,8 @@ DROP = {
     "nothing.csv": b"",
     "ragged.csv": b"Label,Protocol\nBENIGN,6\nBENIGN,6,\n",
     "capture.PCAP_export.csv": b"Label\nBENIGN\n",
+    "broken.csv.gz": b"not gzip at all",
+    "[x]{y}*.csv": b"Label\nBot\n",
     "upper.CSV": b"Label\nBENIGN\n",
     "Zürich.csv": sensor_file(hub_network()),
 }

@@ -5,6 +5,7 @@ import pytest
 
 from hostweave.queries import streams, streams_sql
 from hostweave.queries.scoring import saved_model
+from hostweave.session import session_settings
 from hostweave.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
 from hostweave.streaming import cleaning, graph, ingestion, monitor, scoring
 from hostweave.streaming.runtime import StreamSettings, await_all
@@ -94,12 +95,13 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     # The broken files are made up for the test.
     arrivals = [
         {"b (1).csv": sensor_file(hub_network(flows=6)), "ragged.csv": b"Label\nBot,6\n"},
-        {"a.csv": b"Label\nBENIGN\nBot\n", "nothing.csv": b"", "notes.txt": b"restarted"},
+        {"a.csv": b"Label\nBENIGN\nBot\n", "nothing.csv": b"", "notes.txt": b"restarted" * 1000},
     ]
     for batch in arrivals:
         for name, content in batch.items():
             (drop / name).write_bytes(content)
-        await_all(ingestion.start_ingestion(ingestion.watch_folder(spark, str(drop)), output))
+        with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+            await_all(ingestion.start_ingestion(ingestion.watch_folder(spark, str(drop)), output))
     per_file = ingestion.ingested_flows(spark, output).groupBy("file_name").count()
     assert rows_of(per_file) == [("a.csv", 2), ("b (1).csv", 10)]
     assert dict(ingestion.ingested_files(spark, output, str(drop)).select("file_name", "status").collect()) == {
