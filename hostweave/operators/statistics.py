@@ -44,32 +44,38 @@ def exact_quantiles(
 
     Spark's exact ``percentile`` gathers all values of a group in one task. This selects instead: a scan
     counts values per range, only the ranges that hold a wanted rank are kept, and the next scan subdivides
-    those. A range is settled when it holds one distinct value, however often. Only counts are shuffled, and
-    each further scan copes with 4,096 times more rows. Rows with a null in ``by`` form no group.
+    those. A range is settled when it holds one distinct value, however often, and a measure whose ranges all are
+    is not read again. Only counts are shuffled, and each further scan copes with 4,096 times more rows. Rows
+    with a null in ``by`` form no group.
     """
-    keys = [*by, "slot"]
-    values = present_values(frame.dropna(subset=list(by)) if by else frame, columns, by)
+    keys, frame = [*by, "slot"], frame.dropna(subset=list(by)) if by else frame
     places = {name: f"({number(level)} * (present - 1))" for name, level in levels.items()}
     wanted = " OR ".join(_holds(f"{side}{place}") for place in places.values() for side in ("floor", "ceil"))
 
-    ranges = _count_ranges(values, keys, _LOG_RANGE)
-    ranges = ranges.withColumn("present", F.sum("size").over(Window.partitionBy(*keys)))
-    settled = []
-    while True:
-        ranges = checkpointed(ranges.where(wanted))
-        settled.append(ranges.where("low = high"))
+    ranges = _count_ranges(present_values(frame, columns, by), keys, _LOG_RANGE)
+    ranges = checkpointed(ranges.withColumn("present", F.sum("size").over(Window.partitionBy(*keys))).where(wanted))
+    settled = [ranges.where("low = high")]
+    while largest := dict(ranges.where("low < high").groupBy("slot").max("size").collect()):
         unsettled = ranges.where("low < high")
         # Without groups there are at most two ranges per measure and level.
         lookup = broadcast_if_small(unsettled) if by else F.broadcast(unsettled)
-        ranges = _subdivide(values, lookup, keys, sortable_values)
-        if unsettled.where(F.col("size") > sortable_values).isEmpty():
+        finer = _subdivide(_values_at(frame, columns, sorted(largest), by), lookup, keys, sortable_values).where(wanted)
+        if max(largest.values()) <= sortable_values:
+            settled.append(finer)
             break
+        ranges = checkpointed(finer)
+        settled.append(ranges.where("low = high"))
 
     quantiles = [F.expr(_interpolated(place)).alias(name) for name, place in places.items()]
-    summary = stacked([*settled, ranges.where(wanted)]).groupBy(*keys, "present").agg(*quantiles)
+    summary = stacked(settled).groupBy(*keys, "present").agg(*quantiles)
     return summary.select(*by, name_at(columns).alias("measure"), "present", *levels)
 
 
+def _values_at(frame: DataFrame, columns: Sequence[str], slots: list[int], by: Sequence[str]) -> DataFrame:
+    values = present_values(frame, [columns[slot] for slot in slots], by)
+    return values.withColumn("slot", F.expr(f"array({', '.join(map(str, slots))})[slot]"))
+
+
 def _count_ranges(values: DataFrame, keys: Sequence[str], range_of_value: str) -> DataFrame:
     ranges = values.groupBy(*keys, F.expr(range_of_value).alias("range")).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
