@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
-from hostweave.operators.traversal import id_type, local_numbering, pack_parts, spread_minima
+from hostweave.operators.traversal import id_type, local_numbering, lowest_linked, pack_parts, spread_minima
 from hostweave.scratch import checkpointed, lookup_table, ship_package, staged
 
 TASK_LINKS = 500_000
@@ -37,11 +37,12 @@ def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int =
     """
     tasks = _range_count(links, task_links)
     lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
-    stars = _per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint")
-    if tasks == 1:
-        return stars.drop("lot")
-    stars = staged(stars)
-    chosen = checkpointed(stars.groupBy("node_id").agg(F.min_by("leader", "lot").alias("leader")))
+    stars = staged(_per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint"))
+    choice = F.min_by("leader", "lot").alias("leader"), F.expr("min(lot) != max(lot) AS disputed")
+    chosen = checkpointed(stars.groupBy("node_id").agg(*choice))
+    is_settled, chosen = chosen.where("disputed").isEmpty(), chosen.drop("disputed")
+    if is_settled:
+        return chosen
     rivals = stars.selectExpr("node_id", "leader AS rival").join(chosen, "node_id").selectExpr("leader AS src", "rival")
     disputes = _relabelled(rivals.distinct(), "rival", chosen, "dst").where("src != dst")
     contracted = checkpointed(disputes.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
@@ -138,14 +139,7 @@ def _merge_linked(links: pa.Table) -> pa.Table:
     lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
     by_lot = np.argsort(lots)
     rank = np.argsort(by_lot)
-    one, other, parent = rank[src], rank[dst], np.arange(len(hosts))
-    while len(one):
-        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[one] != parent[other]
-        one, other = parent[one[apart]], parent[other[apart]]
-    leader = by_lot[parent[rank]]
+    leader = by_lot[lowest_linked(len(hosts), rank[src], rank[dst])[rank]]
     return pa.table({"node_id": hosts, "leader": hosts.take(leader), "lot": lots[leader]})
 
 

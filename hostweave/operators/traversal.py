@@ -26,6 +26,18 @@ def local_numbering(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, src, dst
 
 
+def lowest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the lowest one that the links from ``one`` to ``other`` join it to."""
+    parent = np.arange(count)
+    while len(one):
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[one] != parent[other]
+        one, other = parent[one[apart]], parent[other[apart]]
+    return parent
+
+
 def spread_minima(links: DataFrame, values: DataFrame) -> DataFrame:
     """Lower every column of ``values`` to its minimum over the hosts that reach ``node_id``, itself included.
 
