@@ -1,6 +1,7 @@
 """Small files and folder listings on whatever file system Spark reads: local, HDFS or an object store."""
 
 import json
+import re
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -24,21 +31,11 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly inside ``folder``; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
-
-
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Name and size of every file directly inside ``folder``, including the empty ones that scans skip."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        raise FileNotFoundError(f"No such folder: {folder}")
-    entries = system.listStatus(location)
-    return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside ``folder`` that match a glob pattern, fetched in one piece however many they are."""
+    system, location = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

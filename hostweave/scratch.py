@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -18,6 +19,8 @@ BROADCAST_BYTES = 32 << 20
 
 _SPLIT_BYTES = 128 << 20
 _contexts_with_package = weakref.WeakSet()
+_shipping = threading.Lock()
+_folders_made = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +44,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    plan = stored._jdf
+    _folders_made[stored] = lambda: plan.logicalPlan().rdd().getCheckpointFile().get()
+    return stored
 
 
 def staged(frame: DataFrame) -> DataFrame:
@@ -55,7 +61,24 @@ def staged(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     system, location = files.locate(spark, path)
     system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folders_made[stored] = lambda: path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind results of ``checkpointed`` or ``staged`` that nothing will read again."""
+    for frame in stored:
+        system, location = files.locate(frame.sparkSession, _folders_made.pop(frame)())
+        system.delete(location, True)
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for the files of tasks, which lasts as long as the application."""
+    system, location = files.locate(spark, scratch_path(spark, purpose))
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -94,8 +117,15 @@ def _cell_bytes(field: StructField) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed on the executors."""
     context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
+    with _shipping:
+        if context not in _contexts_with_package:
+            path = scratch_path(spark, __package__) + ".zip"
+            files.write_bytes(spark, path, _zipped_package())
+            context.addPyFile(files.qualified(spark, path))
+            _contexts_with_package.add(context)
+
+
+def _zipped_package() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
         pending = [(__package__, resources.files(__package__))]
@@ -105,8 +135,4 @@ def ship_package(spark: SparkSession) -> None:
                 pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
             elif name.endswith(".py"):
                 bundle.writestr(name, entry.read_bytes())
-    path = scratch_path(spark, __package__) + ".zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    system, location = files.locate(spark, path)
-    context.addPyFile(system.makeQualified(location).toString())
-    _contexts_with_package.add(context)
+    return archive.getvalue()

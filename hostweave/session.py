@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Shared servers make most joins on a host skewed; splitting them is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,6 +21,16 @@ def build_session(app_name: str = "hostweave", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have adaptive execution split skewed joins in any session whose owner has not decided otherwise.
+
+    Shared servers make most joins on a host skewed, and splitting them is worth an extra shuffle.
+    """
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""

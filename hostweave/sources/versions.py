@@ -5,7 +5,6 @@ folder, so a rerun replaces the output without deleting anything, and a stopped
 in force. One writer at a time is assumed.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,9 +15,9 @@ from hostweave import files
 _MARKER = "_PUBLISHED"
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
-    names = files.list_folders(spark, root)
-    return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d{8}", name)), reverse=True)
+def _numbers(spark: SparkSession, root: str, inside: str = "") -> list[int]:
+    paths = files.matching_paths(spark, root, f"v{'[0-9]' * 8}{inside}")
+    return sorted((int(path.removesuffix(inside)[-8:]) for path in paths), reverse=True)
 
 
 @contextmanager
@@ -31,8 +30,7 @@ def new_version(spark: SparkSession, root: str) -> Iterator[str]:
 
 def published_versions(spark: SparkSession, root: str) -> Iterator[str]:
     """The published folders under ``root``, newest first."""
-    folders = (f"{root}/v{number:08d}" for number in _numbers(spark, root))
-    return (folder for folder in folders if files.exists(spark, f"{folder}/{_MARKER}"))
+    return (f"{root}/v{number:08d}" for number in _numbers(spark, root, f"/{_MARKER}"))
 
 
 def is_published(spark: SparkSession, root: str) -> bool:
