@@ -17,6 +17,7 @@ from hostweave.operators.edges import (
 from hostweave.operators.hosts import numbered_host_traffic
 from hostweave.schema import CENTRALITY_FEATURES, EDGE_FEATURES
 from hostweave.scratch import checkpointed, lookup_table
+from hostweave.session import split_hot_keys
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,10 @@ class GraphSettings:
     path_samples: int | None = None
 
     @classmethod
-    def for_features(cls, features: Sequence[str]) -> "GraphSettings":
-        """The least work that gives a model these host features. No model reads edge features."""
-        return cls(edge_features=False, centralities=any(name in CENTRALITY_FEATURES for name in features))
+    def for_features(cls, features: Sequence[str], like: "GraphSettings | None" = None) -> "GraphSettings":
+        """The least work that gives a model these host features, on edges ``like`` those of other settings."""
+        centralities = any(name in CENTRALITY_FEATURES for name in features)
+        return replace(like or cls(), edge_features=False, centralities=centralities)
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,17 @@ class HostGraph:
     ``nodes`` has ``node_id``, ``ip`` and host features. ``edges`` has ``src_id``, ``dst_id`` and edge features,
     with each pair once; an undirected edge is listed in one direction only. Operators expect a ``node_id`` to
     be unique in the whole table, so that a series of graphs is simply one graph in unconnected parts.
+    ``settings`` are those that ``host_graph`` built it with.
     """
 
     nodes: DataFrame
     edges: DataFrame
     directed: bool = True
     keys: tuple[str, ...] = ()
+    settings: GraphSettings = GraphSettings()
+
+    def __post_init__(self):
+        split_hot_keys(self.nodes.sparkSession)
 
     def with_nodes(self, nodes: DataFrame) -> "HostGraph":
         return replace(self, nodes=nodes)
@@ -86,7 +93,7 @@ def host_graph(
         edges = undirected_edges(edges, keys, precedence)
     features = EDGE_FEATURES if settings.edge_features else ("weight", "is_attack")
     edges = with_node_ids(edges, nodes, keys).select(*keys, "src_id", "dst_id", *features)
-    return HostGraph(nodes, checkpointed(edges), settings.directed, tuple(keys))
+    return HostGraph(nodes, checkpointed(edges), settings.directed, tuple(keys), settings)
 
 
 def address_graph(flows: DataFrame, directed: bool = True, min_flows: int = 1, keys: Sequence[str] = ()) -> HostGraph:
@@ -111,6 +118,7 @@ def address_graph(flows: DataFrame, directed: bool = True, min_flows: int = 1, k
 
 def with_node_ids(edges: DataFrame, nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``src_id`` and ``dst_id`` for the addresses of each edge."""
+    split_hot_keys(edges.sparkSession)
     for end in ("src", "dst"):
         ids = nodes.selectExpr(*keys, f"ip AS {end}_ip", f"node_id AS {end}_id")
         edges = edges.join(ids, [*keys, f"{end}_ip"])

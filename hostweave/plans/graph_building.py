@@ -37,8 +37,9 @@ def snapshot_graphs(
     return featured_graph(snapshot_flows(flows, windows), settings, ("time_window",), "flow_order")
 
 
-def _as_stored(graph: HostGraph, settings: GraphSettings) -> HostGraph:
-    return replace(graph, edges=with_self_loops(graph)) if settings.self_loops else graph
+def as_models_read(graph: HostGraph) -> HostGraph:
+    """The graph with the added loops that its settings may ask for, which features and statistics do not count."""
+    return replace(graph, edges=with_self_loops(graph)) if graph.settings.self_loops else graph
 
 
 def build_graph(flows: DataFrame, output: str, settings: GraphSettings = GraphSettings()) -> HostGraph:
@@ -48,7 +49,7 @@ def build_graph(flows: DataFrame, output: str, settings: GraphSettings = GraphSe
         statistics, *_ = concurrently(
             spark,
             lambda: figures(graph_statistics(graph)),
-            lambda: write_graph(_as_stored(graph, settings), folder),
+            lambda: write_graph(as_models_read(graph), folder),
             lambda: write_graph(top_degree_subgraph(graph), f"{folder}/top_hosts"),
         )
         log.info("Graph statistics: %s", statistics)
@@ -73,5 +74,5 @@ def build_snapshots(
 ) -> str:
     """Publish a complete graph for every snapshot, and return the folder for ``read_snapshot`` to use."""
     with new_version(flows.sparkSession, output) as folder:
-        write_snapshots(_as_stored(snapshot_graphs(flows, settings, windows), settings), folder)
+        write_snapshots(as_models_read(snapshot_graphs(flows, settings, windows)), folder)
     return folder
