@@ -45,6 +45,8 @@ class Architecture:
         for value, allowed in choices + [(name, HOST_FEATURES) for name in self.input_features]:
             if value not in allowed:
                 raise ValueError(f"{value!r} is not one of {allowed}")
+        if self.model_type == "hybrid" and self.aggregator == "lstm":
+            raise ValueError("A hybrid model pools its senders by the mean or the maximum")
         if sum(np.prod(shape) for shape in self.shapes().values()) > MAX_VALUES:
             raise ValueError(f"The model has over {MAX_VALUES} values and is too large to broadcast")
 

@@ -9,6 +9,6 @@ def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(-1, width)
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
+def to_lists(matrix: np.ndarray, dtype: np.dtype = np.float64) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.astype(dtype, copy=False).ravel())

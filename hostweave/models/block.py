@@ -1,6 +1,6 @@
 """One task's share of a host graph."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property
@@ -9,8 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hostweave import task_files
 from hostweave.models.arrays import to_matrix
 from hostweave.models.edge_sums import Edges
+from hostweave.models.saved_arrays import SavedArrays
+
+_TAG = "tag:"
 
 
 class Standing(IntEnum):
@@ -23,10 +27,14 @@ class Standing(IntEnum):
 
 @dataclass(frozen=True)
 class Layout:
-    """Hosts stand in a line and are dealt out to ``blocks`` blocks in runs of ``run`` consecutive places."""
+    """Hosts stand in a line and are dealt out to ``blocks`` blocks in runs of ``run`` consecutive places.
+
+    Where senders are read in order, those of one host lie on its own block and at most ``relays`` following ones.
+    """
 
     blocks: int
     run: int = 1
+    relays: int = 0
 
     def owner(self, places: np.ndarray) -> np.ndarray:
         return places // self.run % self.blocks
@@ -43,26 +51,54 @@ class Block:
     and ``report`` gathers the arrays that are summed over all blocks at the end.
     """
 
-    def __init__(self, rows: pa.Table, layout: Layout, tags: Sequence[str], dtype: str):
+    def __init__(self, index: int, layout: Layout, folder: str, structure: Mapping[str, np.ndarray], is_saved: bool):
+        self.index, self.layout, self._folder, self._unsaved = index, layout, folder, None if is_saved else structure
+        self.ids, self.places, self._by_place = structure["node_id"], structure["place"], structure["by_place"]
+        self.own, self.targets = np.searchsorted(structure["standing"], [Standing.HUB, Standing.SENDER])
+        self.inputs, self.senders = structure["inputs"], structure["senders"]
+        self.other_senders = structure["other_senders"]
+        self.tags = {name[len(_TAG) :]: structure[name][: self.own] for name in structure if name.startswith(_TAG)}
+        self.edges = Edges(structure["src"], structure["dst"], len(self.ids), self.targets)
+        self.copied_rows, self.copy_blocks, standing = structure["copies"]
+        self.copy_is_target = standing == Standing.HUB
+        self.memory, self.report = SavedArrays(folder), SavedArrays(folder)
+
+    @classmethod
+    def assemble(cls, rows: pa.Table, layout: Layout, folder: str, tags: Sequence[str], dtype: str) -> "Block":
+        """From the rows of its hosts, its edges and the copies of its hosts."""
         hosts, edges, copies = (rows.filter(pc.field("kind") == kind) for kind in ("host", "edge", "copy"))
         hosts = hosts.sort_by([("standing", "ascending"), ("place", "ascending")])
-        copies = copies.sort_by([("peer", "ascending"), ("place", "ascending")])
-
-        self.index, self.layout = rows["block"][0].as_py(), layout
-        self.ids, self.places = hosts["node_id"].to_numpy(), hosts["place"].to_numpy()
-        self._by_place = np.argsort(self.places)
-        self.own, self.targets = np.searchsorted(hosts["standing"].to_numpy(), [Standing.HUB, Standing.SENDER])
-        self.inputs = to_matrix(hosts["inputs"], len(hosts["inputs"][0])).astype(dtype)
-        self.senders, self.other_senders = hosts["senders"].to_numpy(), hosts["other_senders"].to_numpy()
-        self.tags = {name: hosts[name].to_numpy()[: self.own] for name in tags}
-
-        src, dst = self.rows_of(edges["peer"].to_numpy()), self.rows_of(edges["place"].to_numpy())
-        by_receiver_and_id = np.lexsort([self.ids[src], dst])
-        self.edges = Edges(src[by_receiver_and_id], dst[by_receiver_and_id], len(self.ids), self.targets)
-
-        self.copied_rows, self.copy_blocks = self.rows_of(copies["place"].to_numpy()), copies["peer"].to_numpy()
-        self.copy_is_target = copies["standing"].to_numpy() == Standing.HUB
-        self.memory, self.report = {}, {}
+        arrays = {name: hosts[name].to_numpy() for name in ("node_id", "place", "standing", "senders", "other_senders")}
+        arrays |= {_TAG + name: hosts[name].to_numpy() for name in tags}
+        by_place = np.argsort(arrays["place"])
+        src, dst, copied = (
+            by_place[np.searchsorted(arrays["place"], places.to_numpy(), sorter=by_place)]
+            for places in (edges["peer"], edges["place"], copies["place"])
+        )
+        by_receiver_and_id = np.lexsort([arrays["node_id"][src], dst])
+        arrays |= {
+            "by_place": by_place,
+            "inputs": to_matrix(hosts["inputs"], len(hosts["inputs"][0])).astype(dtype),
+            "src": src[by_receiver_and_id],
+            "dst": dst[by_receiver_and_id],
+            "copies": np.stack([copied, copies["peer"].to_numpy(), copies["standing"].to_numpy()]),
+        }
+        return cls(rows["block"][0].as_py(), layout, folder, arrays, is_saved=False)
+
+    @classmethod
+    def load(cls, index: int, layout: Layout, folder: str) -> "Block":
+        with task_files.opened(folder, _structure_file(index)) as stream, np.load(stream) as structure:
+            return cls(index, layout, folder, structure, is_saved=True)
+
+    def save_structure(self) -> str:
+        """Write the hosts and edges unless they have been, and return the name of their file."""
+        if self._unsaved is not None:
+            with task_files.created(self._folder, _structure_file(self.index)) as stream:
+                np.savez(stream, **self._unsaved)
+        return _structure_file(self.index)
+
+    def add_to_report(self, parts: Mapping[str, np.ndarray]) -> None:
+        self.report.update({name: self.report.get(name, 0) + part for name, part in parts.items()})
 
     def rows_of(self, places: np.ndarray) -> np.ndarray:
         return self._by_place[np.searchsorted(self.places, places, sorter=self._by_place)]
@@ -73,3 +109,7 @@ class Block:
         apart, own = self.edges.src != self.edges.dst, np.arange(self.own)
         src, dst = np.concatenate([self.edges.src[apart], own]), np.concatenate([self.edges.dst[apart], own])
         return Edges(src, dst, len(self.ids), self.targets)
+
+
+def _structure_file(index: int) -> str:
+    return f"blocks/{index}.npz"

@@ -248,7 +248,7 @@ class NeighbourMax(NeighbourMean):
 
 @dataclass(frozen=True)
 class NeighbourSequence(NeighbourMean):
-    """Pools by the last output of an LSTM that reads the senders in the order of their ids."""
+    """Pools by the last output of an LSTM that reads the senders in the order of their ids, as ``relay`` does."""
 
     @property
     def lstm(self) -> Lstm:
@@ -257,20 +257,6 @@ class NeighbourSequence(NeighbourMean):
     def shapes(self):
         return {**super().shapes(), **self.lstm.shapes()}
 
-    def pool(self, tensors, block, inputs, tape=None):
-        lengths = np.bincount(block.edges.dst, minlength=block.targets)
-        return self.lstm.forward(tensors, inputs[block.edges.src], lengths, tape=tape)[1][:, : self.in_width]
-
-    def pool_backward(self, tensors, block, inputs, signal):
-        src, dst, tape = block.edges.src, block.edges.dst, []
-        self.pool(tensors, block, inputs, tape)
-        is_last = np.diff(dst, append=-1) != 0
-        d_steps, gradients = self.lstm.backward(tensors, inputs[src], tape, signal[dst] * is_last[:, None])
-        return add_rows(np.zeros_like(inputs), src, d_steps), gradients
-
-    def merge(self, summary, rows, others):
-        raise ValueError("Training the lstm aggregator needs blocks large enough for all senders of any host")
-
 
 def _column_sums(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(rows, column, size) for column in values.T], axis=1, dtype=values.dtype)

@@ -57,13 +57,13 @@ class Lstm:
         return outputs, state
 
     def backward(
-        self, tensors: Tensors, inputs: np.ndarray, tape: list, d_outputs: np.ndarray
-    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The gradients of the inputs and of the tensors, given that of every step's output."""
+        self, tensors: Tensors, inputs: np.ndarray, tape: list, d_outputs: np.ndarray, d_state: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        """The gradients of the inputs, first states and tensors, given those of all outputs and the last states."""
         from_input, from_output, _ = (tensors[name] for name in self.shapes())
         d_gates, earlier = np.empty((len(inputs), 4 * self.width), inputs.dtype), np.empty_like(d_outputs)
-        sequences = tape[0][0].max() + 1 if tape else 0
-        owed_output, owed_cell = np.zeros((2, sequences, self.width), inputs.dtype)
+        d_state = d_state.copy()
+        owed_output, owed_cell = np.hsplit(d_state, 2)
         for running, rows, last_output, last_cell, admit, keep, candidate, emit, squashed in reversed(tape):
             d_output = d_outputs[rows] + owed_output[running]
             d_cell = owed_cell[running] + d_output * emit * (1 - squashed**2)
@@ -78,4 +78,4 @@ class Lstm:
             owed_output[running], owed_cell[running] = step_gates @ from_output, d_cell * keep
             earlier[rows] = last_output
         gradients = (d_gates.T @ inputs, d_gates.T @ earlier, d_gates.sum(axis=0))
-        return d_gates @ from_input, dict(zip(self.shapes(), gradients))
+        return d_gates @ from_input, d_state, dict(zip(self.shapes(), gradients))

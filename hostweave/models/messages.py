@@ -1,53 +1,62 @@
 """The rows that blocks hand to a shuffle, and read back from it."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from hostweave.models.arrays import to_lists, to_matrix
 from hostweave.models.block import Block
 
+# A row takes one vector, in the column for its precision, to a ``block``; or it names a ``file`` that the block saved.
 MESSAGE_SCHEMA = pa.schema(
-    {"block": pa.int32(), "topic": pa.string(), "sender": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()}
+    {
+        "block": pa.int32(),
+        "topic": pa.string(),
+        "sender": pa.int32(),
+        "id": pa.int64(),
+        "float32": pa.list_(pa.float32()),
+        "float64": pa.list_(pa.float64()),
+        "file": pa.string(),
+    }
 )
 
 
-class Mailbox:
-    """What a block received in the last shuffle and sends into the next.
+def message_rows(topic: str, sender: int, blocks: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    columns = {
+        "block": blocks.astype(np.int32),
+        "topic": pa.repeat(topic, len(ids)),
+        "sender": np.full(len(ids), sender, np.int32),
+        "id": ids,
+        vectors.dtype.name: to_lists(vectors, vectors.dtype),
+    }
+    absent = {field.name: pa.nulls(len(ids), field.type) for field in MESSAGE_SCHEMA if field.name not in columns}
+    return pa.record_batch(columns | absent, MESSAGE_SCHEMA)
+
 
-    A message row holds all vectors of one topic that go from one block to another, next to their ids. For
-    hosts, those are their places in the layout.
-    """
+class Mailbox:
+    """What a block received in the last shuffle and sends into the next. A host's id is its place in the layout."""
 
     def __init__(self, block: Block, received: pa.Table, total_receivers: Sequence[int]):
         self.block, self._received, self._total_receivers = block, received, np.array(total_receivers)
-        self._sent = []
-        self._by_topic = defaultdict(list)
-        for row, (topic, sender) in enumerate(zip(received["topic"].to_pylist(), received["sender"].to_pylist())):
-            self._by_topic[topic].append((sender, row))
+        self._topics, self._sent = set(received["topic"].unique().to_pylist()), []
 
     def outgoing(self) -> pa.Table:
         return pa.Table.from_batches(self._sent, MESSAGE_SCHEMA)
 
     def send(self, topic: str, blocks: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        if not len(ids):
-            return
-        if (np.diff(blocks) < 0).any():
-            order = np.argsort(blocks, kind="stable")
-            blocks, ids, vectors = blocks[order], ids[order], vectors[order]
-        receivers, starts = np.unique(blocks, return_index=True)
-        bounds = np.append(starts, len(ids))
-        headers = [receivers.astype(np.int32), [topic] * len(starts), [self.block.index] * len(starts)]
-        self._sent.append(pa.record_batch([*headers, as_cells(ids, bounds), as_cells(vectors, bounds)], MESSAGE_SCHEMA))
+        if len(ids):
+            self._sent.append(message_rows(topic, self.block.index, blocks, ids, vectors))
 
     def receive(self, topic: str, like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and vectors with the width and type of ``like``, ordered by sender so that sums are repeatable."""
-        ids, vectors = (self._joined(topic, column) for column in ("ids", "vectors"))
-        return np.frombuffer(ids, np.int64), np.frombuffer(vectors, like.dtype).reshape(-1, like.shape[1])
-
-    def _joined(self, topic: str, column: str) -> bytes:
-        return b"".join(self._received[column][row].as_buffer() for _, row in sorted(self._by_topic[topic]))
+        if topic not in self._topics:
+            return np.empty(0, np.int64), like[:0]
+        rows = self._received.filter(pc.equal(self._received["topic"], topic))
+        ids = rows["id"].to_numpy()
+        order = np.lexsort([ids, rows["sender"].to_numpy()])
+        return ids[order], to_matrix(rows[like.dtype.name], like.shape[1])[order]
 
     def send_to_copies(self, topic: str, own: np.ndarray, targets_only: bool = False) -> None:
         """Send the vectors of own hosts to the blocks that have copies of those hosts."""
@@ -81,11 +90,4 @@ class Mailbox:
         self.send(topic, self._total_receivers, np.zeros(len(copies), np.int64), copies)
 
     def total(self, topic: str, shape: tuple[int, ...]) -> np.ndarray:
-        return np.frombuffer(self._joined(topic, "vectors")).reshape(-1, *shape).sum(axis=0)
-
-
-def as_cells(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The rows between each two bounds as one binary cell, without copying them."""
-    rows = np.ascontiguousarray(rows)
-    offsets = pa.array(bounds * (rows.nbytes // len(rows)), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(rows)])
+        return self.receive(topic, np.empty((0, np.prod(shape))))[1].sum(axis=0).reshape(shape)

@@ -21,28 +21,26 @@ from hostweave.models.stages import PartitionedGraph
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.ranking import numbered
 from hostweave.operators.reshaping import stacked
-from hostweave.scratch import checkpointed, ship_package
+from hostweave.scratch import checkpointed, ship_package, working_folder
 
-_RUNS_PER_BLOCK = 8
+_RUNS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
 class BlockLimits:
     """Block sizes in cells: hosts plus edges, times the width of a layer.
 
-    ``most_cells`` keeps a block about as large as a file split. ``shuffle_cells`` is the work that pays for the
-    shuffles between blocks; a larger graph is spread over idle cores even if it would fit into fewer blocks. A hub
-    has more than ``hub_senders`` senders. At most ``fan_in`` partial sums are added in one place.
+    ``most_cells`` keeps a block about as large as a file split. While there are idle cores, blocks shrink down to
+    ``least_cells``. A hub has over ``hub_senders`` senders. At most ``fan_in`` partial sums are added in one place.
     """
 
     most_cells: int = 24_000_000
-    shuffle_cells: int = 3_000_000
+    least_cells: int = 200_000
     hub_senders: int = 128
     fan_in: int = 64
 
     def blocks_for(self, cells: int, cores: int) -> int:
-        busy_cores = min(cores, 4 * cells // self.shuffle_cells) if cells > self.shuffle_cells else 1
-        return max(math.ceil(cells / self.most_cells), busy_cores)
+        return max(math.ceil(cells / self.most_cells), min(cores, math.ceil(cells / self.least_cells)))
 
 
 def partition_graph(
@@ -52,30 +50,34 @@ def partition_graph(
     tags: Mapping[str, Column] | None = None,
     dtype: str = "float64",
     limits: BlockLimits = BlockLimits(),
+    in_order: bool = False,
 ) -> PartitionedGraph:
-    """Cut a graph into blocks for layers of ``width`` values. Hosts bring their ``inputs`` and any ``tags``."""
+    """Cut a graph into blocks for layers of ``width`` values. Hosts bring their ``inputs`` and any ``tags``.
+
+    For layers that read senders ``in_order``, a hub's edges are cut into consecutive chunks instead.
+    """
     spark, tags = graph.nodes.sparkSession, tags or {}
     ship_package(spark)
     hosts = checkpointed(_with_edge_counts(graph, {"address": F.struct(*graph.keys, "ip"), "inputs": inputs, **tags}))
     host_count, edge_count, busiest = hosts.selectExpr(
         "count(*)", "coalesce(sum(senders), 0)", "coalesce(max(senders), 0)"
     ).collect()[0]
-    cells = (host_count + edge_count) * width
-    blocks = limits.blocks_for(cells, spark.sparkContext.defaultParallelism)
-    in_runs = Layout(blocks, max(host_count // (_RUNS_PER_BLOCK * blocks), 1))
-
-    if cells > limits.most_cells:
-        layout, has_hubs = in_runs, busiest > limits.hub_senders
-        hosts = numbered(hosts, "place", ["address"])
-        edges = checkpointed(_placed_edges(graph.arcs(), hosts, layout, limits.hub_senders))
+    wanted = limits.blocks_for((host_count + edge_count) * width, spark.sparkContext.defaultParallelism)
+    blocks = max(min(wanted, host_count), 1)
+    chunk = max(limits.most_cells // width, math.ceil(busiest / blocks), 1)
+    relays = max(busiest - 1, 0) // chunk if in_order else 0
+    layout = Layout(blocks, max(host_count // (_RUNS_PER_BLOCK * blocks), 1), relays)
+
+    hosts = numbered(hosts, "place", ["address"])
+    ends = _between_places(graph.arcs(), hosts)
+    if in_order:
+        has_hubs, edges = relays > 0, _chunked_edges(ends, layout, chunk)
     else:
-        # No host of so small a graph can overfill a block, so the joins and shuffles for hubs are saved. Ids serve
-        # as places; they are consecutive within a snapshot, and otherwise say nothing about who talks to whom.
-        layout, has_hubs = in_runs if graph.keys else Layout(blocks), False
-        hosts = hosts.withColumn("place", F.col("node_id"))
-        edges = graph.arcs().selectExpr("src", "dst", f"{layout.owner_sql('dst')} AS block")
-    rows = _block_rows(hosts.drop("address", "receivers"), edges, layout).repartitionById(blocks, "block")
-    return PartitionedGraph(rows, partial(_assemble, layout, tuple(tags), dtype), layout, has_hubs, limits.fan_in)
+        has_hubs, edges = busiest > limits.hub_senders, _placed_edges(ends, layout, limits.hub_senders)
+    rows = _block_rows(hosts.drop("address", "receivers"), checkpointed(edges), layout).repartitionById(blocks, "block")
+    folder = working_folder(spark, "blocks")
+    assemble = partial(_assemble, layout, folder, tuple(tags), dtype)
+    return PartitionedGraph(rows, assemble, layout, folder, has_hubs, limits.fan_in)
 
 
 def _with_edge_counts(graph: HostGraph, columns: Mapping[str, Column]) -> DataFrame:
@@ -89,11 +91,21 @@ def _with_edge_counts(graph: HostGraph, columns: Mapping[str, Column]) -> DataFr
     return hosts.join(counts, "node_id", "left").fillna(0, ["senders", "other_senders", "receivers"])
 
 
-def _placed_edges(arcs: DataFrame, hosts: DataFrame, layout: Layout, hub_senders: int) -> DataFrame:
-    """Edges between places, each with its block. One from a busy sender to a hub goes to the less busy of the two."""
-    ends = arcs.join(hosts.selectExpr("node_id AS src", "place AS src_place", "receivers"), "src").join(
+def _between_places(arcs: DataFrame, hosts: DataFrame) -> DataFrame:
+    return arcs.join(hosts.selectExpr("node_id AS src", "place AS src_place", "receivers"), "src").join(
         hosts.selectExpr("node_id AS dst", "place AS dst_place", "senders"), "dst"
     )
+
+
+def _chunked_edges(ends: DataFrame, layout: Layout, chunk: int) -> DataFrame:
+    """A host's last ``chunk`` senders go to its own block, those before them to the next block, and so on."""
+    from_last = numbered(ends.withColumn("falling_id", -F.col("src")), "later", ["falling_id"], by=["dst"])
+    home = f"int(({layout.owner_sql('dst_place')} + later div {chunk}) % {layout.blocks})"
+    return from_last.selectExpr("src_place AS src", "dst_place AS dst", f"{home} AS block")
+
+
+def _placed_edges(ends: DataFrame, layout: Layout, hub_senders: int) -> DataFrame:
+    """Edges between places, each with its block. One from a busy sender to a hub goes to the less busy of the two."""
     home = f"if(senders > greatest({hub_senders}, receivers), src_place, dst_place)"
     return ends.selectExpr("src_place AS src", "dst_place AS dst", f"{layout.owner_sql(home)} AS block")
 
@@ -114,5 +126,5 @@ def _block_rows(hosts: DataFrame, edges: DataFrame, layout: Layout) -> DataFrame
     )
 
 
-def _assemble(layout: Layout, tags: Sequence[str], dtype: str, rows: pa.Table) -> tuple[Block, pa.Table]:
-    return Block(rows, layout, tags, dtype), MESSAGE_SCHEMA.empty_table()
+def _assemble(layout: Layout, folder: str, tags: Sequence[str], dtype: str, rows: pa.Table) -> tuple[Block, pa.Table]:
+    return Block.assemble(rows, layout, folder, tags, dtype), MESSAGE_SCHEMA.empty_table()

@@ -12,10 +12,11 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 
+from hostweave.models import relay
 from hostweave.models.block import Block
 from hostweave.models.dropout import Dropout
 from hostweave.models.edge_sums import add_rows
-from hostweave.models.layers import NORM_EPSILON, Layer
+from hostweave.models.layers import NORM_EPSILON, Layer, NeighbourSequence
 from hostweave.models.lstm import Tensors
 from hostweave.models.messages import Mailbox
 from hostweave.models.stages import Shuffle, Step
@@ -47,9 +48,11 @@ class Pass:
     def key(self, layer: Layer, what: str) -> str:
         return f"{self.name}/{layer.name}/{what}"
 
+    def inputs(self, layer: Layer, block: Block, mailbox: Mailbox) -> np.ndarray:
+        return _side_by_side([self.output(source, block, mailbox) for source in layer.sources] or [block.inputs])
+
     def gather(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
-        inputs = _side_by_side([self.output(source, block, mailbox) for source in layer.sources] or [block.inputs])
-        summary = layer.gather(self.tensors, block, inputs, self.dropout)
+        summary = layer.gather(self.tensors, block, self.inputs(layer, block, mailbox), self.dropout)
         block.memory[self.key(layer, "summary")] = mailbox.send_to_owners(self.key(layer, "summary"), summary)
 
     def update(self, layer: Layer, has_readers: bool, block: Block, mailbox: Mailbox) -> None:
@@ -71,16 +74,16 @@ class Pass:
     def output(self, layer: Layer, block: Block, mailbox: Mailbox) -> np.ndarray:
         """What the layer hands on, for own hosts and any copies that were sent. It can be taken once."""
         values = mailbox.with_copies(self.key(layer, "result"), block.memory.pop(self.key(layer, "result")))
-        hosts, scale = None, None
         if layer.norm:
             mean, variance = self.tensors[f"{layer.norm}.mean"], self.tensors[f"{layer.norm}.var"]
             if self.training:
                 hosts, mean, variance = batch_statistics(mailbox.total(self.key(layer, "moments"), (3, layer.width)))
             scale = ((variance + NORM_EPSILON) ** -0.5).astype(values.dtype)
             values = (values - mean.astype(values.dtype)) * scale
+            if self.training:
+                block.memory[self.key(layer, "hosts")], block.memory[self.key(layer, "scale")] = hosts, scale
         if self.training:
-            block.memory[self.key(layer, "standardised")] = values[: block.own]
-            block.memory[self.key(layer, "statistics")] = hosts, scale
+            block.memory[self.key(layer, "standardised")] = values
         return layer.activate(self.tensors, values) * self._kept(layer, block, values)
 
     def accept(self, layer: Layer, gradient: np.ndarray, block: Block, mailbox: Mailbox) -> None:
@@ -93,18 +96,13 @@ class Pass:
             mailbox.contribute(self.key(layer, "sums"), sums)
             block.report[f"{layer.norm}.beta"], block.report[f"{layer.norm}.gamma"] = sums
 
-    def resend(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
-        """Copies get the layer's result again for the way back, instead of carrying it through every shuffle."""
-        mailbox.send_to_copies(self.key(layer, "standardised"), block.memory[self.key(layer, "standardised")])
-
     def update_backward(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
-        for key in (self.key(source, "standardised") for source in layer.sources):
-            block.memory[key] = mailbox.with_copies(key, block.memory[key])
-        gradient, standardised, (hosts, scale), summary = (
-            block.memory.pop(self.key(layer, what)) for what in ("gradient", "standardised", "statistics", "summary")
+        gradient, standardised, summary = (
+            block.memory.pop(self.key(layer, what)) for what in ("gradient", "standardised", "summary")
         )
         gradient = add_rows(gradient, *mailbox.from_copies(self.key(layer, "gradient"), gradient))
         if layer.norm:
+            hosts, scale = (block.memory.pop(self.key(layer, what)) for what in ("hosts", "scale"))
             # Subtracting the mean cancels the layer's bias, whose gradient is therefore exactly zero.
             level, tilt = (mailbox.total(self.key(layer, "sums"), (2, layer.width)) / hosts).astype(gradient.dtype)
             gradient = (gradient - level - standardised * tilt) * (self.tensors[f"{layer.norm}.gamma"] * scale)
@@ -118,16 +116,22 @@ class Pass:
 
     def gather_backward(self, layer: Layer, block: Block, mailbox: Mailbox) -> None:
         signal = mailbox.with_copies(self.key(layer, "signal"), block.memory.pop(self.key(layer, "signal")))
-        # Activations are recomputed, which is cheaper than carrying them through the shuffles.
+        inputs, slopes = self.recomputed_inputs(layer, block)
+        d_inputs, gradients = layer.gather_backward(self.tensors, block, inputs, self.dropout, signal)
+        block.report.update(gradients)
+        self.hand_down(layer, d_inputs, slopes, block, mailbox)
+
+    def recomputed_inputs(self, layer: Layer, block: Block) -> tuple[np.ndarray, list[np.ndarray | float]]:
+        """The layer's input and the slope of each source's activation, which cost less to compute than to keep."""
         outputs, slopes = [], []
         for source in layer.sources:
             activated = source.activate(self.tensors, block.memory[self.key(source, "standardised")])
             kept = self._kept(source, block, activated)
             outputs.append(activated * kept)
             slopes.append(source.slope(activated) * kept)
-        inputs = _side_by_side(outputs or [block.inputs])
-        d_inputs, gradients = layer.gather_backward(self.tensors, block, inputs, self.dropout, signal)
-        block.report.update(gradients)
+        return _side_by_side(outputs or [block.inputs]), slopes
+
+    def hand_down(self, layer: Layer, d_inputs: np.ndarray, slopes: list, block: Block, mailbox: Mailbox) -> None:
         shares = np.hsplit(d_inputs, np.cumsum([source.width for source in layer.sources]))
         for source, share, slope in zip(layer.sources, shares, slopes):
             self.accept(source, share * slope, block, mailbox)
@@ -136,13 +140,18 @@ class Pass:
         return self.dropout.factors(layer.name, like, block.ids[: len(like)]) if layer.dropped else 1.0
 
 
-def forward_steps(levels: Sequence[Sequence[Layer]], passes: Sequence[Pass]) -> list[Step]:
+def forward_steps(levels: Sequence[Sequence[Layer]], passes: Sequence[Pass], relays: int = 0) -> list[Step]:
     """The steps after which ``Pass.output`` of the last level can be taken."""
     steps = []
     for level, following in zip(levels, [*levels[1:], []]):
         has_readers = any(layer.reads_neighbours for layer in following)
-        steps += [partial(run.gather, layer) for run in passes for layer in level]
-        steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
+        if isinstance(level[0], NeighbourSequence):
+            for turn in range(relays, -1, -1):
+                steps += [partial(relay.read, run, level[0], turn) for run in passes]
+                steps += [Shuffle.HUB_PARTS] if turn else []
+        else:
+            steps += [partial(run.gather, layer) for run in passes for layer in level]
+            steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
         steps += [partial(run.update, layer, has_readers) for run in passes for layer in level]
         if level[0].norm and any(run.training for run in passes):
             steps.append(Shuffle.VECTORS_AND_TOTALS)
@@ -151,14 +160,18 @@ def forward_steps(levels: Sequence[Sequence[Layer]], passes: Sequence[Pass]) ->
     return steps
 
 
-def backward_steps(levels: Sequence[Sequence[Layer]], run: Pass) -> list[Step]:
+def backward_steps(levels: Sequence[Sequence[Layer]], run: Pass, relays: int = 0) -> list[Step]:
     """The steps that follow ``Pass.accept`` for the last level and leave every gradient in the reports."""
     steps = []
     for level in reversed(levels):
-        steps += [partial(run.resend, source) for layer in level if layer.reads_neighbours for source in layer.sources]
         steps += [Shuffle.VECTORS_AND_TOTALS, *(partial(run.update_backward, layer) for layer in level)]
-        steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
-        steps += [partial(run.gather_backward, layer) for layer in level]
+        if isinstance(level[0], NeighbourSequence):
+            for turn in range(relays + 1):
+                steps += [Shuffle.HUB_PARTS] if turn else []
+                steps.append(partial(relay.read_backward, run, level[0], turn))
+        else:
+            steps += [Shuffle.HUB_PARTS] if level[0].reads_neighbours else []
+            steps += [partial(run.gather_backward, layer) for layer in level]
     return steps
 
 

@@ -1,0 +1,70 @@
+"""The lstm aggregator on a partitioned graph, forwards and backwards.
+
+A hub's senders are cut, in order, into chunks on neighbouring blocks, the last one with its owner. The blocks take
+*turns* from the farthest down to 0, each handing the LSTM's state to the next, and its gradient returns the same way.
+"""
+
+from typing import TYPE_CHECKING
+
+import numpy as np
+
+from hostweave.models.block import Block
+from hostweave.models.edge_sums import add_rows
+from hostweave.models.layers import NeighbourSequence
+from hostweave.models.messages import Mailbox
+
+if TYPE_CHECKING:
+    from hostweave.models.propagation import Pass
+
+
+def read(run: "Pass", layer: NeighbourSequence, turn: int, block: Block, mailbox: Mailbox) -> None:
+    """Run this turn's chunks. Turn 0 leaves the summaries of own hosts."""
+    inputs_key, topic = run.key(layer, "inputs"), run.key(layer, "state")
+    if turn == block.layout.relays:
+        block.memory[inputs_key] = run.inputs(layer, block, mailbox)
+    inputs = block.memory[inputs_key] if turn else block.memory.pop(inputs_key)
+    rows, src, lengths = _chunks(block, turn)
+    starts = np.zeros((block.targets, 2 * layer.in_width), inputs.dtype)
+    continued, handed = mailbox.receive(topic, starts)
+    starts[block.rows_of(continued)] = handed
+    _, ends = layer.lstm.forward(run.tensors, inputs[src], lengths, starts)
+    if run.training:
+        block.memory[f"{topic}/{turn}/places"], block.memory[f"{topic}/{turn}"] = continued, handed
+    if turn:
+        mailbox.send(topic, np.full(len(rows), (block.index - 1) % block.layout.blocks), block.places[rows], ends[rows])
+    else:
+        block.memory[run.key(layer, "summary")] = np.hstack([inputs[: block.own], ends[: block.own, : layer.in_width]])
+
+
+def read_backward(run: "Pass", layer: NeighbourSequence, turn: int, block: Block, mailbox: Mailbox) -> None:
+    """Differentiate this turn's chunks. The last turn hands the gradient of the inputs to the layers below."""
+    total_key, topic, width = run.key(layer, "d_inputs"), run.key(layer, "state"), layer.in_width
+    inputs, slopes = run.recomputed_inputs(layer, block)
+    _, src, lengths = _chunks(block, turn)
+    starts, d_ends = np.zeros((2, block.targets, 2 * width), inputs.dtype)
+    continued = block.memory.pop(f"{topic}/{turn}/places")
+    starts[block.rows_of(continued)] = block.memory.pop(f"{topic}/{turn}")
+    if turn:
+        places, owed = mailbox.receive(topic, d_ends)
+        d_inputs, d_ends[block.rows_of(places)] = block.memory.pop(total_key), owed
+    else:
+        d_inputs, signal = np.zeros_like(inputs), block.memory.pop(run.key(layer, "signal"))
+        d_inputs[: block.own], d_ends[: block.own, :width] = np.hsplit(signal, 2)
+
+    steps, tape = inputs[src], []
+    layer.lstm.forward(run.tensors, steps, lengths, starts, tape)
+    d_steps, d_starts, gradients = layer.lstm.backward(run.tensors, steps, tape, np.zeros_like(steps), d_ends)
+    block.add_to_report(gradients)
+    d_inputs = add_rows(d_inputs, src, d_steps)
+    if turn == block.layout.relays:
+        run.hand_down(layer, d_inputs, slopes, block, mailbox)
+    else:
+        block.memory[total_key], earlier = d_inputs, (block.index + 1) % block.layout.blocks
+        mailbox.send(topic, np.full(len(continued), earlier), continued, d_starts[block.rows_of(continued)])
+
+
+def _chunks(block: Block, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The targets whose turn it is, their senders in order, and every target's number of those."""
+    is_due = (block.index - block.layout.owner(block.places[: block.targets])) % block.layout.blocks == turn
+    edges = is_due[block.edges.dst]
+    return np.flatnonzero(is_due), block.edges.src[edges], np.bincount(block.edges.dst[edges], minlength=block.targets)

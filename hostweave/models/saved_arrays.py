@@ -1,0 +1,40 @@
+"""The arrays that a block keeps from stage to stage, which stay out of the shuffles."""
+
+from collections.abc import Iterator, Mapping, MutableMapping
+
+import numpy as np
+
+from hostweave import task_files
+
+
+class SavedArrays(MutableMapping):
+    """Arrays by name. Each is written to the shared ``folder`` once, and read only by a stage that asks for it."""
+
+    def __init__(self, folder: str, files: Mapping[str, str] | None = None):
+        self._folder, self._files, self._at_hand = folder, dict(files or {}), {}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self._at_hand:
+            with task_files.opened(self._folder, self._files[name]) as stream, np.load(stream) as arrays:
+                self._at_hand[name] = arrays[name]
+        return self._at_hand[name]
+
+    def __setitem__(self, name: str, array: np.ndarray) -> None:
+        self._files[name], self._at_hand[name] = None, array
+
+    def __delitem__(self, name: str) -> None:
+        del self._files[name]
+        self._at_hand.pop(name, None)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._files)
+
+    def __len__(self) -> int:
+        return len(self._files)
+
+    def save(self, file: str) -> dict[str, str]:
+        """Write the arrays that are new into ``file``, and return the file of every array."""
+        if new := {name: self._at_hand[name] for name, saved_in in self._files.items() if saved_in is None}:
+            with task_files.created(self._folder, file) as stream:
+                np.savez(stream, **new)
+        return self._files | dict.fromkeys(new, file)

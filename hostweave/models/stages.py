@@ -1,11 +1,14 @@
-"""Running work on every block of a graph, with Spark shuffles carrying the messages between blocks."""
+"""Running work on every block of a graph, as a chain of ``mapInArrow`` steps with shuffles between them.
+
+Only vectors that another block needs are shuffled. A block's edges are written to the shared folder once, and so is
+each array that it keeps for a later stage.
+"""
 
 import gc
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import cache, partial
@@ -18,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from hostweave import files
 from hostweave.models.block import Block, Layout
-from hostweave.models.messages import MESSAGE_SCHEMA, Mailbox, as_cells
+from hostweave.models.messages import MESSAGE_SCHEMA, Mailbox, message_rows
+from hostweave.models.saved_arrays import SavedArrays
 from hostweave.scratch import checkpointed
-from hostweave.session import session_settings
 
 _MESSAGES = from_arrow_schema(MESSAGE_SCHEMA)
-_STATE_TOPIC = "state"
-_STATE_CELL_BYTES = 1 << 20
+_KEPT = ("memory", "report")
 _EVERY_BLOCK = -1
 
 
@@ -47,6 +50,7 @@ class PartitionedGraph:
     rows: DataFrame
     opened: Callable[[pa.Table], tuple[Block, pa.Table]]
     layout: Layout
+    folder: str
     has_hubs: bool
     fan_in: int
 
@@ -56,43 +60,51 @@ class PartitionedGraph:
         finish: Callable[[Block, Mailbox], pa.Table],
         schema: StructType | str,
         hold: Callable[[DataFrame], DataFrame] = checkpointed,
+        name: str | None = None,
     ) -> DataFrame:
         """Apply the steps to every block and return the rows that ``finish`` makes of it.
 
-        Each stage is a pure function of its shuffled input, so Spark can rerun any lost task. A shuffle in which
-        nothing could change blocks is left out. ``hold`` keeps messages that are read twice.
+        Each stage is a pure function of what earlier ones gave, so Spark can rerun any lost task. A shuffle in which
+        nothing could change blocks is left out. ``hold`` keeps messages that are read twice, and ``name`` is the
+        subfolder for kept arrays.
         """
-        few_blocks = self.layout.blocks <= self.fan_in
+        few_blocks, name = self.layout.blocks <= self.fan_in, name or uuid.uuid4().hex
         receivers = range(self.layout.blocks) if few_blocks else [_EVERY_BLOCK]
         rows, opened, pending = self.rows, self.opened, []
-        for step in steps:
+        for number, step in enumerate(steps):
             if not self._crosses_blocks(step):
                 pending.append(step)
                 continue
-            sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, _carry), _MESSAGES)
+            put_aside = partial(_put_aside, f"{name}/{number}")
+            sent = rows.mapInArrow(partial(_run_stage, opened, pending, receivers, put_aside), _MESSAGES)
             if step is Shuffle.VECTORS_AND_TOTALS and not few_blocks:
                 sent = self._with_totals_delivered(hold(sent))
-            rows, opened, pending = sent.repartitionById(self.layout.blocks, "block"), _unpack, []
+            rows, pending = sent.repartitionById(self.layout.blocks, "block"), []
+            opened = partial(_taken_up, self.layout, self.folder)
         return rows.mapInArrow(partial(_run_stage, opened, pending, receivers, finish), schema)
 
     def report(self, steps: Sequence[Step]) -> dict[str, np.ndarray]:
         """Apply the steps and add up what they put into each block's ``report``, as flat arrays."""
+        name = uuid.uuid4().hex
         with ExitStack() as afterwards:
 
             def cached(messages: DataFrame) -> DataFrame:
                 afterwards.callback(messages.unpersist)
                 return messages.persist(StorageLevel.DISK_ONLY)
 
-            sums = _add_up(self._few_per_topic(self.run(steps, _reported, _MESSAGES, cached), self.fan_in).toArrow())
-        return {row["topic"]: np.frombuffer(row["vectors"]) for row in sums.to_pylist()}
+            system, kept_arrays = files.locate(self.rows.sparkSession, f"{self.folder}/{name}")
+            afterwards.callback(system.delete, kept_arrays, True)
+            parts = self.run(steps, _reported, _MESSAGES, cached, name)
+            return _sums(self._few_per_topic(parts, self.fan_in).toArrow())
 
-    @contextmanager
-    def reused(self) -> Iterator["PartitionedGraph"]:
-        """The same graph with its blocks built once, for many runs."""
-        packed = checkpointed(self.run([], _carry, _MESSAGES))
+    def stored(self) -> "PartitionedGraph":
+        """The same graph with its blocks built and written once, for many runs."""
+        built = self.run([], partial(_put_aside, "built"), _MESSAGES).count()
         # Partitions are fixed by the layout, so adaptive execution would only add a planning step per shuffle.
-        with session_settings(packed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            yield replace(self, rows=packed, opened=_unpack)
+        session = self.rows.sparkSession.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        rows = session.range(built, numPartitions=self.layout.blocks)
+        return replace(self, rows=rows, opened=partial(_reopened, self.layout, self.folder))
 
     def _crosses_blocks(self, step: Step) -> bool:
         return isinstance(step, Shuffle) and self.layout.blocks > 1 and (self.has_hubs or step is not Shuffle.HUB_PARTS)
@@ -139,35 +151,46 @@ def _exempt_imports_from_collection() -> None:
     gc.freeze()
 
 
-def _carry(block: Block, mailbox: Mailbox) -> pa.Table:
-    """The block's messages, and the block as a message to itself."""
-    state = np.frombuffer(pickle.dumps(block, pickle.HIGHEST_PROTOCOL), np.uint8)
-    cells = as_cells(state, np.append(np.arange(0, len(state), _STATE_CELL_BYTES), len(state)))
-    headers = [[block.index] * len(cells), [_STATE_TOPIC] * len(cells), range(len(cells)), [b""] * len(cells)]
-    return pa.concat_tables([pa.table([*headers, cells], schema=MESSAGE_SCHEMA), mailbox.outgoing()])
+def _put_aside(stage: str, block: Block, mailbox: Mailbox) -> pa.Table:
+    """Save what the block keeps. Return its messages, and rows to itself that name the files."""
+    rows = [{"block": block.index, "topic": "structure", "file": block.save_structure()}]
+    for kind in _KEPT:
+        saved = getattr(block, kind).save(f"{stage}/{kind}-{block.index}.npz")
+        rows += [{"block": block.index, "topic": f"{kind}:{name}", "file": file} for name, file in saved.items()]
+    return pa.concat_tables([pa.Table.from_pylist(rows, MESSAGE_SCHEMA), mailbox.outgoing()])
+
+
+def _taken_up(layout: Layout, folder: str, messages: pa.Table) -> tuple[Block, pa.Table]:
+    block = Block.load(messages["block"][0].as_py(), layout, folder)
+    notes = messages.select(["topic", "file"]).drop_null().to_pylist()
+    saved = [(*note["topic"].partition(":"), note["file"]) for note in notes]
+    for kind in _KEPT:
+        setattr(block, kind, SavedArrays(folder, {name: file for owner, _, name, file in saved if owner == kind}))
+    return block, messages
 
 
-def _unpack(messages: pa.Table) -> tuple[Block, pa.Table]:
-    headers = enumerate(zip(messages["topic"].to_pylist(), messages["sender"].to_pylist()))
-    cells = sorted((turn, row) for row, (topic, turn) in headers if topic == _STATE_TOPIC)
-    return pickle.loads(b"".join(messages["vectors"][row].as_buffer() for _, row in cells)), messages
+def _reopened(layout: Layout, folder: str, numbers: pa.Table) -> tuple[Block, pa.Table]:
+    return Block.load(numbers["id"][0].as_py(), layout, folder), MESSAGE_SCHEMA.empty_table()
 
 
 def _reported(block: Block, _: Mailbox) -> pa.Table:
-    return _sums_table(block.report, block.index)
+    return _sums_table(dict(block.report), block.index)
+
+
+def _sums(parts: pa.Table) -> dict[str, np.ndarray]:
+    sums, parts = {}, parts.sort_by("id")
+    for topic, part in zip(parts["topic"].to_pylist(), parts["float64"]):
+        sums[topic] = sums.get(topic, 0) + part.values.to_numpy()
+    return sums
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
-    sums = defaultdict(float)
-    rows = parts.sort_by("sender").to_pylist()
-    for row in rows:
-        sums[row["topic"]] += np.frombuffer(row["vectors"])
-    return _sums_table(sums, rows[0]["sender"] if rows else 0)
+    return _sums_table(_sums(parts), parts["sender"][0].as_py())
 
 
-def _sums_table(sums: Mapping[str, np.ndarray], sender: int) -> pa.Table:
+def _sums_table(sums: dict[str, np.ndarray], sender: int) -> pa.Table:
     rows = [
-        {"block": _EVERY_BLOCK, "topic": topic, "sender": sender, "ids": b"", "vectors": np.float64(part).tobytes()}
+        message_rows(topic, sender, np.array([_EVERY_BLOCK]), np.array([sender]), np.float64(part).reshape(1, -1))
         for topic, part in sums.items()
     ]
-    return pa.Table.from_pylist(rows, MESSAGE_SCHEMA)
+    return pa.Table.from_batches(rows, MESSAGE_SCHEMA).combine_chunks()

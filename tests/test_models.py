@@ -12,7 +12,7 @@ from hostweave.models.optimization import Progress, TrainingSettings, TrainingSt
 from hostweave.models.partitioning import BlockLimits, partition_graph
 from hostweave.models.scoring import embed_by_sequences, score_hosts
 from hostweave.models.store import load_saved_model
-from hostweave.models.temporal import fit_sequences
+from hostweave.models.temporal import fit_sequences, score_sequence
 from hostweave.models.training import fit_hosts
 from hostweave.operators.graph import GraphSettings, host_graph
 from hostweave.plans.graph_building import snapshot_graphs
@@ -20,6 +20,7 @@ from hostweave.sources.tables import read_table
 from tests import brute_force, dense_models
 from tests.brute_force import Graph
 from tests.building import frame, hub_network
+from tests.comparing import assert_same_rows
 
 FLOWS = hub_network()
 DENSE = Graph(FLOWS)
@@ -51,9 +52,9 @@ def random_model(architecture: Architecture) -> Model:
 
 
 def small_blocks(architecture: Architecture) -> BlockLimits:
-    if architecture.aggregator == "lstm":
-        return BlockLimits(shuffle_cells=1)
-    return BlockLimits(most_cells=24 * architecture.width(), hub_senders=3)
+    # Under the lstm aggregator, the hub's senders fill three blocks.
+    rows = 9 if architecture.aggregator == "lstm" else 24
+    return BlockLimits(most_cells=rows * architecture.width(), hub_senders=3)
 
 
 def dense_embeddings(architecture, tensors, training=False):
@@ -80,6 +81,12 @@ def test_no_block_holds_all_edges_of_the_hub(graph):
     assert sum(row["count"] for row in into_hub) == DENSE.adjacency[:, DENSE.ids["h0"]].sum()
 
 
+def test_no_block_holds_all_senders_of_the_hub_when_they_are_read_in_order(graph):
+    blocks = partition_graph(graph, F.array(F.lit(1.0)), 1, limits=BlockLimits(most_cells=9), in_order=True)
+    into_hub = blocks.rows.where(f"kind = 'edge' AND place = {sorted(DENSE.ips).index('h0')}").groupBy("block").count()
+    assert blocks.layout.relays == 2 and sorted(row["count"] for row in into_hub.collect())[1:] == [9, 9]
+
+
 @pytest.mark.parametrize("name", [name for name in ARCHITECTURES if name != "sage lstm"])
 def test_scores_across_blocks(graph, name):
     model = random_model(ARCHITECTURES[name])
@@ -124,7 +131,7 @@ def test_training_with_dropout_does_not_depend_on_the_blocks(graph):
     assert (after["train_loss"] - before["train_loss"]) / 1e-7 == pytest.approx(before["gradient_norm"] ** 2, rel=1e-4)
 
 
-def test_the_sequence_model_is_differentiated_end_to_end(spark):
+def test_the_sequence_model_carries_state_and_gradient_across_segments(spark):
     model = random_model(Architecture("temporal", hidden_dim=3, num_layers=2))
     series = [Graph(members) for members in brute_force.snapshots(FLOWS).values()]
     bounds = np.cumsum([0] + [len(snapshot.ips) for snapshot in series])
@@ -137,16 +144,16 @@ def test_the_sequence_model_is_differentiated_end_to_end(spark):
     def loss(tensors):
         embeddings = dense_models.embed(tensors, "gcn", "none", adjacency, inputs, training=True)
         pooled = [part.mean(axis=0) for part in np.split(embeddings, bounds[1:-1])]
-        first_level = [dense_models.lstm(tensors, "lstm1", segment) for segment in (pooled[:4], pooled[4:])]
-        outputs = np.vstack([dense_models.lstm(tensors, "lstm2", segment) for segment in first_level])
+        outputs = dense_models.lstm(tensors, "lstm2", dense_models.lstm(tensors, "lstm1", pooled))
         return dense_models.balanced_loss(dense_models.linear(tensors, "head", outputs), y)
 
     snapshots = snapshot_graphs(frame(spark, FLOWS), GraphSettings(centralities=False))
     rows = [(turn, turn, label, "train") for turn, label in enumerate(y)]
     targets = frame(spark, rows, "time_window bigint, turn bigint, y int, split_name string")
-    limits = BlockLimits(shuffle_cells=1)
-    state = fit_sequences(snapshots, targets, TrainingState(model, model), ONE_PLAIN_EPOCH, 4, limits=limits)
+    start, limits = TrainingState(model, model), BlockLimits(least_cells=1)
+    state = fit_sequences(snapshots, targets, start, ONE_PLAIN_EPOCH, segment_length=4, limits=limits)
     assert_is_gradient(state, model.tensors, loss)
+    assert_same_rows(score_sequence(snapshots, model, segment_length=4), score_sequence(snapshots, model))
 
 
 def test_dropout_keeps_the_mean_and_changes_with_the_epoch():
