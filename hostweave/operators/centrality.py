@@ -1,7 +1,8 @@
 """Betweenness and closeness, both from one breadth-first search per source (Brandes 2001).
 
-A graph is searched by joins, one level at a time for all sources. One whose measured size allows it is instead
-copied to several tasks, which share its sources. Both ways give the same numbers.
+The searches advance by joins, one level at a time for a batch of sources. A batch is sized to reach a bounded number of
+pairs, and is reduced to sums per host and freed before the next begins. The arcs are partitioned once, with those of
+a hub in many buckets; if they measure small enough to broadcast, a level needs no shuffle at all.
 
 Exact work grows with the number of connected pairs. With ``samples``, every source draws a number between 0 and
 1 and every host gets a rate, about ``samples`` over the number of hosts that reach it. A search enters a host
@@ -10,56 +11,70 @@ so the paths that are followed are exact, a host reached by few others gets exac
 ``samples`` visits per edge.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import HostGraph
-from hostweave.operators.path_search import PATH_SUMS, REACH_HASHES, draw, reach_hash, search_share
-from hostweave.operators.reshaping import stacked
-from hostweave.operators.traversal import id_type, pack_parts, spread_minima
-from hostweave.scratch import checkpointed, lookup_table, staged
-from hostweave.session import concurrently
+from hostweave.operators.traversal import id_type, spread_minima
+from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, release
+from hostweave.session import session_settings
+
+PAIRS_PER_CORE = 3_000_000
+BUCKET_ARCS = 256
 
-SEARCH_LINKS = 2_000_000
+_PATH_SUMS = ("reached_by", "total_distance", "through")
+_REACH_HASHES = 16
+_PRIME = 2**31 - 1
+_BATCH_GROWTH = 8
+_PAIRS_WORTH_A_TASK = 50_000
+_PAIR = ["source", "node_id"]
 
 
 def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
     """The graph with ``betweenness``, ``closeness`` and ``clustering`` among its host features."""
-    paths, triangles = concurrently(
-        graph.nodes.sparkSession, lambda: with_path_centralities(graph, samples), lambda: with_clustering(graph)
-    )
-    nodes = paths.drop("reached_by", "total_distance").join(triangles.select("node_id", "clustering"), "node_id")
-    return graph.with_nodes(checkpointed(nodes))
+    paths = with_path_centralities(graph, samples).drop("reached_by", "total_distance")
+    return graph.with_nodes(checkpointed(paths.join(with_clustering(graph).select("node_id", "clustering"), "node_id")))
 
 
 def with_path_centralities(
-    graph: HostGraph, samples: int | None = None, task_links: int = SEARCH_LINKS, betweenness: bool = True
+    graph: HostGraph,
+    samples: int | None = None,
+    betweenness: bool = True,
+    pairs_per_core: int = PAIRS_PER_CORE,
+    bucket_arcs: int = BUCKET_ARCS,
 ) -> DataFrame:
     """The nodes with ``closeness``, the ``reached_by`` and ``total_distance`` behind it, and ``betweenness``.
 
     Distances are incoming and in hops. Sampling needs the dense ids of ``host_graph``. Without betweenness, the
-    joins need not walk the paths back.
+    paths need not be walked back.
     """
-    arcs = graph.arcs().where("src != dst")
-    if samples is not None and id_type(arcs) != "bigint":
+    spark, hosts = graph.nodes.sparkSession, _with_host_count(graph)
+    links = graph.arcs().where("src != dst").select("src", "dst")
+    if samples is not None and id_type(links) != "bigint":
         raise ValueError("Sampled centralities need integer node ids")
-    cores = arcs.sparkSession.sparkContext.defaultParallelism
-    parts = pack_parts(arcs.withColumn("src_lot", F.hash("src")), graph.keys, task_links, max_copies=cores)
-    shares = [arcs.limit(0).selectExpr("src AS node_id", *(f"0D AS {name}" for name in PATH_SUMS))]
-    if parts.packed is not None:
-        schema = f"node_id {id_type(arcs)}, " + ", ".join(f"{name} double" for name in PATH_SUMS)
-        shares.append(parts.packed.applyInArrow(lambda rows: search_share(rows, samples), schema))
-    if parts.oversized is not None:
-        rated = _with_rates(parts.oversized.select("src", "dst"), samples)
-        levels = _search_levels(rated)
-        shares += [
-            level.selectExpr("node_id", "1 / rate AS reached_by", f"{distance} / rate AS total_distance")
-            for distance, level in enumerate(levels, start=1)
-        ]
-        shares += _dependencies(levels, rated) if betweenness else []
-    sums = stacked(shares).groupBy("node_id").agg(*(F.sum(name).alias(name) for name in PATH_SUMS))
-    measured = _with_host_count(graph).join(sums, "node_id", "left").fillna(0.0, PATH_SUMS).selectExpr(
+    described = _described_hosts(links, samples, bucket_arcs)
+    most_sources = "hosts" if samples is None else f"least(hosts, {samples})"
+    host_count, most_pairs = hosts.selectExpr("count(*)", f"coalesce(sum({most_sources}), 1)").first()
+    cores = spark.sparkContext.defaultParallelism
+    # A checkpoint remembers how its rows are partitioned only if adaptive execution has not rearranged them.
+    fixed_partitions = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.shuffle.partitions": str(min(cores, math.ceil(most_pairs / _PAIRS_WORTH_A_TASK) + 1)),
+    }
+    unordered = checkpointed(_bucketed_arcs(links, broadcast_if_small(described)))
+    with session_settings(spark, fixed_partitions):
+        arcs = checkpointed(unordered.repartition("src", "bucket").sortWithinPartitions("src", "bucket"))
+        budget, sources = pairs_per_core * cores, described.where("buckets > 0")
+        # The first batch is safe even if everyone reaches everyone.
+        sums = _path_sums(sources, broadcast_if_small(arcs), betweenness, budget, budget / most_pairs, host_count)
+    release(described, unordered, arcs)
+
+    measured = hosts.join(sums, "node_id", "left").fillna(0.0, _PATH_SUMS).selectExpr(
         *graph.nodes.columns,
         "bigint(rint(reached_by)) AS reached_by",
         "bigint(rint(total_distance)) AS total_distance",
@@ -69,6 +84,25 @@ def with_path_centralities(
     return measured if betweenness else measured.drop("betweenness")
 
 
+def _path_sums(
+    sources: DataFrame, arcs: DataFrame, walks_back: bool, budget: int, share: float, hosts: int
+) -> DataFrame:
+    """Search from a ``share`` of the sources at a time, adapting it so that a batch reaches about ``budget`` pairs."""
+    lot, done, sums = F.pmod(F.xxhash64("node_id"), F.lit(_PRIME)), 0, []
+    while done < _PRIME:
+        first, done = done, done + math.ceil(min(max(share, 1 / max(hosts, 1)), 1) * _PRIME)
+        levels = _search_levels(sources.where(lot.between(first, done - 1)), arcs)
+        walked = _walked_back(levels[1:-1], arcs) if walks_back else []
+        pairs = reduce(DataFrame.union, [*walked, *map(_as_path_ends, levels[1 + len(walked) :])])
+        parts = reduce(DataFrame.union, sums, pairs.selectExpr("node_id", "1 / rate", "distance / rate", "through"))
+        totals = parts.toDF("node_id", *_PATH_SUMS).groupBy("node_id").agg(*(F.sum(s).alias(s) for s in _PATH_SUMS))
+        spent, sums = sums, [checkpointed(totals)]
+        if done < _PRIME:
+            share *= min(budget / max(pairs.count(), 1), _BATCH_GROWTH)
+        release(*levels, *walked, *spent)
+    return sums[0]
+
+
 def _with_host_count(graph: HostGraph) -> DataFrame:
     if not graph.keys:
         return graph.nodes.withColumn("hosts", F.lit(float(graph.nodes.count())))
@@ -76,42 +110,64 @@ def _with_host_count(graph: HostGraph) -> DataFrame:
     return graph.nodes.join(lookup_table(sizes), list(graph.keys))
 
 
-def _with_rates(arcs: DataFrame, samples: int | None) -> DataFrame:
-    """The arcs with the ``rate`` of the host that each leads to."""
-    arcs = staged(arcs)
+def _described_hosts(links: DataFrame, samples: int | None, bucket_arcs: int) -> DataFrame:
+    """Every linked host with the number of ``buckets`` that its arcs fill, its ``rate`` and its ``draw``."""
+    ends = links.selectExpr("stack(2, src, 1, dst, 0) AS (node_id, arcs)")
+    hosts = ends.groupBy("node_id").agg(F.expr(f"int(ceil(sum(arcs) / {bucket_arcs})) AS buckets"))
     if samples is None:
-        return arcs.withColumn("rate", F.lit(1.0))
-    hashes = {f"hash_{number}": reach_hash(F.col("node_id"), number) for number in range(REACH_HASHES)}
-    hosts = arcs.selectExpr("explode(array(src, dst)) AS node_id").distinct()
-    minima = spread_minima(arcs, hosts.withColumns(hashes))
-    rate = f"least(1D, {samples} * ({' + '.join(hashes)}) / {REACH_HASHES})"
-    return staged(arcs.join(minima.selectExpr("node_id AS dst", f"{rate} AS rate"), "dst"))
+        return checkpointed(hosts.selectExpr("*", "1D AS rate", "0D AS draw"))
+    # The minimum of such a hash over r hosts is about 1 / r. Draws are golden-ratio steps, which fill 0..1 evenly.
+    mixed = [f"((node_id % {_PRIME} * 1103515245 + {88675123 * (n + 1)}) % {_PRIME})" for n in range(_REACH_HASHES)]
+    hashes = {f"hash_{n}": F.expr(f"({value} * {value} % {_PRIME} + 1) / {_PRIME}") for n, value in enumerate(mixed)}
+    rate = f"least(1D, {samples} * ({' + '.join(hashes)}) / {_REACH_HASHES}) AS rate"
+    draw = f"node_id % {_PRIME} * 1327217885 % {_PRIME} / {_PRIME} AS draw"
+    minima = spread_minima(links, hosts.select("node_id").withColumns(hashes))
+    return checkpointed(hosts.join(minima.selectExpr("node_id", rate, draw), "node_id"))
+
+
+def _bucketed_arcs(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The arcs, each in a ``bucket`` of its sender and with the ``buckets`` and ``rate`` of its receiver."""
+    sent = links.join(hosts.selectExpr("node_id AS src", "buckets"), "src")
+    arcs = sent.selectExpr("src", "dst", "pmod(hash(dst), buckets) AS bucket")
+    return arcs.join(hosts.selectExpr("node_id AS dst", "buckets AS dst_buckets", "rate AS dst_rate"), "dst")
 
 
 def _steps_from(level: DataFrame, arcs: DataFrame) -> DataFrame:
-    steps = level.selectExpr("source", "node_id AS src", "paths").join(arcs, "src")
-    return steps.where(draw(F.col("source")) < F.col("rate")) if id_type(arcs) == "bigint" else steps
-
-
-def _search_levels(arcs: DataFrame) -> list[DataFrame]:
-    """Per distance from 1 up, the pairs of ``source`` and ``node_id`` with their number of shortest ``paths``."""
-    levels, level = [], staged(arcs.selectExpr("src AS source", "src AS node_id", "1D AS paths").distinct())
-    while not level.isEmpty():
-        levels.append(level)
-        arrivals = _steps_from(level, arcs).groupBy("source", F.col("dst").alias("node_id"))
-        arrivals = arrivals.agg(F.sum("paths").alias("paths"), F.max("rate").alias("rate"))
-        visited = stacked(earlier.select("source", "node_id") for earlier in levels)
-        level = staged(arrivals.join(visited, ["source", "node_id"], "left_anti"))
-    return levels[1:]
-
-
-def _dependencies(levels: list[DataFrame], arcs: DataFrame) -> list[DataFrame]:
-    """From the farthest level back, the weight of the paths that lead ``through`` each pair's host."""
-    pair = ["source", "node_id"]
-    walked = [level.withColumn("through", F.lit(0.0)) for level in levels[-1:]]
+    buckets = "posexplode(array_repeat(0, buckets)) AS (bucket, unused)"
+    leaving = level.selectExpr("source", "node_id AS src", "paths", "draw", "distance", buckets)
+    return leaving.join(arcs, ["src", "bucket"]).where("draw < dst_rate")
+
+
+def _search_levels(sources: DataFrame, arcs: DataFrame) -> list[DataFrame]:
+    """Per ``distance``, the pairs of ``source`` and ``node_id`` with their number of shortest ``paths``.
+
+    The first level holds the sources themselves, and the last is empty.
+    """
+    start = sources.selectExpr("node_id AS source", "*", "1D AS paths", "0 AS distance")
+    levels = [checkpointed(start.repartition("source"))]
+    visited = levels[0].selectExpr(*_PAIR, "distance AS known_distance")
+    arrived = [F.expr("sum(paths) AS paths"), F.expr("max(draw) AS draw"), F.expr("max(distance) + 1 AS distance")]
+    arrived += [F.expr("max(dst_rate) AS rate"), F.expr("max(dst_buckets) AS buckets")]
+    while len(levels) == 1 or not levels[-1].isEmpty():
+        arrivals = _steps_from(levels[-1], arcs).groupBy("source", F.col("dst").alias("node_id")).agg(*arrived)
+        new = arrivals.hint("shuffle_hash").join(visited, _PAIR, "left").where("known_distance IS NULL")
+        levels.append(checkpointed(new.drop("known_distance")))
+        visited = visited.union(levels[-1].select(*_PAIR, "distance"))
+    return levels
+
+
+def _as_path_ends(level: DataFrame) -> DataFrame:
+    return level.selectExpr(*_PAIR, "paths", "rate", "distance", "0D AS through")
+
+
+def _walked_back(levels: list[DataFrame], arcs: DataFrame) -> list[DataFrame]:
+    """All levels but the farthest, in reverse, with the weight of the paths that lead ``through`` each pair's host."""
+    walked = []
     for level in reversed(levels[:-1]):
-        beyond = walked[-1].selectExpr("source", "node_id AS dst", "(1 / rate + through) / paths AS due")
-        onward = _steps_from(level, arcs).join(beyond, ["source", "dst"]).withColumnRenamed("src", "node_id")
-        through = onward.groupBy(*pair).agg(F.expr("sum(paths * due) AS through"))
-        walked.append(staged(level.join(through, pair, "left").fillna(0.0, ["through"])))
-    return [level.select("node_id", "through") for level in walked]
+        farther = walked[-1] if walked else _as_path_ends(levels[-1])
+        beyond = farther.selectExpr("source", "node_id AS dst", "(1 / rate + through) / paths AS due")
+        onward = _steps_from(level, arcs).join(beyond.hint("shuffle_hash"), ["source", "dst"])
+        through = onward.groupBy("source", F.col("src").alias("node_id")).agg(F.expr("sum(paths * due) AS through"))
+        reached = _as_path_ends(level).drop("through").join(through.hint("shuffle_hash"), _PAIR, "left")
+        walked.append(checkpointed(reached.fillna(0.0, ["through"])))
+    return walked

@@ -6,7 +6,7 @@ belong together, which leaves a much smaller graph to settle. A hub's links span
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, local_numbering, lowest_linked, pack_parts, spread_minima
-from hostweave.scratch import checkpointed, lookup_table, ship_package, staged
+from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, ship_package, staged
+from hostweave.session import split_hot_keys
 
 TASK_LINKS = 500_000
 
@@ -35,6 +36,7 @@ def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int =
     which is contracted in turn. The number of hosts falls by a constant share in expectation, whatever the graph's
     diameter.
     """
+    split_hot_keys(links.sparkSession)
     tasks = _range_count(links, task_links)
     lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
     stars = staged(_per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint"))
@@ -53,7 +55,7 @@ def strong_components(graph: HostGraph, task_links: int = TASK_LINKS) -> DataFra
     """The nodes with a ``component`` id that two hosts share if each reaches the other."""
     if not graph.directed:
         return weak_components(graph, task_links)
-    links = graph.links()
+    links = checkpointed(_between_relays(graph.links())[0])
     tasks = _range_count(links, task_links)
     local = _per_range(links.select("src", "dst"), tasks, _merge_cycles, _leader_schema(links))
     merged = checkpointed(local.groupBy("node_id").agg(F.min("leader").alias("leader")))
@@ -92,9 +94,7 @@ def _cut_by_reach(links: DataFrame, sweep: int) -> tuple[DataFrame, DataFrame]:
     Hosts of one component have the same lowest lot ``above`` them, among their ancestors, and ``below`` them. So a
     link between hosts that differ in either lies on no cycle, and where both are one host's, that host is the leader.
     """
-    relays = checkpointed(links.selectExpr("src AS node_id").distinct().intersect(links.select("dst").distinct()))
-    for end in ("src", "dst"):
-        links = links.join(relays.withColumnRenamed("node_id", end), end, "left_semi")
+    links, relays = _between_relays(links)
     links = staged(links)
     lots = relays.selectExpr("node_id", f"struct(xxhash64(node_id, {sweep}) AS lot, node_id AS holder) AS lowest")
     above = spread_minima(links, lots).selectExpr("node_id", "lowest.holder AS above")
@@ -108,6 +108,16 @@ def _cut_by_reach(links: DataFrame, sweep: int) -> tuple[DataFrame, DataFrame]:
     return reach.where("above = below").selectExpr("node_id", "above AS leader"), staged(remaining)
 
 
+def _between_relays(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between hosts that both send and receive, which alone can lie on a cycle, and those hosts."""
+    ends = links.selectExpr("stack(2, src, 1, dst, 2) AS (node_id, role)")
+    relays = checkpointed(ends.groupBy("node_id").agg(F.bit_or("role").alias("roles")).where("roles = 3").drop("roles"))
+    known = broadcast_if_small(relays)
+    for end in ("src", "dst"):
+        links = links.join(known.withColumnRenamed("node_id", end), end, "left_semi")
+    return links, relays
+
+
 def _relabelled(rows: DataFrame, host: str, leaders: DataFrame, name: str) -> DataFrame:
     """Set the column ``name`` to the leader of each row's ``host``, or to that host if it has none."""
     joined = rows.join(leaders.selectExpr(f"node_id AS {host}", "leader AS _leader"), host, "left")
@@ -144,30 +154,29 @@ def _merge_linked(links: pa.Table) -> pa.Table:
 
 
 def _merge_cycles(links: pa.Table) -> pa.Table:
-    """Point every host on a cycle of these links at one host of its strong component (Kosaraju's algorithm)."""
+    """Point every host on a cycle of these links at one host of its strong component, as ``_cut_by_reach`` does."""
     # Sorted, so that a retried task picks the same leaders.
     hosts, src, dst = local_numbering(links.sort_by([("src", "ascending"), ("dst", "ascending")]))
-    successors, predecessors = [[] for _ in range(len(hosts))], [[] for _ in range(len(hosts))]
-    for sender, receiver in zip(src.tolist(), dst.tolist()):
-        successors[sender].append(receiver)
-        predecessors[receiver].append(sender)
-    finished = [host for _, host in _depth_first(successors, range(len(hosts)))]
-    leader, member = np.array(list(_depth_first(predecessors, reversed(finished)))).T
+    leader, chance = np.arange(len(hosts)), np.random.default_rng(0)
+    while len(src):
+        lots = chance.permutation(len(hosts))
+        above, below = _lowest_reaching(lots, src, dst), _lowest_reaching(lots, dst, src)
+        complete = (above == below) & (above != lots)
+        leader[complete] = np.argsort(lots)[above[complete]]
+        undecided = (above[src] == above[dst]) & (below[src] == below[dst]) & (above[src] != below[src])
+        src, dst = src[undecided], dst[undecided]
     on_cycle = np.bincount(leader)[leader] > 1
-    return pa.table({"node_id": hosts.take(member[on_cycle]), "leader": hosts.take(leader[on_cycle])})
-
-
-def _depth_first(neighbours: list[list[int]], starts: Iterable[int]) -> Iterator[tuple[int, int]]:
-    """Each host as the search leaves it, with the start from which it was found. Empties ``neighbours``."""
-    seen = bytearray(len(neighbours))
-    for start in starts:
-        path = [] if seen[start] else [start]
-        while path:
-            seen[path[-1]] = True
-            onward = neighbours[path[-1]]
-            while onward and seen[onward[-1]]:
-                onward.pop()
-            if onward:
-                path.append(onward.pop())
-            else:
-                yield start, path.pop()
+    return pa.table({"node_id": hosts, "leader": hosts.take(leader)}).filter(on_cycle)
+
+
+def _lowest_reaching(lots: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each host, the lowest lot among those that reach it. Only hosts whose value fell pass it on."""
+    fan_out, targets = np.bincount(src, minlength=len(lots)), dst[np.argsort(src)]
+    last_link, lowest, fallen = np.cumsum(fan_out), lots.copy(), np.flatnonzero(fan_out)
+    while len(fallen):
+        counts = fan_out[fallen]
+        reached = targets[np.repeat(last_link[fallen] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        offers = np.repeat(lowest[fallen], counts)
+        fallen = np.unique(reached[offers < lowest[reached]])
+        np.minimum.at(lowest, reached, offers)
+    return lowest

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hostweave.scratch import checkpointed, lookup_table, ship_package
+from hostweave.scratch import checkpointed, lookup_table, release, ship_package
 
 _LINKS_WORTH_A_TASK = 2_000
 _LINKS_PER_PACKED_TASK = 200_000
@@ -51,7 +51,8 @@ def spread_minima(links: DataFrame, values: DataFrame) -> DataFrame:
         offers = state.where("fell").withColumnRenamed("node_id", "src").join(links, "src")
         offers = offers.selectExpr("dst AS node_id", *names, "false AS own")
         held = state.selectExpr("node_id", *names, "true AS own")
-        state = checkpointed(held.union(offers).groupBy("node_id").agg(*lowest, fell))
+        spent, state = state, checkpointed(held.union(offers).groupBy("node_id").agg(*lowest, fell))
+        release(spent)
     return state.drop("fell")
 
 
@@ -63,11 +64,10 @@ class SizedParts:
     oversized: DataFrame | None
 
 
-def pack_parts(links: DataFrame, keys: Sequence[str], max_links: int, max_copies: int = 1) -> SizedParts:
+def pack_parts(links: DataFrame, keys: Sequence[str], max_links: int) -> SizedParts:
     """Measure the parts that ``keys`` tell apart, and deal those of up to ``max_links`` links out to tasks.
 
-    Small parts share a task. A larger one goes to up to ``max_copies`` tasks, which can divide the work on it
-    by the columns ``copy`` and ``copies``. Oversized parts are left for an algorithm made of joins.
+    Small parts share a task. Oversized parts are left for an algorithm made of joins.
     """
     spark = links.sparkSession
     if keys:
@@ -76,22 +76,15 @@ def pack_parts(links: DataFrame, keys: Sequence[str], max_links: int, max_copies
     else:
         size = F.lit(links.count()).alias("size")
         sizes, sized = spark.range(1, numPartitions=1).select(size), links.select("*", size)
-    fits, copies = f"size <= {max_links}", f"int(least({max_copies}, ceil(size / {_LINKS_WORTH_A_TASK})))"
-    load, widest, any_oversized = sizes.selectExpr(
-        f"sum(if({fits}, bigint(size) * {copies}, 0))", f"max(if({fits}, {copies}, 0))", f"any(NOT {fits})"
-    ).collect()[0]
+    fits = f"size <= {max_links}"
+    load, any_oversized = sizes.selectExpr(f"sum(if({fits}, size, 0))", f"any(NOT {fits})").collect()[0]
     oversized = sized.where(f"NOT {fits}").drop("size") if any_oversized else None
     if not load:
         return SizedParts(None, oversized)
 
     ship_package(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(load / _LINKS_WORTH_A_TASK))
-    tasks = max(widest, busy_cores, math.ceil(load / _LINKS_PER_PACKED_TASK)) if keys else widest
-    first_task = F.pmod(F.hash(*keys), F.lit(tasks)) if keys else F.lit(0)
-    dealt = (
-        sized.where(fits)
-        .selectExpr("*", f"{copies} AS copies", f"explode(sequence(0, {copies} - 1)) AS copy")
-        .withColumn("task", (first_task + F.col("copy")) % tasks)
-        .drop("size", *keys)
-    )
+    tasks = max(busy_cores, math.ceil(load / _LINKS_PER_PACKED_TASK)) if keys else 1
+    task = F.pmod(F.hash(*keys), F.lit(tasks)) if keys else F.lit(0)
+    dealt = sized.where(fits).withColumn("task", task).drop("size", *keys)
     return SizedParts(dealt.repartitionById(tasks, "task").groupBy("task"), oversized)

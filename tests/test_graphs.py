@@ -3,12 +3,12 @@ import random
 import numpy as np
 import pytest
 
+from hostweave import scratch
 from hostweave.operators.centrality import with_path_centralities
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.components import named_components, strong_components, weak_components
 from hostweave.operators.graph import GraphSettings, address_graph, host_graph
 from hostweave.operators.graph_statistics import graph_statistics
-from hostweave.operators.traversal import pack_parts
 from hostweave.plans.graph_building import snapshot_graphs
 from hostweave.schema import CENTRALITY_FEATURES
 from hostweave.sources.reports import figures
@@ -79,32 +79,51 @@ def test_strong_components_of_a_graph_too_large_for_a_task(spark):
     assert_same_rows(found, expected_components(dense, reaches & reaches.T))
 
 
-@pytest.mark.parametrize("directed, task_links", [(True, 10), (False, 10), (False, 1000)])
-def test_path_centralities_by_joins_and_in_tasks(spark, directed, task_links):
+def test_strong_components_inside_a_task(spark):
+    chance = random.Random(1)
+    ring = [(f"r{n}", f"r{(n + 1) % 60}") for n in range(60)]
+    flows = flows_along(ring + [(n, n + chance.randint(-4, 6)) for n in range(200) for _ in range(2)])
+    dense = Graph(flows)
+    reaches = dense.shortest_paths()[0] >= 0
+    found = named_components(strong_components(address_graph(frame(spark, flows))))
+    assert_same_rows(found, expected_components(dense, reaches & reaches.T))
+
+
+def test_hot_keys_are_split_in_any_session(spark):
+    session = spark.newSession()
+    address_graph(frame(session, SIX_HOSTS))
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+@pytest.mark.parametrize("directed, broadcast_bytes, pairs_per_core", [(True, -1, 1000), (False, 1 << 20, 20)])
+def test_path_centralities_with_split_hubs(spark, monkeypatch, directed, broadcast_bytes, pairs_per_core):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
     flows = hub_network(hosts=14, flows=50)
-    found = with_path_centralities(address_graph(frame(spark, flows), directed), task_links=task_links)
+    graph = address_graph(frame(spark, flows), directed)
+    found = with_path_centralities(graph, pairs_per_core=pairs_per_core, bucket_arcs=2)
     assert_same_rows(found.select(*PATH_COLUMNS), Graph(flows, directed).hosts(centralities=True))
 
 
-def test_small_and_oversized_snapshots_in_one_series(spark):
+def test_snapshots_of_a_series_are_measured_apart(spark):
     flows = hub_network(hosts=7, flows=45)
     series = {window: Graph(members) for window, members in snapshots(flows).items()}
     fewest_links = min(int(dense.adjacency.sum() - dense.adjacency.trace()) for dense in series.values())
     graphs = snapshot_graphs(frame(spark, flows), GraphSettings(centralities=False))
-    parts = pack_parts(graphs.links(), graphs.keys, fewest_links)
-    assert parts.packed is not None and parts.oversized is not None
-
     hosts = [host | {"time_window": window} for window, dense in series.items() for host in dense.hosts(True)]
-    found = with_path_centralities(graphs, task_links=fewest_links)
-    assert_same_rows(found.select("time_window", *PATH_COLUMNS), hosts)
+    assert_same_rows(with_path_centralities(graphs).select("time_window", *PATH_COLUMNS), hosts)
     in_tasks, contracted = (named_components(weak_components(graphs, links)) for links in (1000, fewest_links))
     assert_same_rows(in_tasks, contracted)
 
 
-def test_both_searches_draw_the_same_sample(spark):
-    graph = host_graph(frame(spark, hub_network(hosts=20, flows=120)))
-    in_tasks, by_joins = (with_path_centralities(graph, 6, links).select(*PATH_COLUMNS) for links in (1000, 10))
-    assert_same_rows(in_tasks, by_joins)
+def test_sampled_directed_centralities_are_close_where_far_more_sources_arrive_than_are_sampled(spark):
+    flows = hub_network(hosts=700, flows=6000)
+    dense = Graph(flows)
+    exact = dense.centralities()
+    estimate = with_path_centralities(host_graph(frame(spark, flows)), 128).toPandas().set_index("ip").loc[dense.ips]
+    assert np.median(exact["reached_by"]) > 5 * 128
+    assert np.isclose(estimate.closeness, exact["closeness"]).mean() < 0.1
+    assert np.isclose(estimate.closeness, exact["closeness"], rtol=0.15).mean() >= 0.95
+    assert abs(estimate.betweenness - exact["betweenness"]).sum() <= 0.35 * exact["betweenness"].sum()
 
 
 def test_sampled_centralities_are_close_on_a_graph_far_larger_than_the_sample(spark):
