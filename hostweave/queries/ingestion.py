@@ -16,14 +16,14 @@ from hostweave.sources.flow_tables import read_flows, write_flows
 from hostweave.sources.tables import read_table
 
 
-def drop_folder(spark: SparkSession, tables: str, folder: str | None = None) -> FlowFiles:
-    """The sensor files in ``folder``, or else those that are archived among the tables."""
-    return open_drop_folder(spark, folder or f"{tables}/flow_files.parquet")
+def drop_folder(spark: SparkSession, tables: str) -> FlowFiles:
+    """The sensor files that are archived among the tables. Queries read them unless given other ``exports``."""
+    return open_drop_folder(spark, f"{tables}/flow_files.parquet")
 
 
-def ingest_flow_files(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+def ingest_flow_files(spark: SparkSession, tables: str, exports: FlowFiles | None = None) -> DataFrame:
     """Every measure of every record in the sensor files, as stored in the combined flow table."""
-    flows = ingest(drop_folder(spark, tables, folder), scratch_path(spark, "ingested"))
+    flows = ingest(exports or drop_folder(spark, tables), scratch_path(spark, "ingested"))
     return one_row_per_measure(flows, MEASURES, ["row_id", "file_name", *ENDPOINT_TYPES, "time_text", "label"])
 
 
@@ -37,9 +37,9 @@ def flow_file_columns(spark: SparkSession, tables: str) -> DataFrame:
     return drop_folder(spark, tables).merged_columns()
 
 
-def preprocess_flows(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+def preprocess_flows(spark: SparkSession, tables: str, exports: FlowFiles | None = None) -> DataFrame:
     """The sensor files as cleaned, labelled and scaled flows, read back from the published CSV."""
-    exports, taxonomy = drop_folder(spark, tables, folder), read_table(spark, tables, "attack_taxonomy")
+    exports, taxonomy = exports or drop_folder(spark, tables), read_table(spark, tables, "attack_taxonomy")
     return preprocess(exports, taxonomy, scratch_path(spark, "processed")).select(*GRAPH_COLUMNS)
 
 

@@ -1,20 +1,18 @@
 """Loading sensor exports: CSV files that each have their own header and encoding.
 
-A file is *excluded* by its name. Otherwise it has *failed* if it lacks a header or a record has more fields than
-the header, is *empty* if it has only a header, and else is *loaded*. It is UTF-8 if all of it is valid UTF-8, and
-Latin-1 if not. Empty lines are ignored and no field spans lines. Only loaded files give records, and a bad file
-never stops the others.
+A file is *excluded* by its name. Otherwise it has *failed* if it cannot be read, lacks a header or has a record with
+more fields than the header, is *empty* if it has only a header, and else is *loaded*. It is UTF-8 if all of it is valid
+UTF-8, and Latin-1 if not. Empty lines are ignored and no field spans lines. Only loaded files give records, and a bad
+file never stops the others.
 """
 
 import logging
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostweave import files
 from hostweave.functions.csv_text import (
     NULL_TOKENS,
     header_texts,
@@ -27,13 +25,16 @@ from hostweave.functions.sql import with_expressions
 from hostweave.operators.imputation import nullify_non_finite
 from hostweave.operators.ranking import numbered, with_total_before
 from hostweave.schema import FLOW_TYPES
-from hostweave.scratch import checkpointed, lookup_table, spread, staged
+from hostweave.scratch import checkpointed, lookup_table, spread
+from hostweave.sources.folders import PIECE_BYTES, cut_into_pieces, folder_listing, read_pieces
 from hostweave.sources.tables import TABLE_SCHEMAS
 
 log = logging.getLogger(__name__)
 
 _MANIFEST_COLUMNS = ("file_name", "status", "size_bytes", "encoding", "header_fields", "records", "reason")
 _LAYOUT_COLUMNS = ("is_utf8", "slots", "extra_slots")
+_BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
+_LINES_PER_SHARE = 1000
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,10 @@ def open_drop_folder(spark: SparkSession, path: str, rules: FileRules = FileRule
 
 
 def from_file_rows(rows: DataFrame, rules: FileRules = FileRules()) -> FlowFiles:
-    """Exports that are rows of ``file_name`` and ``file_bytes``, in a table or a stream. Nothing is shuffled."""
+    """Exports that are rows of ``file_name`` and ``file_bytes``, in a table or a stream.
+
+    A file's lines are dealt out before the costly typing, in case it dwarfs the others.
+    """
     content = F.when(rules.admits("file_name"), F.col("file_bytes"))
     size = "size_bytes" if "size_bytes" in rows.columns else "bigint(length(file_bytes)) AS size_bytes"
     texts = _computed_once(
@@ -119,58 +123,60 @@ def from_file_rows(rows: DataFrame, rules: FileRules = FileRules()) -> FlowFiles
         is_utf8=F.is_valid_utf8(content.cast("string")),
         text=F.decode(content, "ISO-8859-1"),
     )
-    without_mark = F.regexp_replace("text", r"\A\xEF\xBB\xBF", "")
-    text = F.when(F.col("is_utf8"), without_mark).otherwise(F.col("text"))
-    split = _computed_once(texts, lines=F.array_remove(F.split(text, r"\r?\n|\r\z"), ""))
-    field_counts = F.transform("lines", lambda line: F.size(split_fields(line)))
+    text = F.when(F.col("is_utf8"), F.regexp_replace("text", _BYTE_ORDER_MARK, "")).otherwise(F.col("text"))
+    split = _computed_once(texts, lines=_lines(text))
     measured = _computed_once(
         split.drop("file_bytes", "text"),
         first_line=F.get("lines", 0),
         line_count=F.array_size("lines").cast("bigint"),
-        most_fields=F.array_max(field_counts),
+        most_fields=_most_fields("lines"),
     )
-    classified = _classify_files(measured, rules)
+    classified = _classify_files(measured, rules, F.lit(None).cast("string"))
     lines = classified.where("status = 'loaded'").select(
         "file_name", *_LAYOUT_COLUMNS, F.expr("posexplode(slice(lines, 2, int(records))) AS (record_number, line)")
     )
+    lines = lines.repartition("file_name", F.expr(f"record_number div {_LINES_PER_SHARE}"))
     return FlowFiles(classified.drop("lines"), lines.withColumn("record_number", F.expr("bigint(record_number)")))
 
 
 def from_folder(spark: SparkSession, folder: str, rules: FileRules = FileRules()) -> FlowFiles:
-    """The exports in a folder. Files are read in splits, so a huge one spreads over many tasks.
+    """The exports directly inside a folder, whatever their names."""
+    return from_listing(folder_listing(spark, folder), rules)
+
+
+def from_listing(listing: DataFrame, rules: FileRules = FileRules(), piece_bytes: int = PIECE_BYTES) -> FlowFiles:
+    """The exports in a ``folder_listing``. Excluded files are never opened, and a huge one spreads over many tasks.
 
-    Spark takes names that begin with ``_`` or ``.`` for work in progress; they are reported as excluded.
+    The others are read once to be judged and again whenever records are, so they must not change meanwhile.
     """
-    listing = folder_listing(spark, folder)
-    lines = spark.read.text(folder, lineSep="\n").select(
-        scanned_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\r\z", "").alias("line"),
+    pieces, tasks = cut_into_pieces(listing.where(rules.admits("file_name")), piece_bytes)
+    read = _with_lines(read_pieces(pieces, tasks, tolerant=True))
+    counts = F.coalesce(F.array_size("lines"), F.lit(0)).alias("line_count"), _most_fields("lines").alias("most_fields")
+    findings = F.get("lines", 0).alias("first_line"), F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8")
+    measured = checkpointed(read.select(*pieces.columns, "error", "mark", *counts, *findings))
+    # In a Latin-1 file a byte order mark is text: the start of the header or, on a line of its own, all of it.
+    is_header = "length(kept_mark) > 3"
+    whole = measured.groupBy("file_name").agg(
+        F.expr("bool_and(is_utf8) AS is_utf8"),
+        F.expr("if(bool_and(is_utf8), '', max(mark)) AS kept_mark"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("min_by(first_line, if(line_count > 0, piece_start, NULL)) AS first_line"),
+        F.expr("max(most_fields) AS most_fields"),
+        F.expr("min(error) AS error"),
     )
-    # Within a split these ids are consecutive, and staging keeps them from ever changing.
-    lines = lines.where(rules.admits("file_name") & (F.col("line") != ""))
-    lines = staged(lines.withColumn("turn", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("line_count"),
-        F.min("turn").alias("first_turn"),
-        F.min_by("line", "turn").alias("first_line"),
-        F.max(F.size(split_fields(F.col("line")))).alias("most_fields"),
-        F.bool_and(F.is_valid_utf8(_as_utf8("line"))).alias("is_utf8"),
+    first_line = f"concat(left(kept_mark, 3), if({is_header}, '', first_line))"
+    whole = with_expressions(whole, {"line_count": f"line_count + int({is_header})", "first_line": first_line})
+    classified = checkpointed(_classify_files(listing.join(whole, "file_name", "left"), rules, F.col("error")))
+
+    before = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("piece_start")) - F.col("line_count")
+    layouts = classified.where("status = 'loaded'").select("file_name", "kept_mark", *_LAYOUT_COLUMNS)
+    wanted = measured.select(*pieces.columns, before.alias("lines_before")).join(layouts, "file_name")
+    first_record = f"lines_before + int({is_header}) - 1 AS first_record"
+    lines = _with_lines(read_pieces(wanted, tasks)).selectExpr(
+        "file_name", *_LAYOUT_COLUMNS, first_record, "posexplode(lines) AS (place, line)"
     )
-    splits = with_total_before(splits, "lines_before", "line_count", ["split"], by=["file_name"])
-    measured = splits.groupBy("file_name").agg(
-        F.sum("line_count").alias("line_count"),
-        F.min_by("first_line", "split").alias("first_line"),
-        F.max("most_fields").alias("most_fields"),
-        F.bool_and("is_utf8").alias("is_utf8"),
-    )
-    listed = listing.join(measured, "file_name", "left")
-    classified = checkpointed(_classify_files(listed, rules, hidden=F.col("file_name").rlike(r"\A[_.]")))
-    layouts = splits.select("file_name", "split", F.expr("lines_before - first_turn - 1 AS shift")).join(
-        classified.where("status = 'loaded'").select("file_name", *_LAYOUT_COLUMNS), "file_name"
-    )
-    placed = lines.join(lookup_table(layouts), ["file_name", "split"])
-    return FlowFiles(classified, placed.withColumn("record_number", F.expr("turn + shift")).where("record_number >= 0"))
+    numbered_lines = lines.withColumn("record_number", F.expr("first_record + place"))
+    return FlowFiles(classified, numbered_lines.where("record_number >= 0"))
 
 
 def with_standard_names(table: DataFrame) -> DataFrame:
@@ -179,16 +185,20 @@ def with_standard_names(table: DataFrame) -> DataFrame:
     return table.toDF(*table.sparkSession.range(1).select(number_repeats(headers)).first()[0])
 
 
-def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``size_bytes`` of everything in a folder."""
-    sizes = files.list_files(spark, folder)
-    listing = {"file_name": pa.array(sizes.keys(), pa.string()), "size_bytes": pa.array(sizes.values(), pa.int64())}
-    return spark.createDataFrame(pa.table(listing))
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+
+
+def _most_fields(lines: str) -> Column:
+    return F.array_max(F.transform(lines, lambda line: F.size(split_fields(line))))
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _with_lines(pieces: DataFrame) -> DataFrame:
+    """Add a piece's non-empty ``lines``, and apart from them any byte order ``mark`` with the line end after it."""
+    start = F.decode(F.substring("content", 1, 5), "ISO-8859-1")
+    mark = F.when(F.col("piece_start") == 0, F.regexp_extract(start, rf"{_BYTE_ORDER_MARK}(\r?\n)?", 0)).otherwise("")
+    text = F.decode(F.substr("content", F.length(mark) + 1), "ISO-8859-1")
+    return _computed_once(pieces, mark=mark, lines=_lines(text))
 
 
 def _computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -205,14 +215,14 @@ def _decoded(line: str) -> Column:
     return F.when(F.col("is_utf8"), _as_utf8(line)).otherwise(F.col(line))
 
 
-def _classify_files(measured: DataFrame, rules: FileRules, hidden: Column | None = None) -> DataFrame:
+def _classify_files(measured: DataFrame, rules: FileRules, error: Column) -> DataFrame:
     """From each file's first line and counts to its status, and to the slot of every column among its fields."""
     headed = _computed_once(measured, header=header_texts(_decoded("first_line")))
     headed = _computed_once(headed, bare_names=F.transform("header", standard_name))
-    excluded = ~rules.admits("file_name") if hidden is None else ~rules.admits("file_name") | hidden
     ragged = F.format_string("a record has %d fields but the header has %d", "most_fields", F.size("header"))
     verdict = (
-        F.when(excluded, F.array(F.lit("excluded"), F.lit("the name is not that of a flow export")))
+        F.when(~rules.admits("file_name"), F.array(F.lit("excluded"), F.lit("the name is not that of a flow export")))
+        .when(error.isNotNull(), F.array(F.lit("failed"), F.concat(F.lit("it cannot be read: "), error)))
         .when(F.col("first_line").isNull(), F.array(F.lit("failed"), F.lit("there is no header line")))
         .when(F.col("most_fields") > F.size("header"), F.array(F.lit("failed"), ragged))
         .when(F.col("line_count") == 1, F.array(F.lit("empty"), F.lit("there is only a header")))

@@ -1,34 +1,55 @@
 """Appending sensor files to a labelled flow table as they arrive."""
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.labels import is_attack
-from hostweave.operators.reshaping import stacked
-from hostweave.sources.flow_files import FileRules, folder_listing, from_file_rows, scanned_file_name
-from hostweave.sources.tables import BATCH_BYTES
-from hostweave.streaming.runtime import StreamSettings, append_to_table
+from hostweave.scratch import release
+from hostweave.sources.flow_files import FileRules, FlowFiles, from_file_rows, from_listing
+from hostweave.sources.folders import folder_listing
+from hostweave.sources.versions import is_published, new_version, published_versions
+from hostweave.streaming.runtime import StreamSettings, append_to_table, handle_changes
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LINES_PER_SHARE = 1000
 
+@dataclass(frozen=True)
+class FolderWatch:
+    """Loads each file that appears in a folder once, exactly as a batch load would. An export must appear complete.
 
-def watch_folder(
-    spark: SparkSession, folder: str, rules: FileRules = FileRules(), batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """A stream of the files that appear in a folder. An export must appear complete, and be under 2 GB.
-
-    Excluded files, such as packet captures, are never opened and may have any size.
+    Every batch publishes its records together with their manifest, and the manifests tell which files are new.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    arrivals = reader.load(folder).select(
-        scanned_file_name().alias("file_name"), F.expr("length AS size_bytes"), F.expr("content AS file_bytes")
-    )
-    admitted = rules.admits("file_name")
-    return stacked([arrivals.where(admitted), arrivals.where(~admitted).drop("file_bytes")])
+
+    spark: SparkSession
+    folder: str
+    output: str
+    rules: FileRules = FileRules()
+
+    def start(self, settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return [handle_changes(ticks, lambda _: self.load_new_files(), self.output, "files", settings)]
+
+    def load_new_files(self) -> None:
+        new = listing = folder_listing(self.spark, self.folder)
+        if is_published(self.spark, self.output):
+            new = listing.join(self.manifest(), "file_name", "left_anti")
+        if not new.isEmpty():
+            exports = from_listing(new, self.rules)
+            with new_version(self.spark, self.output) as batch:
+                _labelled(exports).write.parquet(f"{batch}/flows")
+                exports.manifest().write.parquet(f"{batch}/manifest")
+        release(listing)
+
+    def flows(self) -> DataFrame:
+        return self._published("flows")
+
+    def manifest(self) -> DataFrame:
+        return self._published("manifest")
+
+    def _published(self, table: str) -> DataFrame:
+        if not (batches := [f"{batch}/{table}" for batch in published_versions(self.spark, self.output)]):
+            raise FileNotFoundError(f"No file has been loaded into {self.output} yet")
+        return self.spark.read.parquet(*batches)
 
 
 def start_ingestion(
@@ -36,12 +57,8 @@ def start_ingestion(
 ) -> list[StreamingQuery]:
     """From a stream of ``file_name`` and ``file_bytes``, append to ``ingested_flows`` and ``ingested_files``."""
     exports = from_file_rows(arrivals, rules)
-    # A file arrives as one row, so its lines are dealt out before the costly typing in case it dwarfs the others.
-    cores = arrivals.sparkSession.sparkContext.defaultParallelism
-    lines = exports.lines.repartition(cores, "file_name", F.expr(f"record_number div {_LINES_PER_SHARE}"))
-    records = replace(exports, lines=lines).records()
     return [
-        append_to_table(records.withColumn("is_attack", is_attack()), output, "flows", settings),
+        append_to_table(_labelled(exports), output, "flows", settings),
         append_to_table(exports.manifest(), output, "manifest", settings),
     ]
 
@@ -50,12 +67,9 @@ def ingested_flows(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/flows")
 
 
-def ingested_files(
-    spark: SparkSession, output: str, watched: str | None = None, rules: FileRules = FileRules()
-) -> DataFrame:
-    """The manifest so far. No scan sees a file of zero bytes; name the ``watched`` folder to have those listed too."""
-    manifest = spark.read.parquet(f"{output}/manifest")
-    if watched is None:
-        return manifest
-    unseen = folder_listing(spark, watched).where("size_bytes = 0").selectExpr("file_name", "X'' AS file_bytes")
-    return manifest.unionByName(from_file_rows(unseen, rules).manifest())
+def ingested_files(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(f"{output}/manifest")
+
+
+def _labelled(exports: FlowFiles) -> DataFrame:
+    return exports.records().withColumn("is_attack", is_attack())

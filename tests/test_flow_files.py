@@ -1,9 +1,9 @@
 import pytest
 
 from hostweave.plans.ingestion import ingest
-from hostweave.session import session_settings
-from hostweave.sources.flow_files import FileRules, from_file_rows, from_folder, with_standard_names
+from hostweave.sources.flow_files import FileRules, from_file_rows, from_listing, with_standard_names
 from hostweave.sources.flow_tables import read_flows, write_flows
+from hostweave.sources.folders import folder_listing
 from tests import brute_force
 from tests.building import frame, hub_network, sensor_file
 from tests.comparing import assert_same_rows, rows_of
@@ -20,21 +20,30 @@ DROP = {
     "capture.PCAP_export.csv": b"Label\nBENIGN\n",
     "broken.csv.gz": b"not gzip at all",
     "[x]{y}*.csv": b"Label\nBot\n",
+    "_a.csv": b"Label\nBot\n",
+    ".hidden.csv": b"Label\nBot\n",
+    "2024-03-05T09:07.csv": b"Label\nBot\n",
+    "Marked Latin.csv": b"\xef\xbb\xbfProtocol,Label\n6,\x96\n",
+    "Marked alone.csv": b"\xef\xbb\xbf\r\nLabel\n\x96\n",
     "upper.CSV": b"Label\nBENIGN\n",
     "Zürich.csv": sensor_file(hub_network()),
 }
 DROP_ROWS = [{"file_name": name, "file_bytes": content} for name, content in DROP.items()]
 
 
+def write_drop(folder, names=DROP) -> str:
+    (folder / "day=1").mkdir(parents=True, exist_ok=True)
+    (folder / "day=1" / "nested.csv").write_bytes(b"Label\nBot\n")
+    for name in names:
+        (folder / name).write_bytes(DROP[name])
+    return str(folder)
+
+
 @pytest.fixture(params=["rows", "folder"])
 def exports(request, spark, tmp_path):
     if request.param == "rows":
         return from_file_rows(frame(spark, DROP_ROWS, "flow_files"))
-    (tmp_path / "drop").mkdir()
-    for name, content in DROP.items():
-        (tmp_path / "drop" / name).write_bytes(content)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
-        return from_folder(spark, f"{tmp_path}/drop")
+    return from_listing(folder_listing(spark, write_drop(tmp_path / "drop")), piece_bytes=16)
 
 
 def test_each_file_is_read_by_its_own_header_and_encoding(exports, tmp_path):
@@ -50,6 +59,16 @@ def test_each_file_is_read_by_its_own_header_and_encoding(exports, tmp_path):
     assert flows["extra_fields"][-8:-6].to_pylist() == [[("vlan", "7")], [("vlan", None)]]
 
 
+def test_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):
+    listing = folder_listing(spark, write_drop(tmp_path, ["_a.csv", "c.csv", "upper.CSV"]))
+    for vanished in ("c.csv", "upper.CSV"):
+        (tmp_path / vanished).unlink()
+    exports = from_listing(listing)
+    statuses = rows_of(exports.manifest().selectExpr("file_name", "status", "reason LIKE 'it cannot be read%'"))
+    assert statuses == [("_a.csv", "loaded", None), ("c.csv", "failed", True), ("upper.CSV", "excluded", False)]
+    assert rows_of(exports.records().select("file_name", "label")) == [("_a.csv", "Bot")]
+
+
 def test_a_table_with_sensor_headers_gets_standard_names(spark):
     headers = [" Source IP", "Flow Bytes/s ", "Fwd Header Length", "FWD HEADER LENGTH", "Timestamp"]
     table = spark.range(1).selectExpr(*["id"] * 5).toDF(*headers)
