@@ -1,7 +1,7 @@
 """A stored host graph that takes in new flows without reading the old ones again.
 
-It keeps sums and counts per edge instead of means, and a ledger of the records it has absorbed. Every merge
-publishes hosts, edges and its part of the ledger as one version, so the three always agree.
+It keeps sums and counts per edge instead of means, and a ledger of the records it has absorbed. A merge writes only
+its new hosts, changed edges and records, and publishes the three together, so they always agree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,56 +11,62 @@ from hostweave.operators.edges import PAIR, combined_totals, edge_features, edge
 from hostweave.operators.graph import with_node_ids
 from hostweave.operators.hosts import host_vertices
 from hostweave.schema import EDGE_FEATURES
-from hostweave.scratch import checkpointed
-from hostweave.sources.versions import current_version, is_published, new_version, published_versions
+from hostweave.scratch import broadcast_if_small, checkpointed
+from hostweave.sources.keyed_tables import KeyedTable, TableStore
+from hostweave.sources.versions import is_published
 
+_IDS = ["src_id", "dst_id"]
+_EMPTY_TABLES = {
+    "hosts": KeyedTable(["node_id"], "node_id div 1000000"),
+    "edges": KeyedTable(_IDS, "src_id div 1000000"),
+    "ledger": KeyedTable(["record_id"]),
+}
 
-def load_first_flows(flows: DataFrame, store: str) -> None:
+
+def load_first_flows(flows: DataFrame, folder: str) -> None:
     """Start a store with the hosts and edges of a flow table."""
-    spark = flows.sparkSession
-    if is_published(spark, store):
-        raise FileExistsError(f"There is a graph in {store} already")
-    hosts = host_vertices(flows)
-    edges = with_node_ids(edge_totals(flows), hosts).withColumn("merge_action", F.lit("unchanged"))
-    with new_version(spark, store) as folder:
-        hosts.write.parquet(f"{folder}/hosts")
-        edges.write.parquet(f"{folder}/edges")
+    if is_published(flows.sparkSession, folder):
+        raise FileExistsError(f"There is a graph in {folder} already")
+    hosts, no_records = host_vertices(flows), flows.sparkSession.range(0).toDF("record_id")
+    changes = {"hosts": hosts, "edges": _totals(flows, hosts, merge=0), "ledger": no_records}
+    _publish(TableStore(flows.sparkSession, folder), _EMPTY_TABLES, changes)
 
 
-def merge_feed(feed: DataFrame, store: str) -> None:
+def merge_feed(feed: DataFrame, folder: str) -> None:
     """Add the records of a feed that the store has not seen. Known hosts keep their ids."""
-    spark = feed.sparkSession
-    earlier = current_version(spark, store)
-    fresh = graph_flows(feed).dropDuplicates(["record_id"])
-    *merges, _ = published_versions(spark, store)
-    if merges:
-        fresh = fresh.join(spark.read.parquet(*(f"{merge}/ledger" for merge in merges)), "record_id", "left_anti")
-    fresh = checkpointed(fresh)
+    store = TableStore(feed.sparkSession, folder)
+    tables = store.tables()
+    delivered = graph_flows(feed).dropDuplicates(["record_id"])
+    fresh = checkpointed(delivered.join(store.read(tables["ledger"]), "record_id", "left_anti"))
     if fresh.isEmpty():
         return
 
-    known = spark.read.parquet(f"{earlier}/hosts")
-    hosts = known.unionByName(host_vertices(fresh, "record_id", known))
-    stored = spark.read.parquet(f"{earlier}/edges").withColumn("merge_action", F.lit("unchanged"))
-    arrived = with_node_ids(edge_totals(fresh), hosts).withColumn("merge_action", F.lit("inserted"))
-    edges = stored.unionByName(arrived).groupBy(*PAIR, "src_id", "dst_id").agg(
-        *combined_totals(),
-        F.expr(
-            "CASE WHEN count(*) = 2 THEN 'updated' WHEN any(merge_action = 'inserted') THEN 'inserted' "
-            "ELSE 'unchanged' END AS merge_action"
-        ),
-    )
-    with new_version(spark, store) as folder:
-        hosts.write.parquet(f"{folder}/hosts")
-        edges.write.parquet(f"{folder}/edges")
-        fresh.select("record_id").write.parquet(f"{folder}/ledger")
+    known = store.read(tables["hosts"])
+    hosts = host_vertices(fresh, "record_id", known)
+    arrived = checkpointed(_totals(fresh, known.unionByName(hosts), tables["edges"].changes))
+    touched = store.read(tables["edges"]).join(broadcast_if_small(arrived.select(*_IDS)), _IDS, "left_semi")
+    merges = F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")
+    edges = touched.unionByName(arrived).groupBy(*PAIR, *_IDS).agg(*combined_totals(), *merges)
+    _publish(store, tables, {"hosts": hosts, "edges": edges, "ledger": fresh.select("record_id")})
 
 
-def merged_hosts(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{current_version(spark, store)}/hosts")
+def merged_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, folder)
+    return store.read(store.tables()["hosts"])
 
 
-def merged_edges(spark: SparkSession, store: str) -> DataFrame:
+def merged_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edges with their features, and what the last merge that brought anything new did to each."""
-    edges = edge_features(spark.read.parquet(f"{current_version(spark, store)}/edges"))
-    return edges.select(*PAIR, "src_id", "dst_id", *EDGE_FEATURES, "merge_action")
+    store = TableStore(spark, folder)
+    table = store.tables()["edges"]
+    last = max(table.changes - 1, 1)
+    action = f"CASE {last} WHEN first_merge THEN 'inserted' WHEN last_merge THEN 'updated' ELSE 'unchanged' END"
+    return edge_features(store.read(table)).selectExpr(*PAIR, *_IDS, *EDGE_FEATURES, f"{action} AS merge_action")
+
+
+def _totals(flows: DataFrame, hosts: DataFrame, merge: int) -> DataFrame:
+    return with_node_ids(edge_totals(flows), hosts).selectExpr("*", f"{merge} AS first_merge", f"{merge} AS last_merge")
+
+
+def _publish(store: TableStore, tables: dict[str, KeyedTable], changes: dict[str, DataFrame]) -> None:
+    store.publish({name: store.upserted(table, changes[name]) for name, table in tables.items()})

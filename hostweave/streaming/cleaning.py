@@ -48,7 +48,7 @@ def start_cleaning(
 ) -> list[StreamingQuery]:
     """Append every flow once to ``cleaned_flows``, cleaned by the ``Cleaner`` saved at ``statistics``."""
     cleaner = Cleaner.load(feed.sparkSession, statistics)
-    return [append_to_table(cleaner.apply(first_deliveries(feed, settings)), output, "cleaned_flows", settings)]
+    return [append_to_table(cleaner.apply(first_deliveries(feed)), output, "cleaned_flows", settings)]
 
 
 def cleaned_flows(spark: SparkSession, output: str) -> DataFrame:

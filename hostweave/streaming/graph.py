@@ -10,7 +10,7 @@ from hostweave.operators.hosts import HOST_TOTALS, flow_ends, port_counts, profi
 from hostweave.operators.reshaping import stacked
 from hostweave.scratch import lookup_table
 from hostweave.streaming.runtime import StreamSettings, first_deliveries, first_occurrences, handle_changes
-from hostweave.streaming.upserts import UpsertTable
+from hostweave.streaming.upserts import BY_HOUR, UpsertTable
 
 
 def edge_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -22,12 +22,12 @@ def host_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def window_edge_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/window_edges", ("window_start", *PAIR))
+    return UpsertTable(spark, f"{output}/window_edges", ("window_start", *PAIR), BY_HOUR)
 
 
 def start_edges(feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
     """Upsert the features and the latest start of every host pair into ``edge_table``."""
-    totals = edge_totals(first_deliveries(feed, settings), extra=[F.max("started_at").alias("last_started_at")])
+    totals = edge_totals(first_deliveries(feed), extra=[F.max("started_at").alias("last_started_at")])
     table = edge_table(feed.sparkSession, output)
     return [handle_changes(edge_features(totals), table.upsert, output, "edges", settings)]
 
@@ -39,7 +39,7 @@ def start_hosts(feed: DataFrame, output: str, settings: StreamSettings = StreamS
     host's first use of a port becomes a row of its own next to its flows, and all rows only need adding up.
     """
     parts = (f"{part} AS {name}" for name, part in HOST_TOTALS.items())
-    traffic = flow_ends(first_deliveries(feed, settings)).selectExpr("ip", *parts)
+    traffic = flow_ends(first_deliveries(feed)).selectExpr("ip", *parts)
     new_ports = first_occurrences(flow_ends(feed).select("ip", "sent", "port").dropna())
     sums = [F.sum(name).alias(name) for name in HOST_TOTALS]
     totals = stacked([traffic, new_ports]).groupBy("ip").agg(*sums, *port_counts())
@@ -63,7 +63,7 @@ def start_window_edges(
     feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()
 ) -> list[StreamingQuery]:
     """Upsert the edges of every window. Thin windows are stored too, as late flows may yet fill them."""
-    totals = edge_totals(windowed_flows(first_deliveries(feed, settings), settings), ["window_start"])
+    totals = edge_totals(windowed_flows(first_deliveries(feed), settings), ["window_start"])
     table = window_edge_table(feed.sparkSession, output)
     return [handle_changes(edge_features(totals), table.upsert, output, "window_edges", settings)]
 

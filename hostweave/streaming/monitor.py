@@ -14,13 +14,13 @@ from hostweave.streaming.runtime import (
     first_occurrences,
     handle_changes,
 )
-from hostweave.streaming.upserts import UpsertTable
+from hostweave.streaming.upserts import BY_HOUR, UpsertTable
 
 _KEYS = ("window_start", "attack_category")
 
 
 def count_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/window_counts", _KEYS)
+    return UpsertTable(spark, f"{output}/window_counts", _KEYS, BY_HOUR)
 
 
 def set_aside(spark: SparkSession, output: str) -> DataFrame:
@@ -46,7 +46,7 @@ def start_monitor(
         delay = F.unix_micros("exported_at") - F.unix_micros("window_start")
         return timed.withColumn("late", delay > deadline_seconds * 1_000_000)
 
-    started = first_deliveries(feed.where("started_at IS NOT NULL"), settings)
+    started = first_deliveries(feed.where("started_at IS NOT NULL"))
     flows = with_attack_category(with_lateness(started), taxonomy)
     addresses = with_attack_category(with_lateness(feed).where("NOT late"), taxonomy).selectExpr(
         *_KEYS, "stack(2, true, src_ip, false, dst_ip) AS (sent, ip)"
@@ -57,7 +57,7 @@ def start_monitor(
         F.expr("count_if(sent) AS unique_src_ips"),
         F.expr("count_if(NOT sent) AS unique_dst_ips"),
     )
-    rejected = first_deliveries(with_lateness(feed).where("late OR started_at IS NULL"), settings)
+    rejected = first_deliveries(with_lateness(feed).where("late OR started_at IS NULL"))
     rejected = rejected.select(*feed.columns, F.expr("if(late, 'late', 'no start') AS reason"))
     return [
         handle_changes(counts, count_table(feed.sparkSession, output).upsert, output, "window_counts", settings),

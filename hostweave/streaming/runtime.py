@@ -7,7 +7,6 @@ stopped, and neither loses nor repeats a record.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,43 +28,35 @@ class StreamSettings:
     """How a job runs.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it works off what has arrived and
-    ends. By default a copy of a record is recognised however late it comes, at the price of remembering every
-    record. A ``horizon`` such as ``"2 days"`` bounds that memory; give one only if the collector never delivers a
-    record longer than that after its ``exported_at``, because such a record would be dropped.
+    ends.
     """
 
     interval: str | None = None
-    horizon: str | None = None
     windows: WindowSettings = WindowSettings()
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, which turns a distinct count into a plain one."""
-    return _thinned(rows, rows.columns).dropDuplicates()
+    return _thinned(rows).dropDuplicates()
 
 
-def first_deliveries(feed: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Each record of an at-least-once feed once."""
-    feed = _thinned(feed, ["record_id"])
-    if settings.horizon is None:
-        return feed.dropDuplicates(["record_id"])
-    return feed.withWatermark("exported_at", settings.horizon).dropDuplicates(["record_id", "exported_at"])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each record of an at-least-once feed once, however late its copies come."""
+    return feed.dropDuplicates(["record_id"])
 
 
-def _thinned(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _thinned(rows: DataFrame) -> DataFrame:
     """Drop repeats within each Arrow batch.
 
     Unlike an aggregate, a stream's deduplication combines nothing before its shuffle, so every copy of a hot key
     would otherwise go to one task.
     """
 
-    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            placed = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
-            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(first_per_key, rows.schema)
+    return rows.mapInArrow(distinct_rows, rows.schema)
 
 
 def append_to_table(rows: DataFrame, output: str, name: str, settings: StreamSettings) -> StreamingQuery:

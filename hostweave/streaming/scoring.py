@@ -6,44 +6,40 @@ from pyspark.sql.streaming import StreamingQuery
 from hostweave.models.architecture import Model
 from hostweave.models.scoring import score_hosts
 from hostweave.operators.graph import GraphSettings
-from hostweave.plans.graph_building import featured_graph
-from hostweave.scratch import checkpointed
+from hostweave.plans.graph_building import as_models_read, featured_graph
+from hostweave.scratch import broadcast_if_small, checkpointed, release
 from hostweave.streaming.graph import full_windows, windowed_flows
 from hostweave.streaming.runtime import StreamSettings, handle_changes
-from hostweave.streaming.upserts import UpsertTable
-
-_LISTED_WINDOWS = 1000
+from hostweave.streaming.upserts import BY_HOUR, UpsertTable
 
 
 def score_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/window_scores", ("window_start", "ip"))
+    return UpsertTable(spark, f"{output}/window_scores", ("window_start", "ip"), BY_HOUR)
 
 
 def start_scoring(
-    feed: DataFrame, model: Model, output: str, settings: StreamSettings = StreamSettings()
+    feed: DataFrame,
+    model: Model,
+    output: str,
+    settings: StreamSettings = StreamSettings(),
+    trained_on: GraphSettings = GraphSettings(),
 ) -> list[StreamingQuery]:
-    """Keep ``score_table`` current.
+    """Keep ``score_table`` current, on graphs that are built like the one the model was ``trained_on``.
 
     One flow can change the score of any host in its window. So flows are kept by window and record, which also
     absorbs repeats, and each batch rescores exactly the windows that it touches, all in one keyed job.
     """
-    kept = UpsertTable(feed.sparkSession, f"{output}/window_flows", ("window_start", "record_id"))
+    kept = UpsertTable(feed.sparkSession, f"{output}/window_flows", ("window_start", "record_id"), BY_HOUR)
     verdicts = score_table(feed.sparkSession, output)
-    needs = GraphSettings.for_features(model.architecture.input_features)
+    needs = GraphSettings.for_features(model.architecture.input_features, trained_on)
 
     def rescore(arrivals: DataFrame) -> None:
         kept.upsert(arrivals.dropDuplicates(["record_id"]))
-        flows = checkpointed(full_windows(_of_same_windows(kept.read(), arrivals), "1", settings.windows.min_flows))
-        scores = score_hosts(featured_graph(flows, needs, ("window_start",), "record_id"), model)
+        windows = checkpointed(arrivals.select("window_start").distinct())
+        touched = kept.read(near=windows).join(broadcast_if_small(windows), "window_start", "left_semi")
+        flows = checkpointed(full_windows(touched, "1", settings.windows.min_flows))
+        scores = score_hosts(as_models_read(featured_graph(flows, needs, ("window_start",), "record_id")), model)
         verdicts.upsert(scores.select("window_start", "ip", "probability", "prediction"))
+        release(windows, flows)
 
     return [handle_changes(windowed_flows(feed, settings), rescore, output, "window_scores", settings)]
-
-
-def _of_same_windows(flows: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """A short list of windows becomes a filter that reaches the scan; a backlog of many becomes a join."""
-    touched = arrivals.select("window_start").distinct()
-    listed = touched.selectExpr("unix_micros(window_start)").take(_LISTED_WINDOWS + 1)
-    if 0 < len(listed) <= _LISTED_WINDOWS:
-        return flows.where(f"window_start IN ({', '.join(f'timestamp_micros({micros})' for (micros,) in listed)})")
-    return flows.join(touched, "window_start", "left_semi")

@@ -1,54 +1,28 @@
-"""Keeping a keyed table current on plain Parquet."""
+"""Keeping a keyed table current from a stream."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hostweave import files
-from hostweave.operators.reshaping import stacked
-from hostweave.sources.versions import RollingVersions, published_versions
+from hostweave.sources.keyed_tables import KeyedTable, TableStore
+from hostweave.sources.versions import is_published
 
-_WHOLE_TABLE = "_WHOLE_TABLE"
+# Tables of windows are stored by the hour, so that the past is left alone once no late flow reaches it any more.
+BY_HOUR = "unix_seconds(window_start) div 3600"
 
 
 class UpsertTable:
-    """Each upsert publishes only the changed rows, and readers take the newest row per key.
+    """Each upsert publishes only the changed rows. Repeating an upsert changes nothing."""
 
-    Repeating an upsert therefore changes nothing. Once ``max_versions`` would have to be read, they are folded
-    into one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 32):
-        self.spark, self.path, self.keys, self.max_versions = spark, path, keys, max_versions
-        self._versions = RollingVersions(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: str = "0", fan_in: int = 8):
+        self._store, self._empty = TableStore(spark, path), KeyedTable(keys, part, fan_in)
 
     def upsert(self, rows: DataFrame) -> None:
-        with self._versions.new_version(supersedes_earlier=False) as folder:
-            rows.sortWithinPartitions(*self.keys).write.parquet(folder)
-        if len(self._live_versions()) >= self.max_versions:
-            whole = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-            with self._versions.new_version(supersedes_earlier=True) as folder:
-                whole.write.parquet(folder)
-                files.write_bytes(self.spark, f"{folder}/{_WHOLE_TABLE}", b"")
-
-    def read(self) -> DataFrame:
-        """The current rows. Files are sorted by key, so a filter on the first key skips most of them."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        newest = self.spark.read.parquet(versions[0])
-        if len(versions) == 1:
-            return newest
-        reader = self.spark.read.schema(newest.schema)
-        aged = stacked(reader.parquet(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(versions))
-        current = [F.min_by(name, "_age").alias(name) for name in newest.columns if name not in self.keys]
-        return aged.groupBy(*self.keys).agg(*current).select(*newest.columns)
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for folder in published_versions(self.spark, self.path):
-            live.append(folder)
-            if files.exists(self.spark, f"{folder}/{_WHOLE_TABLE}"):
-                break
-        return live
+        table = self._store.tables()["rows"] if is_published(self._store.spark, self._store.folder) else self._empty
+        self._store.publish({"rows": self._store.upserted(table, rows)})
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the parts that the rows of ``near`` fall into."""
+        table = self._store.tables()["rows"]
+        parts = None if near is None else {part for (part,) in near.selectExpr(table.part).distinct().collect()}
+        return self._store.read(table, parts)

@@ -1,5 +1,6 @@
 """Whole jobs: what they publish, and how they behave when they are stopped or run again."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -92,10 +93,13 @@ def test_merging_keeps_ids_and_takes_each_record_once(spark, tmp_path):
 
     store = str(tmp_path)
     load_first_flows(frame(spark, SIX_HOSTS), store)
+    loaded = set(merged_edges(spark, store).inputFiles())
     first = feed((1, "A", "Y"), (2, "A", "B"), (2, "A", "B"), (3, "Z", "A"), (4, None, "X"))
     merge_feed(first, store)
     merged = rows_of(merged_edges(spark, store))
     assert merged[0] == ("A", "B", 0, 1, 3, 10, 30, 0, 1, "updated")
+    assert spark.read.parquet(*set(merged_edges(spark, store).inputFiles()) - loaded).count() == 3
+    shutil.rmtree(tmp_path / "v00000001")
     merge_feed(first, store)
     assert rows_of(merged_edges(spark, store)) == merged
     merge_feed(feed((2, "A", "B"), (5, "X", "Y")), store)

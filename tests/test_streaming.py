@@ -3,15 +3,18 @@
 import pyarrow.parquet as pq
 import pytest
 
+from hostweave.operators.labels import with_attack_category
 from hostweave.queries import streams, streams_sql
 from hostweave.queries.scoring import saved_model
-from hostweave.session import session_settings
 from hostweave.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
+from hostweave.sources.taxonomy import standard_taxonomy
 from hostweave.streaming import cleaning, graph, ingestion, monitor, scoring
-from hostweave.streaming.runtime import StreamSettings, await_all
+from hostweave.streaming.runtime import await_all, first_deliveries
 from hostweave.streaming.upserts import UpsertTable
-from tests.building import arrow_table, frame, hub_network, made_up_feed, sensor_file
+from tests import brute_force
+from tests.building import arrow_table, frame, made_up_feed
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.test_flow_files import DROP, DROP_ROWS, write_drop
 
 DELIVERIES = made_up_feed()
 
@@ -50,9 +53,14 @@ def assert_matches_sql(table, tables, statement):
     assert_same_rows(table.select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("settings", [StreamSettings(), StreamSettings(horizon="3 days")])
-def test_edges(spark, deliver, feed_tables, settings):
-    output = deliver(lambda feed, output: graph.start_edges(feed, output, settings))
+def test_records_are_deduplicated_without_python_and_labelled_without_a_shuffle(spark, capsys):
+    with_attack_category(first_deliveries(frame(spark, DELIVERIES, "flow_feed")), standard_taxonomy(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Arrow" not in plan
+
+
+def test_edges(spark, deliver, feed_tables):
+    output = deliver(graph.start_edges)
     assert_matches_sql(graph.edge_table(spark, output).read(), feed_tables, streams_sql.STREAM_EDGE_UPSERT)
 
 
@@ -89,33 +97,25 @@ def test_late_flows_replace_a_windows_scores(spark, deliver, feed_tables):
     assert_same_rows(scoring.score_table(spark, output).read(), in_one_batch)
 
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
-    drop, output = tmp_path / "drop", f"{tmp_path}/out"
-    drop.mkdir()
-    # The broken files are made up for the test.
-    arrivals = [
-        {"b (1).csv": sensor_file(hub_network(flows=6)), "ragged.csv": b"Label\nBot,6\n"},
-        {"a.csv": b"Label\nBENIGN\nBot\n", "nothing.csv": b"", "notes.txt": b"restarted" * 1000},
-    ]
-    for batch in arrivals:
-        for name, content in batch.items():
-            (drop / name).write_bytes(content)
-        with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
-            await_all(ingestion.start_ingestion(ingestion.watch_folder(spark, str(drop)), output))
-    per_file = ingestion.ingested_flows(spark, output).groupBy("file_name").count()
-    assert rows_of(per_file) == [("a.csv", 2), ("b (1).csv", 10)]
-    assert dict(ingestion.ingested_files(spark, output, str(drop)).select("file_name", "status").collect()) == {
-        "a.csv": "loaded",
-        "b (1).csv": "loaded",
-        "notes.txt": "excluded",
-        "nothing.csv": "failed",
-        "ragged.csv": "failed",
-    }
-
-
-def test_upserts_keep_the_newest_row_through_folding(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_versions=3)
-    for rows in ([(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")]):
+def test_a_watched_folder_loads_each_file_once_by_the_rules_of_a_batch(spark, tmp_path):
+    watch = ingestion.FolderWatch(spark, f"{tmp_path}/drop", f"{tmp_path}/out")
+    for arrivals in (list(DROP)[::2], list(DROP)[1::2], []):
+        write_drop(tmp_path / "drop", arrivals)
+        await_all(watch.start())
+        for commit in tmp_path.glob("out/progress/*/commits/*1*"):
+            commit.unlink()
+    assert_same_rows(watch.manifest().drop("reason"), brute_force.parse_files(DROP_ROWS))
+    flows = watch.flows().drop("record_number", "extra_fields", "is_attack")
+    assert_same_rows(flows, brute_force.loaded_flows(DROP_ROWS))
+
+
+def test_upserts_keep_the_newest_row_and_leave_untouched_parts_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], part="key div 10", fan_in=2)
+    old = frame(spark, [(-15, "old")], "key int, value string")
+    table.upsert(old)
+    untouched = table.read().inputFiles()
+    for rows in ([(1, "a"), (2, "b")], [(2, None)], [], [(3, "c")], [(1, "d")], [(3, "e")]):
         table.upsert(frame(spark, rows, "key int, value string"))
-    assert rows_of(table.read()) == [(1, "d"), (2, None), (3, "c")]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert rows_of(table.read()) == [(-15, "old"), (1, "d"), (2, None), (3, "e")]
+    assert table.read(near=old).inputFiles() == untouched
+    assert len(list(tmp_path.glob("data/*/_part=0"))) == 2
