@@ -2,7 +2,13 @@ from collections import Counter
 
 import pytest
 
-from hostweave.operators.features import select_graph_columns, with_flow_features, with_protocol_indicators
+from hostweave.operators.features import (
+    indicator_columns,
+    one_row_per_indicator,
+    select_graph_columns,
+    with_flow_features,
+    with_protocol_indicators,
+)
 from hostweave.operators.histograms import histograms
 from hostweave.operators.imputation import impute_by_column, impute_by_label
 from hostweave.operators.labels import encode_labels, label_dictionary, unlisted_labels
@@ -132,3 +138,12 @@ def test_histograms_close_the_last_bin_and_widen_an_empty_range(spark):
         ("y", 0, 6.5, 7.5, 0),
         ("y", 1, 6.5, 7.5, 2),
     ]
+
+
+def test_a_garbled_protocol_column_still_gets_all_its_indicators(spark):
+    protocols = [None, -1, 6, 17, *range(1000, 2100)]
+    flows = with_protocol_indicators(table(spark, "protocol int", protocols))
+    assert indicator_columns(flows) == ["proto_6", "proto_17", "proto_other"]
+    indicators = one_row_per_indicator(flows)
+    assert indicators.count() == len(protocols) * (len(protocols) - 1)
+    assert rows_of(indicators.where("is_set = 1")) == [(n, f"proto_{code}", 1) for n, code in enumerate(protocols)][1:]
