@@ -1,10 +1,10 @@
 """Filling missing values. Null, NaN and infinite values are missing; present values never change."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import FLOATING_TYPES, number, present, quoted, with_expressions
@@ -60,6 +60,12 @@ def missing_cells(flows: DataFrame) -> dict[str, int]:
     return {name: counts.get(slot, 0) for slot, name in enumerate(flows.columns)}
 
 
+def missing_cell_counts(flows: DataFrame) -> list[Column]:
+    """Aggregates that give ``missing_cells`` on the side, while the flows pass by for some other purpose."""
+    cells = {name: present(name) if kind in FLOATING_TYPES else quoted(name) for name, kind in flows.dtypes}
+    return [F.expr(f"count_if({cell} IS NULL) AS {quoted(name)}") for name, cell in cells.items()]
+
+
 def fit_imputer(flows: DataFrame, measures: Sequence[str], texts: Sequence[str] = ()) -> Imputer:
     """Learn the exact median of each measure and the most frequent value of each text column."""
     found = by_measure(exact_quantiles(flows, measures, MEDIAN)) if measures else {}
@@ -75,21 +81,21 @@ def _modes(flows: DataFrame, texts: Sequence[str]) -> dict[str, str]:
     return {texts[slot]: text for slot, text in modes.collect()}
 
 
-def impute_by_column(flows: DataFrame) -> Imputation:
+def impute_by_column(flows: DataFrame, missing: Mapping[str, int] | None = None) -> Imputation:
     """Fill measures with their median and text columns with their most frequent value."""
-    missing = missing_cells(flows)
+    missing = missing or missing_cells(flows)
     measures = [name for name in measure_columns(flows) if missing[name]]
     texts = [name for name, kind in flows.dtypes if kind == "string" and missing[name]]
     return _fill(flows, fit_imputer(flows, measures, texts), missing)
 
 
-def impute_by_label(flows: DataFrame, label: str = "label") -> Imputation:
+def impute_by_label(flows: DataFrame, missing: Mapping[str, int] | None = None, label: str = "label") -> Imputation:
     """Fill measures with the median of flows that share the label, as attacks differ widely in their measures.
 
     What is still missing, for want of a label or of any value under it, takes the median of the column as it
     stands after that first fill. Labels are compared as given, so clean them first.
     """
-    missing = missing_cells(flows)
+    missing = missing or missing_cells(flows)
     measures = [name for name in measure_columns(flows) if missing[name]]
     if measures and label in flows.columns:
         flows = _fill_within_labels(flows, measures, label)
@@ -105,7 +111,7 @@ def _fill_within_labels(flows: DataFrame, measures: list[str], label: str) -> Da
     return with_expressions(joined, fills).selectExpr(*map(quoted, flows.columns))
 
 
-def _fill(flows: DataFrame, imputer: Imputer, missing: dict[str, int]) -> Imputation:
+def _fill(flows: DataFrame, imputer: Imputer, missing: Mapping[str, int]) -> Imputation:
     before = sum(missing.values())
     after = sum(count for name, count in missing.items() if not imputer.fills(name))
     log.info("Missing cells: %d before imputation, %d after", before, after)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number, present, quoted, with_expressions
@@ -34,6 +34,14 @@ class OutlierRule:
         }
         return with_expressions(flows, tamed)
 
+    def outliers_in_row(self) -> Column:
+        """How many of a flow's values ``apply`` replaces."""
+        flags = (
+            f"({present(name)} < {number(lower)} OR {present(name)} > {number(upper)}) <=> true"
+            for name, (lower, upper, _) in self.limits.items()
+        )
+        return F.expr(f"size(filter(array({', '.join(['false', *flags])}), is_outlier -> is_outlier))")
+
     def count(self, flows: DataFrame) -> DataFrame:
         """``low_outliers`` and ``high_outliers`` of each measure that has any."""
         columns = list(self.limits)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hostweave.functions.labels import clean_label, is_attack
 from hostweave.functions.sql import quoted, with_expressions
 from hostweave.operators.imputation import nullify_non_finite
-from hostweave.operators.reshaping import missing_values, name_at, side_by_side
+from hostweave.operators.reshaping import missing_values, name_at
 from hostweave.operators.statistics import for_every_measure
 from hostweave.schema import measure_columns
 from hostweave.scratch import broadcast_if_small, checkpointed
@@ -44,36 +44,35 @@ def duplicate_sets(flows: DataFrame) -> DataFrame:
     return _computed(_distinct_records(flows).where("copies > 1").select("first_row_id", "last_row_id", "copies"))
 
 
-def quality_summary(flows: DataFrame) -> DataFrame:
+def record_digest(flows: DataFrame) -> DataFrame:
+    """All that a quality report needs, from one scan: each distinct record's addresses, label, gaps and copies."""
+    content = _content_columns(flows)
+    gaps = f"size(array_remove(array({', '.join(f'{quoted(name)} IS NULL' for name in content)}), false)) AS gaps"
+    kept = (name if name in content else f"string(NULL) AS {name}" for name in ("src_ip", "dst_ip", "label"))
+    return _computed(_distinct_records(flows).selectExpr(*kept, gaps, "copies"))
+
+
+def quality_summary(flows: DataFrame, digest: DataFrame | None = None) -> DataFrame:
     """One row with the table's size, gaps, repeats, attack share and address counts.
 
     The quality score loses 100 points per missing cell of an average record, so it can be negative.
     """
-    content = _content_columns(flows)
-    gaps = f"size(array_remove(array({', '.join(f'{quoted(name)} IS NULL' for name in content)}), false))"
-    attack = is_attack() if "label" in content else F.lit(0)
-    totals = _distinct_records(flows).agg(
+    attack = is_attack() if "label" in flows.columns else F.lit(0)
+    summary = (record_digest(flows) if digest is None else digest).agg(
         F.expr("coalesce(sum(copies), 0) AS total_records"),
-        F.expr(f"coalesce(sum(copies * {gaps}), 0) AS missing_cells"),
+        F.expr("coalesce(sum(copies * gaps), 0) AS missing_cells"),
         F.expr("coalesce(sum(copies - 1), 0) AS duplicate_records"),
         (F.sum(attack * F.col("copies")) / F.sum("copies")).alias("attack_ratio"),
+        *(F.count_distinct(name).alias(f"unique_{name}s") for name in ("src_ip", "dst_ip")),
     )
-    addresses = flows.groupBy().agg(
-        *(
-            F.count_distinct(name if name in content else F.lit(None)).alias(f"unique_{name}s")
-            for name in ("src_ip", "dst_ip")
-        )
-    )
-    summary = side_by_side(_computed(totals), addresses).withColumn(
-        "quality_score", F.expr("100 - try_divide(100 * missing_cells, total_records)")
-    )
-    return summary.select(*QUALITY_FIGURES, F.lit(len(content)).alias("total_columns"))
+    scored = summary.withColumn("quality_score", F.expr("100 - try_divide(100 * missing_cells, total_records)"))
+    return scored.select(*QUALITY_FIGURES, F.lit(len(_content_columns(flows))).alias("total_columns"))
 
 
-def flows_per_label(flows: DataFrame) -> DataFrame:
-    """The number of flows under each clean label, null included."""
+def flows_per_label(flows: DataFrame, copies: str = "1") -> DataFrame:
+    """The number of flows under each clean label, null included, where a row stands for so many ``copies``."""
     label = clean_label() if "label" in flows.columns else F.lit(None).cast("string")
-    return flows.groupBy(label.alias("label")).agg(F.count("*").alias("num_flows"))
+    return flows.groupBy(label.alias("label")).agg(F.expr(f"sum({copies}) AS num_flows"))
 
 
 def missing_value_profile(flows: DataFrame) -> DataFrame:

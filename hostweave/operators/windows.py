@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.functions.times import parse_flow_time
 from hostweave.operators.edges import graph_flows
 from hostweave.operators.ranking import numbered
-from hostweave.scratch import lookup_table
+from hostweave.scratch import checkpointed, lookup_table
 
 
 @dataclass(frozen=True)
@@ -30,22 +30,31 @@ def assign_windows(flows: DataFrame, settings: WindowSettings = WindowSettings()
 
     Windows count from the earliest such flow, not from the clock. The time column is text or a timestamp.
     """
+    timed = _with_event_time(flows, settings)
+    return timed.withColumn("time_window", _window_of(timed, settings))
+
+
+def _with_event_time(flows: DataFrame, settings: WindowSettings) -> DataFrame:
     name = settings.time_column
     time = parse_flow_time(name) if dict(flows.dtypes)[name] == "string" else F.col(name).cast("timestamp")
     # A filter is never pushed below a generator, so each text is parsed once and not once per use.
-    timed = graph_flows(flows).withColumn("event_time", F.explode(F.array(time))).where("event_time IS NOT NULL")
+    return graph_flows(flows).withColumn("event_time", F.explode(F.array(time))).where("event_time IS NOT NULL")
+
+
+def _window_of(timed: DataFrame, settings: WindowSettings) -> Column:
     origin = timed.selectExpr("coalesce(unix_micros(min(event_time)), 0)").collect()[0][0]
-    width = settings.seconds * 1_000_000
-    return timed.withColumn("time_window", F.expr(f"(unix_micros(event_time) - {origin}L) div {width}L"))
+    return F.expr(f"(unix_micros(event_time) - {origin}L) div {settings.seconds * 1_000_000}L")
 
 
-def choose_windows(windowed: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+def choose_windows(
+    windowed: DataFrame, settings: WindowSettings = WindowSettings(), flows_per_row: str = "1"
+) -> DataFrame:
     """One row per non-empty window: ``num_flows``, whether it is ``sampled`` and whether it ``is_snapshot``.
 
     Beyond ``max_snapshots`` windows, an evenly spaced choice is sampled. That comes before the test for enough
     flows, so a thin sampled window is not replaced.
     """
-    windows = windowed.groupBy("time_window").agg(F.count("*").alias("num_flows"))
+    windows = windowed.groupBy("time_window").agg(F.expr(f"sum({flows_per_row}) AS num_flows"))
     sampled = F.lit(True)
     if settings.max_snapshots is not None:
         windows = numbered(windows, "place", ["time_window"])
@@ -62,8 +71,12 @@ def snapshot_flows(flows: DataFrame, settings: WindowSettings = WindowSettings()
     """
     if settings.time_column not in flows.columns:
         return graph_flows(flows).withColumns({"time_window": F.expr("0L"), "flow_order": F.col("row_id")})
-    windowed = assign_windows(flows, settings)
-    snapshots = lookup_table(choose_windows(windowed, settings).where("is_snapshot").select("time_window"))
+    timed = _with_event_time(flows, settings)
+    # One scan gives both the earliest time and the size of every window.
+    moments = checkpointed(timed.groupBy("event_time").count())
+    window = _window_of(moments, settings)
+    windows = choose_windows(moments.withColumn("time_window", window), settings, "count")
+    windowed, snapshots = timed.withColumn("time_window", window), lookup_table(windows.where("is_snapshot"))
     # One number in place of a pair, because the minimum of a struct would force a sorting aggregate.
     order = F.expr("cast(unix_micros(event_time) AS decimal(18)) * 20000000000000000000BD + row_id")
     return windowed.join(snapshots, "time_window", "left_semi").withColumn("flow_order", order)

@@ -9,8 +9,7 @@ from hostweave import files
 from hostweave.operators.graph import HostGraph
 from hostweave.plans.evaluation import evaluate_checkpoint, published_metrics, published_scores
 from hostweave.plans.graph_building import build_graph, published_graph
-from hostweave.plans.ingestion import published_flows
-from hostweave.plans.preprocessing import preprocess
+from hostweave.plans.preprocessing import preprocess, unscaled_flows
 from hostweave.plans.settings import Settings
 from hostweave.plans.training import checkpoints_of, results_of, resume_classifier, train_classifier
 from hostweave.sources.flow_files import FlowFiles
@@ -25,11 +24,13 @@ class Detection:
     """The phases of detection over one workspace folder.
 
     Each phase reads what the one before it published, so any of them can be run alone, also after a stop.
+    Models are trained and evaluated on the graph in ``graph_folder``, by default the workspace's own.
     """
 
     spark: SparkSession
     workspace: str
     settings: Settings = Settings()
+    graph_folder: str | None = None
 
     def run(
         self,
@@ -52,9 +53,9 @@ class Detection:
             if exports is None:
                 raise ValueError(f"The mode {mode} needs sensor files to read")
             taxonomy = standard_taxonomy(spark) if taxonomy is None else taxonomy
-            preprocess(exports, taxonomy, processed, settings.preprocess)
+            preprocess(exports, taxonomy, processed, settings.preprocess, for_graph=True)
         if mode in ("full", "graph"):
-            build_graph(published_flows(spark, processed) if flows is None else flows, graph, settings.graph)
+            build_graph(unscaled_flows(spark, processed) if flows is None else flows, graph, settings.graph)
         if mode in ("full", "train"):
             train_classifier(self.graph(), model, settings.model, settings.training, settings.split)
         if mode == "resume":
@@ -70,7 +71,7 @@ class Detection:
         return summary
 
     def graph(self) -> HostGraph:
-        return published_graph(self.spark, f"{self.workspace}/graph")
+        return published_graph(self.spark, self.graph_folder or f"{self.workspace}/graph")
 
     def verdicts(self) -> DataFrame:
         """Every host's class, split, logits, probability and prediction from the last training."""

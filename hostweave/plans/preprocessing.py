@@ -3,24 +3,31 @@
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hostweave import files
 from hostweave.functions.labels import clean_label
-from hostweave.operators.features import select_graph_columns, with_flow_features, with_protocol_indicators
-from hostweave.operators.imputation import impute_by_column, impute_by_label
+from hostweave.operators.features import (
+    protocols_seen,
+    select_graph_columns,
+    with_flow_features,
+    with_protocol_indicators,
+)
+from hostweave.operators.imputation import impute_by_column, impute_by_label, missing_cell_counts
 from hostweave.operators.labels import encode_labels, label_dictionary, unlisted_labels
-from hostweave.operators.outliers import OUTLIER_METHODS, replace_outliers
+from hostweave.operators.outliers import OUTLIER_METHODS, OutlierRule, fit_outlier_rule
+from hostweave.operators.profiling import record_digest
 from hostweave.operators.sampling import sample_per_label, sample_uniform
-from hostweave.operators.scaling import SCALING_METHODS, fit_scaler
+from hostweave.operators.scaling import SCALING_METHODS, Scaler, fit_scaler
 from hostweave.plans.ingestion import published_flows, write_manifest
 from hostweave.schema import measure_columns
-from hostweave.scratch import staged
+from hostweave.scratch import release, staged
 from hostweave.session import concurrently
 from hostweave.sources.flow_files import FlowFiles
-from hostweave.sources.flow_tables import write_flows
+from hostweave.sources.flow_tables import read_flows, write_flows
 from hostweave.sources.reports import write_quality_report
-from hostweave.sources.versions import new_version
+from hostweave.sources.versions import current_version, new_version
 
 _IMPUTATIONS = {"label": impute_by_label, "column": impute_by_column}
 
@@ -60,47 +67,77 @@ class _Journal:
 
 
 def preprocess(
-    exports: FlowFiles, taxonomy: DataFrame, output: str, settings: PreprocessSettings = PreprocessSettings()
+    exports: FlowFiles,
+    taxonomy: DataFrame,
+    output: str,
+    settings: PreprocessSettings = PreprocessSettings(),
+    for_graph: bool = False,
 ) -> DataFrame:
     """Publish and return the processed flows.
 
     Next to ``flows`` lie the ``manifest`` of files, the ``quality_report``, the ``unlisted_labels`` and the fitted
-    ``statistics.json``. Every step is fitted on the whole output of the one before.
+    ``statistics.json``. Every step is fitted on the whole output of the one before. Counts are taken while the flows
+    are being written anyway. ``for_graph`` also keeps the flows as they were before scaling, for ``unscaled_flows``.
     """
     spark, journal = taxonomy.sparkSession, _Journal(["load_files"])
     with new_version(spark, output) as folder:
-        loaded, _ = concurrently(spark, lambda: staged(exports.flows()), lambda: write_manifest(exports, folder))
-        flows = _imputed(_sampled(loaded, settings, journal).withColumn("label", clean_label()), settings, journal)
-        dictionary = label_dictionary(flows, taxonomy)
+        chosen, _ = concurrently(
+            spark, lambda: _sampled(exports.flows(), settings, journal), lambda: write_manifest(exports, folder)
+        )
+        gaps, protocols = Observation(), Observation()
+        chosen = chosen.withColumn("label", clean_label())
+        loaded = staged(chosen.observe(gaps, *missing_cell_counts(chosen)).observe(protocols, protocols_seen()))
+        flows, dictionary = concurrently(
+            spark, lambda: _imputed(loaded, gaps.get, settings, journal), lambda: label_dictionary(loaded, taxonomy)
+        )
         flows = encode_labels(flows, dictionary)
         journal.steps.append("encode_labels")
         if settings.engineer_features:
-            flows = with_protocol_indicators(staged(with_flow_features(flows)))
+            flows = with_protocol_indicators(with_flow_features(flows), *protocols.get.values())
             journal.steps.append("engineer_features")
-        flows = _scaled(_tamed(flows, settings, journal), settings, journal)
-        concurrently(
+        flows = staged(flows)
+        release(loaded)
+
+        rule = _outlier_rule(flows, settings, journal)
+        scaler = _scaler(tamed := rule.apply(flows), settings, journal)
+        counted = flows.observe(outliers := Observation(), F.sum(rule.outliers_in_row()).alias("outliers_replaced"))
+        processed = select_graph_columns(scaler.apply(rule.apply(counted)))
+        digest, *_ = concurrently(
             spark,
-            lambda: write_flows(select_graph_columns(flows), f"{folder}/flows", settings.file_format),
-            lambda: write_quality_report(flows, f"{folder}/quality_report", steps=journal.steps, **journal.figures),
+            lambda: record_digest(scaler.apply(tamed)),
+            lambda: write_flows(processed, f"{folder}/flows", settings.file_format),
             lambda: unlisted_labels(dictionary).write.json(f"{folder}/unlisted_labels"),
         )
+        if for_graph and settings.scale:
+            write_flows(select_graph_columns(tamed), f"{folder}/unscaled_flows", "parquet")
+        notes = {"steps": journal.steps, **journal.figures, **outliers.get}
+        write_quality_report(flows, f"{folder}/quality_report", digest, **notes)
         files.write_json(spark, f"{folder}/statistics.json", journal.fitted)
+        release(flows, digest)
     return published_flows(spark, output)
 
 
+def unscaled_flows(spark: SparkSession, output: str) -> DataFrame:
+    """The processed flows for building graphs, whose sums of packets only mean something without scaling."""
+    folder = current_version(spark, output)
+    is_scaled = "scaler" in files.read_json(spark, f"{folder}/statistics.json")
+    return read_flows(spark, f"{folder}/unscaled_flows" if is_scaled else f"{folder}/flows")
+
+
 def _sampled(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> DataFrame:
     if settings.sample_size is None:
         return flows
+    flows = staged(flows)
     records, labelled = flows.selectExpr("count(*)", "count(label)").collect()[0]
     if records <= settings.sample_size:
         return flows
     sample = sample_per_label if labelled else sample_uniform
     journal.steps.append(sample.__name__)
-    return staged(sample(flows, settings.sample_size, settings.seed))
+    return sample(flows, settings.sample_size, settings.seed)
 
 
-def _imputed(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> DataFrame:
-    imputation = _IMPUTATIONS[settings.imputation](flows)
+def _imputed(flows: DataFrame, missing: dict[str, int], settings: PreprocessSettings, journal: _Journal) -> DataFrame:
+    imputation = _IMPUTATIONS[settings.imputation](flows, missing)
     journal.steps.append(f"impute_by_{settings.imputation}")
     journal.figures["missing_before_imputation"] = imputation.missing_before
     journal.figures["missing_after_imputation"] = imputation.missing_after
@@ -108,20 +145,19 @@ def _imputed(flows: DataFrame, settings: PreprocessSettings, journal: _Journal)
     return imputation.flows
 
 
-def _tamed(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> DataFrame:
+def _outlier_rule(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> OutlierRule:
     if not settings.handle_outliers:
-        return flows
-    replacement = replace_outliers(flows, measure_columns(flows), settings.outlier_method, settings.outlier_threshold)
+        return OutlierRule({})
+    rule = fit_outlier_rule(flows, measure_columns(flows), settings.outlier_method, settings.outlier_threshold)
     journal.steps.append(f"replace_outliers_{settings.outlier_method}")
-    journal.figures["outliers_replaced"] = replacement.replaced
-    journal.fitted["outlier_rule"] = asdict(replacement.rule)
-    return replacement.flows
+    journal.fitted["outlier_rule"] = asdict(rule)
+    return rule
 
 
-def _scaled(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> DataFrame:
+def _scaler(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> Scaler:
     if not settings.scale:
-        return flows
+        return Scaler({})
     scaler = fit_scaler(flows, measure_columns(flows), settings.scaling_method)
     journal.steps.append(f"scale_{settings.scaling_method}")
     journal.fitted["scaler"] = asdict(scaler)
-    return scaler.apply(flows)
+    return scaler

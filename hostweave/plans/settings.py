@@ -18,14 +18,10 @@ from hostweave.sources.flow_files import FileRules
 
 @dataclass(frozen=True)
 class Settings:
-    """One section per concern.
-
-    Host features add up packets and average durations, which only means something on unscaled flows, so scaling is
-    off unless it is asked for.
-    """
+    """One section per concern."""
 
     files: FileRules = FileRules()
-    preprocess: PreprocessSettings = PreprocessSettings(scale=False)
+    preprocess: PreprocessSettings = PreprocessSettings()
     graph: GraphSettings = GraphSettings()
     windows: WindowSettings = WindowSettings()
     model: Architecture = Architecture(input_features=LABEL_FREE_FEATURES)

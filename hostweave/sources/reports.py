@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hostweave import files
-from hostweave.operators.profiling import flows_per_label, quality_summary
+from hostweave.operators.profiling import flows_per_label, quality_summary, record_digest
 
 _QUALITY_SCHEMA = (
     "total_records bigint, missing_cells bigint, duplicate_records bigint, attack_ratio double, "
@@ -19,10 +19,11 @@ def figures(summary: DataFrame) -> dict[str, Any]:
     return row.asDict()
 
 
-def write_quality_report(flows: DataFrame, folder: str, **notes: Any) -> None:
+def write_quality_report(flows: DataFrame, folder: str, digest: DataFrame | None = None, **notes: Any) -> None:
     """Write ``summary.json``, with any ``notes`` on how the table was made, and the flows per label."""
-    files.write_json(flows.sparkSession, f"{folder}/summary.json", {**figures(quality_summary(flows)), **notes})
-    flows_per_label(flows).write.json(f"{folder}/labels", ignoreNullFields=False)
+    digest = record_digest(flows) if digest is None else digest
+    files.write_json(flows.sparkSession, f"{folder}/summary.json", {**figures(quality_summary(flows, digest)), **notes})
+    flows_per_label(digest, "copies").write.json(f"{folder}/labels", ignoreNullFields=False)
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
