@@ -8,19 +8,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostweave.models.architecture import ENCODERS
 from hostweave.models.optimization import SCHEDULES
-from hostweave.models.store import load_checkpoint, load_saved_model
+from hostweave.models.store import load_saved_model
 from hostweave.operators.graph import GraphSettings
+from hostweave.plans.comparison import HOST_MODELS, compare_models
 from hostweave.plans.detection import Detection
 from hostweave.plans.evaluation import published_metrics
 from hostweave.plans.exploration import explore
 from hostweave.plans.forecasting import train_forecaster
-from hostweave.plans.graph_building import build_snapshots, snapshot_graphs
+from hostweave.plans.graph_building import as_models_read, build_snapshots, snapshot_graphs
 from hostweave.plans.graph_merging import load_first_flows, merge_feed
-from hostweave.plans.ingestion import ingest, published_flows
+from hostweave.plans.ingestion import ingest
+from hostweave.plans.preprocessing import unscaled_flows
+from hostweave.plans.screening import screen_capture
 from hostweave.plans.settings import Settings
-from hostweave.plans.training import adopt_model, checkpoints_of, results_of
+from hostweave.plans.training import adopt_model, checkpoints_of, results_of, trained_model
 from hostweave.session import build_session
 from hostweave.sources.flow_files import FlowFiles, open_drop_folder, with_standard_names
 from hostweave.sources.reports import figures
@@ -35,10 +37,11 @@ _OPTIONS = {
     "feed": {"required": True, "help": "Parquet folder that the collector writes flows to"},
     "flows": {"help": "Parquet flow table, with a row_id, to use instead of the workspace's processed flows"},
     "taxonomy": {"help": "Parquet attack taxonomy to use instead of the standard one"},
+    "graph": {"help": "folder of a stored graph to use instead of the workspace's"},
     "checkpoints": {"help": "checkpoint folder to use instead of the workspace's"},
     "tables": {"required": True, "help": "folder with the Parquet tables saved_models and model_tensors"},
     "name": {"required": True, "help": "name of the saved model"},
-    "model": {"choices": (*ENCODERS, "hybrid"), "help": "model type"},
+    "model": {"choices": HOST_MODELS, "help": "model type"},
     "epochs": {"type": int, "help": "epoch limit"},
     "schedule": {"choices": SCHEDULES, "help": "learning rate schedule"},
     "interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
@@ -51,9 +54,11 @@ _JOBS = {
     "full": ("preprocess, build the graph and train", ("files", "taxonomy", *_TRAINING)),
     "preprocess": ("clean and label sensor files", ("files", "taxonomy")),
     "graph": ("build the host graph", ("flows",)),
-    "train": ("train a host classifier on the graph", _TRAINING),
-    "resume": ("continue a stopped training run", ("epochs",)),
-    "evaluate": ("score the graph with a checkpoint and report test metrics", ("checkpoints",)),
+    "train": ("train a host classifier on the graph", ("graph", *_TRAINING)),
+    "resume": ("continue a stopped training run", ("graph", "epochs")),
+    "evaluate": ("score the graph with a checkpoint and report test metrics", ("graph", "checkpoints")),
+    "compare": ("train all model types, or one again, and pick the best", ("graph", *_TRAINING)),
+    "screen": ("flag the hosts of a new capture with a checkpoint, without labels", ("files", "checkpoints")),
     "adopt": ("make a saved model the workspace's checkpoint", ("tables", "name")),
     "ingest": ("load sensor files into one table without cleaning", ("files",)),
     "explore": ("summarise a new capture", ("files", "taxonomy")),
@@ -102,8 +107,18 @@ class Command:
         match job:
             case "adopt":
                 catalog = (read_table(spark, self.given.tables, name) for name in ("saved_models", "model_tensors"))
-                adopt_model(spark, load_saved_model(*catalog, self.given.name), self.model_folder, settings.split)
+                model = load_saved_model(*catalog, self.given.name)
+                adopt_model(spark, model, self.model_folder, settings.split, settings.graph)
                 return {"output": checkpoints_of(self.model_folder)}
+            case "compare":
+                stored, chosen = self.given.graph or f"{self.workspace}/graph", self.given.model
+                recipe = settings.model, settings.training, settings.split
+                runs = compare_models(spark, stored, output, [chosen] if chosen else HOST_MODELS, *recipe)
+                return {"output": output, "comparison": runs}
+            case "screen":
+                verdicts = screen_capture(self._exports(), self._checkpoints(), output)
+                counts = verdicts.selectExpr("count(*) AS hosts", "count_if(prediction = 1) AS flagged")
+                return {"output": output, **figures(counts)}
             case "ingest":
                 return {"output": output, "records": ingest(self._exports(), output).count()}
             case "explore":
@@ -111,8 +126,8 @@ class Command:
             case "snapshots":
                 return {"output": build_snapshots(self._flows(), output, settings.graph, settings.windows)}
             case "forecast":
-                needs = GraphSettings.for_features(settings.forecaster.input_features)
-                snapshots = snapshot_graphs(self._flows(), needs, settings.windows)
+                needs = GraphSettings.for_features(settings.forecaster.input_features, settings.graph)
+                snapshots = as_models_read(snapshot_graphs(self._flows(), needs, settings.windows))
                 train_forecaster(snapshots, output, settings.forecaster, settings.forecaster_training, settings.split)
                 return {"output": output, "test_metrics": published_metrics(spark, results_of(output))}
             case "merge":
@@ -123,7 +138,7 @@ class Command:
             case _ if job.startswith("watch-"):
                 await_all(self._start_streams(output, StreamSettings(self.given.interval, windows=settings.windows)))
                 return {"output": output}
-        return Detection(spark, self.workspace, settings).run(
+        return Detection(spark, self.workspace, settings, self.given.graph).run(
             job,
             exports=self._exports() if self.given.files else None,
             taxonomy=self._taxonomy(),
@@ -134,8 +149,7 @@ class Command:
     def _start_streams(self, output: str, settings: StreamSettings) -> list:
         spark, job = self.spark, self.given.job
         if job == "watch-files":
-            arrivals = ingestion.watch_folder(spark, self.given.files, self.settings.files)
-            return ingestion.start_ingestion(arrivals, output, self.settings.files, settings)
+            return ingestion.FolderWatch(spark, self.given.files, output, self.settings.files).start(settings)
         feed = stream_parquet(spark, self.given.feed, TABLE_SCHEMAS["flow_feed"])
         if job == "watch-graph":
             starters = (graph.start_edges, graph.start_hosts, graph.start_window_edges)
@@ -146,8 +160,11 @@ class Command:
             if not is_published(spark, f"{output}/statistics"):
                 cleaning.Cleaner.fit(self._flows()).save(spark, f"{output}/statistics")
             return cleaning.start_cleaning(feed, f"{output}/statistics", output, settings)
-        checkpoint = load_checkpoint(spark, self.given.checkpoints or checkpoints_of(self.model_folder))
-        return scoring.start_scoring(feed, checkpoint.state.best_model, output, settings)
+        model, trained_on = trained_model(spark, self._checkpoints())
+        return scoring.start_scoring(feed, model, output, settings, trained_on)
+
+    def _checkpoints(self) -> str:
+        return self.given.checkpoints or checkpoints_of(self.model_folder)
 
     def _exports(self) -> FlowFiles:
         return open_drop_folder(self.spark, self.given.files, self.settings.files)
@@ -158,7 +175,7 @@ class Command:
     def _flows(self) -> DataFrame:
         if self.given.flows:
             return with_standard_names(self.spark.read.parquet(self.given.flows))
-        return published_flows(self.spark, f"{self.workspace}/processed")
+        return unscaled_flows(self.spark, f"{self.workspace}/processed")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

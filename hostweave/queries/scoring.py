@@ -10,8 +10,11 @@ from hostweave.operators.graph import GraphSettings, HostGraph
 from hostweave.operators.incidents import flagged_share_by_category
 from hostweave.plans.evaluation import evaluate, published_summary
 from hostweave.plans.graph_building import featured_graph, publish_graph, snapshot_graphs
+from hostweave.plans.screening import screen_capture
 from hostweave.plans.training import adopt_model, checkpoints_of
+from hostweave.queries.ingestion import drop_folder
 from hostweave.scratch import scratch_path
+from hostweave.sources.flow_files import FlowFiles
 from hostweave.sources.tables import read_table
 
 _SCORE = ("ip", "logit_0", "logit_1", "probability", "prediction")
@@ -102,6 +105,20 @@ def temporal_sequence_score(spark: SparkSession, tables: str) -> DataFrame:
     return temporal.score_sequence(*_graph_and_model(spark, tables, "temporal"))
 
 
+def temporal_sequence_embedding(spark: SparkSession, tables: str) -> DataFrame:
+    """The vector on which the saved sequence model bases its verdict after each snapshot, one row per dimension."""
+    embedded = temporal.sequence_embeddings(*_graph_and_model(spark, tables, "temporal"))
+    values = embedded.selectExpr("time_window", "sequence_length", "posexplode(embedding) AS (dim, embedding)")
+    return values.select("time_window", "dim", "sequence_length", "embedding")
+
+
+def screen_new_capture(spark: SparkSession, tables: str, exports: FlowFiles | None = None) -> DataFrame:
+    """A verdict on every host in the sensor files under the saved convolutional model, without labels or training."""
+    workspace = scratch_path(spark, "screening")
+    adopt_model(spark, saved_model(spark, tables, "gcn"), workspace)
+    return screen_capture(exports or drop_folder(spark, tables), checkpoints_of(workspace), f"{workspace}/screen")
+
+
 def evaluate_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     """Test metrics of the saved model that reads all 15 features, on the stored graph's held-out hosts."""
     graph, model = _graph_and_model(spark, tables, "gcn_full")

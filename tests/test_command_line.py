@@ -5,12 +5,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from hostweave.cli import Command, parse_arguments
+from hostweave.models.scoring import score_hosts
+from hostweave.operators.graph import GraphSettings, host_graph
+from hostweave.plans.graph_building import published_graph
 from hostweave.plans.graph_merging import merged_edges
 from hostweave.plans.ingestion import published_flows
 from hostweave.plans.settings import Settings
+from hostweave.plans.training import trained_model
 from hostweave.streaming import graph, scoring
-from tests.building import SIX_HOSTS, SMALL_FLOWS, arrow_table, hub_network, made_up_feed, sensor_file
-from tests.comparing import published_json
+from tests.building import SIX_HOSTS, SMALL_FLOWS, arrow_table, frame, hub_network, made_up_feed, sensor_file
+from tests.comparing import assert_same_rows, published_json
 
 SMALL_RUN = """
 [preprocess]
@@ -19,6 +23,7 @@ imputation = "column"
 handle_outliers = false
 [graph]
 centralities = false
+directed = false
 [model]
 hidden_dim = 4
 input_features = ["out_degree", "in_degree"]
@@ -42,28 +47,38 @@ def run(spark, tmp_path):
     return run_job
 
 
-def test_phases_run_one_by_one(spark, tmp_path, run):
+def test_phases_run_one_by_one_and_the_model_is_served_as_it_was_trained(spark, tmp_path, run):
     with pytest.raises(FileNotFoundError):
         run("graph")
     run("preprocess", "--files", f"{tmp_path}/drop")
     report = published_json(spark, tmp_path / "work/processed", "quality_report/summary.json")
-    steps = ["load_files", "sample_per_label", "impute_by_column", "encode_labels", "engineer_features"]
+    steps = ["load_files", "sample_per_label", "impute_by_column", "encode_labels", "engineer_features", "scale_robust"]
     assert report["steps"] == steps
     processed = published_flows(spark, f"{tmp_path}/work/processed").collect()
     assert Counter(flow.label for flow in processed)["BENIGN"] == 40 and len(processed) == report["total_records"]
-    assert all(flow.proto_6 == 1 for flow in processed)
+    assert all(flow.proto_6 == 1 for flow in processed) and min(flow.total_fwd_packets for flow in processed) < 0
 
     run("graph")
-    assert published_json(spark, tmp_path / "work/graph", "statistics.json")["num_flows"] == len(processed)
+    hosts = published_graph(spark, f"{tmp_path}/work/graph").nodes.collect()
+    assert sum(host.out_degree for host in hosts) == len(processed)
+    assert all(host.total_fwd_packets >= host.out_degree for host in hosts)
+    assert published_json(spark, tmp_path / "work/graph", "statistics.json")["hosts"] == len(hosts)
     trained = run("train", "--model", "sage", "--epochs", "3")
     assert trained["settings"]["model"]["model_type"] == "sage" and trained["elapsed_seconds"] > 0
     assert len(published_json(spark, tmp_path / "work/model/results", "history.json")) == 3
 
     (tmp_path / "settings.toml").write_text("")
-    evaluated = run("evaluate")
+    checkpoints, elsewhere = f"{tmp_path}/work/model/checkpoints", ["--workspace", f"{tmp_path}/other"]
+    evaluated = run("evaluate", *elsewhere, "--graph", f"{tmp_path}/work/graph", "--checkpoints", checkpoints)
     assert evaluated["test_metrics"]["confusion_matrix"] == trained["test_metrics"]["confusion_matrix"]
     assert evaluated["test_metrics"]["loss"] == pytest.approx(trained["test_metrics"]["loss"])
-    assert published_json(spark, tmp_path / "work/runs", "summary.json")["mode"] == "evaluate"
+    assert published_json(spark, tmp_path / "other/runs", "summary.json")["mode"] == "evaluate"
+
+    live = scoring.score_table(spark, run("watch-scores", "--feed", f"{tmp_path}/feed")["output"]).read()
+    first_window = frame(spark, made_up_feed(), "flow_feed").where("started_at < '2024-03-11 12:05:00Z'").distinct()
+    undirected = host_graph(first_window, GraphSettings(directed=False), order="record_id")
+    expected = score_hosts(undirected, trained_model(spark, checkpoints)[0]).select("ip", "probability")
+    assert_same_rows(live.where("window_start = '2024-03-11 12:00:00Z'").select("ip", "probability"), expected)
 
 
 @pytest.mark.parametrize("text", ["[trainig]", "[training]\nepochs = 3", "[model]\nmodel_type = 'gin'"])

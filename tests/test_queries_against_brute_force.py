@@ -284,6 +284,20 @@ def test_snapshot_embeddings_and_sequence_score(spark, tables, flows):
         for length, (window, verdict) in enumerate(zip(pooled, verdicts), start=1)
     ]
     assert_same_rows(scoring.temporal_sequence_score(spark, tables), expected)
+    described = zip(expected, outputs)
+    expected = [row | {"dim": dim, "embedding": value} for row, vector in described for dim, value in enumerate(vector)]
+    assert_same_rows(scoring.temporal_sequence_embedding(spark, tables), expected)
+
+
+def test_screen_new_capture(spark, tables, files):
+    loaded = brute_force.loaded_flows(files)
+    values = pd.DataFrame(loaded)[list(MEASURES)].astype(float)
+    values = values.fillna(values.median())
+    q1, q3, p99 = (values.quantile(level) for level in (0.25, 0.75, 0.99))
+    values = values.mask((values < q1 - 3 * (q3 - q1)) | (values > q3 + 3 * (q3 - q1)), p99, axis=1)
+    graph = Graph([flow | cleaned for flow, cleaned in zip(loaded, values.to_dict("records"))])
+    expected = scored(dense_models.saved(tables, "gcn"), graph, graph.hosts())
+    assert_same_rows(scoring.screen_new_capture(spark, tables), expected)
 
 
 def test_evaluate_saved_model(spark, tables, graph, hosts):
