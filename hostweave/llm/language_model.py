@@ -32,12 +32,14 @@ _TOKENS_AT_ONCE = 1 << 18
 _BLOCK_ROWS = (
     "block bigint, doc_id bigint, held_out boolean, places binary, place int, word binary, gram bigint, count bigint"
 )
-_SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, n_bytes bigint, score double"
+_SCORES = (
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, n_bytes bigint, score double"
+)
 
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """Documents as ``places`` among their block's words, and each block's words and grams with their training counts."""
+    """Documents as ``places`` among their block's words, and each block's words and grams with training counts."""
 
     documents: DataFrame
     words: DataFrame
@@ -117,7 +119,8 @@ def _coded_tokens(texts: pa.ChunkedArray) -> CodedTexts:
     spaced = (pc.binary_join_element_wise(chunk.cast(pa.binary()), b"", b" ") for chunk in texts.chunks)
     plain = (pc.ascii_ltrim_whitespace(pc.ascii_lower(chunk.view(pa.string()))) for chunk in spaced)
     split = [pc.ascii_split_whitespace(chunk) for chunk in plain]
-    return CodedTexts.of([lists.values.view(pa.binary()) for lists in split], [np.diff(lists.offsets) for lists in split])
+    counts = [lists.value_lengths().to_numpy() for lists in split]
+    return CodedTexts.of([lists.values.view(pa.binary()) for lists in split], counts)
 
 
 def _grams(tokens: CodedTexts, depth: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -160,7 +163,8 @@ def _score_block(documents: pa.Table, answers: pa.Table, depth: int) -> pa.Table
     known = answers.select(["gram", "log10_probability"]).drop_null().combine_chunks()
     places, offsets = flat_bytes(documents["places"].combine_chunks())
     tokens = CodedTexts(words["word"].combine_chunks().cast(pa.binary()), places.view(np.int32), offsets // 4)
-    log_counts, log_chances = np.log10(words["count"].fill_null(0).to_numpy() + 1.0), known["log10_probability"].to_numpy()
+    log_counts = np.log10(words["count"].fill_null(0).to_numpy() + 1.0)
+    log_chances = known["log10_probability"].to_numpy()
     sums = []
     for rows, grams, offsets in _grams(tokens, depth):
         bounds = tokens.offsets[rows.start : rows.stop + 1]

@@ -193,7 +193,8 @@ def _compare_pieces(batches: Batches, windows: _Windows, band: int) -> Iterator[
         anchor = batch["start"].to_numpy() + batch["lead"].to_numpy()
         # The windows of a piece all hold its anchor, so any choice of them covers one unbroken span.
         row, nearest, farthest = _extents(is_repeat)
-        yield {**_documents_at(batch, row), "start": anchor[row] - farthest, "end": anchor[row] - nearest + windows.length}
+        span = {"start": anchor[row] - farthest, "end": anchor[row] - nearest + windows.length}
+        yield _documents_at(batch, row) | span
         is_open = is_window & ~is_repeat & batch["is_crowded"].to_numpy(zero_copy_only=False)[:, None]
         if is_open.any():
             yield from _narrowed(batch, is_open, windows, band)

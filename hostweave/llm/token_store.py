@@ -11,21 +11,18 @@ input alone, so a task that is lost or runs twice does no harm.
 """
 
 import math
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hostweave import files
+from hostweave import files, task_files
 from hostweave.llm import perfect_hash
 from hostweave.llm.batches import Batches, Columns, flat_bytes, map_batches, offsets_of, portions, run_offsets
 from hostweave.llm.documents import doc_id, order_id
@@ -54,13 +51,13 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
-        return cls(_qualified(spark, folder), **files.read_json(spark, f"{folder}/store.json"))
+        return cls(files.qualified(spark, folder), **files.read_json(spark, f"{folder}/store.json"))
 
     def get(self, key: int) -> np.ndarray | None:
         """One document's ids, or None if the store lacks it. It takes four small reads and needs no Spark."""
         keys = np.array([key], "<i8")
         part = (xxh64_intdigest(keys.tobytes(), _SPARK_HASH_SEED) >> 1) % self.index_files
-        with _opened(_index_path(self.folder, part)) as index:
+        with task_files.opened(self.folder, _index_file(part)) as index:
             if not (size := int.from_bytes(index.read_at(8, 0), "little")):
                 return None
             displacement = np.frombuffer(index.read_at(4, 8 + 4 * perfect_hash.buckets_of(keys, size)[0]), "<i4")
@@ -68,7 +65,7 @@ class TokenStore:
             entry = np.frombuffer(index.read_at(ENTRY.itemsize, _entries_at(size) + slot * ENTRY.itemsize), ENTRY)[0]
         if entry["fingerprint"] != mixed(keys, _FINGERPRINT_SEED)[0]:
             return None
-        with _opened(_shard_path(self.folder, entry["shard"])) as shard:
+        with task_files.opened(self.folder, _shard_file(entry["shard"])) as shard:
             payload = shard.read_at(int(entry["n_tokens"]) * self.id_bytes, entry["offset"] * self.id_bytes)
         return np.frombuffer(payload, f"<u{self.id_bytes}")
 
@@ -102,7 +99,7 @@ def write_token_store(tokens: PackedTokens, keys: DataFrame, folder: str) -> Tok
         raise FileExistsError(f"A token store is never overwritten: {folder}")
     count, tasks = keys.count(), shuffle_partitions(keys)
     shards, parts = (max(math.ceil(count / most), min(tasks, count), 1) for most in (SHARD_DOCUMENTS, INDEX_FILE_KEYS))
-    store = TokenStore(_qualified(spark, folder), tokens.id_bytes, parts)
+    store = TokenStore(files.qualified(spark, folder), tokens.id_bytes, parts)
 
     # An id that equals several bounds is so frequent that its rows are spread over as many shards.
     bounds, key = range_bounds(keys, order_id(), shards), F.col("order_id")
@@ -123,7 +120,7 @@ def write_token_store(tokens: PackedTokens, keys: DataFrame, folder: str) -> Tok
     entries = _with_part(firsts.select("doc_id", "place.*"), parts).unionByName(every_part, allowMissingColumns=True)
 
     def write_index(part: pa.Table) -> pa.Table:
-        _write_index(part.drop_null().sort_by("doc_id"), _index_path(store.folder, part["part"][0].as_py()))
+        _write_index(part.drop_null().sort_by("doc_id"), store.folder, part["part"][0].as_py())
         return part.select(["part"])[:1]
 
     entries.repartitionById(parts, "part").groupBy("part").applyInArrow(write_index, "part int").count()
@@ -135,45 +132,18 @@ def _with_part(keys: DataFrame, parts: int) -> DataFrame:
     return keys.withColumn("part", (F.shiftrightunsigned(F.xxhash64("doc_id"), 1) % parts).cast("int"))
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toString()
+def _shard_file(shard: int) -> str:
+    return f"shards/{shard:05d}.bin"
 
 
-def _shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/shards/{shard:05d}.bin"
-
-
-def _index_path(folder: str, part: int) -> str:
-    return f"{folder}/index/{part:05d}.mph"
+def _index_file(part: int) -> str:
+    return f"index/{part:05d}.mph"
 
 
 def _entries_at(size: int) -> int:
     return 8 + 4 * perfect_hash.bucket_count(size)
 
 
-def _resolved(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def _opened(path: str) -> pa.NativeFile:
-    system, location = _resolved(path)
-    return system.open_input_file(location)
-
-
-@contextmanager
-def _created(path: str) -> Iterator[pa.NativeFile]:
-    """A file that appears under its name only once it is complete."""
-    system, location = _resolved(path)
-    system.create_dir(location.rpartition("/")[0])
-    unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(unfinished) as stream:
-        yield stream
-    system.move(unfinished, location)
-
-
 def _by_key(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Each value of a sorted column with its rows, which are streamed."""
     runs = (batch[first:end] for batch in batches for first, end in pairwise(run_offsets(batch[key].to_numpy())))
@@ -182,7 +152,7 @@ def _by_key(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[pa.Recor
 
 def _write_shards(batches: Batches, folder: str, id_bytes: int) -> Iterator[Columns]:
     for shard, runs in _by_key(batches, "shard"):
-        with _created(_shard_path(folder, shard)) as stream:
+        with task_files.created(folder, _shard_file(shard)) as stream:
             for rows in runs:
                 data, offsets = flat_bytes(rows["payload"])
                 offsets = (stream.tell() + offsets) // id_bytes
@@ -191,7 +161,7 @@ def _write_shards(batches: Batches, folder: str, id_bytes: int) -> Iterator[Colu
                 yield {"doc_id": rows["doc_id"], **place}
 
 
-def _write_index(places: pa.Table, path: str) -> None:
+def _write_index(places: pa.Table, folder: str, part: int) -> None:
     keys, size = places["doc_id"].to_numpy(), places.num_rows
     displacements = perfect_hash.find_displacements(keys)
     slots = perfect_hash.slots_of(keys, displacements[perfect_hash.buckets_of(keys, size)], size)
@@ -199,13 +169,13 @@ def _write_index(places: pa.Table, path: str) -> None:
     entries["fingerprint"][slots] = mixed(keys, _FINGERPRINT_SEED)
     for name in _PLACE:
         entries[name][slots] = places[name].to_numpy()
-    with _created(path) as stream:
+    with task_files.created(folder, _index_file(part)) as stream:
         stream.write(size.to_bytes(8, "little") + displacements.tobytes() + entries.tobytes())
 
 
 def _look_up(batches: Batches, folder: str) -> Iterator[Columns]:
     for part, runs in _by_key(batches, "part"):
-        with _opened(_index_path(folder, part)) as index:
+        with task_files.opened(folder, _index_file(part)) as index:
             content = index.read()
         size = int.from_bytes(content[:8], "little")
         displacements = np.frombuffer(content, "<i4", perfect_hash.bucket_count(size), 8)
@@ -218,7 +188,7 @@ def _look_up(batches: Batches, folder: str) -> Iterator[Columns]:
 
 def _read_payloads(batches: Batches, folder: str, id_bytes: int) -> Iterator[Columns]:
     for shard, runs in _by_key(batches, "shard"):
-        with _opened(_shard_path(folder, shard)) as stream:
+        with task_files.opened(folder, _shard_file(shard)) as stream:
             for rows in runs:
                 counts, offsets = rows["n_tokens"].to_numpy(), rows["offset"].to_numpy()
                 for first, end in portions(offsets_of(counts), _IDS_AT_ONCE):

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_batches, offsets_of, portions, text_blocks
+from hostweave.llm.batches import (
+    Batches,
+    Columns,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    portions,
+    text_blocks,
+)
 from hostweave.llm.documents import doc_id, row_hash, text_bytes
 from hostweave.llm.fragments import BLOCK_BYTES, CodedTexts, coded_fragments
 
@@ -86,7 +95,8 @@ def _loaded(definition: str) -> Tokenizer:
 def _ids_of(texts: pa.Array, encode: Callable[[list[str]], _Encoded], kind: np.dtype) -> pa.ListArray:
     parts = [(np.empty(0, kind), np.empty(0, np.int64))]
     for first, end in portions(flat_bytes(texts)[1], _BYTES_AT_ONCE):
-        parts.append(encode([text.decode(errors="replace") for text in texts[first:end].to_numpy(zero_copy_only=False)]))
+        some = texts[first:end].to_numpy(zero_copy_only=False)
+        parts.append(encode([text.decode(errors="replace") for text in some]))
     ids, counts = map(np.concatenate, zip(*parts))
     return pa.ListArray.from_arrays(offsets_of(counts), ids.astype(kind))
 
@@ -100,4 +110,6 @@ def _encode_together(tokenizer: Tokenizer, words: list[str]) -> _Encoded:
     """Encode words as one text with a mark after each, which is quicker, unless a word holds that mark itself."""
     ids, (mark_length, _) = _encode_apart(tokenizer, [_MARK, _MARK.join([*words, ""])])
     marks = np.flatnonzero(ids == ids[0]) if mark_length == 1 else []
-    return (np.delete(ids, marks), np.diff(marks) - 1) if len(marks) == len(words) + 1 else _encode_apart(tokenizer, words)
+    if len(marks) != len(words) + 1:
+        return _encode_apart(tokenizer, words)
+    return np.delete(ids, marks), np.diff(marks) - 1

@@ -24,7 +24,8 @@ def prose(seed: int, words: int) -> str:
 def write_tables(folder: Path, documents: list[dict], labels: list[dict]) -> str:
     (folder / "documents.parquet").mkdir()
     for part in range(3):
-        pq.write_table(pa.Table.from_pylist(documents[part::3], DOCUMENTS), folder / f"documents.parquet/{part}.parquet")
+        rows = pa.Table.from_pylist(documents[part::3], DOCUMENTS)
+        pq.write_table(rows, folder / f"documents.parquet/{part}.parquet")
     pq.write_table(pa.Table.from_pylist(labels, LABELS), folder / "labels.parquet")
     return str(folder)
 

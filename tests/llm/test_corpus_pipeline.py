@@ -21,8 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, odd_document
     good, unique, distant, mixed = (Counter((row.doc_id, row.text) for row in output) for output in outputs[:4])
 
     assert 0.7 * len(rows) < good.total() < 0.95 * len(rows) and good[longest[:2]] == 2
-    contents = [Counter(b"".join((text or "").encode().split()) for _, text in kept.elements()) for kept in (good, unique)]
-    assert unique < good and contents[1] == Counter(contents[0].keys())
+    before, after = ([b"".join((text or "").encode().split()) for _, text in kept] for kept in (good, unique))
+    assert unique < good and unique.total() == len(after) and sorted(after) == sorted(set(before))
     prints = [plain_simhash(text or "") for _, text in distant.elements()]
     assert distant < unique and all((a ^ b).bit_count() > 3 for a, b in combinations(prints, 2))
     assert mixed.keys() < distant.keys() and 1 < max(mixed.values()) <= 3

@@ -34,7 +34,8 @@ class PlainTree:
 
     def log_weighted(self, prefix, node, context=None, bit=None):
         zeros, ones = (count + (bit == value) for value, count in enumerate(self.counts[prefix, node]))
-        estimate = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        estimate = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5)
+        estimate -= math.lgamma(zeros + ones + 1) + math.log(math.pi)
         if len(node) == self.depth:
             return estimate
         on_path = None if context is None else context[: len(node) + 1]

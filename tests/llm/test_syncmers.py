@@ -16,7 +16,8 @@ def anchors(text, *sizes):
 
 
 def plain_starts(text, k, s):
-    order = [(int.from_bytes(text[at : at + s], "little") << 64 - 8 * s) * int(GOLDEN) % 2**64 for at in range(len(text))]
+    values = (int.from_bytes(text[at : at + s], "little") for at in range(len(text)))
+    order = [(value << 64 - 8 * s) * int(GOLDEN) % 2**64 for value in values]
     inner = [order[at : at + k - s + 1] for at in range(len(text) - k + 1)]
     return [at for at, lots in enumerate(inner) if min(lots) in (lots[0], lots[-1])]
 
