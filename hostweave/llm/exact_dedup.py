@@ -36,8 +36,9 @@ def duplicate_groups(documents: DataFrame, salts: int = SALTS, digest: Callable[
     """
     length = F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).alias("length")
     rows = documents.select(doc_id(), row_hash(documents), length, text_bytes())
+    # The salt ignores how rows fell into batches, so a task that is run again sends each row where it went before.
     local = map_batches(rows, partial(_merge_within_batches, digest=digest), _BATCH_GROUP).withColumns(
-        {"salt": F.pmod(F.xxhash64("best", F.spark_partition_id()), F.lit(salts)), "group_size": F.size("members")}
+        {"salt": F.spark_partition_id() % salts, "group_size": F.size("members")}
     )
     salted = _combined(local, "salt").withColumns(
         {"salt_best": F.col("best"), "leads_salt": F.col("wins"), "lost_in": F.when(~F.col("wins"), F.col("salt"))}

@@ -104,7 +104,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, group_piece
 def _repeated_anchors(texts: DataFrame, windows: _Windows) -> DataFrame:
     """Per document, the ``keys`` of its anchors that occur more than once in the corpus."""
     schema = "order_id bigint, row_hash bigint, key bigint, is_witness boolean, is_repeated boolean"
-    anchors = map_batches(texts, partial(_list_anchors, windows=windows), schema)
+    # Sorted, so that a task that is run again forms the same blocks.
+    anchors = map_batches(texts.sortWithinPartitions(*_DOCUMENT), partial(_list_anchors, windows=windows), schema)
     # Each block sends one witness to an anchor's meeting. Its other holders know the answer, and pass by on their own.
     meeting = Window.partitionBy(F.when(F.col("is_witness"), F.col("key")).otherwise(F.xxhash64("key", "row_hash")))
     met = anchors.withColumn("holders", F.count("*").over(meeting))
