@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.times import clock_window
-from hostweave.operators.edges import PAIR, edge_features, edge_totals
+from hostweave.operators.edges import PAIR, combined_totals, edge_features, edge_totals
 from hostweave.operators.hosts import HOST_TOTALS, flow_ends, port_counts, profile_from_totals
 from hostweave.operators.reshaping import stacked
 from hostweave.scratch import lookup_table
-from hostweave.streaming.runtime import StreamSettings, first_deliveries, first_occurrences, handle_changes
+from hostweave.streaming.runtime import (
+    StreamSettings,
+    first_deliveries,
+    first_occurrences,
+    handle_batches,
+    handle_changes,
+)
 from hostweave.streaming.upserts import BY_HOUR, UpsertTable
 
 
@@ -62,12 +68,18 @@ def full_windows(rows: DataFrame, flows_per_row: str, min_flows: int) -> DataFra
 def start_window_edges(
     feed: DataFrame, output: str, settings: StreamSettings = StreamSettings()
 ) -> list[StreamingQuery]:
-    """Upsert the edges of every window. Thin windows are stored too, as late flows may yet fill them."""
-    totals = edge_totals(windowed_flows(first_deliveries(feed), settings), ["window_start"])
+    """Add each batch to the edge totals of its windows, which are kept in the table and not as the stream's state.
+
+    Thin windows are stored too, as late flows may yet fill them.
+    """
     table = window_edge_table(feed.sparkSession, output)
-    return [handle_changes(edge_features(totals), table.upsert, output, "window_edges", settings)]
+
+    def add(flows: DataFrame, batch: int) -> None:
+        table.add(edge_totals(flows, ["window_start"]), batch, combined_totals())
+
+    return [handle_batches(windowed_flows(first_deliveries(feed), settings), add, output, "window_edges", settings)]
 
 
 def snapshot_edges(spark: SparkSession, output: str, settings: StreamSettings = StreamSettings()) -> DataFrame:
     """The edges of the windows that are snapshots by now."""
-    return full_windows(window_edge_table(spark, output).read(), "weight", settings.windows.min_flows)
+    return full_windows(edge_features(window_edge_table(spark, output).read()), "weight", settings.windows.min_flows)

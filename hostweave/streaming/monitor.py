@@ -12,12 +12,15 @@ from hostweave.streaming.runtime import (
     append_to_table,
     first_deliveries,
     first_occurrences,
-    handle_changes,
+    handle_batches,
 )
 from hostweave.streaming.upserts import BY_HOUR, UpsertTable
 
 _KEYS = ("window_start", "attack_category")
 
+# Each count with the rows that it counts, among flows and first sightings of an address.
+_COUNTS = {"num_flows": "NOT late", "late_flows": "late", "unique_src_ips": "sent", "unique_dst_ips": "NOT sent"}
+
 
 def count_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/window_counts", _KEYS, BY_HOUR)
@@ -51,15 +54,16 @@ def start_monitor(
     addresses = with_attack_category(with_lateness(feed).where("NOT late"), taxonomy).selectExpr(
         *_KEYS, "stack(2, true, src_ip, false, dst_ip) AS (sent, ip)"
     )
-    counts = stacked([flows.select(*_KEYS, "late"), first_occurrences(addresses.dropna())]).groupBy(*_KEYS).agg(
-        F.expr("count_if(NOT late) AS num_flows"),
-        F.expr("count_if(late) AS late_flows"),
-        F.expr("count_if(sent) AS unique_src_ips"),
-        F.expr("count_if(NOT sent) AS unique_dst_ips"),
-    )
+    events = stacked([flows.select(*_KEYS, "late"), first_occurrences(addresses.dropna())])
+    table = count_table(feed.sparkSession, output)
+
+    def add(rows: DataFrame, batch: int) -> None:
+        counts = rows.groupBy(*_KEYS).agg(*(F.expr(f"count_if({which}) AS {name}") for name, which in _COUNTS.items()))
+        table.add(counts, batch, [F.sum(name).alias(name) for name in _COUNTS])
+
     rejected = first_deliveries(with_lateness(feed).where("late OR started_at IS NULL"))
     rejected = rejected.select(*feed.columns, F.expr("if(late, 'late', 'no start') AS reason"))
     return [
-        handle_changes(counts, count_table(feed.sparkSession, output).upsert, output, "window_counts", settings),
+        handle_batches(events, add, output, "window_counts", settings),
         append_to_table(rejected, output, "set_aside", settings),
     ]

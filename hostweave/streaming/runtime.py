@@ -66,8 +66,12 @@ def append_to_table(rows: DataFrame, output: str, name: str, settings: StreamSet
 
 def handle_changes(rows: DataFrame, handle, output: str, name: str, settings: StreamSettings) -> StreamingQuery:
     """Call ``handle`` with the new or changed rows of every batch. It must tolerate a repeat of the last batch."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda changes, _: handle(changes))
-    return _start(rows, writer, output, name, settings)
+    return handle_batches(rows, lambda changes, _: handle(changes), output, name, settings)
+
+
+def handle_batches(rows: DataFrame, handle, output: str, name: str, settings: StreamSettings) -> StreamingQuery:
+    """Like ``handle_changes``, but ``handle`` also gets the batch's number, which counts from 0."""
+    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), output, name, settings)
 
 
 def _start(

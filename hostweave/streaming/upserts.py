@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hostweave.scratch import broadcast_if_small, checkpointed, release
 from hostweave.sources.keyed_tables import KeyedTable, TableStore
 from hostweave.sources.versions import is_published
 
@@ -18,11 +19,27 @@ class UpsertTable:
         self._store, self._empty = TableStore(spark, path), KeyedTable(keys, part, fan_in)
 
     def upsert(self, rows: DataFrame) -> None:
-        table = self._store.tables()["rows"] if is_published(self._store.spark, self._store.folder) else self._empty
-        self._store.publish({"rows": self._store.upserted(table, rows)})
+        self._store.publish({"rows": self._store.upserted(self._current(), rows)})
+
+    def add(self, totals: DataFrame, batch: int, combined: Sequence[Column]) -> None:
+        """Combine the totals of a stream's ``batch`` with the stored ones, unless that batch has been added before."""
+        changed = arrived = checkpointed(totals)
+        table = self._current()
+        if table.changes == batch:
+            if batch:
+                keys = list(table.keys)
+                earlier = self.read(near=arrived).join(broadcast_if_small(arrived.select(keys)), keys, "left_semi")
+                changed = earlier.unionByName(arrived).groupBy(keys).agg(*combined)
+            self.upsert(changed)
+        elif table.changes != batch + 1:
+            raise ValueError(f"{self._store.folder} holds {table.changes} batches, but its stream is at batch {batch}")
+        release(arrived)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the parts that the rows of ``near`` fall into."""
         table = self._store.tables()["rows"]
         parts = None if near is None else {part for (part,) in near.selectExpr(table.part).distinct().collect()}
         return self._store.read(table, parts)
+
+    def _current(self) -> KeyedTable:
+        return self._store.tables()["rows"] if is_published(self._store.spark, self._store.folder) else self._empty
