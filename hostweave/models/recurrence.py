@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hostweave.models.arrays import to_lists, to_matrix
 from hostweave.models.lstm import Lstm
-from hostweave.scratch import checkpointed, ship_package, staged
+from hostweave.scratch import checkpointed, release, ship_package, staged
 
 CHUNK_STEPS = 8192
 
@@ -66,11 +66,13 @@ class Recurrence:
         followed = checkpointed(self._chunks(earlier))
         stale = followed.withColumn("start", self._rest())
         starts = stale.selectExpr("sequence", "chunk + 1 AS chunk", "start")
+        spent = []
         while not stale.isEmpty():
             handed = self._end_states(stale).selectExpr("sequence", "chunk + 1 AS chunk", "state AS handed")
             compared = starts.join(handed, keys, "left").withColumn("moved", F.expr(_MOVED))
             starts = staged(compared.selectExpr(*keys, "if(moved, handed, start) AS start", "moved"))
-            stale = followed.join(starts.where("moved"), keys)
+            release(*spent)
+            stale, spent = followed.join(starts.where("moved"), keys), [starts]
         return self._chunks(wanted).join(starts, keys, "left").withColumn("start", F.coalesce("start", self._rest()))
 
     def _end_states(self, chunks: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, local_numbering, lowest_linked, pack_parts, spread_minima
-from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, ship_package, staged
+from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, release, ship_package, staged
 from hostweave.session import split_hot_keys
 
 TASK_LINKS = 500_000
@@ -44,10 +44,12 @@ def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int =
     chosen = checkpointed(stars.groupBy("node_id").agg(*choice))
     is_settled, chosen = chosen.where("disputed").isEmpty(), chosen.drop("disputed")
     if is_settled:
+        release(stars)
         return chosen
     rivals = stars.selectExpr("node_id", "leader AS rival").join(chosen, "node_id").selectExpr("leader AS src", "rival")
     disputes = _relabelled(rivals.distinct(), "rival", chosen, "dst").where("src != dst")
     contracted = checkpointed(disputes.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+    release(stars)
     return _relabelled(chosen, "leader", lookup_table(linked_leaders(contracted, task_links, sweep + 1)), "leader")
 
 
