@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding with the ranks of a ``.tiktoken`` file, and decoding.
 
 A task reduces a block of texts to its distinct words. Spark's higher-order functions then fold the ranked merges over
-the bytes of each of those words, and put the documents together from the results. Nothing is shuffled.
+the bytes of each of those words, and put the documents together from the results. No text is shuffled. The words
+that many blocks share are folded only once, beforehand, into a lexicon of bounded size.
 """
 
 import base64
@@ -10,18 +11,21 @@ import json
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.llm.batches import Batches, Columns, map_batches, text_blocks
 from hostweave.llm.documents import doc_id, text_bytes
-from hostweave.llm.fragments import BLOCK_BYTES, CodedTexts, coded_fragments
+from hostweave.llm.fragments import CodedTexts, coded_fragments
+from hostweave.llm.shuffling import stored
 
 Ranks = Mapping[bytes, int]
 
@@ -31,9 +35,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold's time grows with the square of a word's length, so longer words are merged with a heap, to the same ids.
 FOLDED_WORD_BYTES = 256
 
+BLOCK_BYTES = 8 << 20
+
+# The text in the lexicon. With one id per byte at most, and offsets, what is broadcast stays under 128 MB.
+LEXICON_BYTES = 12 << 20
+
 _BUCKETS = 1 << 15
+_MOST_BLOCKS_COUNTED = 4096
 _FRAGMENTS_AT_ONCE = 1 << 14
 _NO_MERGE = 2**31 - 1
+_IDS = pa.list_(pa.int32())
 _BLOCK = (
     "words array<struct<bytes: binary, merged: array<int>>>, "
     "documents array<struct<doc_id: bigint, places: array<int>>>"
@@ -46,20 +57,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES, lexicon_bytes: int = LEXICON_BYTES
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, also where ids are null or repeat; other columns are ignored.
 
     A null or empty text has no tokens, and a long one is encoded whole. No text stands for a special token.
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    split = partial(_distinct_words, ranks=ranks, block_bytes=block_bytes)
-    blocks = map_batches(documents.select(doc_id(), text_bytes()), split, _BLOCK)
-    word_ids = f"transform(words, entry -> coalesce(entry.merged, {_let('word', 'entry.bytes', _word_ids())}))"
-    token_ids = "flatten(transform(document.places, place -> word_ids[place]))"
-    encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'token_ids', {token_ids}))"
-    rows = _let("word_ids", _let("ranks", "rank_map", word_ids), encoded)
-    return blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(f"inline({rows})")
+    texts, share = documents.select(doc_id(), text_bytes()), documents.sparkSession.sparkContext.broadcast
+    common = stored(_common_fragments(texts, 2 * block_bytes, lexicon_bytes))
+    halves = common, _encoded(common, ranks, block_bytes // 4)
+    spelled, encoded = (half.toArrow().sort_by("doc_id") for half in halves)
+    lexicon = share((spelled["text"].combine_chunks(), encoded["token_ids"].combine_chunks()))
+    return _encoded(texts, ranks, block_bytes, lexicon)
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -71,6 +83,29 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "\ufffd").cast("binary")
 
 
+def _common_fragments(texts: DataFrame, block_bytes: int, most_bytes: int) -> DataFrame:
+    """The fragments that the most blocks share, each as a text of its own, up to a total size."""
+    listed = map_batches(texts, partial(_distinct_fragments, block_bytes=block_bytes), "text binary")
+    blocks = F.least(F.count("*"), F.lit(_MOST_BLOCKS_COUNTED)).alias("blocks")
+    shared = stored(listed.where(F.length("text") <= FOLDED_WORD_BYTES).groupBy("text").agg(blocks).where("blocks > 1"))
+    # Equally common fragments are admitted in portions by a hash, so that the size can be used up.
+    turn = F.pmod(F.hash("text"), F.lit(16)) - 16 * F.col("blocks")
+    sizes = sorted(shared.groupBy(turn).agg(F.sum(F.length("text"))).collect())
+    totals = zip(sizes, accumulate(size for _, size in sizes))
+    first_left_out = next((row[0] for row, total in totals if total > most_bytes), 0)
+    chosen = shared.where(turn < first_left_out).repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+    return chosen.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+
+
+def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None = None) -> DataFrame:
+    blocks = map_batches(texts, partial(_distinct_words, ranks=ranks, block_bytes=block_bytes, lexicon=lexicon), _BLOCK)
+    word_ids = f"transform(words, entry -> coalesce(entry.merged, {_let('word', 'entry.bytes', _word_ids())}))"
+    token_ids = "flatten(transform(document.places, place -> word_ids[place]))"
+    encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'token_ids', {token_ids}))"
+    rows = _let("word_ids", _let("ranks", "rank_map", word_ids), encoded)
+    return blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(f"inline({rows})")
+
+
 def _rank_map(ranks: Ranks) -> Column:
     """The vocabulary as a literal. Spark searches a map entry by entry, so this is an array of tiny maps by hash."""
     buckets = [[] for _ in range(_BUCKETS)]
@@ -123,17 +158,35 @@ def _word_ids() -> str:
     return f"if({_rank('word')} IS NULL, {folded}, array({_rank('word')}))"
 
 
-def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int) -> Iterator[Columns]:
-    """One row per block: its distinct words, and its documents as places among them."""
+def _distinct_fragments(batches: Batches, block_bytes: int) -> Iterator[Columns]:
     for block in text_blocks(batches, block_bytes):
+        yield {"text": coded_fragments(block["text"]).distinct}
+
+
+def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None) -> Iterator[Columns]:
+    """One row per block: its distinct words, some already ``merged``, and its documents as places among them."""
+    for block in text_blocks(batches, block_bytes):
+        known, known_ids = lexicon.value if lexicon else (pa.array([], pa.binary()), pa.array([], _IDS))
         fragments = coded_fragments(block["text"])
-        words = _split(fragments.distinct)
-        places = fragments.expanded(pa.ListArray.from_arrays(words.offsets, words.places)).combine_chunks()
+        found = pc.index_in(known, fragments.distinct)
+        looked_up = found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(fragments.distinct)), looked_up)
+        words = _split(fragments.distinct.take(unknown))
         merged = [None] * len(words.distinct)
         for place in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > FOLDED_WORD_BYTES):
             merged[place] = _merged_by_heap(words.distinct[place].as_py(), ranks)
+
+        # A fragment from the lexicon counts as one more word.
+        extra = np.arange(len(looked_up), dtype=np.int32)
+        parts = pa.ListArray.from_arrays(
+            np.append(words.offsets, words.offsets[-1] + extra + 1), np.append(words.places, len(merged) + extra)
+        )
+        places = fragments.expanded(parts.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
         yield {
-            "words": _one_list(bytes=words.distinct, merged=pa.array(merged, pa.list_(pa.int32()))),
+            "words": _one_list(
+                bytes=pa.concat_arrays([words.distinct, pa.nulls(len(extra), pa.binary())]),
+                merged=pa.concat_arrays([pa.array(merged, _IDS), known_ids.filter(found.is_valid()).cast(_IDS)]),
+            ),
             "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), places=places),
         }
 

@@ -3,18 +3,15 @@
 Tokenizer files come from the folder ``tokenizers``, by default the one that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostweave.llm import bpe, exact_dedup, language_model, licenses, mixing, quality, simhash, substring_dedup
-from hostweave.llm.batches import Batches, Columns, map_batches, per_row
+from hostweave.llm.batches import per_row
 from hostweave.llm.token_store import write_token_store
 from hostweave.llm.tokenizing import tokenize
 from hostweave.scratch import scratch_path
@@ -57,9 +54,13 @@ def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text and decode it again: the number of ids, their SHA-256, and that of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_path(RANKS_FILE, tokenizers))
-    decoded = F.sha2(bpe.decode(F.col("token_ids"), ranks), 256)
-    encoded = bpe.encode(read_texts(spark, tables), ranks).withColumn("decoded_sha256", decoded)
-    return map_batches(encoded, _digest_ids, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    token_ids, as_integers = F.col("token_ids"), {rank.to_bytes(4, "little"): rank for rank in ranks.values()}
+    return bpe.encode(read_texts(spark, tables), ranks).select(
+        "doc_id",
+        F.size(token_ids).cast("bigint").alias("n_tokens"),
+        F.sha2(bpe.decode(token_ids, as_integers), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(token_ids, ranks), 256).alias("decoded_sha256"),
+    )
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,14 +118,3 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     score = quality_model(texts, tables).score()
     scored = texts.select("doc_id", is_held_out(4).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
-
-
-def _digest_ids(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        ids, offsets = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_numpy()
-        yield {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "ids_sha256": [hashlib.sha256(ids[first:end].astype("<u4")).hexdigest() for first, end in pairwise(offsets)],
-            "decoded_sha256": batch["decoded_sha256"],
-        }

@@ -12,7 +12,8 @@ from tests.llm.corpora import by_id, frame
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def test_random_characters_and_odd_rows_in_small_blocks(spark, ranks):
     alphabet = [*"  \n\t\r'stdlAé.,!(1²中😀 \u0085\x1f́", "'ll", " the"]
     rows = [(number, "".join(chance.choices(alphabet, k=chance.randrange(40)))) for number in range(400)]
     rows += [(None, "no id"), (1, None), (2, "twice"), (2, "twice"), (3, " " * 700 + "=" * 900)]
-    encoded = bpe.encode(frame(spark, rows), ranks, block_bytes=2000).collect()
+    encoded = bpe.encode(frame(spark, rows), ranks, block_bytes=2000, lexicon_bytes=30).collect()
     expected = Counter((number, tuple(encode(text or ""))) for number, text in rows)
     assert Counter((row.doc_id, tuple(row.token_ids)) for row in encoded) == expected
 
