@@ -6,6 +6,9 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,8 @@ BROADCAST_BYTES = 32 << 20
 _SPLIT_BYTES = 128 << 20
 _contexts_with_package = weakref.WeakSet()
 _shipping = threading.Lock()
-_folders_made = weakref.WeakKeyDictionary()
+_removals = weakref.WeakKeyDictionary()
+_removals_due = ContextVar("removals_due")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +50,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
     plan = stored._jdf
-    _folders_made[stored] = lambda: plan.logicalPlan().rdd().getCheckpointFile().get()
+    _removals[stored] = _removal(frame.sparkSession, lambda: plan.logicalPlan().rdd().getCheckpointFile().get())
     return stored
 
 
@@ -62,15 +66,36 @@ def staged(frame: DataFrame) -> DataFrame:
     system, location = files.locate(spark, path)
     system.deleteOnExit(location)
     stored = spark.read.schema(frame.schema).parquet(path)
-    _folders_made[stored] = lambda: path
+    _removals[stored] = _removal(spark, lambda: path)
     return stored
 
 
 def release(*stored: DataFrame) -> None:
     """Delete the files behind results of ``checkpointed`` or ``staged`` that nothing will read again."""
     for frame in stored:
-        system, location = files.locate(frame.sparkSession, _folders_made.pop(frame)())
+        _removals.pop(frame)()
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Delete all intermediate results that this thread makes inside a ``with`` block when the block ends."""
+    token = _removals_due.set(due := [])
+    try:
+        yield
+    finally:
+        _removals_due.reset(token)
+        for remove in due:
+            remove()
+
+
+def _removal(spark: SparkSession, folder_made: Callable[[], str]) -> Callable[[], None]:
+    def remove() -> None:
+        system, location = files.locate(spark, folder_made())
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    _removals_due.get([]).append(remove)
+    return remove
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -78,6 +103,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     system, location = files.locate(spark, scratch_path(spark, purpose))
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _removal(spark, location.toString)
     return system.makeQualified(location).toString()
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hostweave.functions.labels import is_attack
-from hostweave.scratch import release
 from hostweave.sources.flow_files import FileRules, FlowFiles, from_file_rows, from_listing
 from hostweave.sources.folders import folder_listing
 from hostweave.sources.versions import is_published, new_version, published_versions
@@ -30,15 +29,14 @@ class FolderWatch:
         return [handle_changes(ticks, lambda _: self.load_new_files(), self.output, "files", settings)]
 
     def load_new_files(self) -> None:
-        new = listing = folder_listing(self.spark, self.folder)
+        new = folder_listing(self.spark, self.folder)
         if is_published(self.spark, self.output):
-            new = listing.join(self.manifest(), "file_name", "left_anti")
+            new = new.join(self.manifest(), "file_name", "left_anti")
         if not new.isEmpty():
             exports = from_listing(new, self.rules)
             with new_version(self.spark, self.output) as batch:
                 _labelled(exports).write.parquet(f"{batch}/flows")
                 exports.manifest().write.parquet(f"{batch}/manifest")
-        release(listing)
 
     def flows(self) -> DataFrame:
         return self._published("flows")

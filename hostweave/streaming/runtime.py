@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hostweave.operators.windows import WindowSettings
+from hostweave.scratch import short_lived
 from hostweave.session import session_settings
 
 # State grows with the number of records, so it belongs on disk and not on the executors' heaps.
@@ -71,7 +72,8 @@ def handle_changes(rows: DataFrame, handle, output: str, name: str, settings: St
 
 def handle_batches(rows: DataFrame, handle, output: str, name: str, settings: StreamSettings) -> StreamingQuery:
     """Like ``handle_changes``, but ``handle`` also gets the batch's number, which counts from 0."""
-    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), output, name, settings)
+    writer = rows.writeStream.outputMode("update").foreachBatch(short_lived()(handle))
+    return _start(rows, writer, output, name, settings)
 
 
 def _start(

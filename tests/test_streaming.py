@@ -1,11 +1,14 @@
 """Streams that get their input out of order, in several batches and with a crash, against the batch result."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from hostweave.operators.labels import with_attack_category
 from hostweave.queries import streams, streams_sql
 from hostweave.queries.scoring import saved_model
+from hostweave.scratch import shared_folder
 from hostweave.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
 from hostweave.sources.taxonomy import standard_taxonomy
 from hostweave.streaming import cleaning, graph, ingestion, monitor, scoring
@@ -91,7 +94,9 @@ def test_cleaning(spark, deliver, feed_tables, tmp_path):
 
 def test_late_flows_replace_a_windows_scores(spark, deliver, feed_tables):
     model = saved_model(spark, feed_tables, "gcn")
+    working_files = set(Path(shared_folder(spark)).glob("blocks-*"))
     output = deliver(lambda feed, output: scoring.start_scoring(feed, model, output))
+    assert set(Path(shared_folder(spark)).glob("blocks-*")) == working_files
     in_one_batch = streams.stream_window_scores(spark, feed_tables)
     assert in_one_batch.select("window_start").distinct().count() == 3
     assert_same_rows(scoring.score_table(spark, output).read(), in_one_batch)
