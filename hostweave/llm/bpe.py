@@ -47,7 +47,7 @@ _NO_MERGE = 2**31 - 1
 _IDS = pa.list_(pa.int32())
 _BLOCK = (
     "words array<struct<bytes: binary, merged: array<int>>>, "
-    "documents array<struct<doc_id: bigint, places: array<int>>>"
+    "documents array<struct<doc_id: bigint, runs: array<array<int>>>>"
 )
 
 
@@ -66,12 +66,10 @@ def encode(
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    texts, share = documents.select(doc_id(), text_bytes()), documents.sparkSession.sparkContext.broadcast
+    texts = documents.select(doc_id(), text_bytes())
     common = stored(_common_fragments(texts, 2 * block_bytes, lexicon_bytes))
-    halves = common, _encoded(common, ranks, block_bytes // 4)
-    spelled, encoded = (half.toArrow().sort_by("doc_id") for half in halves)
-    lexicon = share((spelled["text"].combine_chunks(), encoded["token_ids"].combine_chunks()))
-    return _encoded(texts, ranks, block_bytes, lexicon)
+    lexicon = common.join(_encoded(common, ranks, block_bytes // 16), "doc_id").select("text", "token_ids").toArrow()
+    return _encoded(texts, ranks, block_bytes, documents.sparkSession.sparkContext.broadcast(lexicon))
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -100,10 +98,12 @@ def _common_fragments(texts: DataFrame, block_bytes: int, most_bytes: int) -> Da
 def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None = None) -> DataFrame:
     blocks = map_batches(texts, partial(_distinct_words, ranks=ranks, block_bytes=block_bytes, lexicon=lexicon), _BLOCK)
     word_ids = f"transform(words, entry -> coalesce(entry.merged, {_let('word', 'entry.bytes', _word_ids())}))"
-    token_ids = "flatten(transform(document.places, place -> word_ids[place]))"
-    encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'token_ids', {token_ids}))"
-    rows = _let("word_ids", _let("ranks", "rank_map", word_ids), encoded)
-    return blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(f"inline({rows})")
+    runs = "transform(document.runs, run -> if(run[0] < 0, word_ids[-1 - run[0]], run))"
+    encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'runs', {runs}))"
+    folded = blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(
+        "documents", f"{_let('ranks', 'rank_map', word_ids)} AS word_ids"
+    )
+    return folded.selectExpr(f"inline({encoded})").select("doc_id", F.flatten("runs").alias("token_ids"))
 
 
 def _rank_map(ranks: Ranks) -> Column:
@@ -120,6 +120,11 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _joined(*arrays: str) -> str:
+    """Inside a lambda, this is much quicker than ``concat``."""
+    return f"flatten(array({', '.join(arrays)}))"
+
+
 def _rank(token: str) -> str:
     return f"ranks[int(crc32({token}) & {_BUCKETS - 1})][{token}]"
 
@@ -143,15 +148,15 @@ def _word_ids() -> str:
 
     padding = f"{_NO_MERGE << 32}L"
     pairs = f"transform(sequence(1, length(word) - 1), at -> {part('at', 'substring(word, at, 2)')})"
-    single_bytes = f"concat(array({padding}), {pairs}, array({padding} | length(word), {padding} | length(word) + 1))"
+    unmerged = _joined(f"array({padding})", pairs, f"array({padding} | length(word), {padding} | length(word) + 1)")
     before = f"if(best = 2, parts[0], {merged_part('best - 2', 'best + 1')})"
     merged = f"if(best + 2 = size(parts), parts[best - 1] | {padding}, {merged_part('best - 1', 'best + 2')})"
-    spliced = f"concat(slice(parts, 1, best - 2), array({before}, {merged}), slice(parts, best + 2, size(parts)))"
+    spliced = _joined("slice(parts, 1, best - 2)", f"array({before}, {merged})", "slice(parts, best + 2, size(parts))")
     merge_best = _let("best", "int(array_position(parts, array_min(parts)))", spliced)
     token = f"substring(word, {start('at')}, {start('at + 1')} - {start('at')})"
     folded = f"""aggregate(
         sequence(2, length(word)),
-        {single_bytes},
+        {unmerged},
         (parts, turn) -> if(array_min(parts) >= {padding}, parts, {merge_best}),
         parts -> transform(sequence(1, size(parts) - 2), at -> {_let("token", token, _rank("token"))})
     )"""
@@ -164,11 +169,14 @@ def _distinct_fragments(batches: Batches, block_bytes: int) -> Iterator[Columns]
 
 
 def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None) -> Iterator[Columns]:
-    """One row per block: its distinct words, some already ``merged``, and its documents as places among them."""
+    """One row per block: the distinct words that the lexicon lacks, and the documents.
+
+    A document is a list of runs, each either of ids from the lexicon or of one negative number that names a word.
+    """
     for block in text_blocks(batches, block_bytes):
-        known, known_ids = lexicon.value if lexicon else (pa.array([], pa.binary()), pa.array([], _IDS))
+        known = lexicon.value if lexicon else pa.schema({"text": pa.binary(), "token_ids": _IDS}).empty_table()
         fragments = coded_fragments(block["text"])
-        found = pc.index_in(known, fragments.distinct)
+        found = pc.index_in(known["text"], fragments.distinct).combine_chunks()
         looked_up = found.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(fragments.distinct)), looked_up)
         words = _split(fragments.distinct.take(unknown))
@@ -176,21 +184,21 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: B
         for place in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > FOLDED_WORD_BYTES):
             merged[place] = _merged_by_heap(words.distinct[place].as_py(), ranks)
 
-        # A fragment from the lexicon counts as one more word.
-        extra = np.arange(len(looked_up), dtype=np.int32)
-        parts = pa.ListArray.from_arrays(
-            np.append(words.offsets, words.offsets[-1] + extra + 1), np.append(words.places, len(merged) + extra)
-        )
-        places = fragments.expanded(parts.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
+        known_ids = known["token_ids"].filter(found.is_valid()).cast(_IDS).chunks
+        codes = pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, -1 - words.places), *known_ids])
+        coded = fragments.expanded(codes.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
         yield {
-            "words": _one_list(
-                bytes=pa.concat_arrays([words.distinct, pa.nulls(len(extra), pa.binary())]),
-                merged=pa.concat_arrays([pa.array(merged, _IDS), known_ids.filter(found.is_valid()).cast(_IDS)]),
-            ),
-            "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), places=places),
+            "words": _one_list(bytes=words.distinct, merged=pa.array(merged, _IDS)),
+            "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), runs=_in_runs(coded)),
         }
 
 
+def _in_runs(documents: pa.ListArray) -> pa.ListArray:
+    bounds, words = documents.offsets.to_numpy(), np.flatnonzero(documents.values.to_numpy() < 0)
+    cuts = np.unique(np.concatenate([bounds, words, words + 1]))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), pa.ListArray.from_arrays(cuts, documents.values))
+
+
 def _split(fragments: pa.Array) -> CodedTexts:
     """The matches of the split pattern in each fragment. Bytes that are not UTF-8 count as punctuation."""
     find = regex.compile(SPLIT_PATTERN).findall
