@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Each aggregate, sort and hash join of a task starts by clearing a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
