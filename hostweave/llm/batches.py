@@ -85,6 +85,7 @@ def text_blocks(batches: Batches, block_bytes: int, chunk_bytes: int = 1 << 18)
     """Regroup documents into tables of about ``block_bytes``, made of chunks that fit the processor's cache."""
     chunks, size = [], 0
     for batch in batches:
+        # Every row counts for a few bytes, so that empty texts cannot make a block endless.
         offsets = flat_bytes(batch["text"])[1] + 16 * np.arange(batch.num_rows + 1)
         for first, end in portions(offsets, min(chunk_bytes, block_bytes)):
             chunks.append(batch[first:end])
