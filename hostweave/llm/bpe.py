@@ -17,15 +17,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostweave import task_files
 from hostweave.llm.batches import Batches, Columns, map_batches, text_blocks
 from hostweave.llm.documents import doc_id, text_bytes
 from hostweave.llm.fragments import CodedTexts, coded_fragments
 from hostweave.llm.shuffling import stored
+from hostweave.scratch import release, working_folder
 
 Ranks = Mapping[bytes, int]
 
@@ -37,7 +39,7 @@ FOLDED_WORD_BYTES = 256
 
 BLOCK_BYTES = 8 << 20
 
-# The text in the lexicon. With one id per byte at most, and offsets, what is broadcast stays under 128 MB.
+# The text in the lexicon. With one id per byte at most, and offsets, what each task loads stays under 128 MB.
 LEXICON_BYTES = 12 << 20
 
 _BUCKETS = 1 << 15
@@ -68,8 +70,11 @@ def encode(
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
     texts = documents.select(doc_id(), text_bytes())
     common = stored(_common_fragments(texts, 2 * block_bytes, lexicon_bytes))
-    lexicon = common.join(_encoded(common, ranks, block_bytes // 16), "doc_id").select("text", "token_ids").toArrow()
-    return _encoded(texts, ranks, block_bytes, documents.sparkSession.sparkContext.broadcast(lexicon))
+    lexicon = f"{working_folder(documents.sparkSession, 'lexicon')}/entries"
+    entries = common.join(_encoded(common, ranks, block_bytes // 16), "doc_id")
+    entries.select("text", "token_ids").write.parquet(lexicon)
+    release(common)
+    return _encoded(texts, ranks, block_bytes, lexicon)
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -95,7 +100,7 @@ def _common_fragments(texts: DataFrame, block_bytes: int, most_bytes: int) -> Da
     return chosen.select(F.monotonically_increasing_id().alias("doc_id"), "text")
 
 
-def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None = None) -> DataFrame:
+def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: str | None = None) -> DataFrame:
     blocks = map_batches(texts, partial(_distinct_words, ranks=ranks, block_bytes=block_bytes, lexicon=lexicon), _BLOCK)
     word_ids = f"transform(words, entry -> coalesce(entry.merged, {_let('word', 'entry.bytes', _word_ids())}))"
     runs = "transform(document.runs, run -> if(run[0] < 0, word_ids[-1 - run[0]], run))"
@@ -168,13 +173,14 @@ def _distinct_fragments(batches: Batches, block_bytes: int) -> Iterator[Columns]
         yield {"text": coded_fragments(block["text"]).distinct}
 
 
-def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: Broadcast | None) -> Iterator[Columns]:
+def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: str | None) -> Iterator[Columns]:
     """One row per block: the distinct words that the lexicon lacks, and the documents.
 
     A document is a list of runs, each either of ids from the lexicon or of one negative number that names a word.
     """
+    known = None
     for block in text_blocks(batches, block_bytes):
-        known = lexicon.value if lexicon else pa.schema({"text": pa.binary(), "token_ids": _IDS}).empty_table()
+        known = _read_lexicon(lexicon) if known is None else known
         fragments = coded_fragments(block["text"])
         found = pc.index_in(known["text"], fragments.distinct).combine_chunks()
         looked_up = found.drop_null().to_numpy()
@@ -184,13 +190,22 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: B
         for place in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > FOLDED_WORD_BYTES):
             merged[place] = _merged_by_heap(words.distinct[place].as_py(), ranks)
 
-        known_ids = known["token_ids"].filter(found.is_valid()).cast(_IDS).chunks
+        known_ids = known["token_ids"].filter(found.is_valid()).chunks
         codes = pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, -1 - words.places), *known_ids])
         coded = fragments.expanded(codes.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
         yield {
             "words": _one_list(bytes=words.distinct, merged=pa.array(merged, _IDS)),
             "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), runs=_in_runs(coded)),
         }
+        pa.default_memory_pool().release_unused()
+
+
+def _read_lexicon(folder: str | None) -> pa.Table:
+    schema = pa.schema({"text": pa.binary(), "token_ids": _IDS})
+    if folder is None:
+        return schema.empty_table()
+    system, location = task_files.resolved(folder)
+    return pq.read_table(location, filesystem=system, schema=schema, use_threads=False, pre_buffer=False)
 
 
 def _in_runs(documents: pa.ListArray) -> pa.ListArray:
