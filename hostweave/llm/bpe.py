@@ -8,7 +8,6 @@ that many blocks share are folded only once, beforehand, into a lexicon of bound
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import accumulate
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave import task_files
-from hostweave.llm.batches import Batches, Columns, map_batches, text_blocks
+from hostweave.llm.batches import Batches, Columns, flat_bytes, map_batches, text_blocks
 from hostweave.llm.documents import doc_id, text_bytes
 from hostweave.llm.fragments import CodedTexts, coded_fragments
 from hostweave.llm.shuffling import stored
@@ -42,13 +41,13 @@ BLOCK_BYTES = 8 << 20
 # The text in the lexicon. With one id per byte at most, and offsets, what each task loads stays under 128 MB.
 LEXICON_BYTES = 12 << 20
 
-_BUCKETS = 1 << 15
 _MOST_BLOCKS_COUNTED = 4096
 _FRAGMENTS_AT_ONCE = 1 << 14
-_NO_MERGE = 2**31 - 1
+_ID_BITS = 20
+_NO_MERGE = (1 << _ID_BITS) - 1
 _IDS = pa.list_(pa.int32())
 _BLOCK = (
-    "words array<struct<bytes: binary, merged: array<int>>>, "
+    "words array<struct<bytes: array<int>, merged: array<int>>>, "
     "documents array<struct<doc_id: bigint, runs: array<array<int>>>>"
 )
 
@@ -66,8 +65,8 @@ def encode(
 
     A null or empty text has no tokens, and a long one is encoded whole. No text stands for a special token.
     """
-    if any(bytes([value]) not in ranks for value in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+    if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _NO_MERGE:
+        raise ValueError(f"The vocabulary needs a token for each of the 256 bytes, and ranks below {_NO_MERGE}")
     texts = documents.select(doc_id(), text_bytes())
     common = stored(_common_fragments(texts, 2 * block_bytes, lexicon_bytes))
     lexicon = f"{working_folder(documents.sparkSession, 'lexicon')}/entries"
@@ -102,7 +101,7 @@ def _common_fragments(texts: DataFrame, block_bytes: int, most_bytes: int) -> Da
 
 def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: str | None = None) -> DataFrame:
     blocks = map_batches(texts, partial(_distinct_words, ranks=ranks, block_bytes=block_bytes, lexicon=lexicon), _BLOCK)
-    word_ids = f"transform(words, entry -> coalesce(entry.merged, {_let('word', 'entry.bytes', _word_ids())}))"
+    word_ids = f"transform(words, word -> coalesce(word.merged, {_folded('word.bytes', max(ranks.values()) + 1)}))"
     runs = "transform(document.runs, run -> if(run[0] < 0, word_ids[-1 - run[0]], run))"
     encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'runs', {runs}))"
     folded = blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(
@@ -112,17 +111,23 @@ def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: str | No
 
 
 def _rank_map(ranks: Ranks) -> Column:
-    """The vocabulary as a literal. Spark searches a map entry by entry, so this is an array of tiny maps by hash."""
-    buckets = [[] for _ in range(_BUCKETS)]
+    """The rank of every pair of tokens that make up another, as a literal.
+
+    Spark searches a map entry by entry, so this is an array of tiny maps: the two ids' exclusive or chooses the map,
+    and the right id is the key.
+    """
+    buckets = [""] * (1 << (max(ranks.values()) + 1).bit_length())
     for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % _BUCKETS].append({"token": base64.b64encode(token).decode(), "rank": rank})
-    entries = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<token: binary, rank: int>>>")
-    return F.transform(entries, F.map_from_entries)
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                buckets[left ^ right] += f',{{"k":{right},"v":{rank}}}'
+    listed = ",".join(f"[{bucket[1:]}]" for bucket in buckets)
+    return F.transform(F.from_json(F.lit(f"[{listed}]"), "array<array<struct<k: int, v: int>>>"), F.map_from_entries)
 
 
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``value`` computed once and known as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
 def _joined(*arrays: str) -> str:
@@ -130,42 +135,36 @@ def _joined(*arrays: str) -> str:
     return f"flatten(array({', '.join(arrays)}))"
 
 
-def _rank(token: str) -> str:
-    return f"ranks[int(crc32({token}) & {_BUCKETS - 1})][{token}]"
-
+def _folded(ids: str, blank: int) -> str:
+    """SQL for the ids that the merges leave of a word's ``ids`` byte by byte. A ``blank`` id pads both its ends.
 
-def _word_ids() -> str:
-    """SQL for the ids of ``word``: its own if it is a token, else those of the parts that the merges leave.
-
-    Each part is one number, with its start in the low half and the rank of merging it with the next part in the high
-    half. The smallest number is thus the leftmost of the best merges. Parts that cannot merge pad both ends.
+    Each part is one number, with its id in the low bits and the rank of merging it with the next part in the high bits.
+    With the part's index in between, the smallest number is the leftmost of the best merges, and its rank is the id of
+    the result. That spares ``array_position``, which inside a lambda costs as much as the rest of a merge.
     """
-
-    def start(index: str) -> str:
-        return f"int(parts[{index}] & {_NO_MERGE})"
-
-    def part(first: str, pair: str) -> str:
-        return f"shiftleft(bigint(coalesce({_rank(pair)}, {_NO_MERGE})), 32) | {first}"
-
-    def merged_part(first: str, end: str) -> str:
-        pair = f"substring(word, {start(first)}, {start(end)} - {start(first)})"
-        return _let("pair", pair, part(start(first), "pair"))
-
-    padding = f"{_NO_MERGE << 32}L"
-    pairs = f"transform(sequence(1, length(word) - 1), at -> {part('at', 'substring(word, at, 2)')})"
-    unmerged = _joined(f"array({padding})", pairs, f"array({padding} | length(word), {padding} | length(word) + 1)")
-    before = f"if(best = 2, parts[0], {merged_part('best - 2', 'best + 1')})"
-    merged = f"if(best + 2 = size(parts), parts[best - 1] | {padding}, {merged_part('best - 1', 'best + 2')})"
-    spliced = _joined("slice(parts, 1, best - 2)", f"array({before}, {merged})", "slice(parts, best + 2, size(parts))")
-    merge_best = _let("best", "int(array_position(parts, array_min(parts)))", spliced)
-    token = f"substring(word, {start('at')}, {start('at + 1')} - {start('at')})"
-    folded = f"""aggregate(
-        sequence(2, length(word)),
-        {unmerged},
-        (parts, turn) -> if(array_min(parts) >= {padding}, parts, {merge_best}),
-        parts -> transform(sequence(1, size(parts) - 2), at -> {_let("token", token, _rank("token"))})
+    rank_shift = 2 * _ID_BITS
+    unmergeable = _NO_MERGE << rank_shift
+
+    def rank(left: str, right: str) -> str:
+        return f"shiftleft(bigint(coalesce(ranks[{left} ^ {right}][{right}], {_NO_MERGE})), {rank_shift})"
+
+    def id_in(part: str) -> str:
+        return f"int({part} & {_NO_MERGE})"
+
+    padding, following = f"array({unmergeable | blank}L)", f"coalesce(get({ids}, at + 1), {blank})"
+    bytewise = f"transform({ids}, (id, at) -> {rank('id', following)} | id)"
+    earlier, later = id_in("parts[best - 1]"), id_in("parts[best + 2]")
+    merged = f"int(shiftright(parts[best], {rank_shift}))"
+    changed = f"array({rank(earlier, merged)} | {earlier}, {rank(merged, later)} | {merged})"
+    spliced = _joined("slice(parts, 1, best - 1)", changed, "slice(parts, best + 3, size(parts))")
+    smallest = f"array_min(transform(parts, (part, at) -> part | shiftleft(at, {_ID_BITS})))"
+    merge_best = _let("best", id_in(f"shiftright({smallest}, {_ID_BITS})"), spliced)
+    return f"""aggregate(
+        {ids},
+        {_joined(padding, bytewise, padding)},
+        (parts, turn) -> if(array_min(parts) >= {unmergeable}, parts, {merge_best}),
+        parts -> transform(slice(parts, 2, size(parts) - 2), part -> {id_in("part")})
     )"""
-    return f"if({_rank('word')} IS NULL, {folded}, array({_rank('word')}))"
 
 
 def _distinct_fragments(batches: Batches, block_bytes: int) -> Iterator[Columns]:
@@ -178,7 +177,7 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: s
 
     A document is a list of runs, each either of ids from the lexicon or of one negative number that names a word.
     """
-    known = None
+    known, byte_ids = None, np.array([ranks[bytes([value])] for value in range(256)], np.int32)
     for block in text_blocks(batches, block_bytes):
         known = _read_lexicon(lexicon) if known is None else known
         fragments = coded_fragments(block["text"])
@@ -186,15 +185,17 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: s
         looked_up = found.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(fragments.distinct)), looked_up)
         words = _split(fragments.distinct.take(unknown))
-        merged = [None] * len(words.distinct)
+        # A word that is a token needs no merging.
+        merged = [[ranks[word]] if word in ranks else None for word in words.distinct.to_numpy(zero_copy_only=False)]
         for place in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > FOLDED_WORD_BYTES):
             merged[place] = _merged_by_heap(words.distinct[place].as_py(), ranks)
 
         known_ids = known["token_ids"].filter(found.is_valid()).chunks
         codes = pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, -1 - words.places), *known_ids])
         coded = fragments.expanded(codes.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
+        data, offsets = flat_bytes(words.distinct)
         yield {
-            "words": _one_list(bytes=words.distinct, merged=pa.array(merged, _IDS)),
+            "words": _one_list(bytes=pa.ListArray.from_arrays(offsets, byte_ids[data]), merged=pa.array(merged, _IDS)),
             "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), runs=_in_runs(coded)),
         }
         pa.default_memory_pool().release_unused()
