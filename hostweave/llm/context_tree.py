@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.llm.shuffling import stored
+from hostweave.scratch import release
 
 MAX_DEPTH = 6
 
@@ -34,8 +35,9 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
         "getbit(gram, bits_after) = 1 AS is_one",
     )
     seen = F.expr("sum(if(is_one, 0, count)) AS zeros"), F.expr("sum(if(is_one, count, 0)) AS ones")
+    leaves = stored(decisions.groupBy("node").agg(*seen))
     # A leaf counts as its own child, which makes its weighted probability its estimate.
-    levels = [stored(decisions.groupBy("node").agg(*seen)).withColumn("log_children", _log_estimate())]
+    levels = [leaves.withColumn("log_children", _log_estimate())]
     for level in reversed(range(depth)):
         sums = F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_weighted").alias("log_children")
         children = _weighted(levels[0]).withColumn("node", _ancestor(level))
@@ -50,7 +52,9 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
             nodes = nodes.join(mixed.withColumnRenamed("node", "parent"), "parent")
         mixed = _mixed_in(_weighted(nodes), is_leaf=level == depth)
     chances = decisions.drop("count").join(mixed, "node")
-    return chances.groupBy("gram").agg(F.expr("sum(log10(if(is_one, one, zero))) AS log10_probability"))
+    grams = stored(chances.groupBy("gram").agg(F.expr("sum(log10(if(is_one, one, zero))) AS log10_probability")))
+    release(leaves, *levels[:-1])
+    return grams
 
 
 def _ancestor(level: int) -> Column:

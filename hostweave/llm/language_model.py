@@ -16,15 +16,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_batches, portions, text_blocks
+from hostweave.llm.batches import Batches, Columns, flat_bytes, map_batches, offsets_of, portions, text_blocks
 from hostweave.llm.context_tree import gram_probabilities
 from hostweave.llm.documents import doc_id, text_bytes
 from hostweave.llm.fragments import BLOCK_BYTES, CodedTexts
 from hostweave.llm.shuffling import stored
+from hostweave.scratch import release
 
 DEPTH = 4
 
@@ -92,10 +94,12 @@ def score(corpus: BlockedCorpus, model: LanguageModel) -> DataFrame:
     tokens, distinct = model.words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     asked = corpus.grams.selectExpr("gram", "0L AS count")
     counts = stored(model.grams.union(asked).groupBy("gram").agg(F.sum("count").alias("count")))
-    probabilities = stored(gram_probabilities(counts, model.depth))
+    probabilities = gram_probabilities(counts, model.depth)
+    release(counts)
     grams = corpus.grams.drop("count").join(probabilities, "gram")
     words = corpus.words.drop("count").join(model.words, "word", "left")
-    answers = words.unionByName(grams, allowMissingColumns=True).withColumnRenamed("block", "asking_block")
+    answers = stored(words.unionByName(grams, allowMissingColumns=True).withColumnRenamed("block", "asking_block"))
+    release(probabilities)
     depth = model.depth
 
     def score_block(documents: pa.Table, answered: pa.Table) -> pa.Table:
@@ -137,6 +141,15 @@ def _grams(tokens: CodedTexts, depth: int) -> Iterator[tuple[slice, np.ndarray,
         yield slice(first, end), grams, offsets
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Compressed byte plane by byte plane, as the high bytes of places are mostly zero."""
+    return zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view(np.int32)
+
+
 def _count_blocks(batches: Batches, depth: int, block_bytes: int) -> Iterator[Columns]:
     for number, block in enumerate(text_blocks(batches, block_bytes)):
         tokens, is_learnt = _coded_tokens(block["text"]), ~block["held_out"].to_numpy()
@@ -148,7 +161,7 @@ def _count_blocks(batches: Batches, depth: int, block_bytes: int) -> Iterator[Co
         ]
         marked, counts = (np.concatenate(column) for column in zip(*tallies))
         grams, place = np.unique(marked >> 1, return_inverse=True)
-        places = cut_bytes(tokens.places, tokens.offsets)
+        places = [_packed(own) for own in np.split(tokens.places, tokens.offsets[1:-1])]
         for columns in (
             {"doc_id": block["doc_id"], "held_out": block["held_out"], "places": places},
             {"place": np.arange(size), "word": tokens.distinct, "count": word_counts},
@@ -161,8 +174,9 @@ def _count_blocks(batches: Batches, depth: int, block_bytes: int) -> Iterator[Co
 def _score_block(documents: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
     words = answers.select(["place", "word", "count"]).filter(answers["place"].is_valid()).sort_by("place")
     known = answers.select(["gram", "log10_probability"]).drop_null().combine_chunks()
-    places, offsets = flat_bytes(documents["places"].combine_chunks())
-    tokens = CodedTexts(words["word"].combine_chunks().cast(pa.binary()), places.view(np.int32), offsets // 4)
+    places = [_unpacked(packed.as_py()) for packed in documents["places"]]
+    distinct = words["word"].combine_chunks().cast(pa.binary())
+    tokens = CodedTexts(distinct, np.concatenate(places), offsets_of(np.array([len(own) for own in places])))
     log_counts = np.log10(words["count"].fill_null(0).to_numpy() + 1.0)
     log_chances = known["log10_probability"].to_numpy()
     sums = []
