@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostweave import task_files
-from hostweave.llm.batches import Batches, Columns, flat_bytes, map_batches, text_blocks
+from hostweave.llm.batches import Batches, Columns, flat_bytes, map_batches, offsets_of, text_blocks
 from hostweave.llm.documents import doc_id, text_bytes
 from hostweave.llm.fragments import CodedTexts, coded_fragments
 from hostweave.llm.shuffling import stored
@@ -104,25 +104,30 @@ def _encoded(texts: DataFrame, ranks: Ranks, block_bytes: int, lexicon: str | No
     word_ids = f"transform(words, word -> coalesce(word.merged, {_folded('word.bytes', max(ranks.values()) + 1)}))"
     runs = "transform(document.runs, run -> if(run[0] < 0, word_ids[-1 - run[0]], run))"
     encoded = f"transform(documents, document -> named_struct('doc_id', document.doc_id, 'runs', {runs}))"
-    folded = blocks.withColumn("rank_map", _rank_map(ranks)).selectExpr(
+    folded = blocks.withColumn("rank_map", _rank_map(texts.sparkSession, ranks)).selectExpr(
         "documents", f"{_let('ranks', 'rank_map', word_ids)} AS word_ids"
     )
     return folded.selectExpr(f"inline({encoded})").select("doc_id", F.flatten("runs").alias("token_ids"))
 
 
-def _rank_map(ranks: Ranks) -> Column:
+def _rank_map(spark: SparkSession, ranks: Ranks) -> Column:
     """The rank of every pair of tokens that make up another, as a literal.
 
     Spark searches a map entry by entry, so this is an array of tiny maps: the two ids' exclusive or chooses the map,
-    and the right id is the key.
+    and the right id is the key. It is the only cell of an inline table, which travels to tasks as one run of bytes.
+    A ``lit`` would be sent object by object and spelt out in every description of the plan, all of which Spark keeps.
     """
-    buckets = [""] * (1 << (max(ranks.values()) + 1).bit_length())
-    for token, rank in ranks.items():
-        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
-            if left is not None and right is not None:
-                buckets[left ^ right] += f',{{"k":{right},"v":{rank}}}'
-    listed = ",".join(f"[{bucket[1:]}]" for bucket in buckets)
-    return F.transform(F.from_json(F.lit(f"[{listed}]"), "array<array<struct<k: int, v: int>>>"), F.map_from_entries)
+    merges = (
+        (ranks[token[:cut]], ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    )
+    left, right, merged = np.fromiter(merges, (np.int32, 3)).T
+    order = np.argsort(left ^ right, kind="stable")
+    offsets = offsets_of(np.bincount(left ^ right, minlength=1 << (max(ranks.values()) + 1).bit_length()))
+    maps = pa.MapArray.from_arrays(offsets, right[order], merged[order])
+    return spark.createDataFrame(pa.table({"rank_map": pa.ListArray.from_arrays([0, len(maps)], maps)})).scalar()
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -49,5 +49,15 @@ def test_ties_merge_leftmost_and_a_later_merge_can_enable_an_earlier_one(spark):
     assert spark.range(1).select(bpe.decode(F.lit([97, 999, -1, 0xC3]), ranks)).first()[0] == "a��".encode() + b"\xc3"
 
 
+def test_the_plan_does_not_spell_out_the_merges(spark, ranks, capsys):
+    bpe.encode(frame(spark, [(1, "a few words")]), ranks).explain("extended")
+    assert len(capsys.readouterr().out) < len(ranks)
+
+
+def test_a_vocabulary_without_merges_gives_the_bytes(spark):
+    encoded = bpe.encode(frame(spark, [(1, "né né")]), {bytes([value]): value for value in range(256)})
+    assert bytes(encoded.first().token_ids) == "né né".encode()
+
+
 def test_an_empty_table_has_no_ids(spark, empty_corpus):
     assert queries.bpe_round_trip(spark, empty_corpus).collect() == []
