@@ -34,21 +34,22 @@ def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int =
 
     Tasks choose leaders by lot. Where they disagree about a host, their leaders are linked in a smaller graph,
     which is contracted in turn. The number of hosts falls by a constant share in expectation, whatever the graph's
-    diameter.
+    diameter. What a sweep stores has no more parts than its links have ranges, so late sweeps take few tasks and files.
     """
     split_hot_keys(links.sparkSession)
     tasks = _range_count(links, task_links)
     lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
     stars = staged(_per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint"))
     choice = F.min_by("leader", "lot").alias("leader"), F.expr("min(lot) != max(lot) AS disputed")
-    chosen = checkpointed(stars.groupBy("node_id").agg(*choice))
+    chosen = checkpointed(stars.groupBy("node_id").agg(*choice).coalesce(tasks))
     is_settled, chosen = chosen.where("disputed").isEmpty(), chosen.drop("disputed")
     if is_settled:
         release(stars)
         return chosen
     rivals = stars.selectExpr("node_id", "leader AS rival").join(chosen, "node_id").selectExpr("leader AS src", "rival")
     disputes = _relabelled(rivals.distinct(), "rival", chosen, "dst").where("src != dst")
-    contracted = checkpointed(disputes.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+    pairs = disputes.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    contracted = checkpointed(pairs.coalesce(tasks))
     release(stars)
     return _relabelled(chosen, "leader", lookup_table(linked_leaders(contracted, task_links, sweep + 1)), "leader")
 
