@@ -1,4 +1,4 @@
-"""What a pair of logits, in the columns ``logit_0`` and ``logit_1``, says about a host."""
+"""What logits say about a host: a pair in the columns ``logit_0`` and ``logit_1``, or an array of any number."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,14 @@ def log_loss(truth: str = "y") -> Column:
     """Minus the log probability of the true class, in a form that stays finite for huge logits."""
     against = F.when(F.col(truth) == 1, -margin()).otherwise(margin())
     return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
+def log_total(logits: str) -> str:
+    """SQL for the log of the sum of the exponentials of an array. A logit less this is its log probability."""
+    peak = f"double(array_max({logits}))"
+    return f"{peak} + ln(aggregate({logits}, 0D, (total, logit) -> total + exp(logit - {peak})))"
+
+
+def best_class(logits: str) -> str:
+    """SQL for the position, from 0, of the first of the greatest values of an array."""
+    return f"int(array_position({logits}, array_max({logits}))) - 1"

@@ -1 +1,5 @@
-"""Graph neural networks that are scored and trained as Spark jobs."""
+"""Graph neural networks as DataFrame jobs: architectures, layers, scoring, training and checkpoints.
+
+Layers work on *vector tables*, which have one row per host with its ``node_id`` and a ``vector`` of floats or doubles.
+A gradient is a vector table too.
+"""

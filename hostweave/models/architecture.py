@@ -7,16 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number
-from hostweave.models.layers import Attention, Convolution, Layer, NeighbourMax, NeighbourMean, NeighbourSequence
+from hostweave.models.layers import Attention, Convolution, Dense, NeighbourMax, NeighbourMean, NeighbourSequence
 from hostweave.models.lstm import Lstm
 from hostweave.schema import HOST_FEATURES, TRAFFIC_FEATURES
 
-CLASSES = 2
 ENCODERS = ("gcn", "gat", "sage")
 MODEL_TYPES = (*ENCODERS, "hybrid", "temporal")
 AGGREGATORS = {"mean": NeighbourMean, "max": NeighbourMax, "lstm": NeighbourSequence}
 
-# Tensors are broadcast to every executor, so a model may hold 256 MB of them at most.
+# Tensors are sent to every executor, so a model may hold 256 MB of them at most.
 MAX_VALUES = 32_000_000
 
 
@@ -26,7 +25,8 @@ class Architecture:
 
     ``gcn``, ``gat`` and ``sage`` are stacks of graph layers with a linear head. ``hybrid`` runs one stack of each,
     the attention stack at half width with two heads, and fuses their embeddings. ``temporal`` averages the
-    embeddings of an ``encoder`` stack per snapshot and reads the snapshots with stacked LSTMs.
+    embeddings of an ``encoder`` stack per snapshot and reads the snapshots with stacked LSTMs. The head has one
+    logit for each of the ``classes``, and ``y`` is a position among those.
     """
 
     model_type: str = "gcn"
@@ -38,9 +38,11 @@ class Architecture:
     batch_norm: bool = True
     encoder: str = "gcn"
     lstm_layers: int = 2
+    classes: tuple[str, ...] = ("benign", "malicious")
 
     def __post_init__(self):
         object.__setattr__(self, "input_features", tuple(self.input_features))
+        object.__setattr__(self, "classes", tuple(self.classes))
         choices = [(self.model_type, MODEL_TYPES), (self.encoder, ENCODERS), (self.aggregator, tuple(AGGREGATORS))]
         for value, allowed in choices + [(name, HOST_FEATURES) for name in self.input_features]:
             if value not in allowed:
@@ -50,18 +52,17 @@ class Architecture:
         if sum(np.prod(shape) for shape in self.shapes().values()) > MAX_VALUES:
             raise ValueError(f"The model has over {MAX_VALUES} values and is too large to broadcast")
 
-    def levels(self) -> list[list[Layer]]:
-        """The layers that lead to a host's embedding, with those that run side by side in one list."""
+    def levels(self) -> list[tuple[Dense, ...]]:
+        """The layers that lead to a host's embedding, with those that run side by side together."""
         if self.model_type != "hybrid":
             kind = self.encoder if self.model_type == "temporal" else self.model_type
-            return [[layer] for layer in self._stack(kind, "", self.hidden_dim, self.num_heads)]
+            return [(layer,) for layer in self._stack(kind, "", self.hidden_dim, self.num_heads)]
         widths = {"gcn": self.hidden_dim, "gat": self.hidden_dim // 2, "sage": self.hidden_dim}
-        levels = list(zip(*(self._stack(kind, f"{kind}.", width, heads=2) for kind, width in widths.items())))
-        fusion = Layer("fusion", sum(widths.values()), self.hidden_dim, levels[-1], self._norm("fusion_norm"), "relu")
-        return [*map(list, levels), [fusion]]
+        levels = zip(*(self._stack(kind, f"{kind}.", width, heads=2) for kind, width in widths.items()))
+        return [*levels, (Dense("fusion", sum(widths.values()), self.hidden_dim, self._norm("fusion_norm"), "relu"),)]
 
-    def head(self) -> Layer:
-        return Layer("head", self.hidden_dim, CLASSES, tuple(self.levels()[-1]))
+    def head(self) -> Dense:
+        return Dense("head", self.hidden_dim, len(self.classes))
 
     def lstms(self) -> tuple[Lstm, ...]:
         depth = self.lstm_layers if self.model_type == "temporal" else 0
@@ -78,14 +79,13 @@ class Architecture:
     def _norm(self, name: str) -> str | None:
         return name if self.batch_norm else None
 
-    def _stack(self, kind: str, prefix: str, width: int, heads: int) -> list[Layer]:
+    def _stack(self, kind: str, prefix: str, width: int, heads: int) -> list[Dense]:
         depth, layers = max(self.num_layers, 2), []
         for level in range(1, depth + 1):
             inner = level < depth
             shared = {
                 "name": f"{prefix}conv{level}",
                 "in_width": layers[-1].width if layers else len(self.input_features),
-                "sources": tuple(layers[-1:]),
                 "norm": self._norm(f"{prefix}norm{level}"),
                 "activation": ("elu" if kind == "gat" else "relu") if inner else None,
                 "dropped": inner,

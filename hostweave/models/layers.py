@@ -1,44 +1,35 @@
-"""What each kind of layer computes on one block, forwards and backwards.
-
-A layer first *gathers* a summary of each host's senders from the block's edges. Summaries of a hub from several
-blocks are *merged*, and the layer then *updates* the host from the complete summary. Backwards, the update yields
-a *signal* per host, which is all that the blocks holding its edges need in order to differentiate the gather.
-"""
+"""The kinds of layer: their tensors, how they pool a host's senders, and what they do before and after that."""
 
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 
-from hostweave.models.block import Block
+from hostweave.models.dense import Moments, Normalization, Update
 from hostweave.models.dropout import Dropout
-from hostweave.models.edge_sums import add_rows
-from hostweave.models.lstm import Lstm, Tensors
-
-NORM_EPSILON = 1e-5
-NORM_MOMENTUM = 0.1
-ATTENTION_SLOPE = 0.2
-
-Gradients = dict[str, np.ndarray]
+from hostweave.models.lstm import Lstm
+from hostweave.models.pooling import Maximum, Pooling, Softmax
+from hostweave.models.vectors import Tensors
 
 
 @dataclass(frozen=True)
-class Layer:
-    """A dense layer, and the base of those that read neighbours.
-
-    Its input is the outputs of ``sources`` side by side, or the model input if there are none. Its result passes
-    the batch normalisation named ``norm``, then ``activation``, then dropout if ``dropped``.
-    """
+class Dense:
+    """A linear map, then the batch normalisation named ``norm``, then ``activation``, then dropout if ``dropped``."""
 
     name: str
     in_width: int
     width: int
-    sources: tuple["Layer", ...] = ()
     norm: str | None = None
     activation: str | None = None
     dropped: bool = False
 
-    reads_neighbours: ClassVar[bool] = False
+    # The tensors that each multiply one slice of the pooled vector.
+    matrices: ClassVar[tuple[str, ...]] = ("weight",)
+    pools_with_tensors: ClassVar[bool] = False
+
+    @property
+    def pooled_width(self) -> int:
+        return len(self.matrices) * self.in_width or self.width
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         statistics = ("gamma", "beta", "mean", "var") if self.norm else ()
@@ -48,228 +39,107 @@ class Layer:
             **{f"{self.norm}.{name}": (self.width,) for name in statistics},
         }
 
-    def gather(self, tensors: Tensors, block: Block, inputs: np.ndarray, dropout: Dropout) -> np.ndarray:
-        return inputs
+    def offer(self, tensors: Tensors) -> Update:
+        """What a host sends along its edges, given its input."""
+        return Update(bias=np.zeros(self.in_width, tensors[f"{self.name}.bias"].dtype), site=f"{self.name}.offer")
 
-    def gather_backward(
-        self, tensors: Tensors, block: Block, inputs: np.ndarray, dropout: Dropout, signal: np.ndarray
-    ) -> tuple[np.ndarray, Gradients]:
-        return signal, {}
+    def pooling(self, dropout: Dropout) -> Pooling | None:
+        return None
 
-    def merge(self, summary: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return add_rows(summary, rows, others)
-
-    def update(self, tensors: Tensors, summary: np.ndarray) -> np.ndarray:
-        return summary @ tensors[f"{self.name}.weight"].T + tensors[f"{self.name}.bias"]
-
-    def update_backward(
-        self, tensors: Tensors, summary: np.ndarray, d_result: np.ndarray
-    ) -> tuple[np.ndarray, Gradients]:
-        return d_result @ tensors[f"{self.name}.weight"], {f"{self.name}.weight": d_result.T @ summary}
-
-    def activate(self, tensors: Tensors, standardised: np.ndarray) -> np.ndarray:
-        """The layer's output before dropout, from its result with the normalisation's statistics taken out."""
-        values = standardised
+    def update(self, tensors: Tensors, dropout: Dropout = Dropout(), moments: Moments | None = None) -> Update:
+        """What a host makes of its pooled vector. Without ``moments``, the norm uses its running statistics."""
+        weight = np.hstack([tensors[f"{self.name}.{name}"] for name in self.matrices]) if self.matrices else None
+        norm = None
         if self.norm:
-            values = values * tensors[f"{self.norm}.gamma"] + tensors[f"{self.norm}.beta"]
-        if self.activation == "elu":
-            return np.maximum(values, np.exp(np.minimum(values, 0)) - 1)
-        return np.maximum(values, 0) if self.activation == "relu" else values
-
-    def slope(self, activated: np.ndarray) -> np.ndarray | float:
-        if self.activation == "elu":
-            return np.minimum(activated, 0) + 1
-        return (activated > 0).astype(activated.dtype) if self.activation == "relu" else 1.0
-
-
-@dataclass(frozen=True)
-class Convolution(Layer):
-    """Sums over a host and its senders, scaled by both ends' neighbourhood sizes (Kipf and Welling 2017)."""
+            gamma, beta, *running = (tensors[f"{self.norm}.{name}"] for name in ("gamma", "beta", "mean", "var"))
+            norm = Normalization(gamma, beta, *((moments.mean, moments.variance) if moments else running))
+        bias = tensors[f"{self.name}.bias"]
+        return Update(weight, bias, norm, self.activation, dropout if self.dropped else Dropout(), self.name)
 
-    reads_neighbours = True
+    def offer_gradients(self, tensors: Tensors, gradients: Tensors) -> Tensors:
+        """The gradients of the ``offer`` as those of the layer's tensors."""
+        return {}
 
-    def gather(self, tensors, block, inputs, dropout):
-        return block.looped_edges.push(inputs, self._weights(block))
+    def update_gradients(self, gradients: Tensors) -> Tensors:
+        """The gradients of the ``update`` as those of the layer's tensors."""
+        named = {f"{self.norm or self.name}.{name}": value for name, value in gradients.items() if name != "weight"}
+        blocks = np.hsplit(gradients["weight"], len(self.matrices)) if self.matrices else ()
+        return named | {f"{self.name}.{name}": block for name, block in zip(self.matrices, blocks)}
 
-    def gather_backward(self, tensors, block, inputs, dropout, signal):
-        return block.looped_edges.pull(signal, self._weights(block)), {}
 
-    @staticmethod
-    def _weights(block: Block) -> np.ndarray:
-        scale = (block.other_senders[:, None] + 1.0) ** -0.5
-        return scale[block.looped_edges.src] * scale[block.looped_edges.dst]
+class Convolution(Dense):
+    """Sums over a host and its senders, scaled by both ends' neighbourhood sizes (Kipf and Welling 2017)."""
 
+    def pooling(self, dropout):
+        return Pooling(["symmetric"])
 
-@dataclass(frozen=True)
-class Attention(Layer):
-    """Weighs a host and its senders by a learned softmax, per head (Velickovic et al. 2018).
 
-    A summary is the weighted mean over the edges at hand and, per head, the log of their total weight. From these
-    the softmax over all edges follows exactly.
-    """
-
-    heads: int = 1
+class NeighbourMean(Dense):
+    """Combines a host's own vector with the mean of its senders' (Hamilton et al. 2017)."""
 
-    reads_neighbours = True
+    matrices = ("root", "weight")
 
     def shapes(self):
-        per_head = (self.heads, self.width // self.heads)
-        return {**super().shapes(), f"{self.name}.att_src": per_head, f"{self.name}.att_dst": per_head}
-
-    def score_weights(self, tensors: Tensors, end: str) -> np.ndarray:
-        """Per head, the vector whose dot product with a host's input is its score as ``src`` or ``dst``."""
-        per_head = tensors[f"{self.name}.weight"].reshape(self.heads, -1, self.in_width)
-        return (tensors[f"{self.name}.att_{end}"][:, None] @ per_head)[:, 0]
-
-    def gather(self, tensors, block, inputs, dropout):
-        edges = block.looped_edges
-        scores, kept = self._scores(tensors, block, inputs, dropout)
-        log_total = _log_sum_exp(scores, edges.dst, edges.targets)
-        attention = np.exp(scores - log_total[edges.dst])
-        return np.hstack([edges.push(inputs @ tensors[f"{self.name}.weight"].T, attention * kept), log_total])
-
-    def gather_backward(self, tensors, block, inputs, dropout, signal):
-        edges, weight = block.looped_edges, tensors[f"{self.name}.weight"]
-        d_result, log_total, along_result = np.hsplit(signal, [self.width, self.width + self.heads])
-        scores, kept = self._scores(tensors, block, inputs, dropout)
-        attention = np.exp(scores - log_total[edges.dst])
-        along_sender = edges.dots(inputs @ weight.T, d_result, self.heads)
-        d_scores = attention * (kept * along_sender - along_result[edges.dst])
-        d_scores[scores < 0] *= ATTENTION_SLOPE
-
-        d_projected = edges.pull(d_result, attention * kept)
-        d_inputs, d_weight, gradients = d_projected @ weight, d_projected.T @ inputs, {}
-        for end, rows in (("src", edges.src), ("dst", edges.dst)):
-            d_host_scores = _column_sums(d_scores, rows, len(inputs))
-            d_inputs += d_host_scores @ self.score_weights(tensors, end)
-            d_score_weights, name = d_host_scores.T @ inputs, f"{self.name}.att_{end}"
-            gradients[name] = (weight.reshape(self.heads, -1, self.in_width) @ d_score_weights[..., None])[..., 0]
-            d_weight += (tensors[name][..., None] * d_score_weights[:, None]).reshape(weight.shape)
-        return d_inputs, {**gradients, f"{self.name}.weight": d_weight}
-
-    def merge(self, summary, rows, others):
-        hubs, parts, hub_of_part = _parts_of_hubs(summary, rows, others)
-        log_total = _log_sum_exp(parts[:, self.width :], hub_of_part, len(hubs))
-        shares = np.exp(parts[:, self.width :] - log_total[hub_of_part]).repeat(self.width // self.heads, axis=1)
-        means = add_rows(np.zeros((len(hubs), self.width), parts.dtype), hub_of_part, parts[:, : self.width] * shares)
-        summary[hubs] = np.hstack([means, log_total])
-        return summary
-
-    def update(self, tensors, summary):
-        return summary[:, : self.width] + tensors[f"{self.name}.bias"]
-
-    def update_backward(self, tensors, summary, d_result):
-        mean, log_total = np.hsplit(summary, [self.width])
-        along_result = (d_result * mean).reshape(len(mean), self.heads, self.width // self.heads).sum(axis=2)
-        return np.hstack([d_result, log_total, along_result]), {}
-
-    def _scores(self, tensors: Tensors, block: Block, inputs: np.ndarray, dropout: Dropout):
-        src, dst = block.looped_edges.src, block.looped_edges.dst
-        as_src, as_dst = (inputs @ self.score_weights(tensors, end).T for end in ("src", "dst"))
-        scores = as_src[src] + as_dst[dst]
-        kept = dropout.factors(f"{self.name}.attention", scores, block.ids[src], block.ids[dst])
-        return np.maximum(scores, ATTENTION_SLOPE * scores), kept
-
-
-@dataclass(frozen=True)
-class NeighbourMean(Layer):
-    """Combines a host's own vector with the mean of its senders' (Hamilton et al. 2017).
+        return {**super().shapes(), f"{self.name}.root": (self.width, self.in_width)}
 
-    A summary is the own vector, contributed only by the host's owner, followed by the pooled senders.
-    """
+    def pooling(self, dropout):
+        return Pooling(["own", "mean"])
 
-    reads_neighbours = True
 
-    def shapes(self):
-        return {**super().shapes(), f"{self.name}.root": (self.width, self.in_width)}
-
-    def pool(self, tensors: Tensors, block: Block, inputs: np.ndarray) -> np.ndarray:
-        return block.edges.push(inputs, 1 / block.senders[block.edges.dst, None])
+class NeighbourMax(NeighbourMean):
+    """Pools the senders by the maximum of every dimension."""
 
-    def pool_backward(self, tensors: Tensors, block: Block, inputs: np.ndarray, signal: np.ndarray):
-        return block.edges.pull(signal, 1 / block.senders[block.edges.dst, None]), {}
+    def pooling(self, dropout):
+        return Maximum()
 
-    def gather(self, tensors, block, inputs, dropout):
-        summary = np.hstack([inputs[: block.targets], self.pool(tensors, block, inputs)])
-        summary[block.own :, : self.in_width] = 0
-        return summary
 
-    def gather_backward(self, tensors, block, inputs, dropout, signal):
-        d_inputs, gradients = self.pool_backward(tensors, block, inputs, signal[:, self.in_width :])
-        d_inputs[: block.own] += signal[: block.own, : self.in_width]
-        return d_inputs, gradients
+class NeighbourSequence(NeighbourMean):
+    """Pools the senders by the last output of an ``lstm`` that reads them in the order of their ids."""
 
-    def update(self, tensors, summary):
-        return summary[:, : 2 * self.in_width] @ self._both(tensors).T + tensors[f"{self.name}.bias"]
+    pools_with_tensors = True
 
-    def update_backward(self, tensors, summary, d_result):
-        d_root, d_weight = np.hsplit(d_result.T @ summary[:, : 2 * self.in_width], 2)
-        return d_result @ self._both(tensors), {f"{self.name}.root": d_root, f"{self.name}.weight": d_weight}
+    @property
+    def lstm(self) -> Lstm:
+        return Lstm(f"{self.name}.lstm", self.in_width, self.in_width)
 
-    def _both(self, tensors: Tensors) -> np.ndarray:
-        return np.hstack([tensors[f"{self.name}.root"], tensors[f"{self.name}.weight"]])
+    def shapes(self):
+        return {**super().shapes(), **self.lstm.shapes()}
 
 
 @dataclass(frozen=True)
-class NeighbourMax(NeighbourMean):
-    """Pools by the maximum. The number of senders that attain it is kept too, as they share its gradient."""
-
-    def pool(self, tensors, block, inputs):
-        pooled = np.zeros((block.targets, 2 * self.in_width), inputs.dtype)
-        for rows, edges in block.edges.incoming:
-            senders = inputs[block.edges.src[edges]]
-            peak = senders.max(axis=1)
-            pooled[rows] = np.hstack([peak, (senders == peak[:, None]).sum(axis=1)])
-        return pooled
-
-    def pool_backward(self, tensors, block, inputs, signal):
-        share, peak = np.hsplit(signal, 2)
-        d_inputs = np.zeros_like(inputs)
-        for rows, edges in block.edges.outgoing:
-            receivers = block.edges.dst[edges]
-            d_inputs[rows] = (share[receivers] * (peak[receivers] == inputs[rows, None])).sum(axis=1)
-        return d_inputs, {}
-
-    def merge(self, summary, rows, others):
-        hubs, parts, hub_of_part = _parts_of_hubs(summary, rows, others)
-        _, peaks, ties = np.hsplit(parts, 3)
-        peak = np.full((len(hubs), self.in_width), -np.inf, parts.dtype)
-        np.maximum.at(peak, hub_of_part, np.where(ties > 0, peaks, -np.inf))
-        attained = add_rows(np.zeros_like(peak), hub_of_part, ties * (peaks == peak[hub_of_part]))
-        summary[hubs, self.in_width :] = np.hstack([peak, attained])
-        return summary
-
-    def update_backward(self, tensors, summary, d_result):
-        signal, gradients = super().update_backward(tensors, summary, d_result)
-        _, peak, ties = np.hsplit(summary, 3)
-        signal[:, self.in_width :] /= np.maximum(ties, 1)
-        return np.hstack([signal, peak]), gradients
+class Attention(Dense):
+    """Weighs a host and its senders by a learned softmax, per head (Velickovic et al. 2018).
 
+    The linear map comes before the pooling. A host's scores are linear in its input too, so they are further rows of
+    the same matrix.
+    """
 
-@dataclass(frozen=True)
-class NeighbourSequence(NeighbourMean):
-    """Pools by the last output of an LSTM that reads the senders in the order of their ids, as ``relay`` does."""
+    heads: int = 1
 
-    @property
-    def lstm(self) -> Lstm:
-        return Lstm(f"{self.name}.lstm", self.in_width, self.in_width)
+    matrices = ()
+    pools_with_tensors = True
 
     def shapes(self):
-        return {**super().shapes(), **self.lstm.shapes()}
-
+        per_head = (self.heads, self.width // self.heads)
+        return {**super().shapes(), f"{self.name}.att_src": per_head, f"{self.name}.att_dst": per_head}
 
-def _column_sums(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, column, size) for column in values.T], axis=1, dtype=values.dtype)
+    def score_weights(self, tensors: Tensors, end: str) -> np.ndarray:
+        """Per head, the vector whose dot product with a host's input is its score as ``src`` or ``dst``."""
+        return (tensors[f"{self.name}.att_{end}"][:, None] @ self._per_head(tensors))[:, 0]
 
+    def offer(self, tensors):
+        rows = [self.score_weights(tensors, "dst"), self.score_weights(tensors, "src"), tensors[f"{self.name}.weight"]]
+        return Update(weight := np.vstack(rows), np.zeros_like(weight[:, 0]), site=f"{self.name}.offer")
 
-def _log_sum_exp(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    peak = np.full((values.shape[1], size), -np.inf, values.dtype)
-    for highest, column in zip(peak, values.T):
-        np.maximum.at(highest, rows, column)
-    return peak.T + np.log(_column_sums(np.exp(values - peak.T[rows]), rows, size))
+    def pooling(self, dropout):
+        return Softmax(heads=self.heads, dropout=dropout, site=f"{self.name}.attention")
 
+    def offer_gradients(self, tensors, gradients):
+        (*d_scores, d_weight), named = np.vsplit(gradients["weight"], [self.heads, 2 * self.heads]), {}
+        for name, d_score in zip((f"{self.name}.att_dst", f"{self.name}.att_src"), d_scores):
+            named[name] = (self._per_head(tensors) @ d_score[..., None])[..., 0]
+            d_weight = d_weight + (tensors[name][..., None] * d_score[:, None]).reshape(d_weight.shape)
+        return named | {f"{self.name}.weight": d_weight}
 
-def _parts_of_hubs(summary: np.ndarray, rows: np.ndarray, others: np.ndarray):
-    """The rows that other blocks sent summaries for, all summaries of those, and to which of them each belongs."""
-    hubs, hub_of_other = np.unique(rows, return_inverse=True)
-    return hubs, np.vstack([summary[hubs], others]), np.concatenate([np.arange(len(hubs)), hub_of_other])
+    def _per_head(self, tensors: Tensors) -> np.ndarray:
+        return tensors[f"{self.name}.weight"].reshape(self.heads, -1, self.in_width)

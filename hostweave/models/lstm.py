@@ -1,11 +1,10 @@
 """An LSTM over a batch of sequences of different lengths, stored back to back."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-Tensors = Mapping[str, np.ndarray]
+from hostweave.models.vectors import Tensors
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,102 +1,139 @@
-"""Running LSTMs over sequences of any length, such as all senders of a hub, without gathering them in one task.
+"""Running LSTMs over sequences of any length, forward and backward, without gathering one in a task.
 
-Sequences are cut into chunks that run in parallel, at first from a zero state. A chunk is then run again whenever
-its predecessor ends in a different state than before. When none does, every chunk starts as it would in one
-unbroken run. An LSTM forgets, so the number of sweeps follows from how long it remembers and not from the length
-of the sequence; and since each sweep settles at least one more chunk, the result is exact in any case.
+Sequences are cut into *segments*, one row each, that run in parallel, at first from a zero state. A segment is run
+again whenever its predecessor hands it a different state than before. When none does, every segment starts as it
+would in one unbroken run. An LSTM forgets, so the number of sweeps follows from how long it remembers and not from
+the length of the sequence; and since each sweep settles at least one more segment, the result is exact in any case.
+The gradient of the state is handed from row to row in the same way, in the other direction.
 
 The input is a table of steps: a ``sequence``, its ``length``, a ``position`` from 0 within it, and a ``vector``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hostweave.models.arrays import to_lists, to_matrix
+from hostweave.models.dropout import Dropout
 from hostweave.models.lstm import Lstm
+from hostweave.models.vectors import Tensors, tensor_sums, to_arrow, to_numpy
 from hostweave.scratch import checkpointed, release, ship_package, staged
 
-CHUNK_STEPS = 8192
+_SEGMENT = ["sequence", "segment"]
 
 # States that agree more closely than this differ by no more than the order of a sum can make them.
-_MOVED = "exists(zip_with(start, handed, (a, b) -> abs(a - b) > 1e-13 * (1 + abs(b))), differs -> differs)"
+_MOVED = "exists(zip_with(state, handed, (a, b) -> abs(a - b) > 1e-13 * (1 + abs(b))), differs -> differs)"
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """Stacked LSTMs with their broadcast tensors."""
+    """Stacked LSTMs with their tensors, and with ``dropout`` between one and the next."""
 
     lstms: tuple[Lstm, ...]
-    weights: Broadcast
-    chunk_steps: int = CHUNK_STEPS
-
-    def last_outputs(self, steps: DataFrame) -> DataFrame:
-        """Per ``sequence``, the ``output`` after its last step."""
-        ends = self._end_states(self._with_starts(steps.where(self._in_last_chunk()), steps))
-        width = self.lstms[-1].width
-        return ends.select("sequence", F.slice("state", -2 * width, width).alias("output"))
-
-    def all_outputs(self, steps: DataFrame) -> DataFrame:
-        """The ``output`` at every ``position`` of every ``sequence``."""
-        schema = "sequence bigint, position bigint, output array<double>"
-        return self._with_starts(steps, steps).mapInArrow(self._output_batches, schema)
-
-    def _in_last_chunk(self) -> Column:
-        return F.expr(f"position div {self.chunk_steps} = (length - 1) div {self.chunk_steps}")
-
-    def _rest(self) -> Column:
-        return F.array_repeat(F.lit(0.0), sum(2 * lstm.width for lstm in self.lstms))
-
-    def _chunks(self, steps: DataFrame) -> DataFrame:
-        in_order = F.expr("flatten(sort_array(collect_list(struct(position, vector))).vector) AS inputs")
-        return steps.groupBy("sequence", F.expr(f"position div {self.chunk_steps} AS chunk")).agg(in_order)
-
-    def _with_starts(self, wanted: DataFrame, steps: DataFrame) -> DataFrame:
-        """The chunks of the ``wanted`` steps, each with the state in which all earlier ``steps`` leave the LSTMs."""
+    tensors: Tensors
+    segment_steps: int
+    dropout: Dropout
+
+    @classmethod
+    def of(cls, lstms: tuple[Lstm, ...], tensors: Tensors, segment_steps: int, dropout: Dropout = Dropout()):
+        """From a model's tensors. States are compared from sweep to sweep, so they are always doubles."""
+        own = {name: tensors[name].astype(np.float64) for lstm in lstms for name in lstm.shapes()}
+        return cls(lstms, own, segment_steps, dropout)
+
+    def segments(self, steps: DataFrame) -> DataFrame:
+        """One row per ``sequence`` and ``segment``, with its ``inputs`` and the state at its ``start``."""
         ship_package(steps.sparkSession)
-        keys, earlier = ["sequence", "chunk"], steps.where(~self._in_last_chunk())
-        if earlier.isEmpty():
-            return self._chunks(wanted).withColumn("start", self._rest())
-        followed = checkpointed(self._chunks(earlier))
-        stale = followed.withColumn("start", self._rest())
-        starts = stale.selectExpr("sequence", "chunk + 1 AS chunk", "start")
-        spent = []
+        rows = self._cut(steps).agg(
+            F.expr("flatten(sort_array(collect_list(struct(position, vector))).vector) AS inputs"),
+            F.expr("max(position) + 1 < max(length) AS is_continued"),
+        )
+        return self._handed_on(checkpointed(rows), "start", "is_continued", 1, lambda run: run.ends)
+
+    def outputs(self, segments: DataFrame) -> DataFrame:
+        """The top LSTM's output as the ``vector`` of every ``sequence`` and ``position``."""
+        return self._per_step(segments, lambda run: (slice(None), run.outputs))
+
+    def last_outputs(self, segments: DataFrame) -> DataFrame:
+        """``outputs`` for the last position of each sequence only."""
+        return self._per_step(segments.where("NOT is_continued"), lambda run: (np.cumsum(run.lengths) - 1, run.outputs))
+
+    def backward(self, segments: DataFrame, gradients: DataFrame, partitions: int) -> tuple[DataFrame, Tensors]:
+        """The gradients of all steps and of the tensors, given that of some of the ``outputs``."""
+        owed = self._cut(gradients).agg(F.expr("collect_list(struct(position, vector)) AS owed"))
+        owing = checkpointed(segments.join(owed, _SEGMENT, "left"))
+        settled = self._handed_on(owing, "owed_at_end", "segment > 0", -1, lambda run: run.backward()[1])
+        d_steps = self._per_step(settled, lambda run: (slice(None), run.backward()[0]))
+        return d_steps, tensor_sums(settled, lambda batch: _Run(self, batch).backward()[2], partitions)
+
+    def _cut(self, steps: DataFrame) -> GroupedData:
+        segment = f"position div {self.segment_steps} AS segment"
+        return steps.selectExpr("* EXCEPT (vector)", segment, "cast(vector AS array<double>)").groupBy(*_SEGMENT)
+
+    def _handed_on(self, segments: DataFrame, name: str, gives: str, shift: int, state_of: Callable) -> DataFrame:
+        """Add the column ``name``: the state that a segment which ``gives`` hands to the one ``shift`` further on."""
+
+        def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                taker, state = pc.add(batch["segment"], shift), to_arrow(state_of(_Run(self, batch)))
+                yield pa.record_batch({"sequence": batch["sequence"], "segment": taker, "handed": state})
+
+        rest, givers = F.array_repeat(F.lit(0.0), sum(2 * lstm.width for lstm in self.lstms)), segments.where(gives)
+        stale, spent = givers.withColumn(name, rest), []
+        states = stale.selectExpr("sequence", f"segment + {shift} AS segment", f"{name} AS state")
         while not stale.isEmpty():
-            handed = self._end_states(stale).selectExpr("sequence", "chunk + 1 AS chunk", "state AS handed")
-            compared = starts.join(handed, keys, "left").withColumn("moved", F.expr(_MOVED))
-            starts = staged(compared.selectExpr(*keys, "if(moved, handed, start) AS start", "moved"))
+            handed = stale.mapInArrow(hand_on, "sequence bigint, segment bigint, handed array<double>")
+            compared = states.join(handed, _SEGMENT, "left").withColumn("moved", F.expr(_MOVED))
+            states = staged(compared.selectExpr(*_SEGMENT, "if(moved, handed, state) AS state", "moved"))
             release(*spent)
-            stale, spent = followed.join(starts.where("moved"), keys), [starts]
-        return self._chunks(wanted).join(starts, keys, "left").withColumn("start", F.coalesce("start", self._rest()))
-
-    def _end_states(self, chunks: DataFrame) -> DataFrame:
-        return chunks.mapInArrow(self._state_batches, "sequence bigint, chunk bigint, state array<double>")
-
-    def _state_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in batches:
-            _, _, states = self._run(chunks)
-            yield chunks.select(["sequence", "chunk"]).append_column("state", to_lists(states))
-
-    def _output_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in batches:
-            lengths, outputs, _ = self._run(chunks)
-            shift = chunks["chunk"].to_numpy() * self.chunk_steps - (np.cumsum(lengths) - lengths)
-            sequence = chunks["sequence"].to_numpy().repeat(lengths)
-            position = shift.repeat(lengths) + np.arange(len(outputs))
-            yield pa.record_batch({"sequence": sequence, "position": position, "output": to_lists(outputs)})
-
-    def _run(self, chunks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of steps in each chunk, the top output at every step, and the state each chunk ends in."""
-        bounds = np.cumsum([2 * lstm.width for lstm in self.lstms])
-        lengths = pc.list_value_length(chunks["inputs"]).to_numpy() // self.lstms[0].in_width
-        vectors, states = to_matrix(chunks["inputs"], self.lstms[0].in_width), []
-        for lstm, start in zip(self.lstms, np.hsplit(to_matrix(chunks["start"], bounds[-1]), bounds)):
-            vectors, state = lstm.forward(self.weights.value, vectors, lengths, start)
-            states.append(state)
-        return lengths, vectors, np.hstack(states)
+            moved, spent = states.where("moved").selectExpr(*_SEGMENT, f"state AS {name}"), [states]
+            stale = givers.join(moved, _SEGMENT)
+        if not spent:
+            return segments.withColumn(name, rest)
+        started = segments.join(states.select(*_SEGMENT, "state"), _SEGMENT, "left")
+        return started.withColumn(name, F.coalesce("state", rest)).drop("state")
+
+    def _per_step(self, segments: DataFrame, chosen_of: Callable) -> DataFrame:
+        def step_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                steps, vectors = chosen_of(run := _Run(self, batch))
+                sequence = batch["sequence"].to_numpy().repeat(run.lengths)
+                columns = [sequence[steps], run.positions[steps], to_arrow(vectors[steps])]
+                yield pa.record_batch(columns, ["sequence", "position", "vector"])
+
+        return segments.mapInArrow(step_rows, "sequence bigint, position bigint, vector array<double>")
+
+
+class _Run:
+    """A batch of segments, run forward from their start states: the ``outputs`` per step and the states at ``ends``."""
+
+    def __init__(self, recurrence: Recurrence, segments: pa.RecordBatch):
+        lstms, self._tensors, self._segments = recurrence.lstms, recurrence.tensors, segments
+        self.lengths = pc.list_value_length(segments["inputs"]).to_numpy() // lstms[0].in_width
+        first_rows = np.cumsum(self.lengths) - self.lengths
+        self._shifts = segments["segment"].to_numpy() * recurrence.segment_steps - first_rows
+        self.positions = self._shifts.repeat(self.lengths) + np.arange(self.lengths.sum())
+        self._bounds, self._traces, ends = np.cumsum([2 * lstm.width for lstm in lstms[:-1]], dtype=int), [], []
+        vectors = pc.list_flatten(segments["inputs"]).to_numpy().reshape(-1, lstms[0].in_width)
+        for lstm, start in zip(lstms, np.hsplit(to_numpy(segments["start"]), self._bounds)):
+            kept = recurrence.dropout.factors(lstm.name, vectors, self.positions) if ends else 1.0
+            inputs, tape = vectors * kept, [] if "owed" in segments.column_names else None
+            vectors, end = lstm.forward(self._tensors, inputs, self.lengths, start, tape)
+            self._traces.append((lstm, inputs, tape, kept))
+            ends.append(end)
+        self.outputs, self.ends = vectors, np.hstack(ends)
+
+    def backward(self) -> tuple[np.ndarray, np.ndarray, Tensors]:
+        """The gradients of the inputs, of the start states and of the tensors."""
+        gradient, owed = np.zeros_like(self.outputs), self._segments["owed"]
+        if len(entries := pc.list_flatten(owed)):
+            rows = entries.field("position").to_numpy() - self._shifts[pc.list_parent_indices(owed)]
+            gradient[rows] = to_numpy(entries.field("vector"))
+        d_states, d_tensors = np.hsplit(to_numpy(self._segments["owed_at_end"]), self._bounds), {}
+        for level, (lstm, inputs, tape, kept) in reversed(list(enumerate(self._traces))):
+            gradient, d_states[level], own = lstm.backward(self._tensors, inputs, tape, gradient, d_states[level])
+            gradient, d_tensors = gradient * kept, d_tensors | own
+        return gradient, np.hstack(d_states), d_tensors

@@ -1,98 +1,68 @@
 """Scoring the hosts of a graph, and looking inside the first layer of a model."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostweave.functions.logits import best_class, log_total
 from hostweave.functions.sql import number
+from hostweave.models.aggregates import batch_moments
 from hostweave.models.architecture import Model
-from hostweave.models.arrays import to_lists, to_matrix
-from hostweave.models.block import Block
-from hostweave.models.layers import ATTENTION_SLOPE, NORM_EPSILON, NORM_MOMENTUM, Attention, Layer, NeighbourSequence
-from hostweave.models.messages import Mailbox
-from hostweave.models.partitioning import BlockLimits, partition_graph
-from hostweave.models.propagation import Pass, batch_statistics, forward_steps
-from hostweave.models.recurrence import CHUNK_STEPS, Recurrence
+from hostweave.models.dense import batch_normalize, dense_transform
+from hostweave.models.edge_table import PartSizes
+from hostweave.models.layers import Attention
+from hostweave.models.network import Level, Network
+from hostweave.models.passes import Pass
+from hostweave.models.pooling import ATTENTION_SLOPE
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.metrics import with_predictions
-from hostweave.operators.ranking import numbered
 from hostweave.scratch import checkpointed, lookup_table
 
 
-def broadcast_tensors(spark: SparkSession, model: Model, dtype: str = "float64") -> Broadcast:
-    """The model's tensors for use in tasks. ``Architecture`` bounds their size."""
-    tensors = {name: model.tensors[name].astype(dtype) for name in model.architecture.shapes()}
-    return spark.sparkContext.broadcast(tensors)
-
-
-def score_hosts(graph: HostGraph, model: Model, limits: BlockLimits = BlockLimits()) -> DataFrame:
+def score_hosts(graph: HostGraph, model: Model, sizes: PartSizes = PartSizes()) -> DataFrame:
     """The nodes with their ``embedding``, two logits, ``probability`` of being malicious and ``prediction``."""
-    architecture = model.architecture
-    if architecture.model_type == "temporal":
+    if model.architecture.model_type == "temporal":
         raise ValueError("A temporal model scores sequences of snapshots, not hosts")
-    if reads_sequences(model):
-        scores = embed_by_sequences(graph, model).select("*", *head_logits(model, "embedding"))
-    else:
-        run = Pass("score", broadcast_tensors(graph.nodes.sparkSession, model))
-        scores = partition_graph(graph, model.inputs(), architecture.width(), limits=limits).run(
-            forward_steps(architecture.levels(), [run]),
-            partial(_scored_hosts, run, architecture.head()),
-            "node_id bigint, embedding array<double>, logit_0 double, logit_1 double",
-        )
-    return with_predictions(graph.nodes.join(scores, "node_id"))
-
-
-def _scored_hosts(run: Pass, head: Layer, block: Block, mailbox: Mailbox) -> pa.Table:
-    embeddings = run.output(head.sources[0], block, mailbox)
-    benign, malicious = head.update(run.tensors, embeddings).T
-    own = block.ids[: block.own]
-    return pa.table({"node_id": own, "embedding": to_lists(embeddings), "logit_0": benign, "logit_1": malicious})
-
-
-def _dot(vector: str, weights: np.ndarray, start: float = 0.0) -> str:
-    factors = ", ".join(map(number, weights))
-    return f"aggregate(zip_with({vector}, array({factors}), (x, w) -> x * w), {number(start)}, (a, b) -> a + b)"
+    return with_verdicts(with_logits(embed_hosts(graph, model, sizes), model), model)
+
+
+def classify_hosts(graph: HostGraph, model: Model, sizes: PartSizes = PartSizes()) -> DataFrame:
+    """The nodes with their ``embedding``, the ``probabilities`` of any number of classes, and the ``prediction``.
+
+    That is the position of the most probable class; a tie goes to the first.
+    """
+    scored = with_logits(embed_hosts(graph, model, sizes), model).selectExpr("*", f"{log_total('logits')} AS log_total")
+    return scored.selectExpr(
+        "* EXCEPT (logits, log_total)",
+        "transform(logits, logit -> exp(logit - log_total)) AS probabilities",
+        f"{best_class('probabilities')} AS prediction",
+    )
 
 
-def head_logits(model: Model, vector: str) -> list[Column]:
-    """The two logits that the model's head gives for an array column."""
-    rows = zip(model.tensors["head.weight"], model.tensors["head.bias"])
-    return [F.expr(_dot(vector, *row)).alias(f"logit_{label}") for label, row in enumerate(rows)]
+def embed_hosts(graph: HostGraph, model: Model, sizes: PartSizes = PartSizes()) -> DataFrame:
+    """The nodes with their embedding as ``vector``. All layers together are one query over the stored edges."""
+    network = Network.of(graph, model, sizes=sizes)
+    embeddings, _ = network.apply(Pass(network.edges, model.tensors))
+    return graph.nodes.join(checkpointed(embeddings.computed()), "node_id")
 
 
-def reads_sequences(model: Model) -> bool:
-    return isinstance(model.architecture.levels()[0][0], NeighbourSequence)
+def with_logits(embedded: DataFrame, model: Model) -> DataFrame:
+    """Rename ``vector`` to ``embedding``, and add the array of ``logits`` that the model's head gives for it."""
+    kept = embedded.withColumn("embedding", F.col("vector"))
+    logits = dense_transform(kept, model.tensors["head.weight"], model.tensors["head.bias"])
+    return logits.withColumnRenamed("vector", "logits")
 
 
-def embed_by_sequences(graph: HostGraph, model: Model, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
-    """Embeddings under the lstm aggregator, whose pooling cannot be merged from blocks and so runs in chunks."""
-    weights = broadcast_tensors(graph.nodes.sparkSession, model)
-    arcs = numbered(graph.arcs().selectExpr("dst AS sequence", "src AS node_id"), "turn", ["sequence", "node_id"])
-    spans = arcs.groupBy("sequence").agg(F.min("turn").alias("first_turn"), F.count("*").alias("length"))
-    senders = arcs.join(lookup_table(spans), "sequence").withColumn("position", F.expr("turn - first_turn"))
-    vectors = graph.nodes.select("node_id", model.inputs().alias("vector"))
-    for (layer,) in model.architecture.levels():
-        pooled = Recurrence((layer.lstm,), weights, chunk_steps).last_outputs(senders.join(vectors, "node_id"))
-        summaries = vectors.join(pooled.withColumnRenamed("sequence", "node_id"), "node_id", "left").selectExpr(
-            "node_id", f"concat(vector, coalesce(output, array_repeat(0D, {layer.in_width}))) AS summary"
-        )
-        updated = summaries.mapInArrow(partial(_update_hosts, layer, weights), "node_id bigint, vector array<double>")
-        vectors = checkpointed(updated)
-    return vectors.withColumnRenamed("vector", "embedding")
+def with_verdicts(scored: DataFrame, model: Model) -> DataFrame:
+    """Turn the ``logits`` of a model with two classes into a column each, a ``probability`` and a ``prediction``."""
+    if len(model.architecture.classes) != 2:
+        raise ValueError(f"A verdict needs a model with two classes, not {model.architecture.classes}")
+    return with_predictions(scored.selectExpr("* EXCEPT (logits)", "logits[0] AS logit_0", "logits[1] AS logit_1"))
 
 
-def _update_hosts(layer: Layer, weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tensors = weights.value
-    for batch in batches:
-        values = layer.update(tensors, to_matrix(batch["summary"], 2 * layer.in_width))
-        if layer.norm:
-            values = (values - tensors[f"{layer.norm}.mean"]) / np.sqrt(tensors[f"{layer.norm}.var"] + NORM_EPSILON)
-        yield pa.record_batch({"node_id": batch["node_id"], "vector": to_lists(layer.activate(tensors, values))})
+def _dot(vector: str, weights: np.ndarray) -> str:
+    factors = ", ".join(map(number, weights))
+    return f"aggregate(zip_with({vector}, array({factors}), (x, w) -> x * w), 0D, (a, b) -> a + b)"
 
 
 def first_layer_attention(graph: HostGraph, model: Model) -> DataFrame:
@@ -125,7 +95,7 @@ def first_layer_attention(graph: HostGraph, model: Model) -> DataFrame:
     return softened.selectExpr(*graph.keys, "src_ip", "dst_ip", "head", "exp(score - peak) / total AS attention")
 
 
-def normalize_first_layer(graph: HostGraph, model: Model, limits: BlockLimits = BlockLimits()) -> DataFrame:
+def normalize_first_layer(graph: HostGraph, model: Model, sizes: PartSizes = PartSizes()) -> DataFrame:
     """Per host and ``dim``, the first layer's result normalised over all hosts, as in training.
 
     ``running_mean`` and ``running_var`` are the model's statistics after one update with this graph.
@@ -133,26 +103,12 @@ def normalize_first_layer(graph: HostGraph, model: Model, limits: BlockLimits =
     layer = model.architecture.levels()[0][0]
     if layer.norm is None:
         raise ValueError("The model has no batch normalisation")
-    run = Pass("normalize", broadcast_tensors(graph.nodes.sparkSession, model), training=True)
-    values = partition_graph(graph, model.inputs(), layer.width, limits=limits).run(
-        forward_steps([[layer]], [run]),
-        partial(_normalized_hosts, run, layer),
-        "node_id bigint, dim int, normalized double, running_mean double, running_var double",
-    )
-    return values.join(lookup_table(graph.nodes.select(*graph.keys, "node_id", "ip")), "node_id")
-
-
-def _normalized_hosts(run: Pass, layer: Layer, block: Block, mailbox: Mailbox) -> pa.Table:
-    gamma, beta, old_mean, old_var = (run.tensors[f"{layer.norm}.{name}"] for name in ("gamma", "beta", "mean", "var"))
-    hosts, mean, variance = batch_statistics(mailbox.total(run.key(layer, "moments"), (3, layer.width)))
-    normalized = gamma * (block.memory[run.key(layer, "result")] - mean) / np.sqrt(variance + NORM_EPSILON) + beta
-    running_var = old_var + NORM_MOMENTUM * (variance * hosts / max(hosts - 1, 1) - old_var)
-    return pa.table(
-        {
-            "node_id": block.ids[: block.own].repeat(layer.width),
-            "dim": np.tile(np.arange(layer.width, dtype=np.int32), block.own),
-            "normalized": normalized.ravel(),
-            "running_mean": np.tile(old_mean + NORM_MOMENTUM * (mean - old_mean), block.own),
-            "running_var": pa.array(np.tile(running_var, block.own), mask=np.full(normalized.size, hosts == 1)),
-        }
-    )
+    network, level = Network.of(graph, model, sizes=sizes), Level([layer])
+    pooled, _ = level.pool(Pass(network.edges, model.tensors), network.inputs)
+    results = checkpointed(level.results(model.tensors, pooled))
+    gamma, beta, *stored = (model.tensors[f"{layer.norm}.{name}"] for name in ("gamma", "beta", "mean", "var"))
+    moments = batch_moments(results)
+    mean, variance = (F.lit(running)[F.col("dim")] for running in moments.blended_into(*stored))
+    hosts = graph.nodes.join(batch_normalize(results, moments, gamma, beta), "node_id")
+    values = hosts.selectExpr(*graph.keys, "node_id", "ip", "posexplode(vector) AS (dim, normalized)")
+    return values.withColumns({"running_mean": mean, "running_var": F.when(F.lit(moments.rows > 1), variance)})

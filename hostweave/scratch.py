@@ -126,9 +126,13 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a table that is already stored, and mark it for broadcasting if it is within the limit."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table that is already stored measures no more than may be broadcast."""
     row_bytes = " + ".join(_cell_bytes(field) for field in stored.schema)
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_BYTES
 
 
 def _cell_bytes(field: StructField) -> str:

@@ -3,9 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Sessions that are not isolated from each other share their Python workers and their compiled code.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_SHARED_WORKERS,
 }
 
 
@@ -33,6 +38,43 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(setting, "true")
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL ``settings``, which so affect no query that runs beside it."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **_SHARED_WORKERS, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for an iterative job that keeps its tables in a fixed number of matching partitions.
+
+    A stored table remembers its partitioning only if adaptive execution has not rearranged it. The job splits its hot
+    keys itself, and nothing is broadcast on the strength of an estimate.
+    """
+    return own_session(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.requireAllClusterKeysForCoPartition": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # The loop plans thousands of queries, all alike, so whatever planning can do without is left out.
+            "spark.sql.constraintPropagation.enabled": "false",
+            "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
+            "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+        },
+    )
+
+
+def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
+    """``frame`` as a table of another session of the same application. A union belongs to the session of its left."""
+    return session.range(1).where("false").select().unionByName(frame, allowMissingColumns=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
@@ -51,6 +93,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that the small stages of one leave no cores idle for the others."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hostweave.scratch import shared_folder
 from hostweave.sources.tables import TABLE_SCHEMAS
 from hostweave.sources.versions import current_version
 
@@ -17,6 +18,11 @@ def published_json(spark, root, name):
     return json.loads(Path(current_version(spark, str(root)), name).read_text())
 
 
+def shared_files(spark) -> set[Path]:
+    """The data files of all intermediate results in the shared folder."""
+    return set(Path(shared_folder(spark)).rglob("part-*"))
+
+
 def run_sql(tables: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:

@@ -91,7 +91,7 @@ def verdicts(logits: np.ndarray) -> list[dict]:
 
 
 def balanced_loss(logits: np.ndarray, y: np.ndarray) -> float:
-    losses = np.logaddexp(*logits.T) - logits[np.arange(len(y)), y]
+    losses = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(y)), y]
     return np.average(losses, weights=1 / np.bincount(y)[y])
 
 

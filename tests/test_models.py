@@ -1,4 +1,4 @@
-"""Models on a graph that is cut into many blocks with a split hub, against dense formulas on the whole graph."""
+"""Models on a graph that is cut into many parts with a split hub, against dense formulas on the whole graph."""
 
 from dataclasses import replace
 
@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hostweave import scratch
+from hostweave.models import network, vectors
 from hostweave.models.architecture import Architecture, Model, is_trainable
 from hostweave.models.dropout import Dropout
+from hostweave.models.edge_table import PartSizes
 from hostweave.models.optimization import Progress, TrainingSettings, TrainingState
-from hostweave.models.partitioning import BlockLimits, partition_graph
-from hostweave.models.scoring import embed_by_sequences, score_hosts
+from hostweave.models.scoring import score_hosts
 from hostweave.models.store import load_saved_model
 from hostweave.models.temporal import fit_sequences, score_sequence
 from hostweave.models.training import fit_hosts
@@ -20,7 +22,7 @@ from hostweave.sources.tables import read_table
 from tests import brute_force, dense_models
 from tests.brute_force import Graph
 from tests.building import frame, hub_network
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shared_files
 
 FLOWS = hub_network()
 DENSE = Graph(FLOWS)
@@ -51,10 +53,14 @@ def random_model(architecture: Architecture) -> Model:
     return Model(architecture, tensors | variances)
 
 
-def small_blocks(architecture: Architecture) -> BlockLimits:
-    # Under the lstm aggregator, the hub's senders fill three blocks.
-    rows = 9 if architecture.aggregator == "lstm" else 24
-    return BlockLimits(most_cells=rows * architecture.width(), hub_senders=3)
+def small_parts(architecture: Architecture) -> PartSizes:
+    return PartSizes(most_cells=28 * architecture.width())
+
+
+@pytest.fixture(autouse=True)
+def short_segments(monkeypatch):
+    # Under the lstm aggregator, the hub's senders fill three segments.
+    monkeypatch.setattr(network, "SEGMENT_SENDERS", 9)
 
 
 def dense_embeddings(architecture, tensors, training=False):
@@ -73,52 +79,33 @@ def assert_is_gradient(state: TrainingState, tensors: dict, loss) -> None:
         assert slope == pytest.approx((above - below) / 2e-6, rel=1e-5, abs=1e-8), name
 
 
-def test_no_block_holds_all_edges_of_the_hub(graph):
-    blocks = partition_graph(graph, F.array(F.lit(1.0)), 1, limits=BlockLimits(most_cells=24, hub_senders=6))
-    place = sorted(DENSE.ips).index("h0")
-    into_hub = blocks.rows.where(f"kind = 'edge' AND place = {place}").groupBy("block").count().collect()
-    assert blocks.has_hubs and len(into_hub) == blocks.layout.blocks == 5
-    assert sum(row["count"] for row in into_hub) == DENSE.adjacency[:, DENSE.ids["h0"]].sum()
-
-
-def test_no_block_holds_all_senders_of_the_hub_when_they_are_read_in_order(graph):
-    blocks = partition_graph(graph, F.array(F.lit(1.0)), 1, limits=BlockLimits(most_cells=9), in_order=True)
-    into_hub = blocks.rows.where(f"kind = 'edge' AND place = {sorted(DENSE.ips).index('h0')}").groupBy("block").count()
-    assert blocks.layout.relays == 2 and sorted(row["count"] for row in into_hub.collect())[1:] == [9, 9]
-
-
-@pytest.mark.parametrize("name", [name for name in ARCHITECTURES if name != "sage lstm"])
-def test_scores_across_blocks(graph, name):
+@pytest.mark.parametrize("name", ARCHITECTURES)
+def test_scores_across_parts(graph, name):
     model = random_model(ARCHITECTURES[name])
-    scores = score_hosts(graph, model, small_blocks(model.architecture)).orderBy("node_id").collect()
+    scores = score_hosts(graph, model, small_parts(model.architecture)).orderBy("node_id").collect()
     np.testing.assert_allclose([row.embedding for row in scores], dense_embeddings(model.architecture, model.tensors))
 
 
-def test_a_hubs_senders_are_read_in_chunks_with_the_same_result(graph):
-    model = random_model(ARCHITECTURES["sage lstm"])
-    embedded = embed_by_sequences(graph, model, chunk_steps=8).orderBy("node_id").collect()
-    expected = dense_embeddings(model.architecture, model.tensors)
-    np.testing.assert_allclose([row.embedding for row in embedded], expected, rtol=1e-10)
-
-
 @pytest.mark.parametrize("name", ARCHITECTURES)
-def test_gradients_across_blocks_match_finite_differences(graph, name):
+def test_gradients_across_parts_match_finite_differences(graph, name):
     model = random_model(ARCHITECTURES[name])
 
     def loss(tensors):
         embeddings = dense_embeddings(model.architecture, tensors, training=True)
         return dense_models.balanced_loss(dense_models.linear(tensors, "head", embeddings), Y)
 
-    state = fit_hosts(graph, TrainingState(model, model), ONE_PLAIN_EPOCH, limits=small_blocks(model.architecture))
+    state = fit_hosts(graph, TrainingState(model, model), ONE_PLAIN_EPOCH, sizes=small_parts(model.architecture))
     assert_is_gradient(state, model.tensors, loss)
 
 
-def test_training_with_dropout_does_not_depend_on_the_blocks(graph):
+def test_training_with_dropout_does_not_depend_on_the_parts(graph, monkeypatch):
     model = random_model(replace(ARCHITECTURES["gat"], num_layers=2))
     settings = replace(ONE_PLAIN_EPOCH, dropout=0.4)
-    summed_in_a_tree = replace(small_blocks(model.architecture), fan_in=3)
     whole = fit_hosts(graph, TrainingState(model, model), settings)
-    spread = fit_hosts(graph, TrainingState(model, model), settings, limits=summed_in_a_tree)
+    with monkeypatch.context() as as_on_a_large_graph:
+        as_on_a_large_graph.setattr(vectors, "FAN_IN", 3)
+        as_on_a_large_graph.setattr(scratch, "BROADCAST_BYTES", -1)
+        spread = fit_hosts(graph, TrainingState(model, model), settings, sizes=small_parts(model.architecture))
     for name, moment in whole.first_moments.items():
         np.testing.assert_allclose(spread.first_moments[name], moment, atol=1e-13, err_msg=name)
     np.testing.assert_allclose(spread.model.tensors["norm1.var"], whole.model.tensors["norm1.var"])
@@ -131,6 +118,19 @@ def test_training_with_dropout_does_not_depend_on_the_blocks(graph):
     assert (after["train_loss"] - before["train_loss"]) / 1e-7 == pytest.approx(before["gradient_norm"] ** 2, rel=1e-4)
 
 
+def test_the_gradient_with_four_classes_and_nothing_is_left_behind(spark, graph):
+    model = random_model(Architecture("sage", hidden_dim=3, num_layers=2, classes=tuple("abcd")))
+    labelled = graph.with_nodes(graph.nodes.withColumn("y", F.expr("int(node_id % 7 % 4)")))
+    before = shared_files(spark)
+
+    def loss(tensors):
+        logits = dense_models.linear(tensors, "head", dense_embeddings(model.architecture, tensors, training=True))
+        return dense_models.balanced_loss(logits, np.arange(len(Y)) % 7 % 4)
+
+    assert_is_gradient(fit_hosts(labelled, TrainingState(model, model), ONE_PLAIN_EPOCH), model.tensors, loss)
+    assert shared_files(spark) <= before and not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_the_sequence_model_carries_state_and_gradient_across_segments(spark):
     model = random_model(Architecture("temporal", hidden_dim=3, num_layers=2))
     series = [Graph(members) for members in brute_force.snapshots(FLOWS).values()]
@@ -150,8 +150,8 @@ def test_the_sequence_model_carries_state_and_gradient_across_segments(spark):
     snapshots = snapshot_graphs(frame(spark, FLOWS), GraphSettings(centralities=False))
     rows = [(turn, turn, label, "train") for turn, label in enumerate(y)]
     targets = frame(spark, rows, "time_window bigint, turn bigint, y int, split_name string")
-    start, limits = TrainingState(model, model), BlockLimits(least_cells=1)
-    state = fit_sequences(snapshots, targets, start, ONE_PLAIN_EPOCH, segment_length=4, limits=limits)
+    start, sizes = TrainingState(model, model), PartSizes(least_cells=1)
+    state = fit_sequences(snapshots, targets, start, ONE_PLAIN_EPOCH, segment_length=2, sizes=sizes)
     assert_is_gradient(state, model.tensors, loss)
     assert_same_rows(score_sequence(snapshots, model, segment_length=4), score_sequence(snapshots, model))
 
