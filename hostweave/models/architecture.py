@@ -18,6 +18,8 @@ AGGREGATORS = {"mean": NeighbourMean, "max": NeighbourMax, "lstm": NeighbourSequ
 # Tensors are sent to every executor, so a model may hold 256 MB of them at most.
 MAX_VALUES = 32_000_000
 
+_NORMALISED_GAIN = 0.2
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -136,13 +138,18 @@ def is_trainable(tensor_name: str) -> bool:
 
 
 def initial_tensors(architecture: Architecture, seed: int) -> dict[str, np.ndarray]:
-    """Glorot-uniform matrices, zero biases and neutral normalisations. The head starts small."""
-    generator = np.random.default_rng(seed)
-    tensors = {}
+    """Glorot-uniform matrices, zero biases and neutral normalisations.
+
+    A norm undoes the scale of the matrix before it, so a smaller one computes the same but turns further with every
+    step (van Laarhoven 2017). Such matrices start small, and their running variances with them, which saves epochs.
+    """
+    generator, tensors = np.random.default_rng(seed), {}
     for name, shape in architecture.shapes().items():
+        kind = name.rpartition(".")[2]
         if len(shape) == 2:
-            bound = shape[1] ** -0.5 if name == "head.weight" else (6 / sum(shape)) ** 0.5
+            is_normalised = architecture.batch_norm and kind in ("weight", "root") and name != "head.weight"
+            bound = (6 / sum(shape)) ** 0.5 * (_NORMALISED_GAIN if is_normalised else 1)
             tensors[name] = generator.uniform(-bound, bound, shape)
         else:
-            tensors[name] = np.full(shape, float(name.endswith((".gamma", ".var"))))
+            tensors[name] = np.full(shape, {"gamma": 1.0, "var": (_NORMALISED_GAIN / 2) ** 2}.get(kind, 0.0))
     return tensors
