@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hostweave.models.optimization import SCHEDULES
 from hostweave.models.store import load_saved_model
 from hostweave.operators.graph import GraphSettings
+from hostweave.operators.incidents import host_categories
+from hostweave.plans.categories import train_category_classifier
 from hostweave.plans.comparison import HOST_MODELS, compare_models
 from hostweave.plans.detection import Detection
 from hostweave.plans.evaluation import published_metrics
 from hostweave.plans.exploration import explore
 from hostweave.plans.forecasting import train_forecaster
-from hostweave.plans.graph_building import as_models_read, build_snapshots, snapshot_graphs
+from hostweave.plans.graph_building import as_models_read, build_snapshots, featured_graph, snapshot_graphs
 from hostweave.plans.graph_merging import load_first_flows, merge_feed
 from hostweave.plans.ingestion import ingest
 from hostweave.plans.preprocessing import unscaled_flows
@@ -58,6 +60,7 @@ _JOBS = {
     "resume": ("continue a stopped training run", ("graph", "epochs")),
     "evaluate": ("score the graph with a checkpoint and report test metrics", ("graph", "checkpoints")),
     "compare": ("train all model types, or one again, and pick the best", ("graph", *_TRAINING)),
+    "categorize": ("train a model that tells each host's kind of attack", ("flows", "taxonomy", *_TRAINING)),
     "screen": ("flag the hosts of a new capture with a checkpoint, without labels", ("files", "checkpoints")),
     "adopt": ("make a saved model the workspace's checkpoint", ("tables", "name")),
     "ingest": ("load sensor files into one table without cleaning", ("files",)),
@@ -115,6 +118,11 @@ class Command:
                 recipe = settings.model, settings.training, settings.split
                 runs = compare_models(spark, stored, output, [chosen] if chosen else HOST_MODELS, *recipe)
                 return {"output": output, "comparison": runs}
+            case "categorize":
+                flows, needs = self._flows(), GraphSettings.for_features(settings.model.input_features, settings.graph)
+                hosts = as_models_read(featured_graph(flows, needs)), host_categories(flows, self._taxonomy())
+                train_category_classifier(*hosts, output, settings.model, settings.training, settings.split)
+                return {"output": output, "test_metrics": published_metrics(spark, results_of(output))}
             case "screen":
                 verdicts = screen_capture(self._exports(), self._checkpoints(), output)
                 counts = verdicts.selectExpr("count(*) AS hosts", "count_if(prediction = 1) AS flagged")

@@ -2,7 +2,7 @@
 
 Every function takes rows with ``y``, ``logit_0`` and ``logit_1`` and reports per group of ``by``, or once
 without groups. Rows whose class is not 0 or 1, or whose logits are not finite, are left out. A share with
-nothing to divide by is 0.
+nothing to divide by is 0. The two functions for categories take verdicts on any number of named classes instead.
 """
 
 from collections.abc import Sequence
@@ -119,3 +119,25 @@ def classification_report(scores: DataFrame, by: Sequence[str] = ()) -> DataFram
     cells = ", ".join(cell for row in rows for cell in row)
     report = F.expr(f"stack(4, {cells}) AS (report_row, precision, recall, f1, support, mentions)")
     return _outcomes(scores, by).select(*by, report, _accuracy()).where("mentions > 0").drop("mentions")
+
+
+def category_confusion(verdicts: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The number of ``nodes`` for every pair of a ``true_category`` and a ``predicted_category``, zeros included."""
+    pair, names, size = ("true_category", "predicted_category"), F.lit(list(categories)), len(categories)
+    cells = verdicts.sparkSession.range(size * size, numPartitions=1)
+    empty = cells.select(names[F.expr(f"id div {size}")], names[F.col("id") % size], F.lit(0))
+    counted = verdicts.select(*pair, F.lit(1).alias("nodes")).union(empty)
+    return counted.groupBy(*pair).agg(F.sum("nodes").alias("nodes"))
+
+
+def category_report(scores: DataFrame) -> DataFrame:
+    """Precision, recall, F1, support and the ROC AUC of each ``category`` against the rest.
+
+    ``scores`` has one row per node and category, with its ``probability`` and the node's true and predicted category.
+    """
+    marked = scores.selectExpr("*", "category = true_category AS is_true", "category = predicted_category AS is_said")
+    outcomes = "count_if(is_true AND is_said)", "count_if(is_said AND !is_true)", "count_if(is_true AND !is_said)"
+    shares = [F.expr(text).alias(name) for name, text in _class_scores(*outcomes).items()]
+    counted = marked.groupBy("category").agg(*shares, F.count_if("is_true").alias("support"))
+    ranked = marked.selectExpr("category", "int(is_true) AS y", "0D AS logit_0", "probability AS logit_1")
+    return counted.join(roc_auc(ranked, ["category"]).select("category", "roc_auc"), "category")

@@ -1,6 +1,6 @@
-"""Splitting and weighting hosts in DuckDB SQL."""
+"""Splitting, weighting and categorising hosts in DuckDB SQL."""
 
-from hostweave.queries.common_sql import GRAPH
+from hostweave.queries.common_sql import GRAPH, LABELS
 
 STRATIFIED_HOST_SPLIT = f"""
 WITH {GRAPH},
@@ -16,3 +16,18 @@ FROM ranked"""
 CLASS_WEIGHTS = f"""
 WITH {GRAPH}
 SELECT y, count(*) AS hosts, sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight FROM traffic GROUP BY y"""
+
+HOST_CATEGORIES = f"""
+WITH {LABELS},
+ends AS (
+    SELECT src_ip AS ip, clean_label, is_attack FROM addressed
+    UNION ALL
+    SELECT dst_ip, clean_label, is_attack FROM addressed WHERE src_ip != dst_ip
+),
+counts AS (
+    SELECT ip, attack_category, sum(ends.is_attack) AS attacks
+    FROM ends JOIN dictionary ON clean_label IS NOT DISTINCT FROM label GROUP BY ip, attack_category
+)
+SELECT ip, if(max(attacks) > 0, first(attack_category ORDER BY attacks DESC, attack_category), 'Normal')
+       AS true_category
+FROM counts GROUP BY ip"""
