@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,20 @@ def short_lived() -> Iterator[None]:
             remove()
 
 
+def only_result_kept(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function that returns a stored table delete all its other intermediate results when it ends."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with short_lived():
+            result = job(*arguments, **options)
+            _removals_due.get().remove(_removals[result])
+        _removals_due.get([]).append(_removals[result])
+        return result
+
+    return run
+
+
 def _removal(spark: SparkSession, folder_made: Callable[[], str]) -> Callable[[], None]:
     def remove() -> None:
         system, location = files.locate(spark, folder_made())
