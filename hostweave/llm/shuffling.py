@@ -1,8 +1,9 @@
 """DataFrame steps that keep tasks even when one key holds much of a table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostweave.scratch import staged
@@ -11,6 +12,7 @@ from hostweave.session import session_settings
 SALTS = 256
 
 _COUNTED_AT_ONCE = 4096
+_KEY_SLOTS, _MOST_SHARES, _LEAST_SHARE = 16_384, 1024, 256
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -33,6 +35,32 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return rows.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def joined_evenly(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"):
+    """Join on ``keys``, dealing out the ``rows`` of a hot key by another column to copies of its rows in ``table``.
+
+    ``rows`` is read twice: it is first counted by a fixed number of hash slots, and only crowded slots get copies.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    slots, counts = (column.to_numpy() for column in rows.groupBy(slot).count().toArrow().columns)
+    share = max(counts.sum() // _MOST_SHARES, _LEAST_SHARE)
+    crowded, shares = slots[counts > share].tolist(), (counts[counts > share] // share + 1).tolist()
+    salts = F.coalesce(F.try_element_at(F.map_from_arrays(integers(crowded), integers(shares)), slot), F.lit(1))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts)).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def ranked_per_group(frame: DataFrame, group: str, order: Sequence[Column], top: int, rows: int) -> DataFrame:
+    """The first ``top`` of every group with their ``rank`` from 1, given about how many ``rows`` there are in all.
+
+    Lots of a group compete first and only their winners meet, so no task sorts over the root of ``rows * top``.
+    """
+    lots = math.isqrt(rows // top) + 1
+    for within in ([group, F.pmod(F.xxhash64(*frame.columns), F.lit(lots))], [group]):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
+        frame = frame.withColumn("rank", rank).where(F.col("rank") <= top)
+    return frame
+
+
 def counted_out(frame: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in the column ``name``. Many tasks share a large count."""
     firsts = F.expr(f"explode(sequence(0L, {count} - 1, {_COUNTED_AT_ONCE})) AS first")
