@@ -10,8 +10,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostweave.llm import bpe, exact_dedup, language_model, licenses, mixing, quality, simhash, substring_dedup
+from hostweave.llm import (
+    bpe,
+    collocations,
+    exact_dedup,
+    language_model,
+    licenses,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    substring_dedup,
+)
 from hostweave.llm.batches import per_row
+from hostweave.llm.span_labelers import BASE_KINDS
 from hostweave.llm.token_store import write_token_store
 from hostweave.llm.tokenizing import tokenize
 from hostweave.scratch import scratch_path
@@ -118,3 +130,25 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     score = quality_model(texts, tables).score()
     scored = texts.select("doc_id", is_held_out(4).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts are most strongly tied to each other."""
+    return collocations.top_collocations(read_documents(spark, tables))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how many spans of each kind the fixed patterns find, their SHA-256, and all spans with them."""
+    found, base = F.col("spans"), F.expr("filter(spans, span -> span.is_base)")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [(F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("bigint") for kind in BASE_KINDS]
+    return personal_data.find_spans(read_texts(spark, tables)).select(
+        "doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(BASE_KINDS, counts)),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(found).alias("spans"),
+        F.size(found).cast("bigint").alias("n_spans"),
+    )

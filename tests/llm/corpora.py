@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def write_tables(folder: Path, documents: list[dict], labels: list[dict]) -> str
     return str(folder)
 
 
+def run_on_documents(folder: str, statement: str) -> pa.Table:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+        return database.sql(statement).to_arrow_table()
+
+
 def frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id, text and perhaps source, in several partitions and with extra columns of clashing names."""
     table = pa.Table.from_pylist([dict(zip(("doc_id", "text", "source"), row)) for row in rows], DOCUMENTS)
