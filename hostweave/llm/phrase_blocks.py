@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_b
 from hostweave.llm.documents import text_bytes
 from hostweave.llm.fragments import CodedTexts
 from hostweave.llm.hashing import mixed
-from hostweave.llm.shuffling import stored
+from hostweave.llm.shuffling import shuffle_partitions
+from hostweave.scratch import checkpointed
+from hostweave.session import loop_session, moved_to
 
 NO_LANGUAGE = "und"
 
@@ -28,10 +31,15 @@ _SCHEMA = "terms array<binary>, hashes binary, text binary, langs array<string>,
 
 
 def word_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """A stored row per ``block``, to be read as a ``Block``, with its ``langs`` and their ``lang_words``."""
+    """A stored row per ``block``, to be read as a ``Block``, with its ``langs`` and their ``lang_words``.
+
+    The table is partitioned by block, so cogrouping it with another moves only that other.
+    """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang")
     blocks = map_batches(documents.select(lang, text_bytes()), partial(_number_words, block_bytes=block_bytes), _SCHEMA)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    dealt = moved_to(loop_session(documents.sparkSession, shuffle_partitions(documents)), numbered).repartition("block")
+    return moved_to(documents.sparkSession, checkpointed(dealt.sortWithinPartitions("block")))
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,13 @@ class Block:
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "Block":
         text, hashes = (rows[name][row].as_buffer() for name in ("text", "hashes"))
-        return cls(np.frombuffer(text, np.int32), np.frombuffer(hashes, np.uint64))
+        planes = np.frombuffer(zstandard.decompress(text), np.uint8).reshape(4, -1)
+        return cls(planes.T.ravel().view(np.int32), np.frombuffer(hashes, np.uint64))
+
+    def cells(self) -> Columns:
+        """The block as a row. Most places are small, so the text packs well with its bytes sorted by significance."""
+        planes = self.text.view(np.uint8).reshape(-1, 4).T
+        return {"text": [zstandard.compress(planes.tobytes(), 1)], "hashes": [self.hashes.tobytes()]}
 
     def phrase_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a phrase of so many words starts, and its hash."""
@@ -75,11 +89,11 @@ def _number_words(batches: Batches, block_bytes: int) -> Iterator[Columns]:
         text = np.insert(pairs.indices.to_numpy(), np.flatnonzero(np.concatenate(ends_piece)) + 1, -1)
         yield {
             "terms": pa.ListArray.from_arrays([0, len(terms)], terms),
-            "hashes": [hashes.tobytes()],
-            "text": [text.tobytes()],
+            **Block(text, hashes).cells(),
             "langs": pa.ListArray.from_arrays([0, len(names)], langs.dictionary),
             "lang_words": [np.bincount(lang_of_word, minlength=len(names))],
         }
+        pa.default_memory_pool().release_unused()
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -21,20 +21,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_batches, run_offsets
+from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_batches, offsets_of, run_offsets
 from hostweave.llm.double_array import DoubleArray
 from hostweave.llm.phrase_blocks import Block
 from hostweave.llm.shuffling import shuffle_partitions, stored
 from hostweave.operators.reshaping import stacked
 
-_WORDS_PER_SHARD = 2_000_000
+_WORDS_PER_SHARD = 1_000_000
 _BYTES_PER_TRIE = 12 << 20
 
 # What a candidate takes in a trie beside its text, about.
 _CANDIDATE_BYTES = 24
 
 _TALLIES = "shard int, block bigint, buckets binary, counts binary"
-_FULL_BUCKETS = "block bigint, buckets binary, witnessed binary"
+_FULL_BUCKETS = "block bigint, buckets binary, witnessed binary, totals binary"
 _TRIE = "terms array<binary>, base array<int>, check array<int>, states array<int>, candidates array<bigint>"
 
 
@@ -44,7 +44,7 @@ class CountSettings:
 
     max_words: int = 3
     min_count: int = 10
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     broadcast_bytes: int = 96 << 20
     bucket_bits: int = 64
 
@@ -53,7 +53,7 @@ def frequent_phrases(blocks: DataFrame, settings: CountSettings = CountSettings(
     """The stored ``lang``, ``phrase`` and ``count`` of every frequent word and phrase in some ``word_blocks``."""
     full = _full_buckets(blocks, settings)
     spell = partial(_spell_candidates, settings)
-    candidates = _per_block(blocks, full, spell, "terms array<binary>, total bigint")
+    candidates = _per_block(blocks, full.drop("buckets"), spell, "terms array<binary>, total bigint")
     candidates = stored(candidates.withColumn("candidate", F.monotonically_increasing_id()))
     size = f"aggregate(terms, {_CANDIDATE_BYTES}L, (bytes, term) -> bytes + length(term))"
     needed = candidates.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
@@ -67,7 +67,7 @@ def frequent_phrases(blocks: DataFrame, settings: CountSettings = CountSettings(
 
 
 def _full_buckets(blocks: DataFrame, settings: CountSettings) -> DataFrame:
-    """Per ``block`` and phrase ``length``, its ``buckets`` that are full, and the totals of those it ``witnessed``."""
+    """Per ``block`` and phrase ``length``, its full ``buckets``, and those it ``witnessed`` with ``totals``."""
     words = blocks.selectExpr("explode(lang_words) AS words").selectExpr("coalesce(sum(words), 0)").first()[0]
     shards, levels = max(math.ceil(words / _WORDS_PER_SHARD), shuffle_partitions(blocks)), []
     texts = blocks.select("block", "text", "hashes")
@@ -108,8 +108,12 @@ def _per_row(blocks: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], sche
 
 def _per_block(blocks: DataFrame, full: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str):
     """Apply ``work`` to every block and the rows of its full buckets."""
-    groups = blocks.groupBy("block").cogroup(full.groupBy("block"))
-    return groups.applyInArrow(lambda block, buckets: work(block, buckets), schema)
+
+    def with_buckets(block: pa.Table, buckets: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        return work(block, buckets)
+
+    return blocks.groupBy("block").cogroup(full.groupBy("block")).applyInArrow(with_buckets, schema)
 
 
 def _unpacked(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -146,9 +150,10 @@ def _answer_blocks(tallies: pa.Table, min_count: int) -> pa.Table:
     totals = np.bincount(places, counts).astype(np.int64)[places]
     is_first = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
     full = np.flatnonzero(totals >= min_count)
-    cuts = run_offsets(senders[full])
-    cells = {"buckets": cut_bytes(buckets[full], cuts), "witnessed": cut_bytes((totals * is_first)[full], cuts)}
-    return pa.table({"block": senders[full][cuts[:-1]], **cells})
+    cuts, firsts = run_offsets(senders[full]), full[is_first[full]]
+    own_cuts = offsets_of(is_first[full])[cuts]
+    witnessed = {"witnessed": cut_bytes(buckets[firsts], own_cuts), "totals": cut_bytes(totals[firsts], own_cuts)}
+    return pa.table({"block": senders[full][cuts[:-1]], "buckets": cut_bytes(buckets[full], cuts), **witnessed})
 
 
 def _spelt(rows: pa.Table, phrases: np.ndarray) -> pa.Array:
@@ -160,10 +165,9 @@ def _spell_candidates(settings: CountSettings, rows: pa.Table, full: pa.Table) -
     block, candidates = Block.of(rows), []
     for length in range(1, settings.max_words + 1):
         level = full.filter(pc.field("length") == length)
-        buckets, totals = _unpacked(level["buckets"], np.uint64), _unpacked(level["witnessed"], np.int64)
-        starts, places = _in_buckets(block, length, buckets[totals > 0], settings)
+        starts, places = _in_buckets(block, length, _unpacked(level["witnessed"], np.uint64), settings)
         phrases = block.phrases(starts[np.unique(places, return_index=True)[1]], length)
-        candidates.append(pa.table({"terms": _spelt(rows, phrases), "total": totals[totals > 0]}))
+        candidates.append(pa.table({"terms": _spelt(rows, phrases), "total": _unpacked(level["totals"], np.int64)}))
     return pa.concat_tables(candidates)
 
 
@@ -186,6 +190,7 @@ def _count_candidates(batches: Batches, tries: Broadcast, depth: int) -> Iterato
         for (terms, base, check, states, _), total in zip(arrays, counts):
             symbols = np.append(pc.index_in(own_terms, terms).fill_null(-1), np.int32(-1))
             total += DoubleArray(base.to_numpy(), check.to_numpy(), len(terms), depth).visits(symbols[text])[states]
+        pa.default_memory_pool().release_unused()
     for (*_, candidates), total in zip(arrays, counts):
         yield {"candidate": candidates.filter(total > 0), "count": total[total > 0]}
 
