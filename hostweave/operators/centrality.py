@@ -1,8 +1,8 @@
-"""Betweenness and closeness, both from one breadth-first search per source (Brandes 2001).
+"""Betweenness and closeness, from breadth-first searches that run in batches of sources.
 
-The searches advance by joins, one level at a time for a batch of sources. A batch is sized to reach a bounded number of
-pairs, and is reduced to sums per host and freed before the next begins. The arcs are partitioned once, with those of
-a hub in many buckets; if they measure small enough to broadcast, a level needs no shuffle at all.
+Hosts that only send, and all to the same hosts, start the same paths; hosts that only receive from the same hosts end
+the same ones. Each such set of *twins* is folded into one host with a weight before the search. A batch is sized to
+reach a bounded number of rows, and is reduced to sums per host and freed before the next begins.
 
 Exact work grows with the number of connected pairs. With ``samples``, every source draws a number between 0 and
 1 and every host gets a rate, about ``samples`` over the number of hosts that reach it. A search enters a host
@@ -12,18 +12,21 @@ so the paths that are followed are exact, a host reached by few others gets exac
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import HostGraph
+from hostweave.operators.hubs import HostLookup
+from hostweave.operators.path_search import Arcs, dependencies, distance_sums, shortest_paths
+from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, spread_minima
-from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, release
-from hostweave.session import session_settings
+from hostweave.scratch import checkpointed, lookup_table, only_result_kept, release
+from hostweave.session import concurrently, loop_session, moved_to
 
-PAIRS_PER_CORE = 3_000_000
+PAIRS_PER_TASK = 3_000_000
 BUCKET_ARCS = 256
 
 _PATH_SUMS = ("reached_by", "total_distance", "through")
@@ -31,49 +34,38 @@ _REACH_HASHES = 16
 _PRIME = 2**31 - 1
 _BATCH_GROWTH = 8
 _PAIRS_WORTH_A_TASK = 50_000
-_PAIR = ["source", "node_id"]
+_ARCS_PER_TASK = 2_000_000
 
 
 def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
     """The graph with ``betweenness``, ``closeness`` and ``clustering`` among its host features."""
-    paths = with_path_centralities(graph, samples).drop("reached_by", "total_distance")
-    return graph.with_nodes(checkpointed(paths.join(with_clustering(graph).select("node_id", "clustering"), "node_id")))
+    paths, clustering = concurrently(
+        graph.nodes.sparkSession,
+        lambda: with_path_centralities(graph, samples).drop("reached_by", "total_distance"),
+        lambda: checkpointed(with_clustering(graph).select("node_id", "clustering")),
+    )
+    return graph.with_nodes(checkpointed(paths.join(clustering, "node_id")))
 
 
 def with_path_centralities(
     graph: HostGraph,
     samples: int | None = None,
     betweenness: bool = True,
-    pairs_per_core: int = PAIRS_PER_CORE,
+    pairs_per_task: int = PAIRS_PER_TASK,
     bucket_arcs: int = BUCKET_ARCS,
 ) -> DataFrame:
     """The nodes with ``closeness``, the ``reached_by`` and ``total_distance`` behind it, and ``betweenness``.
 
-    Distances are incoming and in hops. Sampling needs the dense ids of ``host_graph``. Without betweenness, the
-    paths need not be walked back.
+    Distances are incoming and in hops. Sampling needs the dense ids of ``host_graph``. Exact closeness without
+    betweenness needs no path counts, and is found with 64 sources to a row.
     """
-    spark, hosts = graph.nodes.sparkSession, _with_host_count(graph)
-    links = graph.arcs().where("src != dst").select("src", "dst")
-    if samples is not None and id_type(links) != "bigint":
+    if samples is not None and id_type(graph.links()) != "bigint":
         raise ValueError("Sampled centralities need integer node ids")
-    described = _described_hosts(links, samples, bucket_arcs)
-    most_sources = "hosts" if samples is None else f"least(hosts, {samples})"
-    host_count, most_pairs = hosts.selectExpr("count(*)", f"coalesce(sum({most_sources}), 1)").first()
-    cores = spark.sparkContext.defaultParallelism
-    # A checkpoint remembers how its rows are partitioned only if adaptive execution has not rearranged them.
-    fixed_partitions = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.requireAllClusterKeysForCoPartition": "false",
-        "spark.sql.shuffle.partitions": str(min(cores, math.ceil(most_pairs / _PAIRS_WORTH_A_TASK) + 1)),
-    }
-    unordered = checkpointed(_bucketed_arcs(links, broadcast_if_small(described)))
-    with session_settings(spark, fixed_partitions):
-        arcs = checkpointed(unordered.repartition("src", "bucket").sortWithinPartitions("src", "bucket"))
-        budget, sources = pairs_per_core * cores, described.where("buckets > 0")
-        # The first batch is safe even if everyone reaches everyone.
-        sums = _path_sums(sources, broadcast_if_small(arcs), betweenness, budget, budget / most_pairs, host_count)
-    release(described, unordered, arcs)
-
+    hosts, sums = concurrently(
+        graph.nodes.sparkSession,
+        lambda: _with_host_count(graph),
+        lambda: _path_sums(graph, samples, betweenness, pairs_per_task, bucket_arcs),
+    )
     measured = hosts.join(sums, "node_id", "left").fillna(0.0, _PATH_SUMS).selectExpr(
         *graph.nodes.columns,
         "bigint(rint(reached_by)) AS reached_by",
@@ -84,23 +76,80 @@ def with_path_centralities(
     return measured if betweenness else measured.drop("betweenness")
 
 
-def _path_sums(
-    sources: DataFrame, arcs: DataFrame, walks_back: bool, budget: int, share: float, hosts: int
-) -> DataFrame:
-    """Search from a ``share`` of the sources at a time, adapting it so that a batch reaches about ``budget`` pairs."""
-    lot, done, sums = F.pmod(F.xxhash64("node_id"), F.lit(_PRIME)), 0, []
-    while done < _PRIME:
-        first, done = done, done + math.ceil(min(max(share, 1 / max(hosts, 1)), 1) * _PRIME)
-        levels = _search_levels(sources.where(lot.between(first, done - 1)), arcs)
-        walked = _walked_back(levels[1:-1], arcs) if walks_back else []
-        pairs = reduce(DataFrame.union, [*walked, *map(_as_path_ends, levels[1 + len(walked) :])])
-        parts = reduce(DataFrame.union, sums, pairs.selectExpr("node_id", "1 / rate", "distance / rate", "through"))
-        totals = parts.toDF("node_id", *_PATH_SUMS).groupBy("node_id").agg(*(F.sum(s).alias(s) for s in _PATH_SUMS))
-        spent, sums = sums, [checkpointed(totals)]
-        if done < _PRIME:
-            share *= min(budget / max(pairs.count(), 1), _BATCH_GROWTH)
-        release(*levels, *walked, *spent)
-    return sums[0]
+def twin_classes(links: DataFrame, keys: tuple[str, ...] = (), folds: bool = True) -> DataFrame:
+    """Every linked ``node_id`` with its arcs ``sent`` and ``received``, and a ``twins`` value that twins share.
+
+    That is a 128-bit digest of the set of neighbours, so no list of them is made, however many they are.
+    """
+    ends = links.selectExpr(*keys, "stack(2, src, dst, true, dst, src, false) AS (node_id, neighbour, sends)")
+    of_neighbours = ", ".join(f"bit_xor(xxhash64({seed}, sends, neighbour))" for seed in (1, 2))
+    of_itself = ", ".join(f"xxhash64({seed}, node_id)" for seed in (3, 4))
+    return ends.groupBy(*keys, "node_id").agg(
+        F.expr("count_if(sends) AS sent"),
+        F.expr("count_if(NOT sends) AS received"),
+        F.expr(f"if({folds} AND min(sends) = max(sends), array({of_neighbours}), array({of_itself})) AS twins"),
+    )
+
+
+@only_result_kept
+def _path_sums(graph: HostGraph, samples: int | None, betweenness: bool, pairs_per_task: int, bucket_arcs: int):
+    spark, links = graph.nodes.sparkSession, graph.arcs().where("src != dst")
+    members = checkpointed(twin_classes(links, graph.keys, folds=samples is None))
+    hosts = _folded_hosts(members, links.select("src", "dst"), graph.keys, samples)
+    # Neighbouring addresses reach the same hosts, so they should share a row where 64 sources do.
+    by_bits = samples is None and not betweenness
+    hosts = (hosts.orderBy("node_id") if by_bits else hosts).withColumn("host", F.monotonically_increasing_id())
+    hosts = checkpointed(hosts)
+    sources = "count_if(sent > 0)" if samples is None else f"least(count_if(sent > 0), {samples})"
+    sizes = hosts.groupBy(*graph.keys).agg(F.expr(f"sum(1D) * {sources} AS pairs"), F.expr("sum(sent) AS arcs"))
+    most_pairs, arc_count = sizes.selectExpr("greatest(sum(pairs), 1)", "greatest(sum(arcs), 1)").collect()[0]
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(most_pairs / _PAIRS_WORTH_A_TASK) + 1)
+    tasks = max(busy_cores, math.ceil(arc_count / _ARCS_PER_TASK))
+    session, lookup = loop_session(spark, tasks), HostLookup(hosts, "weight * (sent + received)")
+
+    numbered = lookup.join(moved_to(session, links), {"src": "node_id"}, ["host AS sender"], "dst")
+    numbered = lookup.join(numbered, {"dst": "node_id"}, ["host", "rate", "weight / rate AS worth"], "src")
+    arcs = Arcs.of(numbered.selectExpr("sender AS src", "host AS dst", "rate", "worth"), bucket_arcs)
+    # Fused into one class, every hop of a job would be compiled anew and then run too briefly to repay that.
+    session.conf.set("spark.sql.codegen.wholeStage", arcs.hops_per_job == 1)
+
+    def search(batch: DataFrame) -> tuple[list[DataFrame], int]:
+        if by_bits:
+            shares, rows = distance_sums(arcs, batch)
+            return [shares], rows
+        pairs, rows, farthest = shortest_paths(arcs, batch, graph.directed)
+        shares = pairs.selectExpr("host", "weight AS reached_by", "weight * distance AS total_distance")
+        return [shares, *([dependencies(arcs, pairs, farthest).select("host", "through")] if betweenness else [])], rows
+
+    sums = _in_batches(moved_to(session, hosts), search, tasks * pairs_per_task, most_pairs, arc_count)
+    estimates = ["reached_by / rate AS reached_by", "total_distance / rate AS total_distance", "through"]
+    unfolded = lookup.with_columns_of(sums, "host").join(members, {"twins": "twins"}, estimates, "node_id")
+    return checkpointed(unfolded.select("node_id", *_PATH_SUMS))
+
+
+def _in_batches(hosts: DataFrame, search: Callable, budget: int, most_pairs: float, arc_count: int) -> DataFrame:
+    """The sums of every host, from a share of the sources at a time that comes to about ``budget`` rows.
+
+    The first share is safe even if everyone reaches everyone. Shares take whole runs of 64 sources where they can.
+    """
+    run = F.pmod(F.xxhash64(F.expr("host div 64")), F.lit(runs := math.ceil(arc_count / 64)))
+    lot, share, done, row_counts = 64 * run + F.col("host") % 64, budget / most_pairs, 0, []
+    sums = hosts.selectExpr("host", *(f"0D AS {name}" for name in _PATH_SUMS))
+    totals = [F.expr(f"sum({name}) AS {name}") for name in _PATH_SUMS]
+
+    @only_result_kept
+    def with_batch(first: int, end: int) -> DataFrame:
+        shares, rows = search(hosts.where(lot.between(first, end - 1)).where("sent > 0"))
+        row_counts.append(rows)
+        return checkpointed(stacked([sums, *shares]).groupBy("host").agg(*totals))
+
+    while done < 64 * runs:
+        first, done = done, done + math.ceil(min(share, 1) * 64 * runs)
+        spent, sums = sums, with_batch(first, done)
+        share = (done - first) / (64 * runs) * min(budget / max(row_counts[-1], 1), _BATCH_GROWTH)
+        if first:
+            release(spent)
+    return sums
 
 
 def _with_host_count(graph: HostGraph) -> DataFrame:
@@ -110,64 +159,16 @@ def _with_host_count(graph: HostGraph) -> DataFrame:
     return graph.nodes.join(lookup_table(sizes), list(graph.keys))
 
 
-def _described_hosts(links: DataFrame, samples: int | None, bucket_arcs: int) -> DataFrame:
-    """Every linked host with the number of ``buckets`` that its arcs fill, its ``rate`` and its ``draw``."""
-    ends = links.selectExpr("stack(2, src, 1, dst, 0) AS (node_id, arcs)")
-    hosts = ends.groupBy("node_id").agg(F.expr(f"int(ceil(sum(arcs) / {bucket_arcs})) AS buckets"))
+def _folded_hosts(members: DataFrame, links: DataFrame, keys: tuple[str, ...], samples: int | None) -> DataFrame:
+    """One ``node_id`` of every set of twins with their number as ``weight``, its ``rate`` and its ``draw``."""
+    alike = [F.expr(f"min({name}) AS {name}") for name in ("node_id", "sent", "received")]
+    hosts = members.groupBy(*keys, "twins").agg(*alike, F.expr("count(*) AS weight"))
     if samples is None:
-        return checkpointed(hosts.selectExpr("*", "1D AS rate", "0D AS draw"))
+        return hosts.selectExpr("*", "1D AS rate", "0D AS draw")
     # The minimum of such a hash over r hosts is about 1 / r. Draws are golden-ratio steps, which fill 0..1 evenly.
     mixed = [f"((node_id % {_PRIME} * 1103515245 + {88675123 * (n + 1)}) % {_PRIME})" for n in range(_REACH_HASHES)]
     hashes = {f"hash_{n}": F.expr(f"({value} * {value} % {_PRIME} + 1) / {_PRIME}") for n, value in enumerate(mixed)}
     rate = f"least(1D, {samples} * ({' + '.join(hashes)}) / {_REACH_HASHES}) AS rate"
     draw = f"node_id % {_PRIME} * 1327217885 % {_PRIME} / {_PRIME} AS draw"
-    minima = spread_minima(links, hosts.select("node_id").withColumns(hashes))
-    return checkpointed(hosts.join(minima.selectExpr("node_id", rate, draw), "node_id"))
-
-
-def _bucketed_arcs(links: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The arcs, each in a ``bucket`` of its sender and with the ``buckets`` and ``rate`` of its receiver."""
-    sent = links.join(hosts.selectExpr("node_id AS src", "buckets"), "src")
-    arcs = sent.selectExpr("src", "dst", "pmod(hash(dst), buckets) AS bucket")
-    return arcs.join(hosts.selectExpr("node_id AS dst", "buckets AS dst_buckets", "rate AS dst_rate"), "dst")
-
-
-def _steps_from(level: DataFrame, arcs: DataFrame) -> DataFrame:
-    buckets = "posexplode(array_repeat(0, buckets)) AS (bucket, unused)"
-    leaving = level.selectExpr("source", "node_id AS src", "paths", "draw", "distance", buckets)
-    return leaving.join(arcs, ["src", "bucket"]).where("draw < dst_rate")
-
-
-def _search_levels(sources: DataFrame, arcs: DataFrame) -> list[DataFrame]:
-    """Per ``distance``, the pairs of ``source`` and ``node_id`` with their number of shortest ``paths``.
-
-    The first level holds the sources themselves, and the last is empty.
-    """
-    start = sources.selectExpr("node_id AS source", "*", "1D AS paths", "0 AS distance")
-    levels = [checkpointed(start.repartition("source"))]
-    visited = levels[0].selectExpr(*_PAIR, "distance AS known_distance")
-    arrived = [F.expr("sum(paths) AS paths"), F.expr("max(draw) AS draw"), F.expr("max(distance) + 1 AS distance")]
-    arrived += [F.expr("max(dst_rate) AS rate"), F.expr("max(dst_buckets) AS buckets")]
-    while len(levels) == 1 or not levels[-1].isEmpty():
-        arrivals = _steps_from(levels[-1], arcs).groupBy("source", F.col("dst").alias("node_id")).agg(*arrived)
-        new = arrivals.hint("shuffle_hash").join(visited, _PAIR, "left").where("known_distance IS NULL")
-        levels.append(checkpointed(new.drop("known_distance")))
-        visited = visited.union(levels[-1].select(*_PAIR, "distance"))
-    return levels
-
-
-def _as_path_ends(level: DataFrame) -> DataFrame:
-    return level.selectExpr(*_PAIR, "paths", "rate", "distance", "0D AS through")
-
-
-def _walked_back(levels: list[DataFrame], arcs: DataFrame) -> list[DataFrame]:
-    """All levels but the farthest, in reverse, with the weight of the paths that lead ``through`` each pair's host."""
-    walked = []
-    for level in reversed(levels[:-1]):
-        farther = walked[-1] if walked else _as_path_ends(levels[-1])
-        beyond = farther.selectExpr("source", "node_id AS dst", "(1 / rate + through) / paths AS due")
-        onward = _steps_from(level, arcs).join(beyond.hint("shuffle_hash"), ["source", "dst"])
-        through = onward.groupBy("source", F.col("src").alias("node_id")).agg(F.expr("sum(paths * due) AS through"))
-        reached = _as_path_ends(level).drop("through").join(through.hint("shuffle_hash"), _PAIR, "left")
-        walked.append(checkpointed(reached.fillna(0.0, ["through"])))
-    return walked
+    minima = spread_minima(links, members.select("node_id").withColumns(hashes))
+    return hosts.join(minima.selectExpr("node_id", rate, draw), "node_id")

@@ -17,7 +17,6 @@ from hostweave.operators.graph import HostGraph
 from hostweave.operators.reshaping import stacked
 from hostweave.operators.traversal import id_type, local_numbering, lowest_linked, pack_parts, spread_minima
 from hostweave.scratch import broadcast_if_small, checkpointed, lookup_table, release, ship_package, staged
-from hostweave.session import split_hot_keys
 
 TASK_LINKS = 500_000
 
@@ -36,7 +35,6 @@ def linked_leaders(links: DataFrame, task_links: int = TASK_LINKS, sweep: int =
     which is contracted in turn. The number of hosts falls by a constant share in expectation, whatever the graph's
     diameter. What a sweep stores has no more parts than its links have ranges, so late sweeps take few tasks and files.
     """
-    split_hot_keys(links.sparkSession)
     tasks = _range_count(links, task_links)
     lots = links.selectExpr("src", "dst", *(f"xxhash64({end}, {sweep}) AS {end}_lot" for end in ("src", "dst")))
     stars = staged(_per_range(lots, tasks, _merge_linked, f"{_leader_schema(links)}, lot bigint"))

@@ -17,7 +17,6 @@ from hostweave.operators.edges import (
 from hostweave.operators.hosts import numbered_host_traffic
 from hostweave.schema import CENTRALITY_FEATURES, EDGE_FEATURES
 from hostweave.scratch import checkpointed, lookup_table
-from hostweave.session import split_hot_keys
 
 
 @dataclass(frozen=True)
@@ -59,9 +58,6 @@ class HostGraph:
     keys: tuple[str, ...] = ()
     settings: GraphSettings = GraphSettings()
 
-    def __post_init__(self):
-        split_hot_keys(self.nodes.sparkSession)
-
     def with_nodes(self, nodes: DataFrame) -> "HostGraph":
         return replace(self, nodes=nodes)
 
@@ -118,7 +114,6 @@ def address_graph(flows: DataFrame, directed: bool = True, min_flows: int = 1, k
 
 def with_node_ids(edges: DataFrame, nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``src_id`` and ``dst_id`` for the addresses of each edge."""
-    split_hot_keys(edges.sparkSession)
     for end in ("src", "dst"):
         ids = nodes.selectExpr(*keys, f"ip AS {end}_ip", f"node_id AS {end}_id")
         edges = edges.join(ids, [*keys, f"{end}_ip"])

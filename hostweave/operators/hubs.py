@@ -1,6 +1,7 @@
 """Joining edges to a table of hosts when one host, a *hub*, may stand on a third of them."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ HUB_SHARES = 10_000
 
 
 class HostLookup:
-    """A stored table with one row per host, whose ``degree`` column says in proportion how many edges it is on.
+    """A stored table with one row per host, and the SQL for its ``degree``: how many edges it is on.
 
     If it measures small it is broadcast. If not, a hub's row is copied once per share of the edges that it holds, and
     its edges are dealt out to the copies.
@@ -22,7 +23,13 @@ class HostLookup:
         self._hosts, self._copies = stored, None
         if not is_small(stored):
             total = stored.selectExpr(f"greatest(sum({degree}), 1)").first()[0]
-            self._copies = f"greatest(ceil({degree} / {total} * {HUB_SHARES}), 1)"
+            self._copies = f"greatest(ceil(({degree}) / {total} * {HUB_SHARES}), 1)"
+
+    def with_columns_of(self, figures: DataFrame, key: str) -> "HostLookup":
+        """The same hosts with a few more numbers each, which need not be measured again."""
+        widened = copy(self)
+        widened._hosts = self._hosts.join(figures, key)
+        return widened
 
     def join(self, edges: DataFrame, on: Mapping[str, str], columns: Sequence[str], spread_by: str) -> DataFrame:
         """An inner join that adds ``columns``, as SQL. ``on`` names the host column that each edge column matches.

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Each aggregate, sort and hash join of a task starts by clearing a page, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # Shared servers make most joins on a host skewed, and splitting them is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **_SHARED_WORKERS,
@@ -28,16 +30,6 @@ def build_session(app_name: str = "hostweave", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Have adaptive execution split skewed joins in any session whose owner has not decided otherwise.
-
-    Shared servers make most joins on a host skewed, and splitting them is worth an extra shuffle.
-    """
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
-
-
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL ``settings``, which so affect no query that runs beside it."""
     session = spark.newSession()
@@ -66,6 +58,7 @@ def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
             "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
             "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.useIdInClassName": "false",
         },
     )
 

@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 
 from hostweave import scratch
-from hostweave.operators.centrality import with_path_centralities
+from hostweave.operators.centrality import twin_classes, with_path_centralities
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.components import named_components, strong_components, weak_components
 from hostweave.operators.graph import GraphSettings, address_graph, host_graph
 from hostweave.operators.graph_statistics import graph_statistics
+from hostweave.operators.path_search import Arcs, distance_sums
 from hostweave.plans.graph_building import snapshot_graphs
 from hostweave.schema import CENTRALITY_FEATURES
+from hostweave.session import loop_session
 from hostweave.sources.reports import figures
 from tests.brute_force import Graph, snapshots
 from tests.building import SIX_HOSTS, flows_along, frame, hub_network
@@ -89,19 +91,50 @@ def test_strong_components_inside_a_task(spark):
     assert_same_rows(found, expected_components(dense, reaches & reaches.T))
 
 
-def test_hot_keys_are_split_in_any_session(spark):
-    session = spark.newSession()
-    address_graph(frame(session, SIX_HOSTS))
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+def with_twins(flows: list[dict]) -> list[dict]:
+    """More flows: clients that all send to the same hosts, one of them a sink, and sinks that hear the same hosts."""
+    clients = [(f"client{n}", server) for n in range(4) for server in (1, 2, "printer0", "printer1")]
+    leaves = [(f"leaf{n}", 3) for n in range(3)]
+    more = flows_along([*clients, *leaves, *((4, f"printer{n}") for n in range(3))])
+    return flows + [flow | {"row_id": 1000 + flow["row_id"]} for flow in more]
 
 
-@pytest.mark.parametrize("directed, broadcast_bytes, pairs_per_core", [(True, -1, 1000), (False, 1 << 20, 20)])
-def test_path_centralities_with_split_hubs(spark, monkeypatch, directed, broadcast_bytes, pairs_per_core):
+def test_only_pure_senders_or_receivers_with_the_same_neighbours_are_twins(spark):
+    classes = twin_classes(address_graph(frame(spark, with_twins(hub_network(hosts=8, flows=50)))).links()).toPandas()
+    folded = sorted(sorted(group) for _, group in classes.node_id.groupby(classes.twins.map(tuple)) if len(group) > 1)
+    sizes = {"client": 4, "leaf": 3, "printer": 2}
+    assert folded == [[f"h{kind}{n}" for n in range(size)] for kind, size in sizes.items()]
+
+
+@pytest.mark.parametrize("directed, broadcast_bytes, pairs_per_task", [(True, -1, 1000), (False, 1 << 20, 150)])
+def test_path_centralities_with_split_hubs(spark, monkeypatch, directed, broadcast_bytes, pairs_per_task):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
-    flows = hub_network(hosts=14, flows=50)
-    graph = address_graph(frame(spark, flows), directed)
-    found = with_path_centralities(graph, pairs_per_core=pairs_per_core, bucket_arcs=2)
-    assert_same_rows(found.select(*PATH_COLUMNS), Graph(flows, directed).hosts(centralities=True))
+    flows = with_twins(hub_network(hosts=14, flows=50))
+    graph, expected = address_graph(frame(spark, flows), directed), Graph(flows, directed).hosts(centralities=True)
+    found = with_path_centralities(graph, pairs_per_task=pairs_per_task, bucket_arcs=2)
+    assert_same_rows(found.select(*PATH_COLUMNS), expected)
+    by_bits = with_path_centralities(graph, betweenness=False, pairs_per_task=pairs_per_task, bucket_arcs=2)
+    assert_same_rows(by_bits.select("ip", "reached_by", "total_distance", "closeness"), expected)
+
+
+def test_paths_longer_than_a_job_leave_the_callers_session_alone(spark):
+    session, flows = spark.newSession(), flows_along([(n, n + 1) for n in range(21)] + [(3, "detour"), ("detour", 5)])
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    found = with_path_centralities(address_graph(frame(session, flows)))
+    assert_same_rows(found.select(*PATH_COLUMNS), Graph(flows).hosts(centralities=True))
+    assert session.conf.getAll == before and found.sparkSession is session
+
+
+def test_sixty_four_sources_share_a_row(spark):
+    ids = loop_session(spark, 2).range(1, 128)
+    star = ids.selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)", "1D AS rate", "1D AS worth")
+    shares, rows = distance_sums(Arcs.of(star, 256), ids.selectExpr("id AS host", "1L AS weight", "0D AS draw"))
+    assert rows == 2 * 128
+    assert rows_of(shares.groupBy("host").sum("reached_by", "total_distance")) == [
+        (0, 127, 127),
+        *((host, 126, 252) for host in range(1, 128)),
+    ]
 
 
 def test_snapshots_of_a_series_are_measured_apart(spark):
