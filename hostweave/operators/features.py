@@ -1,15 +1,14 @@
 """Features derived from single flows, and the choice of columns that graph building needs."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import present, with_expressions
-from hostweave.operators.ranking import numbered
-from hostweave.operators.reshaping import one_row_per_measure
+from hostweave.operators.reshaping import one_row_per_measure, stacked
 from hostweave.schema import ENDPOINT_TYPES, INDICATOR_PREFIX, MEASURES, measure_columns
-from hostweave.scratch import lookup_table
 
 # Each ratio with its numerator and the measure that, plus one, divides it.
 _RATIOS = {
@@ -25,12 +24,9 @@ GRAPH_COLUMNS = (
     *GRAPH_MEASURES, *BEHAVIOUR_FEATURES,
 )
 
-# An IP header has room for the protocols 0 to 255, but a garbled export can hold any number of other values.
-OTHER_PROTOCOL = f"{INDICATOR_PREFIX}other"
-
-_IS_OTHER = "protocol NOT BETWEEN 0 AND 255"
-_OTHER_CODE = 256
-_CODES_PER_ROW = 1024
+# An IP header has room for 256 protocols, but a garbled export can hold any number of values. Each gets a column, and
+# beyond so many they are spread over several tables, as a plan cannot be of any width.
+INDICATORS_PER_TABLE = 512
 
 
 def with_flow_features(flows: DataFrame) -> DataFrame:
@@ -55,36 +51,29 @@ def with_flow_features(flows: DataFrame) -> DataFrame:
 
 
 def protocols_seen() -> Column:
-    """The aggregate from which ``with_protocol_indicators`` learns its columns: a set of at most 257 codes."""
-    return F.expr(f"collect_set(if({_IS_OTHER}, {_OTHER_CODE}, protocol))")
-
+    """The aggregate that names the indicator columns: the distinct protocols in numeric order."""
+    return F.expr("sort_array(collect_set(protocol))")
 
-def with_protocol_indicators(flows: DataFrame, seen: Iterable[int] | None = None) -> DataFrame:
-    """Add a 0/1 column such as ``proto_17`` for every protocol in the table, in numeric order.
 
-    Values outside 0 to 255 are kept in sparse form: ``proto_other`` is set, and ``protocol`` says which one it is.
-    """
+def with_protocol_indicators(flows: DataFrame, codes: Sequence[int] | None = None) -> DataFrame:
+    """Add a 0/1 column such as ``proto_17`` for every protocol in the table, in numeric order, or for ``codes``."""
     if "protocol" not in flows.columns:
         return flows
-    codes = sorted(flows.select(protocols_seen()).first()[0] if seen is None else seen)
-    indicators = {f"{INDICATOR_PREFIX}{code}": f"int(protocol <=> {code})" for code in codes if code != _OTHER_CODE}
-    other = {OTHER_PROTOCOL: f"if({_IS_OTHER}, 1, 0)"} if _OTHER_CODE in codes else {}
-    return with_expressions(flows, indicators | other)
-
-
-def one_row_per_indicator(flows: DataFrame) -> DataFrame:
-    """``row_id``, ``indicator_name`` and ``is_set`` from flows with indicators, the sparse ones spelt out too."""
-    columns = [name for name in indicator_columns(flows) if name != OTHER_PROTOCOL]
-    dense = one_row_per_measure(flows, columns, ["row_id"])
-    dense = dense.selectExpr("row_id", "measure AS indicator_name", "int(value) AS is_set")
-    if OTHER_PROTOCOL not in flows.columns:
-        return dense
-    others = numbered(flows.where(_IS_OTHER).selectExpr("protocol AS code").distinct(), "place", ["code"])
-    pages = others.groupBy(F.expr(f"place div {_CODES_PER_ROW} AS page")).agg(F.collect_list("code").alias("codes"))
-    every_page = f"explode(sequence(0L, {(others.count() - 1) // _CODES_PER_ROW})) AS page"
-    paged = flows.selectExpr("row_id", "protocol", every_page).join(lookup_table(pages), "page")
-    sparse = paged.withColumn("code", F.explode("codes"))
-    return dense.union(sparse.selectExpr("row_id", f"concat('{INDICATOR_PREFIX}', code)", "int(protocol <=> code)"))
+    codes = flows.select(protocols_seen()).first()[0] if codes is None else codes
+    return with_expressions(flows, {f"{INDICATOR_PREFIX}{code}": f"int(protocol <=> {code})" for code in codes})
+
+
+def indicator_tables(flows: DataFrame, codes: Sequence[int] | None = None) -> list[DataFrame]:
+    """The same columns in groups of bounded width, each beside ``row_id`` and ``protocol``."""
+    keyed = flows.select("row_id", "protocol")
+    codes = keyed.select(protocols_seen()).first()[0] if codes is None else codes
+    return [with_protocol_indicators(keyed, group) for group in batched(codes, INDICATORS_PER_TABLE)] or [keyed]
+
+
+def one_row_per_indicator(*tables: DataFrame) -> DataFrame:
+    """``row_id``, ``indicator_name`` and ``is_set`` from tables with indicators."""
+    cells = stacked(one_row_per_measure(table, indicator_columns(table), ["row_id"]) for table in tables)
+    return cells.selectExpr("row_id", "measure AS indicator_name", "int(value) AS is_set")
 
 
 def indicator_columns(flows: DataFrame) -> list[str]:

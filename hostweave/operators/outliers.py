@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number, present, quoted, with_expressions
 from hostweave.operators.reshaping import name_at, present_values
-from hostweave.operators.statistics import by_measure, exact_quantiles, for_every_measure, moments
+from hostweave.operators.statistics import CLEANING_LEVELS, by_measure, exact_quantiles, for_every_measure, moments
 from hostweave.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -104,6 +104,24 @@ def fit_outlier_rule(
     return _rule_for(columns, {name: (row.lower, row.upper, tails[name].p99) for name, row in bounds.items()})
 
 
+def fit_rule_and_quartiles(
+    flows: DataFrame, columns: Sequence[str], threshold: float = 3.0
+) -> tuple[OutlierRule, dict[str, tuple[float, float, float]]]:
+    """The ``iqr`` rule, and from the same scans the three quartiles of each measure whose quartiles it cannot move.
+
+    If a measure has no outlier up to its 80th percentile, the rule only changes values above that into another such.
+    """
+    levels = {"lowest": 0.0, "p80": 0.8, **CLEANING_LEVELS}
+    limits, unmoved = {}, {}
+    for name, row in by_measure(exact_quantiles(flows, columns, levels)).items():
+        lower, upper = row.q1 - threshold * (row.q3 - row.q1), row.q3 + threshold * (row.q3 - row.q1)
+        limits[name] = lower, upper, row.p99
+        # From 21 values on, the two between which the third quartile lies are at most the 80th percentile.
+        if lower <= row.lowest and row.p80 <= upper and row.present > 20:
+            unmoved[name] = row.q1, row.median, row.q3
+    return _rule_for(columns, limits), unmoved
+
+
 def _rule_for(columns: Sequence[str], fitted: dict[str, tuple]) -> OutlierRule:
     return OutlierRule({name: fitted.get(name, (None, None, None)) for name in columns})
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hostweave import files
 from hostweave.functions.labels import clean_label
 from hostweave.operators.features import (
+    INDICATORS_PER_TABLE,
+    indicator_tables,
     protocols_seen,
     select_graph_columns,
     with_flow_features,
@@ -16,7 +18,7 @@ from hostweave.operators.features import (
 )
 from hostweave.operators.imputation import impute_by_column, impute_by_label, missing_cell_counts
 from hostweave.operators.labels import encode_labels, label_dictionary, unlisted_labels
-from hostweave.operators.outliers import OUTLIER_METHODS, OutlierRule, fit_outlier_rule
+from hostweave.operators.outliers import OUTLIER_METHODS, OutlierRule, fit_outlier_rule, fit_rule_and_quartiles
 from hostweave.operators.profiling import record_digest
 from hostweave.operators.sampling import sample_per_label, sample_uniform
 from hostweave.operators.scaling import SCALING_METHODS, Scaler, fit_scaler
@@ -78,6 +80,7 @@ def preprocess(
     Next to ``flows`` lie the ``manifest`` of files, the ``quality_report``, the ``unlisted_labels`` and the fitted
     ``statistics.json``. Every step is fitted on the whole output of the one before. Counts are taken while the flows
     are being written anyway. ``for_graph`` also keeps the flows as they were before scaling, for ``unscaled_flows``.
+    Should there be more protocols than one table has room for, the rest have their columns in ``further_indicators``.
     """
     spark, journal = taxonomy.sparkSession, _Journal(["load_files"])
     with new_version(spark, output) as folder:
@@ -93,13 +96,17 @@ def preprocess(
         flows = encode_labels(flows, dictionary)
         journal.steps.append("encode_labels")
         if settings.engineer_features:
-            flows = with_protocol_indicators(with_flow_features(flows), *protocols.get.values())
+            (codes,) = map(list, protocols.get.values())
+            flows = with_protocol_indicators(with_flow_features(flows), codes[:INDICATORS_PER_TABLE])
+            if further := codes[INDICATORS_PER_TABLE:]:
+                for number, table in enumerate(indicator_tables(loaded, further), 1):
+                    write_flows(table, f"{folder}/further_indicators/{number}", settings.file_format)
             journal.steps.append("engineer_features")
         flows = staged(flows)
         release(loaded)
 
-        rule = _outlier_rule(flows, settings, journal)
-        scaler = _scaler(tamed := rule.apply(flows), settings, journal)
+        rule, quartiles = _outlier_rule(flows, settings, journal)
+        scaler = _scaler(tamed := rule.apply(flows), quartiles, settings, journal)
         counted = flows.observe(outliers := Observation(), F.sum(rule.outliers_in_row()).alias("outliers_replaced"))
         processed = select_graph_columns(scaler.apply(rule.apply(counted)))
         digest, *_ = concurrently(
@@ -145,19 +152,24 @@ def _imputed(flows: DataFrame, missing: dict[str, int], settings: PreprocessSett
     return imputation.flows
 
 
-def _outlier_rule(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> OutlierRule:
+def _outlier_rule(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> tuple[OutlierRule, dict]:
+    """The rule, and any quartiles that are known to hold after it too."""
     if not settings.handle_outliers:
-        return OutlierRule({})
-    rule = fit_outlier_rule(flows, measure_columns(flows), settings.outlier_method, settings.outlier_threshold)
-    journal.steps.append(f"replace_outliers_{settings.outlier_method}")
+        return OutlierRule({}), {}
+    measures, method, threshold = measure_columns(flows), settings.outlier_method, settings.outlier_threshold
+    if method == "iqr":
+        rule, quartiles = fit_rule_and_quartiles(flows, measures, threshold)
+    else:
+        rule, quartiles = fit_outlier_rule(flows, measures, method, threshold), {}
+    journal.steps.append(f"replace_outliers_{method}")
     journal.fitted["outlier_rule"] = asdict(rule)
-    return rule
+    return rule, quartiles
 
 
-def _scaler(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> Scaler:
+def _scaler(flows: DataFrame, quartiles: dict, settings: PreprocessSettings, journal: _Journal) -> Scaler:
     if not settings.scale:
         return Scaler({})
-    scaler = fit_scaler(flows, measure_columns(flows), settings.scaling_method)
+    scaler = fit_scaler(flows, measure_columns(flows), settings.scaling_method, quartiles)
     journal.steps.append(f"scale_{settings.scaling_method}")
     journal.fitted["scaler"] = asdict(scaler)
     return scaler

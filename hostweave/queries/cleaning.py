@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostweave.functions.labels import clean_label
 from hostweave.operators import labels, sampling
-from hostweave.operators.features import one_row_per_indicator, with_flow_features, with_protocol_indicators
+from hostweave.operators.features import indicator_tables, one_row_per_indicator, with_flow_features
 from hostweave.operators.imputation import impute_by_column, impute_by_label
 from hostweave.operators.outliers import count_outliers, replace_outliers
 from hostweave.operators.reshaping import one_row_per_measure
@@ -40,7 +40,7 @@ def engineer_flow_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def protocol_one_hot(spark: SparkSession, tables: str) -> DataFrame:
     """For every flow, one 0/1 indicator per protocol that occurs in the table."""
-    return one_row_per_indicator(with_protocol_indicators(read_table(spark, tables, "flows")))
+    return one_row_per_indicator(*indicator_tables(read_table(spark, tables, "flows")))
 
 
 def _sampling_frame(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:

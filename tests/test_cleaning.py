@@ -4,6 +4,7 @@ import pytest
 
 from hostweave.operators.features import (
     indicator_columns,
+    indicator_tables,
     one_row_per_indicator,
     select_graph_columns,
     with_flow_features,
@@ -12,7 +13,7 @@ from hostweave.operators.features import (
 from hostweave.operators.histograms import histograms
 from hostweave.operators.imputation import impute_by_column, impute_by_label
 from hostweave.operators.labels import encode_labels, label_dictionary, unlisted_labels
-from hostweave.operators.outliers import count_outliers, replace_outliers
+from hostweave.operators.outliers import count_outliers, fit_outlier_rule, fit_rule_and_quartiles, replace_outliers
 from hostweave.operators.profiling import duplicate_sets, quality_summary
 from hostweave.operators.sampling import sample_per_label, sample_uniform
 from hostweave.operators.scaling import Scaler, fit_scaler
@@ -142,8 +143,23 @@ def test_histograms_close_the_last_bin_and_widen_an_empty_range(spark):
 
 def test_a_garbled_protocol_column_still_gets_all_its_indicators(spark):
     protocols = [None, -1, 6, 17, *range(1000, 2100)]
-    flows = with_protocol_indicators(table(spark, "protocol int", protocols))
-    assert indicator_columns(flows) == ["proto_6", "proto_17", "proto_other"]
-    indicators = one_row_per_indicator(flows)
+    flows = table(spark, "protocol int", protocols)
+    assert indicator_columns(with_protocol_indicators(flows.where("row_id < 5"))) == [
+        f"proto_{code}" for code in (-1, 6, 17, 1000)
+    ]
+    tables = indicator_tables(flows)
+    assert sum(map(indicator_columns, tables), []) == [f"proto_{code}" for code in protocols[1:]]
+    assert max(len(group.columns) for group in tables) == 514
+    indicators = one_row_per_indicator(*tables)
     assert indicators.count() == len(protocols) * (len(protocols) - 1)
     assert rows_of(indicators.where("is_set = 1")) == [(n, f"proto_{code}", 1) for n, code in enumerate(protocols)][1:]
+
+
+def test_quartiles_are_reused_only_where_replacing_outliers_cannot_move_them(spark):
+    high, low, crowded = [*range(38), 900, 9000], [-900, -900, *range(38)], [0] * 31 + [1] * 9
+    flows = table(spark, "high double, low double, crowded double", high, low, crowded)
+    names = flows.columns[1:]
+    rule, quartiles = fit_rule_and_quartiles(flows, names)
+    assert rule == fit_outlier_rule(flows, names) and list(quartiles) == ["high"]
+    tamed = rule.apply(flows)
+    assert fit_scaler(tamed.drop("high"), names, quartiles=quartiles) == fit_scaler(tamed, names)
