@@ -1,6 +1,7 @@
 """Appending sensor files to a labelled flow table as they arrive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,15 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from hostweave.functions.labels import is_attack
 from hostweave.sources.flow_files import FileRules, FlowFiles, from_file_rows, from_listing
 from hostweave.sources.folders import folder_listing
-from hostweave.sources.versions import is_published, new_version, published_versions
+from hostweave.sources.keyed_tables import KeyedTable, TableStore
+from hostweave.sources.versions import is_published
 from hostweave.streaming.runtime import StreamSettings, append_to_table, handle_changes
 
+_EMPTY_TABLES = {"flows": KeyedTable(("file_name", "record_number")), "manifest": KeyedTable(("file_name",))}
+
 
 @dataclass(frozen=True)
 class FolderWatch:
     """Loads each file that appears in a folder once, exactly as a batch load would. An export must appear complete.
 
-    Every batch publishes its records together with their manifest, and the manifests tell which files are new.
+    Every batch publishes its records together with their manifest, which tells what files are new. Both lie outside the
+    version folders, so all of those but the newest may expire.
     """
 
     spark: SparkSession
@@ -29,25 +34,26 @@ class FolderWatch:
         return [handle_changes(ticks, lambda _: self.load_new_files(), self.output, "files", settings)]
 
     def load_new_files(self) -> None:
-        new = folder_listing(self.spark, self.folder)
+        new, tables = folder_listing(self.spark, self.folder), _EMPTY_TABLES
         if is_published(self.spark, self.output):
-            new = new.join(self.manifest(), "file_name", "left_anti")
+            new, tables = new.join(self.manifest(), "file_name", "left_anti"), self._store.tables()
         if not new.isEmpty():
             exports = from_listing(new, self.rules)
-            with new_version(self.spark, self.output) as batch:
-                _labelled(exports).write.parquet(f"{batch}/flows")
-                exports.manifest().write.parquet(f"{batch}/manifest")
+            # Each batch of flows is a part of its own, which is never rewritten.
+            appendable = replace(tables["flows"], part=str(tables["flows"].changes))
+            flows = self._store.upserted(appendable, _labelled(exports))
+            manifest = self._store.upserted(tables["manifest"], exports.manifest())
+            self._store.publish({"flows": flows, "manifest": manifest})
 
     def flows(self) -> DataFrame:
-        return self._published("flows")
+        return self._store.read(self._store.tables()["flows"])
 
     def manifest(self) -> DataFrame:
-        return self._published("manifest")
+        return self._store.read(self._store.tables()["manifest"])
 
-    def _published(self, table: str) -> DataFrame:
-        if not (batches := [f"{batch}/{table}" for batch in published_versions(self.spark, self.output)]):
-            raise FileNotFoundError(f"No file has been loaded into {self.output} yet")
-        return self.spark.read.parquet(*batches)
+    @cached_property
+    def _store(self) -> TableStore:
+        return TableStore(self.spark, self.output)
 
 
 def start_ingestion(

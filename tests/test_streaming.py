@@ -1,5 +1,6 @@
 """Streams that get their input out of order, in several batches and with a crash, against the batch result."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -109,6 +110,8 @@ def test_a_watched_folder_loads_each_file_once_by_the_rules_of_a_batch(spark, tm
         await_all(watch.start())
         for commit in tmp_path.glob("out/progress/*/commits/*1*"):
             commit.unlink()
+        for expired in sorted(tmp_path.glob("out/v0*"))[:-1]:
+            shutil.rmtree(expired)
     assert_same_rows(watch.manifest().drop("reason"), brute_force.parse_files(DROP_ROWS))
     flows = watch.flows().drop("record_number", "extra_fields", "is_attack")
     assert_same_rows(flows, brute_force.loaded_flows(DROP_ROWS))
