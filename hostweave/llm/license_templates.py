@@ -1,5 +1,8 @@
 """The wordings by which texts declare common licences, under their SPDX identifiers where they have one."""
 
+from importlib import resources
+from importlib.resources.abc import Traversable
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -59,7 +62,7 @@ _CREATIVE_COMMONS = {
 }
 
 # A one-line notice is one of these openings followed by one of the names.
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "Under the terms of")
 _NAMES = [
     ("MIT", "the MIT License"),
     ("ISC", "the ISC License"),
@@ -77,7 +80,7 @@ _NAMES = [
     ),
 ]
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+NOTICES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT_GRANT),
     ("MIT", f"{_MIT_GRANT} {_MIT_TERMS}"),
     ("ISC", _ISC_GRANT),
@@ -93,3 +96,15 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((licence, _GNU_HEADER.format(name=name, version=version)) for licence, name, version in _GNU),
     *((licence, f"{opening} {name}") for licence, name in _NAMES for opening in _OPENINGS),
 )
+
+
+def read_templates(folder: Traversable) -> list[tuple[str, str]]:
+    """A licence and its wording for every ``.txt`` file in a folder, which is named after the licence."""
+    files = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files)
+
+
+def standard_templates() -> list[tuple[str, str]]:
+    """The notices, the public full texts that come with this package, and an SPDX tag for each of their licences."""
+    wordings = [*NOTICES, *read_templates(resources.files(__package__) / "license_texts")]
+    return wordings + [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted(dict(wordings))]

@@ -1,47 +1,47 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-A notice is a small part of most documents, so every sentence, line and paragraph is compared as well as the whole text.
-Sets of sizes a and b can only reach a coefficient t if each size is at least t / (2 - t) times the other. That bound
-rules out templates first for a document, by the bigrams that it shares with them, and then for each passage.
+A licence is a small part of most documents, so a template is compared with every *window* of as many words as it has,
+or with the whole text if that is shorter. Sets of sizes a and b can only reach a coefficient t if each size is at least
+t / (2 - t) times the other. That bound, on the bigrams that a text shares with a template, rules out nearly all
+templates before any window is looked at.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.llm.batches import per_row
 from hostweave.llm.documents import doc_id, text_bytes
-from hostweave.llm.license_templates import TEMPLATES
+from hostweave.llm.license_templates import standard_templates
 
 MIN_DICE = 0.8
 
 _WORD_BYTES = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in range(256)).lower()
 # No-break space, the copyright sign and general punctuation such as curly quotes and dashes, in UTF-8.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0\xa9]|\xe2\x80[\x80-\xbf]")
-_PARAGRAPH_END = re.compile(rb"\n[^\w\n\x80-\xff]*\n")
-_SENTENCE_END = re.compile(rb"[.!?]\s")
 _ROUNDING = 1e-9
 _MATCHES = "array<struct<license: string, dice: double, shared_bigrams: int>>"
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
+    documents: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """Per row: ``doc_id``, all licences found as ``matches``, and the ``license`` and ``dice`` of the first.
 
-    ``templates`` are pairs of a licence and a wording. A passage stands for the template most like it, ties going to
-    the first name. Matches are ordered by shared bigrams, so a full text outranks a notice. A text without a match,
-    such as a null or empty one, has a null licence. Rows with null or repeated ids are scanned like any other.
+    ``templates`` are pairs of a licence and a wording, by default the standard ones. Matches are ordered by the bigrams
+    that window and template share less those that they do not, ties going to the first name. One that overlaps a better
+    one is dropped, so a full text outranks its relatives and the notices that it quotes. A text without a match, such
+    as a null or empty one, has a null licence. Rows with null or repeated ids are scanned like any other.
     """
-    matches = per_row(_TemplateIndex(templates, min_dice).matches, _MATCHES, text_bytes())
+    index = _TemplateIndex(standard_templates() if templates is None else templates, min_dice)
+    scanned = documents.select(doc_id(), per_row(index.matches, _MATCHES, text_bytes()).alias("matches"))
     first = F.get("matches", 0)
-    scanned = documents.select(doc_id(), matches.alias("matches"))
     return scanned.select("doc_id", first["license"].alias("license"), first["dice"].alias("dice"), "matches")
 
 
@@ -50,25 +50,32 @@ def normalised_words(text: bytes) -> list[bytes]:
     return _WIDE_PUNCTUATION.sub(b" ", text).translate(_WORD_BYTES).replace(b"licenc", b"licens").split()
 
 
-def passages(text: bytes) -> set[bytes]:
-    """The whole text, its paragraphs and lines, and the sentences in each of those."""
-    parts = {text, *_PARAGRAPH_END.split(text), *text.splitlines()}
-    return parts.union(*map(_SENTENCE_END.split, parts))
-
-
 class _Template(NamedTuple):
-    size: int
+    """A wording's distinct ``bigrams``, and its ``length`` in bigrams with repeats."""
+
     licence: str
+    length: int
     bigrams: frozenset
 
 
+class _Window(NamedTuple):
+    """A match. The fields are in the order that sorts the best first."""
+
+    shortfall: int
+    licence: str
+    start: int
+    end: int
+    dice: float
+    shared: int
+
+
 class _TemplateIndex:
     def __init__(self, templates: Iterable[tuple[str, str]], min_dice: float):
         if not 0 < min_dice <= 1:
             raise ValueError("The least Dice coefficient must lie above 0 and not above 1")
         self.min_dice, self.min_ratio = min_dice, min_dice / (2 - min_dice) * (1 - _ROUNDING)
-        worded = ((licence, frozenset(pairwise(normalised_words(text.encode())))) for licence, text in templates)
-        self.templates = sorted(_Template(len(bigrams), licence, bigrams) for licence, bigrams in worded)
+        worded = ((licence, list(pairwise(normalised_words(text.encode())))) for licence, text in templates)
+        self.templates = [_Template(licence, len(bigrams), frozenset(bigrams)) for licence, bigrams in worded]
         self.holders = defaultdict(list)
         for number, template in enumerate(self.templates):
             for bigram in template.bigrams:
@@ -76,25 +83,36 @@ class _TemplateIndex:
         self.known = frozenset(self.holders)
 
     def matches(self, text: bytes) -> list[tuple[str, float, int]]:
-        found = self.known.intersection(pairwise(normalised_words(text)))
-        shared = Counter(chain.from_iterable(self.holders[bigram] for bigram in found))
-        numbers = sorted(n for n, count in shared.items() if count >= self.min_ratio * self.templates[n].size)
-        candidates = [self.templates[number] for number in numbers]
+        words = normalised_words(text)
+        counts = Counter(chain.from_iterable(map(self.holders.get, self.known.intersection(pairwise(words)))))
+        shared = ((self.templates[number], count) for number, count in counts.items())
+        candidates = [template for template, count in shared if count >= self.min_ratio * len(template.bigrams)]
         if not candidates:
             return []
-        best = {}
-        closest = filter(None, (self._closest(passage, candidates) for passage in passages(text)))
-        for match in sorted(closest, key=lambda match: (-match[2], -match[1], match[0])):
-            best.setdefault(match[0], match)
+        best, is_covered = {}, bytearray(len(words))
+        for window in sorted(self._close_windows(words, candidates)):
+            if is_covered.find(1, window.start, window.end) < 0:
+                is_covered[window.start : window.end] = b"\1" * (window.end - window.start)
+                best.setdefault(window.licence, (window.licence, window.dice, window.shared))
         return list(best.values())
 
-    def _closest(self, passage: bytes, candidates: list[_Template]) -> tuple[str, float, int] | None:
-        bigrams = set(pairwise(normalised_words(passage)))
-        first = bisect_left(candidates, len(bigrams) * self.min_ratio, key=lambda template: template.size)
-        end = bisect_right(candidates, len(bigrams) / self.min_ratio, key=lambda template: template.size)
-        close = []
-        for template in candidates[first:end]:
-            shared = len(bigrams & template.bigrams)
-            if (dice := 2 * shared / (len(bigrams) + template.size)) >= self.min_dice:
-                close.append((template.licence, dice, shared))
-        return min(close, key=lambda match: (-match[1], match[0], -match[2]), default=None)
+    def _close_windows(self, words: list[bytes], candidates: list[_Template]) -> Iterable[_Window]:
+        numbers = {}
+        bigrams = np.array([numbers.setdefault(bigram, len(numbers)) for bigram in pairwise(words)])
+        order, seen_before = np.argsort(bigrams, kind="stable"), np.full(len(bigrams), -1)
+        seen_before[order[1:]] = np.where(np.diff(bigrams[order]) == 0, order[:-1], -1)
+        for licence, length, wanted in candidates:
+            width = min(length, len(bigrams))
+            hits = np.flatnonzero(np.isin(bigrams, [numbers[bigram] for bigram in wanted if bigram in numbers]))
+            shared = _distinct_per_window(hits, seen_before, width)
+            both = _distinct_per_window(np.arange(len(bigrams)), seen_before, width) + len(wanted)
+            for start in np.flatnonzero(2 * shared / both >= self.min_dice).tolist():
+                common, sizes = int(shared[start]), int(both[start])
+                yield _Window(sizes - 3 * common, licence, start, start + width, 2 * common / sizes, common)
+
+
+def _distinct_per_window(positions: np.ndarray, seen_before: np.ndarray, width: int) -> np.ndarray:
+    """Per window, the distinct bigrams at these positions: each counts where its last repeat lies outside."""
+    size, first_window = len(seen_before) + 1, np.maximum(seen_before[positions], positions - width) + 1
+    changes = np.bincount(first_window, minlength=size) - np.bincount(positions + 1, minlength=size)
+    return np.cumsum(changes)[: size - width]

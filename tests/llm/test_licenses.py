@@ -1,33 +1,71 @@
+import random
+import re
 import textwrap
 from collections import Counter
+from importlib import resources
 from itertools import pairwise
 
 from hostweave.llm import licenses, queries
-from hostweave.llm.license_templates import TEMPLATES
+from hostweave.llm.license_templates import NOTICES, read_templates
 from tests.llm.corpora import by_id, frame, prose
 
 
-def bigrams(text):
-    return set(pairwise(licenses.normalised_words(text)))
+def plain_matches(text: str, templates) -> list[tuple]:
+    """Every window against every template, without any pruning."""
 
+    def bigrams(wording: str) -> list[tuple]:
+        return list(pairwise(re.findall("[a-z0-9\x80-\U0010ffff]+", wording.lower().replace("licenc", "licens"))))
 
-def test_pruning_loses_no_match(spark, corpus, texts):
-    templates = [(licence, bigrams(wording.encode())) for licence, wording in TEMPLATES]
+    own, close, covered, found = bigrams(text), [], set(), {}
+    for licence, wording in templates:
+        wanted, width = set(bigrams(wording)), min(len(bigrams(wording)), len(own))
+        for start in range(len(own) - width + 1):
+            window = set(own[start : start + width])
+            if (dice := 2 * len(window & wanted) / (len(window) + len(wanted))) >= 0.8:
+                shared = len(window & wanted)
+                close.append((len(window ^ wanted) - shared, licence, start, start + width, dice, shared))
+    for _, licence, start, end, dice, shared in sorted(close):
+        if covered.isdisjoint(range(start, end)):
+            covered.update(range(start, end))
+            found.setdefault(licence, (licence, dice, shared))
+    return list(found.values())
 
-    def declared(text):
-        parts = map(bigrams, licenses.passages(text.encode()))
-        best = [min((-2 * len(a & b) / (len(a) + len(b)), licence) for licence, b in templates) for a in parts]
-        return {licence for dice, licence in best if -dice >= licenses.MIN_DICE}
 
+def scanned(spark, texts: list[str], templates=None) -> list[list[tuple]]:
+    found = by_id(licenses.scan_licenses(frame(spark, list(enumerate(texts))), templates), "matches")
+    return [list(map(tuple, found[number][0])) for number in range(len(texts))]
+
+
+def test_pruning_and_sliding_lose_no_match(spark):
+    # Made-up wordings of five letters, so that near matches, repeats and ties abound.
+    chance = random.Random(0)
+    templates = [(f"L{n % 20}", " ".join(chance.choices("abcde", k=chance.randint(4, 30)))) for n in range(30)]
+    texts = [chance.choice([" ", ",\n"]).join(chance.choices("abCde", k=chance.randrange(70))) for _ in range(150)]
+    expected = [plain_matches(text, templates) for text in texts]
+    assert scanned(spark, texts, templates) == expected and 30 < sum(map(bool, expected)) < 150
+
+
+def test_the_query_finds_the_notices_of_a_table_and_nothing_else(spark, corpus, texts):
     found = by_id(queries.license_scan(spark, corpus), "matches")
-    named = {number: {match.license for match in matches} for number, (matches,) in found.items()}
-    assert named == {number: declared(text) for number, text in texts.items()}
-    assert any(named.values())
+    for number, text in texts.items():
+        lines = "\n".join(line for line in text.splitlines() if re.search("(?i)licen[cs]e|rights", line))
+        assert list(map(tuple, found[number][0])) == (plain_matches(lines, NOTICES) if lines else [])
+    assert any(matches for (matches,) in found.values())
+
+
+def test_every_full_text_is_told_from_its_relatives_also_edited_and_inside_a_document(spark):
+    names, texts = [], []
+    for name, text in read_templates(resources.files("hostweave.llm") / "license_texts"):
+        edited = " ".join("Example" if at % 60 == 30 else word for at, word in enumerate(text.split()))
+        commented = textwrap.indent(textwrap.fill(edited, 50, break_long_words=False), "// ")
+        names, texts = [*names, name, name], [*texts, text, f"{prose(1, 4000)} {commented} {prose(2, 4000)}"]
+    assert len(names) == 28
+    assert [[match[0] for match in matches] for matches in scanned(spark, texts)] == [[name] for name in names]
 
 
 def test_notices_and_reworded_texts_are_named(spark):
     # Made-up documents around real licence wordings.
-    mit = max((wording for licence, wording in TEMPLATES if licence == "MIT"), key=len)
+    mit = max((wording for licence, wording in NOTICES if licence == "MIT"), key=len)
     commented = textwrap.indent(textwrap.fill(mit.replace("the authors", "Example Ltd"), 70), " * ")
     cases = [
         (1, f"/* Copyright © Example Ltd\n{commented}\n */\n\n{prose(1, 900)}", "MIT"),
@@ -40,13 +78,18 @@ def test_notices_and_reworded_texts_are_named(spark):
         (6, "They studied at MIT and kept a license under the seat.", None),
         (7, None, None),
         (7, "", None),
+        (8, "This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+        (9, "Copyright 2020 Example Inc, all rights reserved", "All-Rights-Reserved"),
+        (10, "# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+        (11, "/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"),
+        (12, "SPDX-License-Identifier: Unheard-Of", None),
     ]
     found = licenses.scan_licenses(frame(spark, [case[:2] for case in cases])).collect()
     assert Counter((row.doc_id, row.license) for row in found) == Counter((case[0], case[2]) for case in cases)
     assert 0.9 < next(row.dice for row in found if row.doc_id == 1) < 1
 
 
-def test_a_passage_exactly_on_the_size_bound_matches_and_ties_go_to_the_first_name(spark):
+def test_a_text_exactly_on_the_size_bound_matches_and_ties_go_to_the_first_name(spark):
     templates = [("second", "a b c d"), ("first", "a b c e")]
     found = by_id(licenses.scan_licenses(frame(spark, [(1, "a b c"), (2, "a b")]), templates), "license", "dice")
     assert found == {1: ("first", 0.8), 2: (None, None)}
