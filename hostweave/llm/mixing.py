@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, with DataFrame functions only.
 
 The mix consists of blocks of equally many words. A source bids ``target / 1``, ``target / 3``, ``target / 5``, ... for
-its first, second and third block, and the highest bids win. The winners, in that order, are cut into shards, so every
-shard has a whole number of blocks from each source and every beginning of the mix is itself in proportion.
+its first, second and third block. The blocks are seated by falling bids and cut into shards, so every shard has a
+whole number of blocks from each source and every beginning of the mix is itself in proportion. What remains of each
+target after its whole blocks is apportioned in words by the same rule, and makes one shorter block.
 
 A source's documents are then laid end to end in a seeded order, starting over when they run out, and its blocks are
 cut from that stream. All orders and running totals are range-partitioned, so a large source spans many tasks.
@@ -61,7 +62,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
     ``weights`` has a ``weight`` per ``source``; a source without a positive one gives nothing. Null is a source like
     any other. A source's target stops at ``max_repeats`` times its size, and the others share the excess by weight.
     Null and empty texts have size 0, repeated rows and rows without an id count each, and tied bids go to the source
-    that sorts first. The result does not depend on partitioning.
+    that sorts first. Every source comes within a word of its target, also one that is smaller than a block. The result
+    does not depend on partitioning.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = stored(documents.select(doc_id(), row_hash(documents), _source(), size.alias("size")))
@@ -82,10 +84,10 @@ def plan_mix(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
 def mix_documents(documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The rows of the mix with all their columns, each as often as it is taken.
 
-    Texts stay whole: the one document per source in which the last block ends counts if half of it is taken.
-    Documents without words are left out.
+    Texts stay whole: a seeded lot keeps the one document per source in which the last block ends with the chance of
+    the share that is taken, so many small sources keep their total. Documents without words are left out.
     """
-    copies = "if(size = 0, 0, (2 * taken + size) div (2 * size)) AS copies"
+    copies = f"if(size = 0, 0, (taken + pmod(xxhash64({settings.seed}, source), size)) div size) AS copies"
     planned = plan_mix(documents, weights, settings).documents
     return with_copies(documents, planned.selectExpr("doc_id", "row_hash", "1 AS found", copies))
 
@@ -119,21 +121,27 @@ def _with_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -
         words_per_weight, full_before = (size * settings.share - full_words) / open_weight, full
 
 
+def _with_words(sources: DataFrame) -> DataFrame:
+    """Round the targets to whole ``words`` with the same total. The highest bids for one more word round up."""
+    floored = sources.where("target > 0").selectExpr("*", "least(floor(target + 1e-6), most) AS words")
+    spare = floored.selectExpr("coalesce(bigint(round(sum(target - words))), 0)").first()[0]
+    bid = "if(target > words, -target / (2 * words + 1), 0) AS bid"
+    bids = floored.selectExpr("*", "source IS NULL AS unnamed", bid)
+    placed = numbered(bids, "place", ["bid", "unnamed", "source"])
+    return placed.selectExpr("source", "unnamed", "target", f"words + int(place < {spare}) AS words")
+
+
 def _apportioned(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The winning blocks. Only one that reaches its source's limit can be short."""
-    width, bidders = settings.block_words, sources.where("target > 0")
-    count, words = bidders.selectExpr("count(*)", "coalesce(sum(target), 0D)").first()
-    seats = max(round(words / width), 1)
-    # Rounding moves each source by under a block, which bounds what any one of them can gain from the others.
-    within_reach = F.ceil(F.col("target") * ((seats + count) / (words or 1))) + 1
-    limited = bidders.withColumn("bids", F.least(within_reach, F.ceil(F.col("most") / width)))
-    bids = counted_out(limited, "bids", "turn").selectExpr(
+    """The blocks in their seats. Only the last one of a source can be short."""
+    width = settings.block_words
+    bidders = _with_words(sources).selectExpr("*", f"ceil(words / {width}) AS bids")
+    bids = counted_out(bidders, "bids", "turn").selectExpr(
         "source",
-        "source IS NULL AS unnamed",
+        "unnamed",
         "-target / (2 * turn + 1) AS falling_quotient",
         f"turn * {width} AS start",
-        f"least({width}, most - turn * {width}) AS words",
+        f"least({width}, words - turn * {width}) AS words",
     )
-    won = numbered(bids, "seat", ["falling_quotient", "unnamed", "source"]).where(F.col("seat") < seats)
     places = f"seat div {settings.shard_blocks} AS shard", f"seat % {settings.shard_blocks} AS slot"
-    return won.selectExpr(*places, "source", "start", "words")
+    seated = numbered(bids, "seat", ["falling_quotient", "unnamed", "source"])
+    return seated.selectExpr(*places, "source", "start", "words")

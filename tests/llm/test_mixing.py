@@ -39,7 +39,7 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, corpus, odd_doc
         size, source_size, target, words_taken = found[row["doc_id"]]
         assert (size, source_size) == (words[row["doc_id"]], sizes[row["source"]])
         assert target == pytest.approx(targets[row["source"]]) and 0 <= words_taken <= 3 * size
-    assert all(abs(taken[source] - targets[source]) <= MixSettings.block_words for source in sizes)
+    assert all(abs(taken[source] - targets[source]) < 1 for source in sizes)
 
     documents = queries.read_documents(spark, corpus).repartition(5)
     again = mixing.plan_mix(documents, mixing.cyclic_weights(documents, queries.WEIGHT_CYCLE)).documents
@@ -51,8 +51,18 @@ def test_shard_quotas_follow_the_highest_quotients(spark):
     rows = [(number, prose(number, 10), source) for number, source in enumerate([*weights] * 20)]
     mix = mixing.plan_mix(frame(spark, rows), weights_of(spark, weights), MixSettings(block_words=20, shard_blocks=7))
     bids = ((-weight / (2 * turn + 1), source) for source, weight in weights.items() for turn in range(30))
-    expected = Counter((seat // 7, source) for seat, (_, source) in enumerate(heapq.nsmallest(50, bids)))
+    expected = Counter((seat // 7, source) for seat, (_, source) in enumerate(heapq.nsmallest(52, bids)))
     assert {(row.shard, row.source): row.blocks for row in mix.quotas.collect()} == expected
+    remainders = {row.source: row.words for row in mix.blocks.where("words != 20").collect()}
+    assert remainders == {"a": 11, "b": 15, "c": 7, "tied": 7}
+
+
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    documents = frame(spark, [(number, prose(number, 20), f"source {number:03d}") for number in range(100)])
+    weights = mixing.cyclic_weights(documents, queries.WEIGHT_CYCLE)
+    planned = mixing.plan_mix(documents, weights).documents.collect()
+    assert sum(row.taken for row in planned) == 2000 and all(abs(row.taken - row.target) < 1 for row in planned)
+    assert 90 <= mixing.mix_documents(documents, weights).count() <= 110
 
 
 def test_whole_rows_are_repeated_or_dropped_whatever_the_ids(spark):
