@@ -10,7 +10,7 @@ import heapq
 import json
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +33,10 @@ Ranks = Mapping[bytes, int]
 # Each match is a word, and no merge crosses from one word into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The fold's time grows with the square of a word's length, so longer words are merged with a heap, to the same ids.
-FOLDED_WORD_BYTES = 256
+# The fold's time grows with the square of a word's length. So a longer word is cut wherever no token can span the cut,
+# and a part that is still too long for the fold, such as one letter repeated, is merged with a heap, to the same ids.
+UNCUT_WORD_BYTES = 256
+FOLDED_PART_BYTES = 4096
 
 BLOCK_BYTES = 8 << 20
 
@@ -89,7 +91,7 @@ def _common_fragments(texts: DataFrame, block_bytes: int, most_bytes: int) -> Da
     """The fragments that the most blocks share, each as a text of its own, up to a total size."""
     listed = map_batches(texts, partial(_distinct_fragments, block_bytes=block_bytes), "text binary")
     blocks = F.least(F.count("*"), F.lit(_MOST_BLOCKS_COUNTED)).alias("blocks")
-    shared = stored(listed.where(F.length("text") <= FOLDED_WORD_BYTES).groupBy("text").agg(blocks).where("blocks > 1"))
+    shared = stored(listed.where(F.length("text") <= UNCUT_WORD_BYTES).groupBy("text").agg(blocks).where("blocks > 1"))
     # Equally common fragments are admitted in portions by a hash, so that the size can be used up.
     turn = F.pmod(F.hash("text"), F.lit(16)) - 16 * F.col("blocks")
     sizes = sorted(shared.groupBy(turn).agg(F.sum(F.length("text"))).collect())
@@ -190,15 +192,15 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: s
         looked_up = found.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(fragments.distinct)), looked_up)
         words = _split(fragments.distinct.take(unknown))
-        # A word that is a token needs no merging.
-        merged = [[ranks[word]] if word in ranks else None for word in words.distinct.to_numpy(zero_copy_only=False)]
-        for place in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > FOLDED_WORD_BYTES):
-            merged[place] = _merged_by_heap(words.distinct[place].as_py(), ranks)
+        parts, merged, counts = _parts_to_fold(words.distinct, ranks)
+        named = pa.ListArray.from_arrays(offsets_of(counts), -1 - np.arange(len(parts), dtype=np.int32))
+        named = named.take(words.places)
 
         known_ids = known["token_ids"].filter(found.is_valid()).chunks
-        codes = pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, -1 - words.places), *known_ids])
+        unknown_parts = pa.ListArray.from_arrays(named.offsets.take(words.offsets), named.values)
+        codes = pa.concat_arrays([unknown_parts, *known_ids])
         coded = fragments.expanded(codes.take(np.argsort(np.append(unknown, looked_up)))).combine_chunks()
-        data, offsets = flat_bytes(words.distinct)
+        data, offsets = flat_bytes(parts)
         yield {
             "words": _one_list(bytes=pa.ListArray.from_arrays(offsets, byte_ids[data]), merged=pa.array(merged, _IDS)),
             "documents": _one_list(doc_id=block["doc_id"].combine_chunks(), runs=_in_runs(coded)),
@@ -206,6 +208,36 @@ def _distinct_words(batches: Batches, ranks: Ranks, block_bytes: int, lexicon: s
         pa.default_memory_pool().release_unused()
 
 
+def _parts_to_fold(words: pa.Array, ranks: Ranks) -> tuple[pa.Array, list[list[int] | None], np.ndarray]:
+    """The parts of all words, the ids of those that the fold need not or cannot merge, and their number per word."""
+    parts, merged, counts, openings = [], [], np.ones(len(words), np.int64), None
+    for place, word in enumerate(words.to_numpy(zero_copy_only=False)):
+        if len(word) <= UNCUT_WORD_BYTES or word in ranks:
+            parts.append(word)
+            merged.append([ranks[word]] if word in ranks else None)
+        else:
+            openings = openings or {token[:end] for token in ranks for end in range(1, len(token))}
+            parts += (own := independent_parts(word, ranks, openings))
+            merged += [_merged_by_heap(part, ranks) if len(part) > FOLDED_PART_BYTES else None for part in own]
+            counts[place] = len(own)
+    return pa.array(parts, pa.binary()), merged, counts
+
+
+def independent_parts(word: bytes, ranks: Ranks, openings: set[bytes]) -> list[bytes]:
+    """Cut a word wherever none of the tokens in it spans the cut, as no merge can then cross it.
+
+    ``openings`` are the proper prefixes of all tokens.
+    """
+    cuts, reach = [], 0
+    for start in range(len(word)):
+        cuts += [start] if reach <= start else []
+        end = start + 1
+        while end < len(word) and word[start:end] in openings:
+            end += 1
+            reach = max(reach, end) if word[start:end] in ranks else reach
+    return [word[start:end] for start, end in pairwise([*cuts, len(word)])]
+
+
 def _read_lexicon(folder: str | None) -> pa.Table:
     schema = pa.schema({"text": pa.binary(), "token_ids": _IDS})
     if folder is None:
@@ -238,8 +270,6 @@ def _one_list(**fields: pa.Array) -> pa.ListArray:
 
 
 def _merged_by_heap(word: bytes, ranks: Ranks) -> list[int]:
-    if word in ranks:
-        return [ranks[word]]
     size, is_start = len(word), bytearray(b"\1" * (len(word) + 2))
 
     def offer(first: int) -> int | None:

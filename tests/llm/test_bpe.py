@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -42,13 +43,23 @@ def test_random_characters_and_odd_rows_in_small_blocks(spark, ranks):
 def test_ties_merge_leftmost_and_a_later_merge_can_enable_an_earlier_one(spark):
     tokens = [bytes([value]) for value in range(256)] + [b"aba", b"aa", b"ab", b"ba", b"aab", b"bbb"]
     ranks, chance = {token: rank for rank, token in enumerate(tokens)}, random.Random(1)
-    words = ["bbb", *("".join(chance.choices("ab", k=size)) for size in [*range(1, 40), 256, 257, 900])]
+    words = ["bbb", *("".join(chance.choices("ab", k=size)) for size in [*range(1, 40), 256, 257, 900, 5000])]
     encoded = bpe.encode(frame(spark, list(enumerate(words))), ranks)
     found = by_id(encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), ranks)), "token_ids", "decoded")
     assert found == {number: (library_encoder(ranks)(word), word.encode()) for number, word in enumerate(words)}
     assert spark.range(1).select(bpe.decode(F.lit([97, 999, -1, 0xC3]), ranks)).first()[0] == "a��".encode() + b"\xc3"
 
 
+def test_long_words_are_cut_and_folded_in_spark_unless_tokens_overlap_for_too_long(spark, ranks):
+    # Made-up runs without a space.
+    chinese = "".join(random.Random(2).choices("的一是不了人我在有他这中大来上国个到说们", k=3000))
+    words = [chinese, "😀" * 400, "ab" * 600, "a" * 5000]
+    parts, merged, counts = bpe._parts_to_fold(pa.array(words, pa.binary()), ranks)
+    assert counts[0] > 1000 and [len(part) for part, ids in zip(parts.to_pylist(), merged) if ids] == [5000]
+    found = by_id(bpe.encode(frame(spark, list(enumerate(words))), ranks), "token_ids")
+    assert found == {number: (library_encoder(ranks)(word),) for number, word in enumerate(words)}
+
+
 def test_the_plan_does_not_spell_out_the_merges(spark, ranks, capsys):
     bpe.encode(frame(spark, [(1, "a few words")]), ranks).explain("extended")
     assert len(capsys.readouterr().out) < len(ranks)
