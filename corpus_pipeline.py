@@ -5,11 +5,14 @@ before it kept. All but the last return the columns of ``docs``, whatever they a
 with null or repeated ids are judged like any other, and an empty table passes through empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostweave.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from hostweave.llm.shuffling import stored
+from hostweave.scratch import only_result_kept, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents, up to three times, so that sources weigh 1, 2, 3 in turn."""
+    """Drop or repeat whole documents, up to three times, so that sources weigh 1, 2, 3 in turn.
+
+    The document in which a source's share ends is kept by a seeded lot, also where the share is less than a document.
+    """
     return mixing.mix_documents(docs, mixing.cyclic_weights(docs, queries.WEIGHT_CYCLE))
 
 
@@ -51,8 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    A stage's intermediate tables are freed when it ends, and its result when the next one does.
+    """
+    docs, spent = queries.read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = _stored_result(stage, spark, docs, sf_dir)
+        release(*spent)
+        spent = [docs]
     return docs
+
+
+@only_result_kept
+def _stored_result(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return stored(stage(spark, docs, sf_dir))

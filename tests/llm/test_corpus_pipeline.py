@@ -4,6 +4,7 @@ from itertools import combinations
 
 import corpus_pipeline
 from hostweave.llm.shuffling import stored
+from tests.comparing import shared_files
 from tests.llm.corpora import frame
 from tests.llm.test_simhash import plain_simhash
 
@@ -30,5 +31,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, odd_document
     assert Counter((row.doc_id, row.decoded_sha256) for row in outputs[4]) == decoded
 
 
-def test_an_empty_table_passes_through(spark, empty_corpus):
+def test_without_any_label_all_documents_stay(spark, empty_corpus):
+    documents = frame(spark, [(1, "some words"), (2, None), (None, "")])
+    assert corpus_pipeline.filter_quality(spark, documents, empty_corpus).count() == 3
+
+
+def test_an_empty_table_passes_through_and_only_the_result_is_left(spark, empty_corpus):
+    before = shared_files(spark)
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+    assert len({path.parent for path in shared_files(spark) - before}) == 1
