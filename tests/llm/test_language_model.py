@@ -62,12 +62,14 @@ def test_the_baseline_is_exact_and_the_model_compresses_held_out_text(spark, cor
     assert 1 < bits[len(bits) // 2] < 3
 
 
-def test_scores_of_another_corpus_follow_the_definition(spark):
+@pytest.mark.parametrize("depth", [2, 4])
+def test_scores_of_another_corpus_follow_the_definition(spark, depth):
     training = [prose(1, 40), "the cat the hat " * 9, "the cat the hat " * 9, "Éa", None]
-    model = language_model.fit(language_model.blocked(frame(spark, [(1, text) for text in training]), depth=2))
+    model = language_model.fit(language_model.blocked(frame(spark, [(1, text) for text in training]), depth=depth))
     rows = [(1, "The  hat"), (1, "The  hat"), (None, prose(2, 6)), (2, None), (3, "中 zq"), (4, training[0])]
-    scored = language_model.score(language_model.blocked(frame(spark, rows), depth=2, block_bytes=10), model).collect()
-    tree = PlainTree(training, 2)
+    corpus = language_model.blocked(frame(spark, rows), depth=depth, block_bytes=10)
+    scored = language_model.score(corpus, model).collect()
+    tree = PlainTree(training, depth)
     expected = sorted((tree.score(text), number) for number, text in rows)
     assert sorted((row.score, row.doc_id) for row in scored) == [(pytest.approx(s), number) for s, number in expected]
 

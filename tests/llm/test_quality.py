@@ -1,8 +1,11 @@
+import math
+import string
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from hostweave.llm import quality, queries
 from tests.llm.corpora import by_id, frame, prose, write_tables
@@ -10,6 +13,63 @@ from tests.llm.corpora import by_id, frame, prose, write_tables
 QUICK = quality.TrainingSettings(hash_bits=12, shards=2, epochs=2, max_examples=60)
 
 
+def plain_features(text: str | None, bits: int) -> dict[int, float]:
+    def kind(byte: int) -> int:
+        classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?"]
+        return 1 if byte > 127 else next((at + 1 for at, members in enumerate(classes) if chr(byte) in members), 7)
+
+    words, golden, buckets = (text or "").encode().split(), 0x9E3779B97F4A7C15, Counter()
+    shapes = [
+        (3 << 32) + 512 * (word == before) + 64 * min(len(word) // 4, 5) + 8 * kind(word[0]) + kind(word[-1])
+        for before, word in zip([None, *words], words)
+    ]
+    for tokens in ([1 << 32, *map(zlib.crc32, words), 1 << 32], [2 << 32, *shapes, 2 << 32]):
+        singles = [token * golden % 2**64 for token in tokens]
+        pairs = [(single >> 7 ^ token) * golden % 2**64 for single, token in zip(singles, tokens[1:])]
+        buckets.update(gram >> 64 - bits for gram in singles + pairs)
+    return {bucket: math.sqrt(count / (len(words) + 2)) for bucket, count in buckets.items()} | {2**bits: 1.0}
+
+
+class PlainLearner:
+    """FTRL-Proximal, one coordinate at a time."""
+
+    def __init__(self, settings: quality.TrainingSettings):
+        self.settings, self.z, self.n = settings, Counter(), Counter()
+
+    def weight(self, feature: int) -> float:
+        z, rule = self.z[feature], self.settings
+        rate = (rule.beta + math.sqrt(self.n[feature])) / rule.alpha + rule.l2
+        return 0.0 if abs(z) <= rule.l1 else (math.copysign(rule.l1, z) - z) / rate
+
+    def score(self, text: str | None) -> float:
+        features = plain_features(text, self.settings.hash_bits)
+        return 1 / (1 + math.exp(-sum(self.weight(feature) * value for feature, value in features.items())))
+
+    def learn(self, text: str | None, label: int) -> None:
+        error = self.score(text) - label
+        for feature, value in plain_features(text, self.settings.hash_bits).items():
+            gradient, n = error * value, self.n[feature]
+            sigma = (math.sqrt(n + gradient**2) - math.sqrt(n)) / self.settings.alpha
+            self.z[feature] += gradient - sigma * self.weight(feature)
+            self.n[feature] += gradient**2
+
+
+def test_scores_and_decisions_equal_those_of_a_plain_learner(spark):
+    # Made-up junk: one word shouted over and over.
+    texts = [f"{prose(n, 25)} Été, 42." if n % 2 else f"{prose(n, 1).upper()}!! #" * 9 for n in range(30)] + [None]
+    documents, settings = frame(spark, list(enumerate(texts))), quality.TrainingSettings(10, shards=1, epochs=2)
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "id % 2 AS label", "xxhash64(42, id) AS lot")
+    model, plain = quality.train(documents, labels, settings), PlainLearner(settings)
+    by_lot = [row.doc_id for row in labels.orderBy("lot").collect()]
+    for epoch in range(settings.epochs):
+        for number in np.random.default_rng([42, epoch]).permutation(by_lot):
+            plain.learn(texts[number], number % 2)
+    found = by_id(documents.select("doc_id", model.score().alias("score")), "score")
+    assert found == {number: (pytest.approx(plain.score(text), rel=1e-9),) for number, text in enumerate(texts)}
+    assert by_id(quality.keep_good(documents, model)).keys() == set(range(1, 30, 2))
+    assert 30 in by_id(quality.keep_good(documents, model, threshold=found[30][0]))
+
+
 def test_held_out_documents_are_classified_well(spark, tables):
     found = by_id(queries.quality_scores(spark, tables), "held_out", "score", "predicted")
     assert len(found) == pq.read_table(f"{tables}/documents.parquet", columns=["doc_id"]).num_rows

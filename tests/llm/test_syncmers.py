@@ -53,3 +53,17 @@ def test_a_moved_passage_is_found_at_both_positions(spark):
 def test_every_row_gets_a_fingerprint(spark, rows):
     found = Counter(map(tuple, syncmers.fingerprint_documents(frame(spark, rows)).collect()))
     assert found == Counter((number, syncmers.closed_syncmers((text or "").encode())) for number, text in rows)
+
+
+def test_likeness_equals_a_plain_match_of_anchors(spark):
+    one, other = prose(1, 200), prose(2, 200)
+    pairs = [(one, other), (one, one[:600] + other[:600]), (one * 3, one), ("ab" * 90, "ab" * 40), ("x", "x"), ("", "")]
+
+    def plain_anchors(text: bytes) -> Counter:
+        return Counter([text[at : at + 32] for at in plain_starts(text, 32, 8)] or [text])
+
+    likeness = syncmers.compare(syncmers.fingerprint("text"), syncmers.fingerprint("source"))["likeness"]
+    found = by_id(frame(spark, [(n, *pair) for n, pair in enumerate(pairs)]).withColumn("near", likeness), "near")
+    for number, pair in enumerate(pairs):
+        ours, theirs = (plain_anchors(text.encode()) for text in pair)
+        assert found[number] == (2 * (ours & theirs).total() / (ours + theirs).total(),)
