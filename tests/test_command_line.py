@@ -12,6 +12,7 @@ from hostweave.plans.graph_merging import merged_edges
 from hostweave.plans.ingestion import published_flows
 from hostweave.plans.settings import Settings
 from hostweave.plans.training import trained_model
+from hostweave.sources.versions import current_version
 from hostweave.streaming import graph, scoring
 from tests.building import SIX_HOSTS, SMALL_FLOWS, arrow_table, frame, hub_network, made_up_feed, sensor_file
 from tests.comparing import assert_same_rows, published_json
@@ -104,3 +105,31 @@ def test_an_adopted_model_scores_live_traffic(spark, tmp_path, tiny_tables, run)
     run("adopt", "--tables", tiny_tables, "--name", "sage_mean")
     scores = scoring.score_table(spark, run("watch-scores", "--feed", f"{tmp_path}/feed")["output"]).read()
     assert scores.where("probability BETWEEN 0 AND 1").select("window_start").distinct().count() == 3
+
+
+def test_a_capture_is_screened_with_an_adopted_model(spark, tmp_path, tiny_tables, run):
+    run("adopt", "--tables", tiny_tables, "--name", "gcn")
+    printed = run("screen", "--files", f"{tmp_path}/drop")
+    verdicts = spark.read.parquet(f"{current_version(spark, printed['output'])}/verdicts").collect()
+    addresses = {flow[end] for flow in hub_network(flows=200) for end in ("src_ip", "dst_ip")}
+    assert sorted(row.ip for row in verdicts) == sorted(addresses)
+    assert (printed["hosts"], printed["flagged"]) == (len(verdicts), sum(row.probability > 0.5 for row in verdicts))
+
+
+def test_training_one_model_again_leaves_the_graph_and_the_other_runs_alone(tmp_path, run):
+    def contents() -> dict:
+        folders = (tmp_path / "work/graph", tmp_path / "work/compare/gcn")
+        return {path: path.read_bytes() for folder in folders for path in folder.rglob("*") if path.is_file()}
+
+    pq.write_table(arrow_table(hub_network(), SMALL_FLOWS), tmp_path / "flows.parquet")
+    run("graph", "--flows", f"{tmp_path}/flows.parquet")
+    (first,), before = run("compare", "--model", "gcn", "--epochs", "1")["comparison"], contents()
+    both = run("compare", "--model", "sage", "--epochs", "1")["comparison"]
+    assert contents() == before and [entry["model_type"] for entry in both] == ["gcn", "sage"]
+    assert both[0]["val_loss"] == pytest.approx(first["val_loss"])
+
+
+def test_kinds_of_attack_are_learnt_from_the_command_line(tmp_path, run):
+    pq.write_table(arrow_table(hub_network(), SMALL_FLOWS), tmp_path / "flows.parquet")
+    metrics = run("categorize", "--flows", f"{tmp_path}/flows.parquet", "--epochs", "1")["test_metrics"]
+    assert len(metrics["classification_report"]) == 3 and len(metrics["confusion_matrix"]) == 9
