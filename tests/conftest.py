@@ -4,8 +4,7 @@ import pytest
 
 from hostweave.session import build_session
 
-# Tests are short, so the quick compiler serves them better than the optimising one.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser):
