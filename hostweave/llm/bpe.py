@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold's time grows with the square of a word's length. So a longer word is cut wherever no token can span the cut,
 # and a part that is still too long for the fold, such as one letter repeated, is merged with a heap, to the same ids.
 UNCUT_WORD_BYTES = 256
-FOLDED_PART_BYTES = 4096
+FOLDED_PART_BYTES = 2000
 
 BLOCK_BYTES = 8 << 20
 
@@ -147,7 +147,8 @@ def _folded(ids: str, blank: int) -> str:
 
     Each part is one number, with its id in the low bits and the rank of merging it with the next part in the high bits.
     With the part's index in between, the smallest number is the leftmost of the best merges, and its rank is the id of
-    the result. That spares ``array_position``, which inside a lambda costs as much as the rest of a merge.
+    the result. That spares ``array_position``, which inside a lambda costs as much as the rest of a merge. The index is
+    shifted as a 32-bit integer, which leaves room for words of up to 2,046 bytes.
     """
     rank_shift = 2 * _ID_BITS
     unmergeable = _NO_MERGE << rank_shift

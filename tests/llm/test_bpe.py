@@ -44,6 +44,7 @@ def test_ties_merge_leftmost_and_a_later_merge_can_enable_an_earlier_one(spark):
     tokens = [bytes([value]) for value in range(256)] + [b"aba", b"aa", b"ab", b"ba", b"aab", b"bbb"]
     ranks, chance = {token: rank for rank, token in enumerate(tokens)}, random.Random(1)
     words = ["bbb", *("".join(chance.choices("ab", k=size)) for size in [*range(1, 40), 256, 257, 900, 5000])]
+    words += ["a" * bpe.FOLDED_PART_BYTES, "a" * (bpe.FOLDED_PART_BYTES + 1)]
     encoded = bpe.encode(frame(spark, list(enumerate(words))), ranks)
     found = by_id(encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), ranks)), "token_ids", "decoded")
     assert found == {number: (library_encoder(ranks)(word), word.encode()) for number, word in enumerate(words)}
