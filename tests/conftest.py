@@ -1,4 +1,7 @@
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +14,7 @@ def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of tables inside TEST_DATA_DIR to test on")
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def local_session(shared_folder: str):
     session = build_session(
         "hostweave-tests",
         {
@@ -21,14 +23,38 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": shared_folder,
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    with local_session(str(tmp_path_factory.mktemp("shared"))) as session:
+        yield session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def training_process(request, tmp_path_factory):
+    """Starts the long training runs before the first test, if any selected test will ask for them."""
+    if not any("trained" in test.fixturenames for test in request.session.items):
+        yield None
+        return
+    arguments = ["-m", "tests.training_runs", request.getfixturevalue("tables"), tmp_path_factory.mktemp("trained")]
+    with subprocess.Popen([sys.executable, *arguments], cwd=Path(__file__).parents[1]) as process:
+        yield process
+        process.terminate()
+
+
+@pytest.fixture(scope="session")
+def trained(training_process) -> Path:
+    """The folder of the finished training runs."""
+    assert training_process.wait() == 0
+    return training_process.args[-1]
 
 
 @pytest.fixture(scope="session")
