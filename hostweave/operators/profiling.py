@@ -10,7 +10,7 @@ from hostweave.operators.reshaping import missing_values, name_at
 from hostweave.operators.statistics import for_every_measure
 from hostweave.schema import measure_columns
 from hostweave.scratch import broadcast_if_small, checkpointed
-from hostweave.session import session_settings
+from hostweave.session import moved_to, own_session
 
 # Columns that say where a record came from and not what it holds.
 _PROVENANCE = ("row_id", "file_name")
@@ -35,8 +35,8 @@ def _distinct_records(flows: DataFrame) -> DataFrame:
 
 def _computed(over_distinct_records: DataFrame) -> DataFrame:
     """Grouping by every column generates a method too long for the JIT compiler, unless Spark is told its limit."""
-    with session_settings(over_distinct_records.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
-        return checkpointed(over_distinct_records)
+    session = own_session(over_distinct_records.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+    return checkpointed(moved_to(session, over_distinct_records))
 
 
 def duplicate_sets(flows: DataFrame) -> DataFrame:
