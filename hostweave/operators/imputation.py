@@ -4,14 +4,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import FLOATING_TYPES, number, present, quoted, with_expressions
+from hostweave.operators.range_counts import RangeCounts
 from hostweave.operators.reshaping import missing_values
 from hostweave.operators.statistics import MEDIAN, by_measure, exact_quantiles
 from hostweave.schema import measure_columns
-from hostweave.scratch import lookup_table
+from hostweave.scratch import checkpointed, lookup_table
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +98,20 @@ def impute_by_label(flows: DataFrame, missing: Mapping[str, int] | None = None,
     """
     missing = missing or missing_cells(flows)
     measures = [name for name in measure_columns(flows) if missing[name]]
-    if measures and label in flows.columns:
-        flows = _fill_within_labels(flows, measures, label)
-    return _fill(flows, fit_imputer(flows, measures), missing)
-
-
-def _fill_within_labels(flows: DataFrame, measures: list[str], label: str) -> DataFrame:
-    medians = exact_quantiles(flows, measures, MEDIAN, by=[label])
+    if not measures or label not in flows.columns:
+        return _fill(flows, fit_imputer(flows, measures), missing)
+    # A measure that no flow lacks tells how many flows each label has, and so how often its medians are filled in.
+    complete = {"_complete": F.lit(0.0)}
+    counts = RangeCounts.of(flows.withColumns(complete), [*measures, *complete], [label])
+    medians = checkpointed(counts.quantiles(MEDIAN))
+    gaps = F.max("present").over(Window.partitionBy(label)) - F.col("present")
+    fills = medians.select("measure", F.col("median").alias("value"), gaps.alias("copies"))
+    flows = _fill_within_labels(flows, medians, measures, label)
+    found = by_measure(counts.after_adding(fills, flows.withColumns(complete)).quantiles(MEDIAN))
+    return _fill(flows, Imputer({name: found[name].median if name in found else None for name in measures}), missing)
+
+
+def _fill_within_labels(flows: DataFrame, medians: DataFrame, measures: list[str], label: str) -> DataFrame:
     named = medians.groupBy(label).agg(F.expr("map_from_entries(collect_list((measure, median))) AS named"))
     in_order = F.transform(F.lit(measures), lambda name: F.try_element_at("named", name))
     joined = flows.join(lookup_table(named.select(label, in_order.alias("_medians"))), label, "left")

@@ -4,13 +4,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number, present, quoted, with_expressions
+from hostweave.operators.range_counts import SORTABLE_VALUES, RangeCounts, holding, values_in
 from hostweave.operators.reshaping import name_at, present_values
-from hostweave.operators.statistics import CLEANING_LEVELS, by_measure, exact_quantiles, for_every_measure, moments
-from hostweave.scratch import checkpointed
+from hostweave.operators.statistics import (
+    CLEANING_LEVELS,
+    QUARTILES,
+    by_measure,
+    exact_quantiles,
+    for_every_measure,
+    moments,
+)
+from hostweave.scratch import checkpointed, short_lived
 
 log = logging.getLogger(__name__)
 
@@ -104,22 +112,46 @@ def fit_outlier_rule(
     return _rule_for(columns, {name: (row.lower, row.upper, tails[name].p99) for name, row in bounds.items()})
 
 
+@short_lived()
 def fit_rule_and_quartiles(
-    flows: DataFrame, columns: Sequence[str], threshold: float = 3.0
+    flows: DataFrame, columns: Sequence[str], threshold: float = 3.0, sortable_values: int = SORTABLE_VALUES
 ) -> tuple[OutlierRule, dict[str, tuple[float, float, float]]]:
-    """The ``iqr`` rule, and from the same scans the three quartiles of each measure whose quartiles it cannot move.
+    """The ``iqr`` rule, and from the same range counts the three quartiles that each measure has once it is applied.
 
-    If a measure has no outlier up to its 80th percentile, the rule only changes values above that into another such.
+    The rule moves low outliers to the top, so every later quartile lies as many ranks further up among the present
+    values as there are low outliers. The scan that finds the rule also looks where those ranks may turn out to be.
+    A measure with under five values gets no quartiles, as its 99th percentile can fall below one's neighbour.
     """
-    levels = {"lowest": 0.0, "p80": 0.8, **CLEANING_LEVELS}
-    limits, unmoved = {}, {}
-    for name, row in by_measure(exact_quantiles(flows, columns, levels)).items():
-        lower, upper = row.q1 - threshold * (row.q3 - row.q1), row.q3 + threshold * (row.q3 - row.q1)
-        limits[name] = lower, upper, row.p99
-        # From 21 values on, the two between which the third quartile lies are at most the 80th percentile.
-        if lower <= row.lowest and row.p80 <= upper and row.present > 20:
-            unmoved[name] = row.q1, row.median, row.q3
-    return _rule_for(columns, limits), unmoved
+
+    def fence(near: float, far: float) -> float:
+        return near + threshold * (near - far)
+
+    counts = RangeCounts.of(flows, columns, sortable_values=sortable_values)
+    rough = by_measure(counts.brackets(QUARTILES)).items()
+    least = counts.per_measure({name: fence(row.q1.low, row.q3.high) for name, row in rough})
+    most = counts.per_measure({name: fence(row.q1.high, row.q3.low) for name, row in rough})
+    counts = counts.settled(holding(CLEANING_LEVELS), useful=_deciding_quartiles(least, most)).stored()
+
+    fitted = by_measure(counts.quantiles(CLEANING_LEVELS))
+    limits = {name: (fence(row.q1, row.q3), fence(row.q3, row.q1), row.p99) for name, row in fitted.items()}
+    lower = counts.per_measure({name: limit[0] for name, limit in limits.items()})
+    moved = counts.settled(_deciding_quartiles(lower, lower)).brackets(QUARTILES, values_in(f"high < {lower}"))
+    quartiles = {
+        name: tuple(_tamed_quantile(row[level], *limits[name][1:]) for level in QUARTILES)
+        for name, row in by_measure(moved.where("present >= 5")).items()
+    }
+    return _rule_for(columns, limits), quartiles
+
+
+def _deciding_quartiles(least: str, most: str) -> str:
+    """SQL for whether a range matters to the quartiles after a rule whose lower bound lies between these two."""
+    moved = holding(QUARTILES, values_in(f"high < {least}"), values_in(f"low < {most}"))
+    return f"(low < {most} AND high >= {least} OR {moved})"
+
+
+def _tamed_quantile(neighbours: Row, upper: float, instead: float) -> float:
+    low, high = (instead if value is None or value > upper else min(value, instead) for value in neighbours[:2])
+    return low + (high - low) * neighbours.share
 
 
 def _rule_for(columns: Sequence[str], fitted: dict[str, tuple]) -> OutlierRule:

@@ -2,21 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hostweave.functions.sql import number
-from hostweave.operators.reshaping import name_at, present_values, stacked
-from hostweave.scratch import broadcast_if_small, checkpointed
+from hostweave.operators.range_counts import SORTABLE_VALUES, RangeCounts
+from hostweave.operators.reshaping import name_at, present_values
 
 MEDIAN = {"median": 0.5}
-CLEANING_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
-
-SORTABLE_VALUES = 200_000
-_SUBDIVISIONS = 4096
-
-# Eight ranges per factor of e on either side of zero: a few hundred in practice, under 24,000 for any doubles.
-_LOG_RANGE = "coalesce(bigint(signum(value)) * (floor(8 * ln(abs(value))) + 6000), 0)"
+QUARTILES = {"q1": 0.25, **MEDIAN, "q3": 0.75}
+CLEANING_LEVELS = {**QUARTILES, "p99": 0.99}
 
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,62 +36,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles, one column per entry of ``levels``, per group and measure.
 
-    Spark's exact ``percentile`` gathers all values of a group in one task. This selects instead: a scan
-    counts values per range, only the ranges that hold a wanted rank are kept, and the next scan subdivides
-    those. A range is settled when it holds one distinct value, however often, and a measure whose ranges all are
-    is not read again. Only counts are shuffled, and each further scan copes with 4,096 times more rows. Rows
-    with a null in ``by`` form no group.
+    No task gathers a group's values; see ``range_counts``. Rows with a null in ``by`` form no group.
     """
-    keys, frame = [*by, "slot"], frame.dropna(subset=list(by)) if by else frame
-    places = {name: f"({number(level)} * (present - 1))" for name, level in levels.items()}
-    wanted = " OR ".join(_holds(f"{side}{place}") for place in places.values() for side in ("floor", "ceil"))
-
-    ranges = _count_ranges(present_values(frame, columns, by), keys, _LOG_RANGE)
-    ranges = checkpointed(ranges.withColumn("present", F.sum("size").over(Window.partitionBy(*keys))).where(wanted))
-    settled = [ranges.where("low = high")]
-    while largest := dict(ranges.where("low < high").groupBy("slot").max("size").collect()):
-        unsettled = ranges.where("low < high")
-        # Without groups there are at most two ranges per measure and level.
-        lookup = broadcast_if_small(unsettled) if by else F.broadcast(unsettled)
-        finer = _subdivide(_values_at(frame, columns, sorted(largest), by), lookup, keys, sortable_values).where(wanted)
-        if max(largest.values()) <= sortable_values:
-            settled.append(finer)
-            break
-        ranges = checkpointed(finer)
-        settled.append(ranges.where("low = high"))
-
-    quantiles = [F.expr(_interpolated(place)).alias(name) for name, place in places.items()]
-    summary = stacked(settled).groupBy(*keys, "present").agg(*quantiles)
-    return summary.select(*by, name_at(columns).alias("measure"), "present", *levels)
-
-
-def _values_at(frame: DataFrame, columns: Sequence[str], slots: list[int], by: Sequence[str]) -> DataFrame:
-    values = present_values(frame, [columns[slot] for slot in slots], by)
-    return values.withColumn("slot", F.expr(f"array({', '.join(map(str, slots))})[slot]"))
-
-
-def _count_ranges(values: DataFrame, keys: Sequence[str], range_of_value: str) -> DataFrame:
-    ranges = values.groupBy(*keys, F.expr(range_of_value).alias("range")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    below = F.sum("size").over(Window.partitionBy(*keys).orderBy("low")) - F.col("size")
-    return ranges.withColumn("below", below).drop("range")
-
-
-def _subdivide(values: DataFrame, ranges: DataFrame, keys: list[str], sortable_values: int) -> DataFrame:
-    inside = values.join(ranges.withColumnRenamed("below", "base"), keys).where("value BETWEEN low AND high")
-    part = f"if(size <= {sortable_values}, value, floor((value - low) / (high - low) * {_SUBDIVISIONS}))"
-    parts = _count_ranges(inside, [*keys, "present", "base"], part)
-    return parts.withColumn("below", F.expr("base + below")).drop("base")
-
-
-def _holds(rank: str) -> str:
-    return f"({rank} >= below AND {rank} < below + size)"
-
-
-def _interpolated(place: str) -> str:
-    lower, upper = (f"max(if({_holds(side + place)}, low, NULL))" for side in ("floor", "ceil"))
-    return f"{lower} + ({upper} - {lower}) * ({place} - floor{place})"
+    return RangeCounts.of(frame, columns, by, sortable_values).quantiles(levels)
 
 
 def approximate_quantiles(

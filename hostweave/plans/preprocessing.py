@@ -153,7 +153,7 @@ def _imputed(flows: DataFrame, missing: dict[str, int], settings: PreprocessSett
 
 
 def _outlier_rule(flows: DataFrame, settings: PreprocessSettings, journal: _Journal) -> tuple[OutlierRule, dict]:
-    """The rule, and any quartiles that are known to hold after it too."""
+    """The rule, and the quartiles after it as far as its fit yields them."""
     if not settings.handle_outliers:
         return OutlierRule({}), {}
     measures, method, threshold = measure_columns(flows), settings.outlier_method, settings.outlier_threshold

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hostweave import files
 from hostweave.operators.imputation import Imputer, fit_imputer
-from hostweave.operators.outliers import OutlierRule, fit_outlier_rule
+from hostweave.operators.outliers import OutlierRule, fit_rule_and_quartiles
 from hostweave.operators.scaling import Scaler, fit_scaler
 from hostweave.schema import VOLUME_MEASURES
 from hostweave.sources.versions import current_version, new_version
@@ -27,8 +27,8 @@ class Cleaner:
     def fit(cls, flows: DataFrame, measures: Sequence[str] = VOLUME_MEASURES) -> "Cleaner":
         """Fit each step on the flows as the steps before it leave them."""
         imputer = fit_imputer(flows, measures)
-        outlier_rule = fit_outlier_rule(imputer.apply(flows), measures)
-        return cls(imputer, outlier_rule, fit_scaler(outlier_rule.apply(imputer.apply(flows)), measures))
+        rule, quartiles = fit_rule_and_quartiles(filled := imputer.apply(flows), measures)
+        return cls(imputer, rule, fit_scaler(rule.apply(filled), measures, quartiles=quartiles))
 
     def apply(self, flows: DataFrame) -> DataFrame:
         return self.scaler.apply(self.outlier_rule.apply(self.imputer.apply(flows)))

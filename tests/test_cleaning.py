@@ -155,11 +155,11 @@ def test_a_garbled_protocol_column_still_gets_all_its_indicators(spark):
     assert rows_of(indicators.where("is_set = 1")) == [(n, f"proto_{code}", 1) for n, code in enumerate(protocols)][1:]
 
 
-def test_quartiles_are_reused_only_where_replacing_outliers_cannot_move_them(spark):
+def test_the_outlier_fit_yields_the_scalers_quartiles_also_where_replacing_moves_them(spark):
     high, low, crowded = [*range(38), 900, 9000], [-900, -900, *range(38)], [0] * 31 + [1] * 9
     flows = table(spark, "high double, low double, crowded double", high, low, crowded)
     names = flows.columns[1:]
     rule, quartiles = fit_rule_and_quartiles(flows, names)
-    assert rule == fit_outlier_rule(flows, names) and list(quartiles) == ["high"]
+    assert rule == fit_outlier_rule(flows, names) and sorted(quartiles) == sorted(names)
     tamed = rule.apply(flows)
-    assert fit_scaler(tamed.drop("high"), names, quartiles=quartiles) == fit_scaler(tamed, names)
+    assert fit_scaler(tamed.drop(*names), names, quartiles=quartiles) == fit_scaler(tamed, names)
