@@ -88,8 +88,8 @@ class RangeCounts:
     def settled(self, wanted: str, useful: str = "false") -> Self:
         """The counts after as many scans, perhaps none, as it takes to settle the ranges that are ``wanted``.
 
-        The first of them subdivides the ``useful`` ranges too. Both are SQL conditions that hold for a part of a range
-        only if they hold for the whole. The last scan is left to whoever reads the rows.
+        The first of them subdivides the ``useful`` ranges too. Both are SQL conditions that hold for a part of a
+        range only if they hold for the whole. The last scan is left to whoever reads the rows.
         """
         rows = self._grouped_rows()
         while True:

@@ -9,11 +9,16 @@ from hostweave import files
 from hostweave.models.architecture import Architecture
 from hostweave.models.optimization import TrainingSettings
 from hostweave.models.store import load_checkpoint
+from hostweave.operators import features
 from hostweave.operators.graph import GraphSettings, host_graph
+from hostweave.plans import preprocessing
 from hostweave.plans.graph_building import build_graph, build_snapshots
 from hostweave.plans.graph_merging import load_first_flows, merge_feed, merged_edges, merged_hosts
 from hostweave.plans.training import checkpoints_of, published_history, resume_classifier, train_classifier
+from hostweave.sources.flow_files import open_drop_folder
+from hostweave.sources.flow_tables import read_flows
 from hostweave.sources.graph_store import read_graph, read_snapshot, read_snapshot_tables
+from hostweave.sources.taxonomy import standard_taxonomy
 from hostweave.sources.versions import RollingVersions, current_version, new_version
 from tests import brute_force
 from tests.building import SIX_HOSTS, frame, hub_network
@@ -105,3 +110,20 @@ def test_merging_keeps_ids_and_takes_each_record_once(spark, tmp_path):
     merge_feed(feed((2, "A", "B"), (5, "X", "Y")), store)
     assert rows_of(merged_edges(spark, store))[0] == (*merged[0][:-1], "unchanged")
     assert rows_of(merged_hosts(spark, store)) == list(enumerate("ABCEDFZYX"))
+
+
+def test_protocols_beyond_one_tables_width_get_their_columns_in_further_tables(spark, tmp_path, monkeypatch):
+    for module in (features, preprocessing):
+        monkeypatch.setattr(module, "INDICATORS_PER_TABLE", 2)
+    header, protocols = "Source IP,Destination IP,Protocol,Flow Duration,Label", [6, 300, -1, 17, 6, None, 70_000]
+    records = (f"a,b,{'' if code is None else code},{10 * number},BENIGN" for number, code in enumerate(protocols))
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/one.csv").write_text("\n".join([header, *records]))
+    exports, output = open_drop_folder(spark, f"{tmp_path}/drop"), f"{tmp_path}/processed"
+    settings = preprocessing.PreprocessSettings(imputation="column", handle_outliers=False, scale=False)
+    flows = preprocessing.preprocess(exports, standard_taxonomy(spark), output, settings)
+    further = [read_flows(spark, f"{current_version(spark, output)}/further_indicators/{n}") for n in (1, 2)]
+    for table, codes in zip([flows, *further], [(-1, 6), (17, 300), (70_000,)]):
+        assert (names := features.indicator_columns(table)) == [f"proto_{code}" for code in codes]
+        expected = [(row_id, *(int(own == code) for code in codes)) for row_id, own in enumerate(protocols)]
+        assert rows_of(table.select("row_id", *names)) == expected

@@ -38,7 +38,7 @@ def counting_scans(spark, table: pd.DataFrame) -> tuple[DataFrame, object]:
 
 
 @pytest.mark.parametrize("threshold, sortable_values, most_scans", [(3.0, 1000, 2), (0.1, 1000, 2), (0.5, 2, 6)])
-def test_quartiles_after_outlier_replacement_follow_from_the_rules_counts(spark, threshold, sortable_values, most_scans):
+def test_quartiles_after_replacement_follow_from_the_rules_counts(spark, threshold, sortable_values, most_scans):
     values = awkward_measures()
     flows, scans = counting_scans(spark, values)
     rule, quartiles = fit_rule_and_quartiles(flows, list(values), threshold, sortable_values)
