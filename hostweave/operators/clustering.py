@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostweave.operators.graph import HostGraph
+from hostweave.operators.hubs import HostLookup
 from hostweave.scratch import checkpointed
 
 
@@ -33,22 +34,26 @@ def _triangles(sides: DataFrame, degrees: DataFrame) -> DataFrame:
     """Each side points at its better-connected end, so a triangle is found once, from its two lesser corners.
 
     Of m sides at most sqrt(2m) then leave any host, which bounds the lists that are intersected. A hub's list is
-    the shortest of all.
+    the shortest of all, and the many sides that need it are dealt out to copies of it.
     """
-    for end in ("one", "other"):
-        sides = sides.join(degrees.selectExpr(f"node_id AS {end}", f"neighbours AS {end}_degree"), end)
+    by_degree = HostLookup(degrees, "neighbours")
+    for end, opposite in (("one", "other"), ("other", "one")):
+        sides = by_degree.join(sides, {end: "node_id"}, [f"neighbours AS {end}_degree"], spread_by=opposite)
     upward = checkpointed(
         sides.selectExpr(
             "if(one_degree <= other_degree, one, other) AS low",
             "if(one_degree <= other_degree, other, one) AS middle",
+            "least(one_degree, other_degree) AS neighbours",
             "ways",
         )
     )
-    lists = checkpointed(
-        upward.groupBy("low").agg(F.collect_list("middle"), F.expr("collect_list(if(ways = 2, middle, NULL))"))
+    lists = upward.groupBy("low", "neighbours").agg(
+        F.expr("collect_list(middle) AS above"), F.expr("collect_list(if(ways = 2, middle, NULL)) AS mutual")
     )
-    for corner in ("low", "middle"):
-        upward = upward.join(lists.toDF(corner, f"above_{corner}", f"mutual_{corner}"), corner)
+    by_corner = HostLookup(checkpointed(lists), "neighbours")
+    for corner, opposite in (("low", "middle"), ("middle", "low")):
+        named = [f"above AS above_{corner}", f"mutual AS mutual_{corner}"]
+        upward = by_corner.join(upward, {corner: "low"}, named, spread_by=opposite)
     closed = upward.withColumn("high", F.explode(F.array_intersect("above_low", "above_middle")))
     weight = "ways * if(array_contains(mutual_low, high), 2, 1) * if(array_contains(mutual_middle, high), 2, 1)"
     corners = closed.selectExpr("array(low, middle, high) AS corners", f"{weight} AS weight")

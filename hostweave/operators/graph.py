@@ -15,6 +15,7 @@ from hostweave.operators.edges import (
     undirected_edges,
 )
 from hostweave.operators.hosts import numbered_host_traffic
+from hostweave.operators.hubs import HostLookup
 from hostweave.schema import CENTRALITY_FEATURES, EDGE_FEATURES
 from hostweave.scratch import checkpointed, lookup_table
 
@@ -88,7 +89,7 @@ def host_graph(
     if not settings.directed:
         edges = undirected_edges(edges, keys, precedence)
     features = EDGE_FEATURES if settings.edge_features else ("weight", "is_attack")
-    edges = with_node_ids(edges, nodes, keys).select(*keys, "src_id", "dst_id", *features)
+    edges = with_node_ids(edges, nodes, keys, "total_degree").select(*keys, "src_id", "dst_id", *features)
     return HostGraph(nodes, checkpointed(edges), settings.directed, tuple(keys), settings)
 
 
@@ -112,11 +113,21 @@ def address_graph(flows: DataFrame, directed: bool = True, min_flows: int = 1, k
     return HostGraph(nodes, edges.select(*keys, *ids, "weight", "is_attack"), directed, tuple(keys))
 
 
-def with_node_ids(edges: DataFrame, nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``src_id`` and ``dst_id`` for the addresses of each edge."""
-    for end in ("src", "dst"):
-        ids = nodes.selectExpr(*keys, f"ip AS {end}_ip", f"node_id AS {end}_id")
-        edges = edges.join(ids, [*keys, f"{end}_ip"])
+def with_node_ids(
+    edges: DataFrame, nodes: DataFrame, keys: Sequence[str] = (), degree: str | None = None
+) -> DataFrame:
+    """Add ``src_id`` and ``dst_id`` for the addresses of each edge.
+
+    Hubs are told by the column ``degree`` of nodes that are stored. Without one, their edges are counted first.
+    """
+    if degree is None:
+        edges = checkpointed(edges)
+        ends = edges.selectExpr(*keys, "explode(array(src_ip, dst_ip)) AS ip").groupBy(*keys, "ip").count()
+        nodes, degree = checkpointed(nodes.select(*keys, "ip", "node_id").join(ends, [*keys, "ip"])), "count"
+    lookup = HostLookup(nodes.select(*keys, "ip", "node_id", degree), degree)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        address = {key: key for key in keys} | {f"{end}_ip": "ip"}
+        edges = lookup.join(edges, address, [f"node_id AS {end}_id"], spread_by=f"{other}_ip")
     return edges
 
 

@@ -27,9 +27,13 @@ class HostLookup:
 
     def with_columns_of(self, figures: DataFrame, key: str) -> "HostLookup":
         """The same hosts with a few more numbers each, which need not be measured again."""
-        widened = copy(self)
-        widened._hosts = self._hosts.join(figures, key)
-        return widened
+        return self.among(self._hosts.join(figures, key))
+
+    def among(self, hosts: DataFrame) -> "HostLookup":
+        """Some of the same hosts, with their degrees and in rows of about the same size, as in a loop's state."""
+        lookup = copy(self)
+        lookup._hosts = hosts
+        return lookup
 
     def join(self, edges: DataFrame, on: Mapping[str, str], columns: Sequence[str], spread_by: str) -> DataFrame:
         """An inner join that adds ``columns``, as SQL. ``on`` names the host column that each edge column matches.
@@ -44,4 +48,6 @@ class HostLookup:
             "_copy", F.expr(f"pmod(xxhash64({spread_by}), coalesce(_copies, 1))")
         )
         copies = self._hosts.selectExpr(*key, *columns, f"explode(sequence(0L, {self._copies} - 1)) AS _copy")
+        # A session that joins on part of a key would keep a side that is partitioned by host, and so unite a hub again.
+        dealt, copies = (side.repartition(*on, "_copy") for side in (dealt, copies))
         return dealt.join(copies, [*on, "_copy"]).drop("_copy", "_copies")
