@@ -10,7 +10,7 @@ Only the counts of vote patterns, of which there are a few thousand at most, and
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from hostweave import files
 from hostweave.llm.batches import offsets_of, per_row
 from hostweave.llm.documents import doc_id, text_bytes
 from hostweave.llm.shuffling import stored
@@ -107,6 +108,28 @@ class SpanModel:
 
         return F.arrow_udf(accept_spans, f"array<struct<{_SPAN}, score: double>>")(proposed)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON, to be applied to later documents. It holds hashes of features, but no text."""
+        features = np.flatnonzero(self.weights)
+        reliabilities = {
+            kind: {"balance": float(own.balance), "accuracies": dict(zip(LABELERS, own.accuracies.tolist()))}
+            for kind, own in self.reliabilities.items()
+        }
+        learnt = {"features": features.tolist(), "weights": self.weights[features].tolist()}
+        files.write_json(spark, path, {"layout": _feature_layout(), "reliabilities": reliabilities, **learnt})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanModel":
+        """A saved model. One that was fitted with other kinds or labelers is refused, as its features would differ."""
+        saved = files.read_json(spark, path)
+        if saved["layout"] != _feature_layout():
+            raise ValueError(f"The model at {path} was fitted with other kinds or labelers: {saved['layout']}")
+        reliabilities = {
+            kind: Reliabilities(own["balance"], np.array([own["accuracies"][name] for name in LABELERS]))
+            for kind, own in saved["reliabilities"].items()
+        }
+        return cls(reliabilities, _all_weights(saved["features"], saved["weights"]))
+
 
 def find_spans(documents: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Per row, ``doc_id`` and its ``spans`` by kind and start, under a model that is fitted to these same documents.
@@ -160,9 +183,17 @@ def fit(proposed: DataFrame, settings: TrainingSettings = TrainingSettings()) ->
         return pa.table(_trained(features, targets, votes.any(axis=1), settings), ["feature", "weight"])
 
     learnt = sample.distinct().groupBy("kind").applyInArrow(train_classifier, "feature int, weight double").toArrow()
+    return SpanModel(reliabilities, _all_weights(learnt["feature"].to_numpy(), learnt["weight"].to_numpy()))
+
+
+def _all_weights(features: Sequence[int], learnt: Sequence[float]) -> np.ndarray:
     weights = np.zeros(len(KINDS) * _BUCKETS_PER_KIND + 1)
-    weights[learnt["feature"].to_numpy()] = learnt["weight"]
-    return SpanModel(reliabilities, weights)
+    weights[features] = learnt
+    return weights
+
+
+def _feature_layout() -> dict:
+    return {"kinds": list(KINDS), "labelers": list(LABELERS), "buckets": _BUCKETS_PER_KIND}
 
 
 def _described(span: Span) -> tuple:

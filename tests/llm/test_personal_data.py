@@ -6,11 +6,12 @@ import re
 import time
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hostweave.llm import personal_data, queries, span_labelers
-from hostweave.llm.personal_data import Reliabilities
+from hostweave.llm.personal_data import Reliabilities, SpanModel
 from tests.llm.corpora import by_id, frame, prose
 
 PATTERNS = {
@@ -139,3 +140,17 @@ def test_odd_rows_and_empty_tables(spark, empty_corpus):
     found = personal_data.find_spans(frame(spark, rows)).collect()
     assert sorted((row.doc_id or 0, len(row.spans)) for row in found) == [(0, 1), (1, 1), (1, 1), (2, 0), (3, 0)]
     assert queries.personal_data_spans(spark, empty_corpus).isEmpty()
+
+
+def test_a_saved_model_masks_later_documents_as_the_fitted_one_does(spark, tmp_path, monkeypatch):
+    earlier = frame(spark, made_up_documents(1, 400)[0])
+    model = personal_data.fit(earlier.select(personal_data.proposals().alias("spans")))
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = SpanModel.load(spark, f"{tmp_path}/model.json")
+    assert np.array_equal(loaded.weights, model.weights) and loaded.reliabilities.keys() == model.reliabilities.keys()
+    assert np.array_equal(loaded.reliabilities["name"].accuracies, model.reliabilities["name"].accuracies)
+    masked = personal_data.redact(frame(spark, [(1, "call (212) 555-0142 now")]), loaded)
+    assert by_id(masked, "text") == {1: ("call [PHONE] now",)}
+    monkeypatch.delitem(span_labelers.LABELERS, "company")
+    with pytest.raises(ValueError):
+        SpanModel.load(spark, f"{tmp_path}/model.json")
