@@ -27,7 +27,7 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 
 _BLANK, _BREAK, _LETTER = range(3)
 _KIND_OF_BYTE = bytes(_BLANK if byte in BLANKS else _BREAK if byte in BREAKS else _LETTER for byte in range(256))
-_SCHEMA = "terms array<binary>, hashes binary, text binary, langs array<string>, lang_words array<bigint>"
+_SCHEMA = "terms binary, lengths binary, hashes binary, text binary, langs array<string>, lang_words array<bigint>"
 
 
 def word_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -54,14 +54,13 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "Block":
-        text, hashes = (rows[name][row].as_buffer() for name in ("text", "hashes"))
-        planes = np.frombuffer(zstandard.decompress(text), np.uint8).reshape(4, -1)
-        return cls(planes.T.ravel().view(np.int32), np.frombuffer(hashes, np.uint64))
+        return cls(_unpacked(rows["text"][row]), np.frombuffer(rows["hashes"][row].as_buffer(), np.uint64))
 
-    def cells(self) -> Columns:
-        """The block as a row. Most places are small, so the text packs well with its bytes sorted by significance."""
-        planes = self.text.view(np.uint8).reshape(-1, 4).T
-        return {"text": [zstandard.compress(planes.tobytes(), 1)], "hashes": [self.hashes.tobytes()]}
+    def cells(self, terms: pa.Array) -> Columns:
+        """The block as a row. Its terms lie end to end in one cell, which Spark passes on without taking it apart."""
+        spelt, offsets = flat_bytes(terms)
+        packed = {"terms": [zstandard.compress(spelt.tobytes(), 1)], "lengths": [_packed(np.diff(offsets))]}
+        return {**packed, "text": [_packed(self.text)], "hashes": [self.hashes.tobytes()]}
 
     def phrase_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a phrase of so many words starts, and its hash."""
@@ -76,6 +75,21 @@ class Block:
         return self.text[starts[:, None] + np.arange(length)]
 
 
+def terms_of(rows: pa.Table | pa.RecordBatch, row: int = 0) -> pa.Array:
+    """The terms of a stored block, in the order of their places."""
+    spelt = np.frombuffer(zstandard.decompress(rows["terms"][row].as_buffer()), np.uint8)
+    return cut_bytes(spelt, offsets_of(_unpacked(rows["lengths"][row])))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Most of the numbers are small, so they pack well with their bytes sorted by significance."""
+    return zstandard.compress(numbers.astype(np.int32, copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(cell: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(cell.as_buffer()), np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+
+
 def _number_words(batches: Batches, block_bytes: int) -> Iterator[Columns]:
     for documents in text_blocks(batches, block_bytes):
         items, counts, ends_piece = zip(*map(_split, documents["text"].chunks))
@@ -88,8 +102,7 @@ def _number_words(batches: Batches, block_bytes: int) -> Iterator[Columns]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, terms.to_numpy(zero_copy_only=False)), np.uint64)
         text = np.insert(pairs.indices.to_numpy(), np.flatnonzero(np.concatenate(ends_piece)) + 1, -1)
         yield {
-            "terms": pa.ListArray.from_arrays([0, len(terms)], terms),
-            **Block(text, hashes).cells(),
+            **Block(text, hashes).cells(terms),
             "langs": pa.ListArray.from_arrays([0, len(names)], langs.dictionary),
             "lang_words": [np.bincount(lang_of_word, minlength=len(names))],
         }

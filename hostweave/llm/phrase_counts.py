@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hostweave.llm.batches import Batches, Columns, cut_bytes, flat_bytes, map_batches, offsets_of, run_offsets
 from hostweave.llm.double_array import DoubleArray
-from hostweave.llm.phrase_blocks import Block
+from hostweave.llm.phrase_blocks import Block, terms_of
 from hostweave.llm.shuffling import shuffle_partitions, stored
 from hostweave.operators.reshaping import stacked
 
@@ -86,7 +86,7 @@ def _counted_by_broadcast(blocks: DataFrame, candidates: DataFrame, tries: int,
     built = dealt.groupBy("trie").applyInArrow(lambda rows: _build_trie(rows, settings.max_words), _TRIE)
     shared = blocks.sparkSession.sparkContext.broadcast(built.toArrow())
     count = partial(_count_candidates, tries=shared, depth=settings.max_words)
-    shares = map_batches(blocks.select("terms", "text", "hashes"), count, "candidate bigint, count bigint")
+    shares = map_batches(blocks.drop("langs", "lang_words"), count, "candidate bigint, count bigint")
     sums = shares.groupBy("candidate").agg(F.sum("count").alias("count"))
     counted = stored(_as_phrases(candidates.join(sums, "candidate", "left").drop("candidate")))
     shared.destroy()
@@ -156,18 +156,18 @@ def _answer_blocks(tallies: pa.Table, min_count: int) -> pa.Table:
     return pa.table({"block": senders[full][cuts[:-1]], "buckets": cut_bytes(buckets[full], cuts), **witnessed})
 
 
-def _spelt(rows: pa.Table, phrases: np.ndarray) -> pa.Array:
+def _spelt(terms: pa.Array, phrases: np.ndarray) -> pa.Array:
     offsets = np.arange(len(phrases) + 1, dtype=np.int32) * phrases.shape[1]
-    return pa.ListArray.from_arrays(offsets, rows["terms"][0].values.take(phrases.ravel()))
+    return pa.ListArray.from_arrays(offsets, terms.take(phrases.ravel()))
 
 
 def _spell_candidates(settings: CountSettings, rows: pa.Table, full: pa.Table) -> pa.Table:
-    block, candidates = Block.of(rows), []
+    block, terms, candidates = Block.of(rows), terms_of(rows), []
     for length in range(1, settings.max_words + 1):
         level = full.filter(pc.field("length") == length)
         starts, places = _in_buckets(block, length, _unpacked(level["witnessed"], np.uint64), settings)
         phrases = block.phrases(starts[np.unique(places, return_index=True)[1]], length)
-        candidates.append(pa.table({"terms": _spelt(rows, phrases), "total": _unpacked(level["totals"], np.int64)}))
+        candidates.append(pa.table({"terms": _spelt(terms, phrases), "total": _unpacked(level["totals"], np.int64)}))
     return pa.concat_tables(candidates)
 
 
@@ -186,7 +186,7 @@ def _count_candidates(batches: Batches, tries: Broadcast, depth: int) -> Iterato
     arrays = [[cell.values for cell in row] for row in zip(*tries.value.columns)]
     counts = [np.zeros(len(candidates), np.int64) for *_, candidates in arrays]
     for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-        text, own_terms = Block.of(batch, row).text, batch["terms"][row].values
+        text, own_terms = Block.of(batch, row).text, terms_of(batch, row)
         for (terms, base, check, states, _), total in zip(arrays, counts):
             symbols = np.append(pc.index_in(own_terms, terms).fill_null(-1), np.int32(-1))
             total += DoubleArray(base.to_numpy(), check.to_numpy(), len(terms), depth).visits(symbols[text])[states]
@@ -196,11 +196,11 @@ def _count_candidates(batches: Batches, tries: Broadcast, depth: int) -> Iterato
 
 
 def _count_own_candidates(settings: CountSettings, rows: pa.Table, full: pa.Table) -> pa.Table:
-    block, counted = Block.of(rows), []
+    block, terms, counted = Block.of(rows), terms_of(rows), []
     for length in range(1, settings.max_words + 1):
         buckets = _unpacked(full.filter(pc.field("length") == length)["buckets"], np.uint64)
         phrases = block.phrases(_in_buckets(block, length, buckets, settings)[0], length)
         trie, states = DoubleArray.of(phrases)
         states, examples = np.unique(states, return_index=True)
-        counted.append(pa.table({"terms": _spelt(rows, phrases[examples]), "count": trie.visits(block.text)[states]}))
+        counted.append(pa.table({"terms": _spelt(terms, phrases[examples]), "count": trie.visits(block.text)[states]}))
     return pa.concat_tables(counted)
