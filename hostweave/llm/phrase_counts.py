@@ -10,9 +10,10 @@ counts show that two phrases share a bucket, every block is run through a trie o
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from hostweave.operators.reshaping import stacked
 _WORDS_PER_SHARD = 1_000_000
 _BYTES_PER_TRIE = 12 << 20
 
+# Part of a walk's cost depends on the size of the trie alone, so several blocks share one.
+_BLOCKS_PER_WALK = 4
+
 # What a candidate takes in a trie beside its text, about.
 _CANDIDATE_BYTES = 24
 
@@ -185,8 +189,8 @@ def _count_candidates(batches: Batches, tries: Broadcast, depth: int) -> Iterato
     """The occurrences of every candidate in all the blocks of one task."""
     arrays = [[cell.values for cell in row] for row in zip(*tries.value.columns)]
     counts = [np.zeros(len(candidates), np.int64) for *_, candidates in arrays]
-    for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-        text, own_terms = Block.of(batch, row).text, terms_of(batch, row)
+    blocks = ((Block.of(batch, row).text, terms_of(batch, row)) for batch in batches for row in range(len(batch)))
+    for text, own_terms in map(_end_to_end, batched(blocks, _BLOCKS_PER_WALK)):
         for (terms, base, check, states, _), total in zip(arrays, counts):
             symbols = np.append(pc.index_in(own_terms, terms).fill_null(-1), np.int32(-1))
             total += DoubleArray(base.to_numpy(), check.to_numpy(), len(terms), depth).visits(symbols[text])[states]
@@ -195,6 +199,14 @@ def _count_candidates(batches: Batches, tries: Broadcast, depth: int) -> Iterato
         yield {"candidate": candidates.filter(total > 0), "count": total[total > 0]}
 
 
+def _end_to_end(blocks: Sequence[tuple[np.ndarray, pa.Array]]) -> tuple[np.ndarray, pa.Array]:
+    """The texts and terms of several blocks as those of one. Every text ends in a break, so no phrase spans two."""
+    texts, terms = zip(*blocks)
+    firsts = offsets_of(list(map(len, terms))).tolist()
+    renumbered = [np.where(text < 0, text, text + first) for text, first in zip(texts, firsts)]
+    return np.concatenate(renumbered), pa.concat_arrays(terms)
+
+
 def _count_own_candidates(settings: CountSettings, rows: pa.Table, full: pa.Table) -> pa.Table:
     block, terms, counted = Block.of(rows), terms_of(rows), []
     for length in range(1, settings.max_words + 1):
