@@ -6,6 +6,9 @@ half the product over its children, which mixes all ways of pruning the tree.
 
 A *gram* is a number with a byte in its lowest eight bits and the bytes before it above, the nearest lowest. A *node*
 has the same form, with the decision in place of the byte. A node has at most 256 children, so no key is ever hot.
+
+All joins are by shuffle. Spark would judge a table by its compressed files, before each gram becomes eight decisions,
+and so broadcast one that takes many times as much of the driver's memory.
 """
 
 import math
@@ -49,9 +52,9 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
             nodes = nodes.withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "rest": F.lit(1.0)})
         else:
             nodes = nodes.withColumn("parent", _ancestor(level - 1))
-            nodes = nodes.join(mixed.withColumnRenamed("node", "parent"), "parent")
+            nodes = nodes.join(mixed.withColumnRenamed("node", "parent").hint("merge"), "parent")
         mixed = _mixed_in(_weighted(nodes), is_leaf=level == depth)
-    chances = decisions.drop("count").join(mixed, "node")
+    chances = decisions.drop("count").join(mixed.hint("merge"), "node")
     grams = stored(chances.groupBy("gram").agg(F.expr("sum(log10(if(is_one, one, zero))) AS log10_probability")))
     release(leaves, *levels[:-1])
     return grams

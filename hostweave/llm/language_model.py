@@ -96,8 +96,8 @@ def score(corpus: BlockedCorpus, model: LanguageModel) -> DataFrame:
     counts = stored(model.grams.union(asked).groupBy("gram").agg(F.sum("count").alias("count")))
     probabilities = gram_probabilities(counts, model.depth)
     release(counts)
-    grams = corpus.grams.drop("count").join(probabilities, "gram")
-    words = corpus.words.drop("count").join(model.words, "word", "left")
+    grams = corpus.grams.drop("count").join(probabilities.hint("merge"), "gram")
+    words = corpus.words.drop("count").join(model.words.hint("merge"), "word", "left")
     answers = stored(words.unionByName(grams, allowMissingColumns=True).withColumnRenamed("block", "asking_block"))
     release(probabilities)
     depth = model.depth

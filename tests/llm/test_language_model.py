@@ -5,7 +5,8 @@ from functools import cache
 
 import pytest
 
-from hostweave.llm import language_model, queries
+from hostweave.llm import language_model, queries, shuffling
+from hostweave.scratch import staged
 from tests.llm.corpora import by_id, frame, prose
 
 
@@ -80,3 +81,11 @@ def test_an_empty_table_has_no_scores_and_its_model_knows_nothing(spark):
     assert language_model.score(nothing, model).collect() == []
     (row,) = language_model.score(language_model.blocked(frame(spark, [(1, "a b")]), depth=0), model).collect()
     assert (row.n_known, row.base_score, row.bits_per_byte) == (0, 0, pytest.approx(8))
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(shuffling, "staged", lambda table: table.explain() or staged(table))
+    corpus = language_model.blocked(frame(spark, [(1, prose(1, 40))]), depth=1)
+    assert language_model.score(corpus, language_model.fit(corpus)).count() == 1
+    plans = capsys.readouterr().out
+    assert plans.count("Join") == 4 and "Broadcast" not in plans
