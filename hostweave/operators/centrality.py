@@ -1,8 +1,11 @@
 """Betweenness and closeness, from breadth-first searches that run in batches of sources.
 
 Hosts that only send, and all to the same hosts, start the same paths; hosts that only receive from the same hosts end
-the same ones. Each such set of *twins* is folded into one host with a weight before the search. A batch is sized to
-reach a bounded number of rows, and is reduced to sums per host and freed before the next begins.
+the same ones. Each such set of *twins* is folded into one host with a weight before the search.
+
+Sources that reach a bounded part of the graph are searched there, block by block (``region_search``). The others are
+searched across tasks with a row per pair
+(``path_search``). A batch of those is bounded, and is reduced to sums per host and freed before the next begins.
 
 Exact work grows with the number of connected pairs. With ``samples``, every source draws a number between 0 and
 1 and every host gets a rate, about ``samples`` over the number of hosts that reach it. A search enters a host
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.hubs import HostLookup
-from hostweave.operators.path_search import Arcs, dependencies, distance_sums, shortest_paths
-from hostweave.operators.reshaping import stacked
+from hostweave.operators.path_search import PATH_SUMS, Arcs, dependencies, distance_sums, shortest_paths, summed
+from hostweave.operators.region_search import regional_sums
 from hostweave.operators.traversal import id_type, spread_minima
 from hostweave.scratch import checkpointed, lookup_table, only_result_kept, release
 from hostweave.session import concurrently, loop_session, moved_to
@@ -29,12 +32,12 @@ from hostweave.session import concurrently, loop_session, moved_to
 PAIRS_PER_TASK = 3_000_000
 BUCKET_ARCS = 256
 
-_PATH_SUMS = ("reached_by", "total_distance", "through")
 _REACH_HASHES = 16
 _PRIME = 2**31 - 1
 _BATCH_GROWTH = 8
 _PAIRS_WORTH_A_TASK = 50_000
 _ARCS_PER_TASK = 2_000_000
+_RELAY_DEGREE = "if(relays, degree, NULL) AS relay_degree"
 
 
 def with_centralities(graph: HostGraph, samples: int | None = None) -> HostGraph:
@@ -66,7 +69,7 @@ def with_path_centralities(
         lambda: _with_host_count(graph),
         lambda: _path_sums(graph, samples, betweenness, pairs_per_task, bucket_arcs),
     )
-    measured = hosts.join(sums, "node_id", "left").fillna(0.0, _PATH_SUMS).selectExpr(
+    measured = hosts.join(sums, "node_id", "left").fillna(0.0, PATH_SUMS).selectExpr(
         *graph.nodes.columns,
         "bigint(rint(reached_by)) AS reached_by",
         "bigint(rint(total_distance)) AS total_distance",
@@ -96,10 +99,10 @@ def _path_sums(graph: HostGraph, samples: int | None, betweenness: bool, pairs_p
     spark, links = graph.nodes.sparkSession, graph.arcs().where("src != dst")
     members = checkpointed(twin_classes(links, graph.keys, folds=samples is None))
     hosts = _folded_hosts(members, links.select("src", "dst"), graph.keys, samples)
-    # Neighbouring addresses reach the same hosts, so they should share a row where 64 sources do.
+    # Neighbouring addresses tend to reach the same hosts, so they should share a block, or a row where 64 sources do.
+    hosts = hosts.join(graph.nodes.select("node_id", "ip").hint("merge"), "node_id", "left").orderBy(*graph.keys, "ip")
+    hosts = checkpointed(hosts.drop("ip").withColumn("host", F.monotonically_increasing_id()))
     by_bits = samples is None and not betweenness
-    hosts = (hosts.orderBy("node_id") if by_bits else hosts).withColumn("host", F.monotonically_increasing_id())
-    hosts = checkpointed(hosts)
     sources = "count_if(sent > 0)" if samples is None else f"least(count_if(sent > 0), {samples})"
     sizes = hosts.groupBy(*graph.keys).agg(F.expr(f"sum(1D) * {sources} AS pairs"), F.expr("sum(sent) AS arcs"))
     most_pairs, arc_count = sizes.selectExpr("greatest(sum(pairs), 1)", "greatest(sum(arcs), 1)").collect()[0]
@@ -107,11 +110,12 @@ def _path_sums(graph: HostGraph, samples: int | None, betweenness: bool, pairs_p
     tasks = max(busy_cores, math.ceil(arc_count / _ARCS_PER_TASK))
     session, lookup = loop_session(spark, tasks), HostLookup(hosts, "weight * (sent + received)")
 
-    numbered = lookup.join(moved_to(session, links), {"src": "node_id"}, ["host AS sender"], "dst")
-    numbered = lookup.join(numbered, {"dst": "node_id"}, ["host", "rate", "weight / rate AS worth"], "src")
-    arcs = Arcs.of(numbered.selectExpr("sender AS src", "host AS dst", "rate", "worth"), bucket_arcs)
-    # Fused into one class, every hop of a job would be compiled anew and then run too briefly to repay that.
-    session.conf.set("spark.sql.codegen.wholeStage", arcs.hops_per_job == 1)
+    of_sender = ["host AS sender", "sent + received AS sender_degree"]
+    of_receiver = ["host", "rate", "weight / rate AS worth", "sent + received AS degree", "sent > 0 AS relays"]
+    numbered = lookup.join(moved_to(session, links), {"src": "node_id"}, of_sender, "dst")
+    numbered = lookup.join(numbered, {"dst": "node_id"}, of_receiver, "src")
+    arc = "sender AS src", "host AS dst", "rate", "worth"
+    arcs = Arcs.of(numbered.selectExpr(*arc, *([] if by_bits else [_RELAY_DEGREE])), bucket_arcs)
 
     def search(batch: DataFrame) -> tuple[list[DataFrame], int]:
         if by_bits:
@@ -121,34 +125,42 @@ def _path_sums(graph: HostGraph, samples: int | None, betweenness: bool, pairs_p
         shares = pairs.selectExpr("host", "weight AS reached_by", "weight * distance AS total_distance")
         return [shares, *([dependencies(arcs, pairs, farthest).select("host", "through")] if betweenness else [])], rows
 
-    sums = _in_batches(moved_to(session, hosts), search, tasks * pairs_per_task, most_pairs, arc_count)
+    hosts = moved_to(session, hosts)
+    shares, pending = [hosts.selectExpr("host", *(f"0D AS {name}" for name in PATH_SUMS))], hosts.where("sent > 0")
+    if not by_bits:
+        nearby, pending, count = regional_sums(arcs, hosts, pairs_per_task)
+        shares.append(nearby)
+        if not count:
+            pending = None
+    sums = summed(shares)
+    if pending is not None:
+        sums = _in_batches(sums, pending, search, tasks * pairs_per_task, most_pairs, arc_count)
     estimates = ["reached_by / rate AS reached_by", "total_distance / rate AS total_distance", "through"]
     unfolded = lookup.with_columns_of(sums, "host").join(members, {"twins": "twins"}, estimates, "node_id")
-    return checkpointed(unfolded.select("node_id", *_PATH_SUMS))
+    return checkpointed(unfolded.select("node_id", *PATH_SUMS))
 
 
-def _in_batches(hosts: DataFrame, search: Callable, budget: int, most_pairs: float, arc_count: int) -> DataFrame:
-    """The sums of every host, from a share of the sources at a time that comes to about ``budget`` rows.
+def _in_batches(
+    sums: DataFrame, sources: DataFrame, search: Callable, budget: int, most_pairs: float, arc_count: int
+) -> DataFrame:
+    """Add to the stored ``sums`` of every host, from a share of the sources at a time that comes to ``budget`` rows.
 
     The first share is safe even if everyone reaches everyone. Shares take whole runs of 64 sources where they can.
     """
     run = F.pmod(F.xxhash64(F.expr("host div 64")), F.lit(runs := math.ceil(arc_count / 64)))
     lot, share, done, row_counts = 64 * run + F.col("host") % 64, budget / most_pairs, 0, []
-    sums = hosts.selectExpr("host", *(f"0D AS {name}" for name in _PATH_SUMS))
-    totals = [F.expr(f"sum({name}) AS {name}") for name in _PATH_SUMS]
 
     @only_result_kept
     def with_batch(first: int, end: int) -> DataFrame:
-        shares, rows = search(hosts.where(lot.between(first, end - 1)).where("sent > 0"))
+        shares, rows = search(sources.where(lot.between(first, end - 1)))
         row_counts.append(rows)
-        return checkpointed(stacked([sums, *shares]).groupBy("host").agg(*totals))
+        return summed([sums, *shares])
 
     while done < 64 * runs:
         first, done = done, done + math.ceil(min(share, 1) * 64 * runs)
         spent, sums = sums, with_batch(first, done)
         share = (done - first) / (64 * runs) * min(budget / max(row_counts[-1], 1), _BATCH_GROWTH)
-        if first:
-            release(spent)
+        release(spent)
     return sums
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hostweave.operators.hubs import HUB_SHARES
+from hostweave.operators.reshaping import stacked
 from hostweave.scratch import checkpointed, is_small, release
 
 HOPS_PER_JOB = 8
+PATH_SUMS = ("reached_by", "total_distance", "through")
 
 _SOURCE = ["source", "weight", "draw"]
 
@@ -45,7 +47,7 @@ class Arcs:
     @classmethod
     def of(cls, arcs: DataFrame, bucket_arcs: int) -> "Arcs":
         if is_small(stored := checkpointed(arcs)):
-            return cls(F.broadcast(stored), None)
+            return cls(stored, None)
         buckets = F.expr(f"ceil(count(*) / {max(bucket_arcs, stored.count() // HUB_SHARES)}) AS buckets")
         hubs = F.broadcast(checkpointed(stored.groupBy("src").agg(buckets).where("buckets > 1")))
         dealt = stored.join(hubs, "src", "left").withColumn("bucket", F.expr("pmod(hash(dst), coalesce(buckets, 1))"))
@@ -53,6 +55,14 @@ class Arcs:
         release(stored)
         return cls(rows, hubs)
 
+    def only(self, condition: str) -> "Arcs":
+        """Some of the arcs, stored apart and partitioned alike."""
+        return Arcs(checkpointed(self.rows.where(condition)), self.hubs)
+
+    @property
+    def _join_side(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.hubs is None else self.rows
+
     @property
     def hops_per_job(self) -> int:
         return HOPS_PER_JOB if self.hubs is None else 1
@@ -69,13 +79,13 @@ class Arcs:
         if self.hubs is not None:
             every_bucket, key = "explode(sequence(0L, coalesce(buckets, 1) - 1)) AS bucket", ["src", "bucket"]
             leaving = leaving.join(self.hubs, "src", "left").selectExpr("*", every_bucket)
-        return leaving.join(self.rows, key).where("draw < rate")
+        return leaving.join(self._join_side, key).where("draw < rate")
 
     def hop(self, state: DataFrame, is_new: str, carried: Sequence[str]) -> DataFrame:
         """All rows as they are, and for those that are new a copy that has ``moved`` along each arc."""
         if self.hubs is None:
             doubled = state.selectExpr("*", f"explode(if({is_new}, array(NULL, host), array(NULL))) AS src")
-            joined = doubled.join(self.rows, "src", "left").where("src IS NULL OR draw < rate")
+            joined = doubled.join(self._join_side, "src", "left").where("src IS NULL OR draw < rate")
             return joined.selectExpr(*_SOURCE, *carried, "coalesce(dst, host) AS host", "src IS NOT NULL AS moved")
         moved = self.steps(state.where(is_new)).selectExpr(*_SOURCE, *carried, "dst AS host", "true AS moved")
         return moved.repartition("source", "host").union(state.selectExpr(*_SOURCE, *carried, "host", "false"))
@@ -102,7 +112,7 @@ def distance_sums(arcs: Arcs, sources: DataFrame) -> tuple[DataFrame, int]:
                 "reached + bit_count(seen ^ old) AS reached",
                 f"distances + {depth} * bit_count(seen ^ old) AS distances",
             )
-        state, (rows, active) = _measured(state, "count(*)", "count_if(arrived != 0)")
+        state, (rows, active) = measured(state, "count(*)", "count_if(arrived != 0)")
         release(spent)
         if not active:
             shares = "weight * reached AS reached_by", "weight * distances AS total_distance"
@@ -131,7 +141,7 @@ def shortest_paths(arcs: Arcs, sources: DataFrame, directed: bool) -> tuple[Data
         for _ in range(arcs.hops_per_job):
             state = arcs.hop(state, "is_new", ["distance", "paths"]).groupBy(*_SOURCE, "host").agg(*aggregates)
         new = state.where(f"distance > {depth}").drop("is_new")
-        new, (rows, farthest) = _measured(new, "count(*)", f"coalesce(max(distance), {depth})")
+        new, (rows, farthest) = measured(new, "count(*)", f"coalesce(max(distance), {depth})")
         found, pairs, depth = [*found, new], pairs + rows, depth + arcs.hops_per_job
         if farthest < depth:
             return reduce(DataFrame.union, found[1:]), pairs, farthest
@@ -161,7 +171,12 @@ def dependencies(arcs: Arcs, pairs: DataFrame, farthest: int) -> DataFrame:
     return reduce(DataFrame.union, finished)
 
 
-def _measured(frame: DataFrame, *figures: str) -> tuple[DataFrame, list]:
+def summed(shares: Sequence[DataFrame]) -> DataFrame:
+    """Store the totals per ``host`` of tables that each have some of the ``PATH_SUMS``."""
+    return checkpointed(stacked(shares).groupBy("host").agg(*(F.expr(f"sum({name}) AS {name}") for name in PATH_SUMS)))
+
+
+def measured(frame: DataFrame, *figures: str) -> tuple[DataFrame, list]:
     """Store a table, and take some aggregates of it while it is being written."""
     observation = Observation()
     stored = checkpointed(frame.observe(observation, *(F.expr(figure).alias(figure) for figure in figures)))
