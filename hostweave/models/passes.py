@@ -93,8 +93,14 @@ class Pass:
         return totals
 
     def close(self) -> None:
+        """Free the cached tables and the shuffle files behind them, which outlast the queries that made them."""
         while self.cached:
-            self.cached.pop().unpersist()
+            table = self.cached.pop()
+            lineage = table.rdd
+            # Only dependencies that have been looked up are cleaned, and counting partitions looks them up.
+            lineage.getNumPartitions()
+            table.unpersist()
+            lineage.cleanShuffleDependencies()
 
     def _kept(self, table: DataFrame) -> DataFrame:
         """Cached in the order in which joins read it. A lost partition is computed again from the stored graph."""
