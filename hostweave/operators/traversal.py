@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hostweave.operators.hubs import HostLookup
-from hostweave.scratch import checkpointed, lookup_table, release, ship_package
+from hostweave.scratch import lookup_table, release, ship_package, staged
 
 _LINKS_WORTH_A_TASK = 2_000
 _LINKS_PER_PACKED_TASK = 200_000
@@ -43,19 +43,20 @@ def spread_minima(links: DataFrame, values: DataFrame) -> DataFrame:
     """Lower every column of ``values`` to its minimum over the hosts that reach ``node_id``, itself included.
 
     Only hosts whose values fell pass them on, so the work shrinks as the values settle. A hub's links are dealt out to
-    copies of its values.
+    copies of its values. The state is ``staged``: it is joined with itself, so the size estimate that a checkpoint
+    inherits would double its digits in every round, until it filled the driver.
     """
     names = [name for name in values.columns if name != "node_id"]
     lowest = [F.min(name).alias(name) for name in (*names, "fan_out")]
     fell = F.expr(" OR ".join(f"min({name}) < min(if(own, {name}, NULL))" for name in names)).alias("fell")
     senders = links.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("fan_out"))
-    state = checkpointed(values.join(senders, "node_id", "left").withColumn("fell", F.lit(True)))
+    state = staged(values.join(senders, "node_id", "left").withColumn("fell", F.lit(True)))
     lookup = HostLookup(state, "coalesce(fan_out, 0)")
     while not state.where("fell").isEmpty():
         offers = lookup.among(state.where("fell")).join(links, {"src": "node_id"}, names, spread_by="dst")
         offers = offers.selectExpr("dst AS node_id", *names, "NULL AS fan_out", "false AS own")
         held = state.selectExpr("node_id", *names, "fan_out", "true AS own")
-        spent, state = state, checkpointed(held.union(offers).groupBy("node_id").agg(*lowest, fell))
+        spent, state = state, staged(held.union(offers).groupBy("node_id").agg(*lowest, fell))
         release(spent)
     return state.drop("fell", "fan_out")
 

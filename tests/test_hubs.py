@@ -39,3 +39,10 @@ def test_minima_pass_through_a_split_hub(spark):
     links = frame(session, [(1, 5), (7, 0), *((5, leaf) for leaf in range(8, 40))], "src bigint, dst bigint")
     minima = spread_minima(links, session.range(40).selectExpr("id AS node_id", "id AS lowest"))
     assert rows_of(minima) == [(host, 1 if host == 5 or host >= 8 else host) for host in range(40)]
+
+
+def test_the_size_estimate_of_minima_does_not_compound_from_round_to_round(spark):
+    chain = spark.range(6).selectExpr("id AS src", "id + 1 AS dst")
+    minima = spread_minima(chain, spark.range(7).selectExpr("id AS node_id", "id AS lowest"))
+    assert rows_of(minima) == [(host, 0) for host in range(7)]
+    assert minima._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
