@@ -50,4 +50,5 @@ class HostLookup:
         copies = self._hosts.selectExpr(*key, *columns, f"explode(sequence(0L, {self._copies} - 1)) AS _copy")
         # A session that joins on part of a key would keep a side that is partitioned by host, and so unite a hub again.
         dealt, copies = (side.repartition(*on, "_copy") for side in (dealt, copies))
-        return dealt.join(copies, [*on, "_copy"]).drop("_copy", "_copies")
+        # The hosts have measured large, however well their files or their shuffle compress.
+        return dealt.join(copies.hint("merge"), [*on, "_copy"]).drop("_copy", "_copies")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hostweave import scratch
 from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import host_graph, with_node_ids
+from hostweave.operators.hubs import HostLookup
 from hostweave.operators.traversal import spread_minima
 from hostweave.session import loop_session
 from tests.brute_force import Graph
@@ -46,3 +47,10 @@ def test_the_size_estimate_of_minima_does_not_compound_from_round_to_round(spark
     minima = spread_minima(chain, spark.range(7).selectExpr("id AS node_id", "id AS lowest"))
     assert rows_of(minima) == [(host, 0) for host in range(7)]
     assert minima._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+
+
+def test_hosts_that_measured_large_are_not_broadcast_for_their_small_files(spark, capsys):
+    lookup = HostLookup(scratch.staged(spark.range(50).selectExpr("id AS node_id", "1 AS degree")), "degree")
+    links = spark.range(49).selectExpr("id AS src", "id + 1 AS dst")
+    lookup.join(links, {"src": "node_id"}, ["degree"], spread_by="dst").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
