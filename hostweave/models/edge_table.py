@@ -30,11 +30,13 @@ _EDGES_AT_ONCE = 1024
 class PartSizes:
     """Sizes of parts in cells, which are edges times the width of a layer.
 
-    ``most_cells`` bounds a task's memory. While there are idle cores, parts shrink down to ``least_cells``.
+    ``most_cells`` bounds a task's work. While there are idle cores, parts shrink down to ``least_cells``. A task's
+    memory goes by the hosts at the ends of its edges, so a part whose vectors come to over ``vector_cells`` is cut up.
     """
 
     most_cells: int = 8_000_000
     least_cells: int = 1_000_000
+    vector_cells: int = 2_000_000
 
     def parts_for(self, cells: int, cores: int) -> int:
         """Never fewer than two, so that a small graph runs the same plan as a large one."""
@@ -91,7 +93,8 @@ class EdgeTable:
     An edge has a ``part``, ``src`` and ``dst`` and three weights: ``symmetric`` is one over the root of both ends'
     numbers of incoming edges, ``mean`` is one over the receiver's number of senders and 0 on a loop that the graph
     lacks, and ``own`` is 1 on loops only. Routes pair a ``node_id`` with each ``part`` in which it has a role: that of
-    one of its ``senders``, of its ``receivers``, or of its ``hosts`` of either kind.
+    one of its ``senders``, of its ``receivers``, or of its ``hosts`` of either kind. In a series of graphs, an edge
+    also has the keys of its graph.
     """
 
     rows: DataFrame
@@ -106,10 +109,13 @@ class EdgeTable:
         hosts = checkpointed(_with_edge_counts(graph))
         edge_count = hosts.selectExpr("coalesce(sum(others + 1), 0)").first()[0]
         parts = sizes.parts_for(edge_count * width, spark.sparkContext.defaultParallelism)
-        weighted = moved_to(loop_session(spark, parts), _weighted_edges(graph, hosts))
-        ranged = weighted.repartitionByRange(parts, "home", "src", "dst").drop("home")
-        placed = checkpointed(ranged.withColumn("part", F.spark_partition_id()))
-        rows = checkpointed(placed.repartitionById(parts, "part").sortWithinPartitions("part"))
+        session, order = loop_session(spark, parts), ("home", "src", "dst")
+        weighted = moved_to(session, _weighted_edges(graph, hosts))
+        ranged = weighted.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("home")
+        position = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        placed = checkpointed(ranged.withColumns(position))
+        cut, parts = _cut_by_hosts(placed, parts, max(sizes.vector_cells // width, 2))
+        rows = checkpointed(cut.repartitionById(parts, "part").sortWithinPartitions("part"))
         # A cogroup could not tell its sides apart if the routes kept the edges' own column for the part.
         ends = rows.selectExpr("part AS route", "stack(2, src, true, dst, false) AS (node_id, sends)")
         roles = ends.groupBy("route", "node_id").agg(F.expr("any(sends) AS sends"), F.expr("any(!sends) AS receives"))
@@ -154,6 +160,22 @@ class EdgeTable:
         return groups.applyInArrow(run, parsed(f"node_id bigint, partial {partial_type}"))
 
 
+def _cut_by_hosts(placed: DataFrame, parts: int, most_hosts: int) -> tuple[DataFrame, int]:
+    """Cut each ``part`` by ``place`` into one for every ``most_hosts`` that it has. Also gives the new number."""
+    ends = placed.selectExpr("part", "place", "explode(array(src, dst)) AS node_id").groupBy("part")
+    figures = map(F.expr, ("min(place)", "count(*) div 2", "approx_count_distinct(node_id)"))
+    first_place, edges, pieces = np.ones((3, parts), np.int64)
+    for part, first, count, hosts in ends.agg(*figures).collect():
+        first_place[part], edges[part], pieces[part] = first, count, math.ceil(hosts / most_hosts)
+
+    def of_part(values: np.ndarray) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[part]"
+
+    piece = f"(place - {of_part(first_place)}) * {of_part(pieces)} div {of_part(edges)}"
+    renumbered = placed.withColumn("part", F.expr(f"int({of_part(np.cumsum(pieces) - pieces)} + {piece})"))
+    return renumbered.drop("place"), int(pieces.sum())
+
+
 def _in_order(copies: pa.ChunkedArray, ids: np.ndarray) -> Rows:
     present = copies.drop_null().combine_chunks()
     rows = to_numpy(present.take(np.argsort(present.field("node_id")))) if len(present) else {"node_id": ()}
