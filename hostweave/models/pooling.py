@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hostweave.models.dropout import Dropout
 from hostweave.models.edge_table import EdgeTable, Part
-from hostweave.models.vectors import Rows, Vectors, added, merged, slices
+from hostweave.models.vectors import Rows, Vectors, added, in_batches, merged, slices
 
 ATTENTION_SLOPE = 0.2
 
@@ -49,7 +49,7 @@ class Pooling:
 
 def pool(edges: EdgeTable, vectors: Vectors, pooling: Pooling) -> Vectors:
     """Per host, what ``pooling`` makes of its senders' vectors. Their table must be ``aligned`` with the edges."""
-    read, element = vectors.read, vectors.element_type
+    read, element = in_batches(vectors.read), vectors.element_type
 
     def partial_results(part: Part, sent: Rows):
         return part.receivers, pooling.partial(part, read(sent))
@@ -66,7 +66,7 @@ def pooled_means(edges: EdgeTable, vectors: Vectors, pooling: Pooling, key: str)
     ``key`` is an integer and ``pooling`` a weighted sum. Each part can so add up its results graph by graph, and no
     result per host is shuffled.
     """
-    read = vectors.read
+    read = in_batches(vectors.read)
 
     def partial_totals(part: Part, sent: Rows):
         graphs = np.empty(len(part.receivers), np.int64)
@@ -88,7 +88,7 @@ def pooled_means(edges: EdgeTable, vectors: Vectors, pooling: Pooling, key: str)
 
 def pool_backward(edges: EdgeTable, vectors: Vectors, pooling: Pooling, gradient: Vectors) -> DataFrame:
     """The ``gradient`` of each of the vectors that were pooled, from one that lies beside the result of ``pool``."""
-    read, read_gradient = vectors.read, gradient.read
+    read, read_gradient = in_batches(vectors.read), in_batches(gradient.read)
 
     def partial_gradients(part: Part, received: Rows, sent: Rows | None = None):
         return part.senders, pooling.backward(part, sent and read(sent), received["result"], read_gradient(received))

@@ -24,6 +24,9 @@ Rows = dict[Any, Any]
 # The most partial results that an aggregate holds for one key. More are merged in a tree.
 FAN_IN = 1024
 
+# The hosts that pass through a layer together. Each of its steps makes another matrix of that many rows.
+ROWS_AT_ONCE = 1024
+
 _PIECE_VALUES = 2048
 
 
@@ -51,6 +54,19 @@ def once_per_batch(read: Callable[[Rows], np.ndarray]) -> Callable[[Rows], np.nd
     return lambda rows: rows[read] if read in rows else rows.setdefault(read, read(rows))
 
 
+def in_batches(read: Callable[[Rows], np.ndarray]) -> Callable[[Rows], np.ndarray]:
+    """``read`` for any number of rows, of which it sees a batch at a time."""
+
+    def batch(rows: Rows, span: slice) -> Rows:
+        return {name: batch(cells, span) if isinstance(cells, dict) else cells[span] for name, cells in rows.items()}
+
+    def read_all(rows: Rows) -> np.ndarray:
+        firsts = range(0, len(rows["node_id"]), ROWS_AT_ONCE)
+        return np.vstack([read(batch(rows, slice(first, first + ROWS_AT_ONCE))) for first in firsts])
+
+    return read_all
+
+
 @dataclass(frozen=True)
 class Vectors:
     """A table with a row per ``node_id``, and the function by which a kernel must ``read`` the vectors from a batch.
