@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hostweave.models.vectors import Rows, parsed, to_arrow, to_numpy
+from hostweave.models.vectors import ROWS_AT_ONCE, Rows, parsed, to_arrow, to_numpy
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.hubs import HostLookup
 from hostweave.operators.ranking import numbered
@@ -110,6 +110,7 @@ class EdgeTable:
         edge_count = hosts.selectExpr("coalesce(sum(others + 1), 0)").first()[0]
         parts = sizes.parts_for(edge_count * width, spark.sparkContext.defaultParallelism)
         session, order = loop_session(spark, parts), ("home", "src", "dst")
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
         weighted = moved_to(session, _weighted_edges(graph, hosts))
         ranged = weighted.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("home")
         position = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}

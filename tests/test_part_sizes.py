@@ -4,7 +4,7 @@ import numpy as np
 
 from hostweave.models.edge_table import EdgeTable, PartSizes
 from hostweave.models.pooling import Maximum, pool
-from hostweave.models.vectors import Vectors
+from hostweave.models.vectors import ROWS_AT_ONCE, Vectors
 from hostweave.operators.graph import host_graph
 from tests.brute_force import Graph
 from tests.building import flows_along, frame
@@ -22,3 +22,10 @@ def test_parts_with_many_hosts_are_cut_and_pool_the_same(spark):
     maxima = [values[row].max(axis=0) if row.any() else np.zeros(2) for row in senders]
     pooled = pool(edges, Vectors(edges.aligned(vector_table(spark, values))), Maximum()).computed()
     np.testing.assert_array_equal(matrix_of(pooled), np.hstack([values, maxima]))
+
+
+def test_embeddings_are_worked_out_in_bounded_batches(spark):
+    edges = EdgeTable.of(host_graph(frame(spark, flows_along([(0, 1)]))), width=1)
+    table = edges.aligned(vector_table(spark, np.zeros((5 * ROWS_AT_ONCE, 1))))
+    sizes = Vectors(table).then(lambda matrix, _: matrix + len(matrix)).computed()
+    assert matrix_of(sizes).max() == ROWS_AT_ONCE
