@@ -7,7 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hostweave.functions.sql import number
-from hostweave.models.layers import Attention, Convolution, Dense, NeighbourMax, NeighbourMean, NeighbourSequence
+from hostweave.models.layers import (
+    Attention,
+    Convolution,
+    Dense,
+    NeighbourMax,
+    NeighbourMean,
+    NeighbourSequence,
+    WideningAttention,
+)
 from hostweave.models.lstm import Lstm
 from hostweave.schema import HOST_FEATURES, TRAFFIC_FEATURES
 
@@ -94,7 +102,8 @@ class Architecture:
             }
             if kind == "gat":
                 layer_heads = heads if inner else 1
-                layers.append(Attention(width=width * layer_heads, heads=layer_heads, **shared))
+                attention = WideningAttention if shared["in_width"] < width else Attention
+                layers.append(attention(width=width * layer_heads, heads=layer_heads, **shared))
             else:
                 layers.append((Convolution if kind == "gcn" else AGGREGATORS[self.aggregator])(width=width, **shared))
         return layers

@@ -1,6 +1,6 @@
 """The kinds of layer: their tensors, how they pool a host's senders, and what they do before and after that."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -143,3 +143,32 @@ class Attention(Dense):
 
     def _per_head(self, tensors: Tensors) -> np.ndarray:
         return tensors[f"{self.name}.weight"].reshape(self.heads, -1, self.in_width)
+
+
+class WideningAttention(Attention):
+    """The same layer for an input that is narrower than a head.
+
+    A head's weighted sum commutes with its linear map, so every head pools the input and maps the result.
+    """
+
+    @property
+    def pooled_width(self):
+        return self.heads * self.in_width
+
+    def offer(self, tensors):
+        scores = [self.score_weights(tensors, "dst"), self.score_weights(tensors, "src")]
+        rows = scores + self.heads * [np.eye(self.in_width, dtype=scores[0].dtype)]
+        return Update(weight := np.vstack(rows), np.zeros_like(weight[:, 0]), site=f"{self.name}.offer")
+
+    def update(self, tensors, dropout=Dropout(), moments=None):
+        blocks = self._per_head(tensors)
+        diagonal = np.einsum("hoi,hg->hogi", blocks, np.eye(self.heads, dtype=blocks.dtype))
+        return replace(super().update(tensors, dropout, moments), weight=diagonal.reshape(self.width, -1))
+
+    def offer_gradients(self, tensors, gradients):
+        rows = [gradients["weight"][: 2 * self.heads], np.zeros((self.width, self.in_width))]
+        return super().offer_gradients(tensors, {"weight": np.vstack(rows)})
+
+    def update_gradients(self, gradients):
+        blocks = np.einsum("hohi->hoi", gradients["weight"].reshape(self.heads, -1, self.heads, self.in_width))
+        return super().update_gradients(gradients) | {f"{self.name}.weight": blocks.reshape(self.width, -1)}

@@ -51,7 +51,12 @@ class Level:
         pooling = SideBySide(members=poolings, in_widths=in_widths, widths=widths) if poolings[1:] else poolings[0]
         tensors = {name: run.tensors[name] for layer in self.layers for name in layer.shapes()}
         named = partial(_all_named, [partial(layer.offer_gradients, tensors) for layer in self.layers])
-        return chained(vectors, partial(run.per_host, updates=offers, named=named), partial(_pool, pooling, run))
+        offer = partial(run.per_host, updates=offers, named=named)
+        if not run.training and 2 * sum(in_widths) < sum(layer.in_width for layer in self.layers):
+            # An offer this narrow repays a shuffle of its own, as it is copied to the parts in place of the input.
+            offered = run.edges.aligned(offer(vectors)[0].computed())
+            return _pool(pooling, run, Vectors(offered, vectors.element_type))
+        return chained(vectors, offer, partial(_pool, pooling, run))
 
     def update(self, run: Pass, pooled: Vectors) -> Stepped:
         """The half that looks at each host alone. In training, an aggregate first finds the moments for the norms."""

@@ -3,7 +3,7 @@
 A step gives its vectors and a *backward* function, which turns their gradient into that of the step's input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 from operator import itemgetter
 
@@ -73,7 +73,7 @@ class Pass:
 
             if any(update.norm for update in updates.members):
                 pending, sums = (), self.add_up(gradient, summands)
-                self.sums.update(named(updates.gradients(sums)) if sums else {})
+                self.sums = _together([self.sums, named(updates.gradients(sums)) if sums else {}])
             else:
                 pending = (*gradient.pending, lambda rows: named(updates.gradients(summands(rows))))
             return replace(gradient, read=of_inputs, pending=pending)
@@ -86,10 +86,10 @@ class Pass:
 
         def summands(batch: pa.RecordBatch) -> Tensors:
             rows = to_numpy(batch.to_struct_array())
-            return {name: tensor for kernel in kernels for name, tensor in kernel(rows).items()}
+            return _together(kernel(rows) for kernel in kernels)
 
         totals = tensor_sums(gradient.table, summands, self.edges.parts) if kernels else {}
-        self.sums.update(totals)
+        self.sums = _together([self.sums, totals])
         return totals
 
     def close(self) -> None:
@@ -108,6 +108,15 @@ class Pass:
         return kept
 
 
+def _together(shares: Iterable[Tensors]) -> dict[str, np.ndarray]:
+    """Flat totals by name. A tensor that has a part in two steps gets a share of its gradient from each."""
+    totals = {}
+    for share in shares:
+        for name, tensor in share.items():
+            totals[name] = totals[name] + np.ravel(tensor) if name in totals else np.ravel(tensor)
+    return totals
+
+
 def chained(vectors: Vectors, *steps: Callable[[Vectors], Stepped]) -> Stepped:
     """Several steps as one."""
     steps_back = []
