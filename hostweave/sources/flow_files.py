@@ -88,15 +88,19 @@ class FlowFiles:
 
     def merged_columns(self) -> DataFrame:
         """Per column name, by first appearance: how many files and records have it, and in how many spellings."""
-        uses = self.files.where("status = 'loaded'").selectExpr(
-            "file_name", "records", "names", "header", "posexplode(names) AS (place, column_name)"
+        totals = F.expr("min(file_name) AS file_name"), F.expr("count(*) AS files"), F.expr("sum(records) AS records")
+        headers = self.files.where("status = 'loaded'").groupBy("names", "header").agg(*totals)
+        # The aggregate sorts its rows, so they must not each carry the whole header.
+        uses = headers.selectExpr("*", "posexplode(names) AS (place, column_name)").selectExpr(
+            "* EXCEPT (names, header)",
+            "header[place] AS spelling",
+            "array_position(names, column_name) = place + 1 AS first_in_file",
         )
-        first_in_file = "array_position(names, column_name) = place + 1"
         columns = uses.groupBy("column_name").agg(
             F.min(F.struct("file_name", "place")).alias("first_use"),
-            F.expr(f"count_if({first_in_file}) AS files"),
-            F.expr(f"sum(if({first_in_file}, records, 0)) AS records"),
-            F.expr("count(DISTINCT header[place]) AS spellings"),
+            F.expr("sum(if(first_in_file, files, 0)) AS files"),
+            F.expr("sum(if(first_in_file, records, 0)) AS records"),
+            F.expr("count(DISTINCT spelling) AS spellings"),
         )
         return numbered(columns, "place", ["first_use"]).selectExpr(
             "column_name", "int(place) AS column_position", "files", "records", "spellings"

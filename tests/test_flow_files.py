@@ -1,12 +1,14 @@
 import pytest
 
 from hostweave.plans.ingestion import ingest
-from hostweave.sources.flow_files import FileRules, from_file_rows, from_listing, with_standard_names
+from hostweave.scratch import checkpointed
+from hostweave.sources.flow_files import FileRules, FlowFiles, from_file_rows, from_listing, with_standard_names
 from hostweave.sources.flow_tables import read_flows, write_flows
 from hostweave.sources.folders import folder_listing
 from tests import brute_force
 from tests.building import frame, hub_network, sensor_file
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import stages_run
 
 # These files are made up for the test, and several are deliberately corrupted.
 DROP = {
@@ -95,3 +97,17 @@ def test_csv_keeps_every_text_and_digit(spark, tmp_path):
     flows = frame(spark, [*rows, (99, "x", float("nan"))], "row_id bigint, label string, x double")
     write_flows(flows, f"{tmp_path}/f")
     assert rows_of(read_flows(spark, f"{tmp_path}/f")) == [*rows, (99, "x", None)]
+
+
+def test_merging_columns_copies_no_header_to_each_of_its_columns(spark):
+    rows = [("b.csv", b"Label,VLAN\nBot,1\n"), ("c.csv", b"Label,VLAN\nBot,1\nBot,2\n"), ("a.csv", b"vlan\n3\n")]
+    exports = from_file_rows(frame(spark, rows, "flow_files"))
+    stored = FlowFiles(checkpointed(exports.files), exports.lines)
+    assert rows_of(stored.merged_columns()) == [("label", 1, 2, 3, 1), ("vlan", 0, 3, 4, 2)]
+    header = ",".join(f"A rather long column name {number}" for number in range(100)).encode()
+    wide = from_file_rows(frame(spark, [("a.csv", header + b"\n1\n")], "flow_files"))
+    copies = wide.files.selectExpr("* EXCEPT (file_name)", "explode(sequence(1, 200)) AS number")
+    many = FlowFiles(checkpointed(copies.selectExpr("*", "string(number) AS file_name")), wide.lines)
+    with stages_run(spark) as stages:
+        assert [row.files for row in many.merged_columns().collect()] == [200] * 100
+    assert max(stage.peakExecutionMemory() for stage in stages) < 80 << 20
