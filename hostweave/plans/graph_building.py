@@ -11,7 +11,7 @@ from hostweave.operators.graph import GraphSettings, HostGraph, host_graph, with
 from hostweave.operators.graph_statistics import graph_statistics, top_degree_subgraph
 from hostweave.operators.windows import WindowSettings, snapshot_flows
 from hostweave.schema import HOST_FEATURES
-from hostweave.session import concurrently
+from hostweave.session import concurrently, moved_to, tidy_session
 from hostweave.sources.graph_store import read_graph, write_graph, write_snapshots
 from hostweave.sources.reports import figures
 from hostweave.sources.versions import current_version, new_version
@@ -33,8 +33,14 @@ def featured_graph(
 def snapshot_graphs(
     flows: DataFrame, settings: GraphSettings = GraphSettings(), windows: WindowSettings = WindowSettings()
 ) -> HostGraph:
-    """One graph per snapshot, each from its own flows only, all built by the same joins."""
-    return featured_graph(snapshot_flows(flows, windows), settings, ("time_window",), "flow_order")
+    """One graph per snapshot, each from its own flows only, all built by the same joins.
+
+    A series has about as many hosts as flows, so the shuffles behind it are several times its size and are not kept.
+    """
+    spark = flows.sparkSession
+    windowed = snapshot_flows(moved_to(tidy_session(spark), flows), windows)
+    series = featured_graph(windowed, settings, ("time_window",), "flow_order")
+    return replace(series, nodes=moved_to(spark, series.nodes), edges=moved_to(spark, series.edges))
 
 
 def as_models_read(graph: HostGraph) -> HostGraph:
