@@ -16,6 +16,7 @@ so the paths that are followed are exact, a host reached by few others gets exac
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from hostweave.operators.clustering import with_clustering
 from hostweave.operators.graph import HostGraph
 from hostweave.operators.hubs import HostLookup
 from hostweave.operators.path_search import PATH_SUMS, Arcs, dependencies, distance_sums, shortest_paths, summed
-from hostweave.operators.region_search import regional_sums
+from hostweave.operators.region_search import regional_sums, small_graph_sums
 from hostweave.operators.traversal import id_type, spread_minima
 from hostweave.operators.wave_search import MOST_SOURCES, wave_sums
 from hostweave.scratch import checkpointed, lookup_table, only_result_kept, release
@@ -65,11 +66,13 @@ def with_path_centralities(
     """
     if samples is not None and id_type(graph.links()) != "bigint":
         raise ValueError("Sampled centralities need integer node ids")
-    hosts, sums = concurrently(
-        graph.nodes.sparkSession,
-        lambda: _with_host_count(graph),
-        lambda: _path_sums(graph, samples, betweenness, pairs_per_task, bucket_arcs),
-    )
+
+    def path_sums() -> DataFrame:
+        if graph.keys and samples is None:
+            return _series_sums(graph, betweenness, pairs_per_task, bucket_arcs)
+        return _path_sums(graph, samples, betweenness, pairs_per_task, bucket_arcs)
+
+    hosts, sums = concurrently(graph.nodes.sparkSession, lambda: _with_host_count(graph), path_sums)
     measured = hosts.join(sums, "node_id", "left").fillna(0.0, PATH_SUMS).selectExpr(
         *graph.nodes.columns,
         "bigint(rint(reached_by)) AS reached_by",
@@ -95,6 +98,16 @@ def twin_classes(links: DataFrame, keys: tuple[str, ...] = (), folds: bool = Tru
     )
 
 
+@only_result_kept
+def _series_sums(series: HostGraph, betweenness: bool, pairs_per_task: int, bucket_arcs: int) -> DataFrame:
+    """Exact sums in a series, of which only the large graphs are folded and searched across tasks."""
+    sums, oversized = small_graph_sums(series.arcs().where("src != dst"), series.keys, pairs_per_task)
+    if not oversized.isEmpty():
+        large = replace(series, edges=series.edges.join(oversized, list(series.keys), "left_semi"))
+        sums = sums.unionByName(_path_sums(large, None, betweenness, pairs_per_task, bucket_arcs))
+    return checkpointed(sums)
+
+
 @only_result_kept
 def _path_sums(graph: HostGraph, samples: int | None, betweenness: bool, pairs_per_task: int, bucket_arcs: int):
     spark, links = graph.nodes.sparkSession, graph.arcs().where("src != dst")

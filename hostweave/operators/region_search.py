@@ -4,10 +4,12 @@ Sources with neighbouring addresses are gathered into *blocks*. Joins find the *
 of its sources can take, with a row per block and host and not per source and host. A block is then grouped with its
 region and searched there, so only sums per host are shuffled and never the pairs. Blocks whose region is too large for
 a task are handed back. Which sources share a block affects the cost alone.
+
+In a series, a small graph is a region as it stands, and needs no joins to be found.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hostweave.operators.path_search import PATH_SUMS, Arcs, measured
 from hostweave.operators.reshaping import stacked
+from hostweave.operators.traversal import id_type, local_numbering
 from hostweave.scratch import checkpointed, lookup_table, release, ship_package
 
 BLOCK_SOURCES = 2048
@@ -66,6 +69,32 @@ def regional_sums(arcs: Arcs, hosts: DataFrame, pairs_per_task: int) -> tuple[Da
     return shares, sources.join(oversized, "block", "left_semi"), left_over
 
 
+def small_graph_sums(links: DataFrame, keys: Sequence[str], pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The exact path sums of each ``node_id`` in the small graphs of a series, and the ``keys`` of the other graphs.
+
+    A graph is small if it is no more work than a block may be, even with a source for each of its arcs.
+    """
+    spark, region_arcs = links.sparkSession, min(REGION_ARCS, pairs_per_task // 6)
+    ship_package(spark)
+    fits = f"count <= {min(region_arcs, math.isqrt(BLOCK_SOURCES * region_arcs))}"
+    sizes = checkpointed(links.groupBy(*keys).count())
+    load = sizes.where(fits).selectExpr("coalesce(sum(count), 0)").collect()[0][0]
+    oversized = lookup_table(sizes.where(f"NOT {fits}").select(*keys))
+
+    def search_graph(graph: pa.Table) -> pa.Table:
+        hosts, src, dst = local_numbering(graph)
+        arcs = pa.table({"src": src, "dst": dst, "rate": np.ones(len(src)), "worth": np.ones(len(src))})
+        starts = np.unique(src)
+        sources = pa.table({"src": starts, "weight": np.ones(len(starts)), "draw": np.zeros(len(starts))})
+        sums = _block_sums(pa.concat_tables([arcs, sources], promote_options="default"), pairs_per_task)
+        return sums.set_column(0, "node_id", hosts.take(sums["host"].to_numpy()))
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / _ARCS_PER_TASK))
+    schema = ", ".join([f"node_id {id_type(links)}", *(f"{name} double" for name in PATH_SUMS)])
+    small = links.join(oversized, list(keys), "left_anti").repartition(tasks, *keys)
+    return small.groupBy(*keys).applyInArrow(search_graph, schema), oversized
+
+
 def _in_blocks(onward: Arcs, hosts: DataFrame) -> DataFrame:
     """The hosts that start a search, each with its ``block`` and the ``least_draw`` in that.
 
